@@ -1,0 +1,67 @@
+"""Versions with validity periods (a type 2 history) from repeated sightings of the same things."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from largada.sources.workspace import Workspace
+
+
+def versions(sightings: DataFrame, key: str, time: str, tiebreak: str, values: Sequence[str]) -> DataFrame:
+    """Collapse each key's consecutive sightings with equal values into one version.
+
+    Returns the key, ``version_no`` from 1, the values, ``valid_from``, ``valid_to`` (null for the current
+    version) and ``sightings``. A return to earlier values is a new version.
+
+    No window spans a whole key. Range partitioning cuts the ordered sightings into slices of even size, so
+    a hot key covers many. Runs are found inside slices, and one summary row per slice stitches them together.
+    """
+    rows = sightings.select(key, time, tiebreak, F.struct(*values).alias("value"))
+    # The cuts come from a sample. Writing the runs fixes them for the two steps that read them.
+    runs = Workspace(rows.sparkSession, "versions").keep(_runs_in_slices(rows, key, time, tiebreak))
+    return (
+        runs.join(_slice_seams(runs, key), [key, "slice"])
+        .groupBy(key, (F.col("versions_before") + F.col("run_no")).cast("int").alias("version_no"), "value")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by(F.coalesce("next_run_from", "next_slice_from"), "slice").alias("valid_to"),
+            F.sum("sightings").alias("sightings"),
+        )
+        .select(key, "version_no", "value.*", "valid_from", "valid_to", "sightings")
+    )
+
+
+def _runs_in_slices(rows: DataFrame, key: str, time: str, tiebreak: str) -> DataFrame:
+    in_slice = Window.partitionBy(key, "slice")
+    in_order = in_slice.orderBy(time, tiebreak)
+    starts_run = ~F.col("value").eqNullSafe(F.lag("value").over(in_order))
+    return (
+        rows.repartitionByRange(key, time, tiebreak)
+        .withColumn("slice", F.spark_partition_id())
+        .withColumn("run_no", F.sum(starts_run.cast("int")).over(in_order))
+        .groupBy(key, "slice", "run_no", "value")
+        .agg(F.min(time).alias("valid_from"), F.count("*").alias("sightings"))
+        .withColumn("next_run_from", F.lead("valid_from").over(in_slice.orderBy("run_no")))
+    )
+
+
+def _slice_seams(runs: DataFrame, key: str) -> DataFrame:
+    """Per key and slice: how many versions ended before its first run, and when the next slice begins."""
+    slices = runs.groupBy(key, "slice").agg(
+        F.max("run_no").alias("runs"),
+        F.min("valid_from").alias("valid_from"),
+        F.min_by("value", "run_no").alias("first_value"),
+        F.max_by("value", "run_no").alias("last_value"),
+    )
+    in_order = Window.partitionBy(key).orderBy("slice")
+    continues = F.col("first_value").eqNullSafe(F.lag("last_value").over(in_order))
+    versions_begun = F.sum(F.col("runs") - continues.cast("int")).over(in_order)
+    return slices.select(
+        key,
+        "slice",
+        (versions_begun - F.col("runs")).alias("versions_before"),
+        F.lead("valid_from").over(in_order).alias("next_slice_from"),
+    )
