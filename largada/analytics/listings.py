@@ -9,7 +9,7 @@ from largada.analytics.views import described_races
 from largada.operators.admission import DUPLICATE, INSERTED
 from largada.operators.groups import top_k
 from largada.operators.records import faultless, last_per_distance
-from largada.operators.versions import versions
+from largada.operators.sequences import versions
 from largada.sources.tables import Tables
 
 DESCRIPTION = ("race_name", "city_name", "state_code", "race_date")

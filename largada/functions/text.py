@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,6 +47,16 @@ def name_key(name: Column | str) -> Column:
     return F.lower(squeeze(name))
 
 
+def without_accents(text: Column | str) -> Column:
+    """The canonical decomposition without its combining marks. Spark has none, so Arrow computes it."""
+
+    @F.arrow_udf("string")
+    def fold(texts: pa.Array) -> pa.Array:
+        return pc.replace_substring_regex(pc.utf8_normalize(texts, "NFD"), r"[\x{300}-\x{36f}]", "")
+
+    return fold(text)
+
+
 def slug_key(slug: Column | str) -> Column:
     """What identifies a slug regardless of case and padding; null counts as empty."""
     return F.lower(strip_or_empty(slug))

@@ -1,4 +1,9 @@
-"""Versions with validity periods (a type 2 history) from repeated sightings of the same things."""
+"""Row-after-row logic per key, without a window that spans a whole key.
+
+Range partitioning cuts the ordered rows into slices of even size, so a hot key covers many of them. Windows
+run inside a slice, and a row or two per slice stitch the slices together. The cuts come from a sample, so
+the sliced rows are written before two steps read them.
+"""
 
 from __future__ import annotations
 
@@ -10,17 +15,34 @@ from pyspark.sql import functions as F
 from largada.sources.workspace import Workspace
 
 
+def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str, workspace: Workspace) -> DataFrame:
+    """Each row's key and value, with the ``previous`` value of its key in a unique order; null for the first.
+
+    Values must not be null.
+    """
+    in_slice = Window.partitionBy(key, "slice").orderBy(*order)
+    linked = workspace.keep(
+        _sliced(rows.select(key, *order, value), key, *order).select(
+            key,
+            "slice",
+            value,
+            F.lag(value).over(in_slice).alias("previous"),
+            F.lead(value).over(in_slice).isNull().alias("is_last"),
+        )
+    )
+    is_first = F.col("previous").isNull()
+    across_slices = F.lag(value).over(Window.partitionBy(key).orderBy("slice", "is_last"))
+    firsts = linked.where(is_first | F.col("is_last")).withColumn("across", across_slices).where(is_first)
+    return linked.where(~is_first).select(key, value, "previous").union(firsts.select(key, value, "across"))
+
+
 def versions(sightings: DataFrame, key: str, time: str, tiebreak: str, values: Sequence[str]) -> DataFrame:
-    """Collapse each key's consecutive sightings with equal values into one version.
+    """Collapse each key's consecutive sightings with equal values into one version (a type 2 history).
 
     Returns the key, ``version_no`` from 1, the values, ``valid_from``, ``valid_to`` (null for the current
     version) and ``sightings``. A return to earlier values is a new version.
-
-    No window spans a whole key. Range partitioning cuts the ordered sightings into slices of even size, so
-    a hot key covers many. Runs are found inside slices, and one summary row per slice stitches them together.
     """
     rows = sightings.select(key, time, tiebreak, F.struct(*values).alias("value"))
-    # The cuts come from a sample. Writing the runs fixes them for the two steps that read them.
     runs = Workspace(rows.sparkSession, "versions").keep(_runs_in_slices(rows, key, time, tiebreak))
     return (
         runs.join(_slice_seams(runs, key), [key, "slice"])
@@ -34,13 +56,16 @@ def versions(sightings: DataFrame, key: str, time: str, tiebreak: str, values: S
     )
 
 
+def _sliced(rows: DataFrame, *order: str) -> DataFrame:
+    return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+
+
 def _runs_in_slices(rows: DataFrame, key: str, time: str, tiebreak: str) -> DataFrame:
     in_slice = Window.partitionBy(key, "slice")
     in_order = in_slice.orderBy(time, tiebreak)
     starts_run = ~F.col("value").eqNullSafe(F.lag("value").over(in_order))
     return (
-        rows.repartitionByRange(key, time, tiebreak)
-        .withColumn("slice", F.spark_partition_id())
+        _sliced(rows, key, time, tiebreak)
         .withColumn("run_no", F.sum(starts_run.cast("int")).over(in_order))
         .groupBy(key, "slice", "run_no", "value")
         .agg(F.min(time).alias("valid_from"), F.count("*").alias("sightings"))
