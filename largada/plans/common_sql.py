@@ -22,6 +22,9 @@ def seconds(text: str) -> str:
 
 HAS_MARKER = """coalesce(contains(html, 'href="/evento/'), false)"""
 
+# DuckDB upper-cases letter by letter, whereas Unicode turns the sharp s into two.
+_STATE_CODE = f"upper(replace({stripped('r.state_code')}, 'ß', 'SS'))"
+
 # "checked" has the race records in stored form with their fault; "item" has their usable distances.
 CHECKED_RECORDS = f"""
 item AS (
@@ -39,8 +42,7 @@ normalized AS (
         md5(lower(coalesce({stripped("r.slug")}, ''))) AS hash_slug,
         coalesce({stripped("r.race_name")}, '') AS race_name,
         coalesce(nullif({stripped("r.city_name")}, ''), 'Não informado') AS city_name,
-        CASE WHEN length(upper({stripped("r.state_code")})) = 2 THEN upper({stripped("r.state_code")})
-            ELSE 'NI' END AS state_code,
+        CASE WHEN length({_STATE_CODE}) = 2 THEN {_STATE_CODE} ELSE 'NI' END AS state_code,
         CASE WHEN race_year BETWEEN 1 AND 9999 THEN try(make_date(race_year, race_month, race_day)) END AS race_date
     FROM race_records r
 ),

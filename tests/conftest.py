@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from largada.schema import SCHEMAS
 from largada.session import build_session
 from largada.sources.store import Store
+from tests import made_up
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +39,22 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request) -> str:
+    """Runs a test on the sample tables and on the made-up awkward ones."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
