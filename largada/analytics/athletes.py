@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from largada.analytics.views import dated_races, edition_columns, timed_results, with_athlete, with_team
+from largada.analytics.views import edition_columns, timed_results, with_athlete, with_race, with_team
 from largada.functions.text import name_key, null_if_empty
 from largada.sources.tables import Tables
 
@@ -19,7 +19,7 @@ def team_table(tables: Tables) -> DataFrame:
 
     Ranks are worked out per distinct score and joined back, so a year's teams are never sorted in one task.
     """
-    results = with_team(tables["race_results"]).join(dated_races(tables), "race_id")
+    results = with_team(tables["race_results"]).transform(with_race, tables)
     teams = results.groupBy("race_year", "team_key").agg(
         F.count("*").alias("finishes"),
         F.count_distinct(null_if_empty(name_key("athlete_name"))).alias("athletes"),
@@ -39,7 +39,7 @@ def best_progressions(tables: Tables) -> DataFrame:
     days = (
         with_athlete(timed_results(tables))
         .join(tables["modalities"].select("modality_id", "distance"), "modality_id")
-        .join(dated_races(tables), "race_id")
+        .transform(with_race, tables)
         .select(*keys, "result_id", "finish_s")
         .groupBy(*keys)
         .agg(F.min(F.struct("finish_s", "result_id")).alias("fastest"))
@@ -58,7 +58,7 @@ def cohort_retention(tables: Tables) -> DataFrame:
     """Of the athletes first seen in each year, how many raced in each later one."""
     careers = (
         with_athlete(tables["race_results"])
-        .join(dated_races(tables), "race_id")
+        .transform(with_race, tables)
         .groupBy("athlete")
         .agg(F.collect_set("race_year").alias("years"))
     )

@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from largada.analytics.views import (
-    category_sex,
-    city_places,
-    dated_races,
-    paced_results,
-    with_athlete,
-    with_team,
-)
+from largada.analytics.views import category_sex, paced_results, with_athlete, with_place, with_race, with_team
 from largada.sources.tables import Tables
 
 # 2**14 HyperLogLog registers: a standard error of 0.8%, so 5% is six standard errors away.
@@ -24,10 +17,10 @@ QUANTILE_ACCURACY = 1000
 def distinct_athletes(tables: Tables) -> DataFrame:
     """Finishes and estimated athletes per state and year (``depth`` 2), per state (1) and overall (0)."""
     keys = ["state_code", "race_year"]
-    races = dated_races(tables).join(city_places(tables).where(F.col("state_code").isNotNull()), "city_id")
     sketches = (
         with_athlete(tables["race_results"])
-        .join(races, "race_id")
+        .transform(with_race, tables)
+        .transform(with_place, tables)
         .groupBy(*keys)
         .agg(F.count("*").alias("finishes"), F.hll_sketch_agg("athlete", DISTINCT_SKETCH_BITS).alias("sketch"))
     )
@@ -44,7 +37,7 @@ def pace_quantiles(tables: Tables) -> DataFrame:
     sexes = tables["categories"].select("category_id", category_sex().alias("sex"))
     return (
         paced_results(tables)
-        .join(dated_races(tables), "race_id")
+        .transform(with_race, tables)
         .join(sexes, "category_id", "left")
         .groupBy("distance", "race_year", F.coalesce("sex", F.lit("open")).alias("sex"))
         .agg(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from largada.analytics.views import described_races
+from largada.analytics.views import described
 from largada.operators.admission import DUPLICATE, INSERTED
 from largada.operators.groups import top_k
-from largada.operators.records import faultless, last_per_distance
+from largada.operators.records import computed_once, faultless, last_per_distance
 from largada.operators.sequences import versions
 from largada.sources.tables import Tables
 
@@ -46,7 +46,7 @@ def stale_fields(tables: Tables, records: DataFrame) -> DataFrame:
         for name in DESCRIPTION
     ]
     return (
-        described_races(tables)
+        described(tables["races"], tables)
         .join(newest, "hash_slug")
         .select("race_id", F.inline(F.array(*comparisons)), "seq")
         .where("stored_value IS DISTINCT FROM listed_value")
@@ -60,18 +60,13 @@ def listing_history(records: DataFrame) -> DataFrame:
 
 def total_mismatches(records: DataFrame) -> DataFrame:
     """The listings whose headline total is not the sum over their distances, as a load would store them."""
-    counts = F.col("counts")
-    summed = (
-        faultless(records.where(F.col("total_finishers").isNotNull()))
-        .withColumn("counts", last_per_distance(F.col("items"))["finishers"])
-        .select(
-            "seq",
-            "total_finishers",
-            F.aggregate(counts, F.lit(None).cast("bigint"), lambda a, b: F.coalesce(F.try_add(a, b), a, b)).alias(
-                "distance_sum"
-            ),
-            F.size(F.filter(counts, lambda count: count.isNull())).alias("unknown_distances"),
-        )
+    counts = last_per_distance(F.col("items"))["finishers"]
+    counted = faultless(records.where(F.col("total_finishers").isNotNull())).withColumn("counts", counts)
+    summed = computed_once(counted, "counts").selectExpr(
+        "seq",
+        "total_finishers",
+        "aggregate(counts, bigint(NULL), (total, n) -> coalesce(try_add(total, n), total, n)) AS distance_sum",
+        "size(filter(counts, n -> n IS NULL)) AS unknown_distances",
     )
     verdict = (
         F.when(F.col("distance_sum") > F.col("total_finishers"), "excess")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from largada.analytics.views import city_places, dated_races, described_races, race_turnouts
+from largada.analytics.views import dated_races, described, race_turnouts, with_place
 from largada.functions.dates import iso_weekday
 from largada.functions.numbers import known_count
 from largada.sources.tables import Tables
@@ -17,7 +17,7 @@ def catalog(tables: Tables) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("distance", "finishers"))).alias("distances"),
         F.sum(known_count("finishers")).alias("total_finishers"),
     )
-    return described_races(tables).join(offers, "race_id", "left").select(
+    return described(tables["races"].join(offers, "race_id", "left"), tables).select(
         *("race_id", "slug", "race_name", "city_name", "state_code", "state_name"),
         *("race_date", "day_of_week", "is_holiday"),
         F.coalesce("distances", F.array()).alias("distances"),
@@ -32,13 +32,14 @@ def finisher_totals(tables: Tables) -> DataFrame:
     counts add up, and the subtotals can be taken from the finest totals instead of from every row.
     """
     keys = ["state_code", "month_start", "distance"]
-    races = described_races(tables).select("race_id", "state_code", F.trunc("race_date", "month").alias("month_start"))
     finest = (
         tables["modalities"]
         .groupBy("race_id", "distance")
         .agg(F.count("*").alias("modality_count"), F.sum(known_count("finishers")).alias("finishers"))
         .withColumn("is_shortest", F.col("distance") == F.min("distance").over(Window.partitionBy("race_id")))
-        .join(races, "race_id", "left")
+        .join(tables["races"], "race_id", "left")
+        .transform(described, tables)
+        .withColumn("month_start", F.trunc("race_date", "month"))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("races_offering"),
@@ -64,7 +65,7 @@ def city_growth(tables: Tables) -> DataFrame:
         .join(race_turnouts(tables), "race_id", "left")
         .groupBy("city_id", "race_year")
         .agg(F.count("*").alias("race_count"), F.zeroifnull(F.sum("turnout")).alias("finishers"))
-        .join(city_places(tables).where(F.col("state_code").isNotNull()), "city_id")
+        .transform(with_place, tables)
     )
     year_before = Window.partitionBy("city_id").orderBy("race_year").rangeBetween(-1, -1)
     whole_state = Window.partitionBy("state_code", "race_year")
@@ -82,7 +83,7 @@ def turnout_by_day(tables: Tables, holidays: DataFrame) -> DataFrame:
     on_holiday = F.col("is_holiday") | F.coalesce("off_nationwide", "off_in_state", F.lit(False))
     return (
         dated_races(tables)
-        .join(city_places(tables), "city_id", "left")
+        .transform(with_place, tables, "left")
         .join(nationwide, "race_date", "left")
         .join(days_off.withColumn("off_in_state", F.lit(True)), ["race_date", "state_code"], "left")
         .join(race_turnouts(tables), "race_id", "left")

@@ -2,7 +2,8 @@
 
 A stored id may point at nothing, so each view says whether such rows are kept or left out. No join carries
 a broadcast hint: Spark broadcasts a side only after checking its size, and otherwise shuffles and splits
-the partition of a hot race.
+the partition of a hot race. Tables are joined one at a time, because Spark knows the size of a table but
+only guesses that of a join.
 """
 
 from __future__ import annotations
@@ -20,23 +21,32 @@ EDITION_SLUG = r"-[0-9]{4}\z"
 AGE_CATEGORY = r"\A[MF][0-9]{4}\z"
 
 
-def dated_races(tables: Tables) -> DataFrame:
-    """The races whose date exists, with ``race_date``, ``race_year`` and ``is_holiday``."""
+def with_date(races: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
+    """Follow ``date_id`` to ``race_date``, ``race_year`` and the stored weekday and holiday flag."""
     dates = tables["calendar_dates"].selectExpr(
-        "date_id", "cal_date AS race_date", "year(cal_date) AS race_year", "is_holiday"
+        "date_id", "cal_date AS race_date", "year(cal_date) AS race_year", "day_of_week", "is_holiday"
     )
-    return tables["races"].join(dates, "date_id")
+    return races.join(dates, "date_id", how)
+
+
+def with_place(races: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
+    """Follow ``city_id`` to the city's name and its state's code and name."""
+    return races.join(tables["cities"], "city_id", how).join(tables["states"], "state_id", how)
 
 
-def city_places(tables: Tables) -> DataFrame:
-    """Every city with its state's code and name, which are null if the state is gone."""
-    return tables["cities"].join(tables["states"], "state_id", "left")
+def with_race(rows: DataFrame, tables: Tables) -> DataFrame:
+    """The rows whose own ``race_id`` leads to a date, with the columns of that race and date."""
+    return with_date(rows.join(tables["races"], "race_id"), tables)
+
+
+def dated_races(tables: Tables) -> DataFrame:
+    """The races whose date exists."""
+    return with_date(tables["races"], tables)
 
 
-def described_races(tables: Tables) -> DataFrame:
-    """Every race with its place and date; null for whatever lies behind a broken id."""
-    dates = tables["calendar_dates"].selectExpr("date_id", "cal_date AS race_date", "day_of_week", "is_holiday")
-    return tables["races"].join(city_places(tables), "city_id", "left").join(dates, "date_id", "left")
+def described(races: DataFrame, tables: Tables) -> DataFrame:
+    """All given rows with their place and date; null for whatever lies behind a broken id."""
+    return with_date(with_place(races, tables, "left"), tables, "left")
 
 
 def race_turnouts(tables: Tables) -> DataFrame:

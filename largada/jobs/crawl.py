@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from largada.jobs.load_races import RaceLoad, RecordSource
 from largada.operators.admission import INSERTED
-from largada.operators.cards import CARD_IN_CRAWL, crawl_records
+from largada.operators.cards import CARD_IN_CRAWL, PAGE_IN_CRAWL, page_records
 from largada.operators.groups import top_k
-from largada.operators.walk import Walk, crawl_stops
+from largada.operators.walk import Walk, crawl_stops, walked_pages
 from largada.site import DEFAULT_SITE, Site
 from largada.sources.store import Store
 
@@ -56,7 +56,8 @@ def ingest_crawls(
     stops = change.append(CRAWL_LOG, crawl_stops(pages, walk, site))
     if walk.errors_abort and (aborted := stops.where("aborted").count()):
         logger.warning("%d crawls were aborted by an HTTP error; %s names their pages", aborted, CRAWL_LOG)
-    load = RaceLoad(change, crawl_records(pages, walk, site), CRAWLED_CARDS, state_names, unique_state_names)
+    records = page_records(walked_pages(pages, walk, stops), PAGE_IN_CRAWL, site)
+    load = RaceLoad(change, records, CRAWLED_CARDS, state_names, unique_state_names)
     load.publish()
     return CrawlRun(load, stops)
 

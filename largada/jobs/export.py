@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from largada.analytics.views import described_races
+from largada.analytics.views import described
 from largada.sources.store import Store
 from largada.sources.tables import Tables
 
@@ -23,8 +23,9 @@ def wide_results(tables: Tables) -> DataFrame:
     """Every result with its race, place, distance and category; null where an id points at nothing."""
     return (
         tables["race_results"]
-        .join(described_races(tables).withColumn("race_year", F.year("race_date")), "race_id", "left")
         .join(tables["modalities"].select("modality_id", "distance"), "modality_id", "left")
+        .join(tables["races"], "race_id", "left")
+        .transform(described, tables)
         .join(tables["categories"], "category_id", "left")
         .select(*EXPORT_COLUMNS)
     )

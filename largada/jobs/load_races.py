@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,14 +13,14 @@ from largada.operators.admission import INSERTED, decide_outcomes
 from largada.operators.dimensions import ids_by_key, merge_cities, merge_dates, merge_states
 from largada.operators.numbering import number_slots, with_slots
 from largada.operators.records import MISSING_SLUG, check, last_per_distance, with_state_names
+from largada.schema import CALENDAR_DATES, CITIES, STATES, Table
 from largada.sources.store import Change, Snapshot, Store, side_by_side
-from largada.sources.tables import official_state_names
+from largada.sources.tables import official_state_names, spread
 from largada.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-MERGED_TABLES = ("states", "cities", "calendar_dates")
-LOADED_TABLES = (*MERGED_TABLES, "races", "modalities")
+LOADED_TABLES = ("states", "cities", "calendar_dates", "races", "modalities")
 
 
 class RecordSource(NamedTuple):
@@ -63,67 +62,64 @@ class RaceLoad:
             decided = decide_outcomes(checked, source.order, races, states, state_names, unique_state_names)
             self.log = change.append(source.log_table, _log_rows(decided))
 
-        widest = F.zeroifnull(F.max(F.array_size("modalities"))).alias("widest")
-        self.accepted, totals = number_slots(self.log, widest)
+        longest_list = F.zeroifnull(F.max(F.array_size("modalities"))).alias("longest_list")
+        self.accepted, totals = number_slots(self.log, longest_list)
         self.inserted: int = totals.numbered
         self.skipped: int = totals.rows - totals.numbered
-        self._modalities_per_race = totals.widest
-        id_counts = dict.fromkeys(LOADED_TABLES, totals.span) | {"modalities": totals.span * totals.widest}
+        self._ids_per_race = totals.longest_list
+        id_counts = dict.fromkeys(LOADED_TABLES, totals.span) | {"modalities": totals.span * self._ids_per_race}
         self._first_ids = change.reserve_ids(id_counts)
 
-    @cached_property
-    def states(self) -> DataFrame:
-        return merge_states(self._base["states"], self.accepted, self._first_ids["states"])
-
-    @cached_property
-    def cities(self) -> DataFrame:
-        return merge_cities(self._base["cities"], self._with_state_id, self._first_ids["cities"])
-
-    @cached_property
-    def calendar_dates(self) -> DataFrame:
-        return merge_dates(self._base["calendar_dates"], self.accepted, self._first_ids["calendar_dates"])
-
-    @cached_property
-    def races(self) -> DataFrame:
-        """The races to add. Stored races are never updated."""
-        city_key = ["city_name", "state_id"]
-        return (
-            self._with_state_id.withColumnRenamed("race_date", "cal_date")
-            .join(ids_by_key(self.cities, city_key, "city_id"), city_key)
-            .join(ids_by_key(self.calendar_dates, ["cal_date"], "date_id"), "cal_date")
-            .select(self._race_id(), "slug", "hash_slug", "race_name", "city_id", "date_id")
-        )
-
-    @cached_property
-    def modalities(self) -> DataFrame:
-        """The modalities to add. Each race has a block of ids as wide as the longest list of the load."""
-        block = F.col("serial") * self._modalities_per_race + self._first_ids["modalities"]
-        return self.accepted.select("serial", F.posexplode("modalities").alias("index", "modality")).select(
-            (block + F.col("index")).alias("modality_id"), self._race_id(), "modality.*"
-        )
-
-    def write(self, tables: Sequence[str] = LOADED_TABLES) -> None:
-        """Write tables without publishing them."""
+    def write_states(self) -> DataFrame:
+        """Write the merged states, and return them with what happened to each."""
+        return self._merge("states", merge_states, self.accepted)
+
+    def write_cities(self) -> DataFrame:
+        """Write the merged states and cities, and return the cities with what happened to each."""
+        self.write_states()
+        return self._merge("cities", merge_cities, self._linked(self.accepted, STATES, "state_code"))
+
+    def write_dates(self) -> DataFrame:
+        """Write the merged calendar, and return it with what happened to each date."""
+        return self._merge("calendar_dates", merge_dates, self.accepted)
+
+    def write_races(self) -> None:
+        """Write places and dates, then append the new races pointing at them. Stored races never change."""
+        side_by_side(self._spark, self.write_cities, self.write_dates)
+        races = self.accepted.withColumn("race_id", self._race_id()).withColumnRenamed("race_date", "cal_date")
+        races = self._linked(races, STATES, "state_code")
+        races = self._linked(races, CITIES, "city_name", "state_id")
+        self.change.append("races", self._linked(races, CALENDAR_DATES, "cal_date"))
+
+    def write_modalities(self) -> None:
+        """Append the new modalities. Each race has a block of ids as wide as the load's longest list."""
+        modality_id = F.col("serial") * self._ids_per_race + F.col("index") + self._first_ids["modalities"]
+        listed = self.accepted.select("serial", F.posexplode("modalities").alias("index", "modality"))
+        ids = modality_id.alias("modality_id"), self._race_id().alias("race_id")
+        self.change.append("modalities", listed.select(*ids, "modality.*"))
+
+    def write(self) -> None:
+        """Write all five tables, without publishing them."""
         logger.info("%d races to insert, %d records skipped", self.inserted, self.skipped)
-
-        def write_table(name: str) -> None:
-            writer = self.change.replace if name in MERGED_TABLES else self.change.append
-            writer(name, getattr(self, name))
-
         if self.inserted:
-            side_by_side(self._spark, write_table, tables)
+            side_by_side(self._spark, self.write_races, self.write_modalities)
 
-    def publish(self, tables: Sequence[str] = LOADED_TABLES) -> Snapshot:
-        """Write the tables and make them visible together with the log."""
-        self.write(tables)
+    def publish(self) -> Snapshot:
+        """Write all five tables and make them visible together with the log."""
+        self.write()
         return self.change.commit()
 
-    @cached_property
-    def _with_state_id(self) -> DataFrame:
-        return self.accepted.join(ids_by_key(self.states, ["state_code"], "state_id"), "state_code")
+    def _merge(self, name: str, merge: Callable[..., DataFrame], needed_by: DataFrame) -> DataFrame:
+        merged = merge(self._base[name], needed_by, self._first_ids[name])
+        self.change.replace(name, merged)
+        return merged
+
+    def _linked(self, rows: DataFrame, table: Table, *key: str) -> DataFrame:
+        """Add the id that a table, as this load has written it, has for each row's natural key."""
+        return rows.join(ids_by_key(self.change[table.name], key, table.id), list(key))
 
     def _race_id(self) -> Column:
-        return (F.col("serial") + self._first_ids["races"]).alias("race_id")
+        return F.col("serial") + self._first_ids["races"]
 
 
 def load_races(
@@ -134,7 +130,7 @@ def load_races(
     unique_state_names: bool = True,
 ) -> RaceLoad:
     """Load and publish records. A bad record is logged with its reason and never stops the load."""
-    load = RaceLoad(store.begin(), records, source, state_names, unique_state_names)
+    load = RaceLoad(store.begin(), spread(records, *source.order), source, state_names, unique_state_names)
     load.publish()
     return load
 

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,27 +47,24 @@ class ResultLoad:
         self.skipped: int = totals.rows - totals.numbered
         self._first_ids = change.reserve_ids(dict.fromkeys(LOADED_TABLES, totals.span))
 
-    @cached_property
-    def categories(self) -> DataFrame:
-        return merge_categories(self._base["categories"], self.accepted, self._first_ids["categories"])
+    def write_categories(self) -> DataFrame:
+        """Write the merged categories, and return them with what each gained."""
+        merged = merge_categories(self._base["categories"], self.accepted, self._first_ids["categories"])
+        self.change.replace("categories", merged)
+        return merged
 
-    @cached_property
-    def race_results(self) -> DataFrame:
-        """The results to add. Stored results are never updated."""
-        category_ids = ids_by_key(self.categories, ["category_name"], "category_id")
-        result_id = F.col("serial") + self._first_ids["race_results"]
-        return self.accepted.join(category_ids, "category_name").withColumn("result_id", result_id)
-
-    def write(self, tables: Sequence[str] = LOADED_TABLES) -> None:
-        """Write tables without publishing them."""
+    def write(self) -> None:
+        """Write the categories and append the new results, without publishing. Stored results never change."""
         logger.info("%d results to insert, %d lines skipped", self.inserted, self.skipped)
-        writers = {"categories": self.change.replace, "race_results": self.change.append}
         if self.inserted:
-            side_by_side(self._spark, lambda name: writers[name](name, getattr(self, name)), tables)
-
-    def publish(self, tables: Sequence[str] = LOADED_TABLES) -> Snapshot:
-        """Write the tables and make them visible together with the log."""
-        self.write(tables)
+            self.write_categories()
+            category_ids = ids_by_key(self.change["categories"], ["category_name"], "category_id")
+            results = self.accepted.withColumn("result_id", F.col("serial") + self._first_ids["race_results"])
+            self.change.append("race_results", results.join(category_ids, "category_name"))
+
+    def publish(self) -> Snapshot:
+        """Write both tables and make them visible together with the log."""
+        self.write()
         return self.change.commit()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from largada.operators.dimensions import flag_holidays
 from largada.operators.numbering import number_slots, with_slots
 from largada.operators.repairs import compare_with_kept, double_results, revise_modalities
-from largada.sources.store import Store, side_by_side
+from largada.sources.store import Store
 
 REMOVED_RESULTS = "removed_results"
 LAST_REFRESH = "last_refresh"
@@ -57,7 +57,8 @@ def compact(store: Store, names: Iterable[str]) -> list[str]:
     """Rewrite tables that many loads have appended to as evenly sized files. Returns those rewritten."""
     change = store.begin()
     scattered = [name for name in names if name in change.base and len(change.base.paths(name)) > 1]
+    for name in scattered:
+        change.replace(name, change.base[name].hint("rebalance"))
     if scattered:
-        side_by_side(store.spark, lambda name: change.replace(name, change.base[name].hint("rebalance")), scattered)
         change.commit()
     return scattered

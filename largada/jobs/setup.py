@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,8 @@ def set_up(store: Store) -> list[str]:
     change = store.begin()
     missing = [table for table in STORE_TABLES.values() if table.name not in change.base]
     if missing:
-        side_by_side(store.spark, lambda table: change.replace(table.name, _no_rows(store.spark, table)), missing)
+        writes = (partial(change.replace, table.name, _no_rows(store.spark, table)) for table in missing)
+        side_by_side(store.spark, *writes)
         change.commit()
     return [table.name for table in missing]
 

@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from largada.analytics.views import dated_races, paced_results, with_athlete
+from largada.analytics.views import paced_results, with_athlete, with_date, with_race
 from largada.functions.text import name_key, null_if_empty, slug_key
 from largada.models.seasons import latest_seasons, recency_weight
 from largada.operators.groups import lookup_table
@@ -33,7 +33,7 @@ def finish_time_forecast(tables: Tables) -> DataFrame:
     """
     runs = (
         paced_results(tables)
-        .join(dated_races(tables).withColumn("series", _series()), "race_id")
+        .transform(_with_series, tables)
         .withColumns({"log_pace": F.log("pace"), "log_km": F.log("distance")})
         .withColumn("athlete", null_if_empty(name_key("athlete_name")))
     )
@@ -62,7 +62,7 @@ def turnout_forecast(tables: Tables) -> DataFrame:
     It starts from what is usual for the distance, and moves toward what the city, the series and finally
     this very distance of the series drew, with recent editions counting most.
     """
-    modalities = tables["modalities"].join(dated_races(tables).withColumn("series", _series()), "race_id")
+    modalities = _with_series(tables["modalities"], tables)
     (season,) = latest_seasons(modalities)
     upcoming = modalities.where(F.col("race_year") == season)
     past = modalities.where((F.col("race_year") < season) & (F.col("finishers") >= 0))
@@ -92,7 +92,7 @@ def return_forecast(tables: Tables) -> DataFrame:
     A logistic regression learns who came back one season earlier, from how often and how lately they had
     raced by then. It is fitted on the distinct histories, weighted by how many athletes have each.
     """
-    results = with_athlete(tables["race_results"]).join(dated_races(tables), "race_id")
+    results = with_athlete(tables["race_results"]).transform(with_race, tables)
     workspace = Workspace(results.sparkSession, "returns")
     years = workspace.keep(results.groupBy("athlete", "race_year").agg(F.count("*").alias("finishes")))
     season, season_before = latest_seasons(years, 2)
@@ -132,9 +132,10 @@ def _histories(years: DataFrame, season: int | None) -> DataFrame:
     )
 
 
-def _series() -> Column:
-    """A slug without its year and without the counter of a second listing."""
-    return F.regexp_replace(slug_key("slug"), r"-[0-9]{4}(-[0-9]{1,2})?\z", "")
+def _with_series(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Add the race, its date and its ``series``: the slug without year and without a second listing's counter."""
+    series = F.regexp_replace(slug_key("slug"), r"-[0-9]{4}(-[0-9]{1,2})?\z", "")
+    return with_date(rows.join(tables["races"].withColumn("series", series), "race_id"), tables)
 
 
 def _clip(value: Column, limit: float) -> Column:

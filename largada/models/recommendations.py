@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from largada.analytics.views import dated_races, with_athlete
+from largada.analytics.views import with_athlete, with_race
 from largada.models.seasons import latest_seasons, recency_weight
 from largada.operators.groups import lookup_table
 from largada.sources.tables import Tables
@@ -22,7 +22,7 @@ def city_recommendations(tables: Tables, choices: int = 5) -> DataFrame:
     athletes with the same home visited most, and then those most visited by anyone. This takes one row per
     visit, with no pairs of athletes or cities, and no list is longer than the table of cities.
     """
-    results = with_athlete(tables["race_results"]).join(dated_races(tables), "race_id")
+    results = with_athlete(tables["race_results"]).transform(with_race, tables)
     workspace = Workspace(results.sparkSession, "recommendations")
     visits = workspace.keep(results.select("athlete", "city_id", "race_year").distinct())
     (season,) = latest_seasons(visits)

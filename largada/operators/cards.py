@@ -12,7 +12,7 @@ from largada.functions.listing import distance_items, place_fields
 from largada.functions.numbers import strict_int
 from largada.functions.text import slug_of_link
 from largada.operators.markup import find_links
-from largada.operators.walk import Walk, walked_pages
+from largada.operators.walk import Walk, crawl_stops, walked_pages
 from largada.site import DEFAULT_SITE, Site
 from largada.sources.tables import spread
 
@@ -76,12 +76,13 @@ def page_records(pages: DataFrame, carry: Sequence[str], site: Site = DEFAULT_SI
 
 def crawl_records(pages: DataFrame, walk: Walk, site: Site = DEFAULT_SITE) -> DataFrame:
     """The race records that a walk over each crawl yields, ordered by ``CARD_IN_CRAWL``."""
-    return page_records(walked_pages(pages, walk, site), PAGE_IN_CRAWL, site)
+    return page_records(walked_pages(pages, walk, crawl_stops(pages, walk, site)), PAGE_IN_CRAWL, site)
 
 
 def records_per_page(pages: DataFrame, walk: Walk, site: Site = DEFAULT_SITE) -> DataFrame:
     """How many records each walked page yields; 0 for a page that has the marker but no card."""
-    scanned = scan_pages(walked_pages(pages, walk, site), PAGE_IN_CRAWL, site, texts=())
+    walked = walked_pages(pages, walk, crawl_stops(pages, walk, site))
+    scanned = scan_pages(walked, PAGE_IN_CRAWL, site, texts=())
     return scanned.select(*PAGE_IN_CRAWL, F.size("links").cast("bigint").alias("records"))
 
 

@@ -1,9 +1,8 @@
 """Get-or-create for the shared tables: states, cities, calendar dates and categories.
 
 Each merge takes the stored table and the inserted rows, which carry a distinct ``serial``. A member that
-is new gets the id ``first_id`` plus the lowest serial among the rows that need it. Ids thus follow from
-the inputs alone, and all tables of a load can be written at once, none waiting to read another back.
-Every merge returns the whole table, with a column that says what happened to each row.
+is new gets the id ``first_id`` plus the lowest serial among the rows that need it, so ids come out the
+same whenever a task is retried. Every merge returns the whole table, with what happened to each row.
 """
 
 from __future__ import annotations

@@ -15,6 +15,8 @@ from largada.operators.groups import lookup_table
 from largada.site import DEFAULT_SITE, Site
 
 DEFAULT_PAGE_LIMIT = 2
+STOP_REASONS = ("missing", "http_error", "no_races")
+FETCH = ["crawl_id", "page_no", "fetch_id"]
 
 
 @dataclass(frozen=True)
@@ -61,75 +63,66 @@ def crawl_stops(pages: DataFrame, walk: Walk, site: Site = DEFAULT_SITE) -> Data
     Returns ``crawl_id``, ``pages_read``, ``stop_reason`` (missing, http_error, no_races or limit),
     ``stop_page`` (null at the limit), ``aborted`` and ``pages_ignored``: the captured pages that the walk
     would have covered had it gone on.
+
+    No crawl's pages are put in sequence, since one crawl may hold a large share of them. The first missing
+    page is either the walk's first page or the successor of a captured one, so two aggregations find it.
     """
-    stops = _stops(_last_fetches(pages, walk, site), walk)
-    stop_page = F.coalesce("stop.page_no", F.lit(walk.first_page))
+    page_no, state = F.col("page_no"), F.col("state")
+    first_with = {reason: F.min(F.when(state == reason, page_no)).alias(reason) for reason in STOP_REASONS}
+    crawls = lookup_table(
+        _page_states(pages, walk, site),
+        ["crawl_id"],
+        *first_with.values(),
+        F.count_if(state != "missing").alias("captured"),
+    )
+    stop_page = F.least(*STOP_REASONS)
+    reason = F.coalesce(*(F.when(F.col(reason) == stop_page, reason) for reason in STOP_REASONS))
     pages_read = stop_page - walk.first_page
-    stopped_early = walk.covers(stop_page)
-    stop_was_captured = F.col("stop.fault").isNotNull().cast("int")
-    return (
-        pages.select("crawl_id")
-        .distinct()
-        .join(stops, "crawl_id", "left")
-        .select(
-            "crawl_id",
-            pages_read.alias("pages_read"),
-            F.when(stopped_early, F.coalesce("stop.fault", F.lit("missing")))
-            .otherwise("limit")
-            .alias("stop_reason"),
-            F.when(stopped_early, stop_page).alias("stop_page"),
-            _is_aborted(walk).alias("aborted"),
-            (F.zeroifnull("captured") - pages_read - stop_was_captured).alias("pages_ignored"),
-        )
+    return crawls.select(
+        "crawl_id",
+        pages_read.alias("pages_read"),
+        F.when(walk.covers(stop_page), reason).otherwise("limit").alias("stop_reason"),
+        F.when(walk.covers(stop_page), stop_page).alias("stop_page"),
+        ((reason == "http_error") & F.lit(walk.errors_abort)).alias("aborted"),
+        (F.col("captured") - pages_read - (reason != "missing").cast("int")).alias("pages_ignored"),
     )
 
 
-def walked_pages(pages: DataFrame, walk: Walk, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The fetches that the walk reads, in crawls that were not aborted.
+def walked_pages(pages: DataFrame, walk: Walk, stops: DataFrame) -> DataFrame:
+    """The fetches that the walk reads before its ``stops``, in crawls that were not aborted.
 
-    The walk is decided on ids and flags alone, and the fetches are then picked one by one. Markup is
-    therefore never grouped by crawl, and pages beyond the stop are never parsed.
+    They are chosen by ids alone. Markup is never grouped by crawl, and ignored pages are never parsed.
     """
-    fetches = _last_fetches(pages, walk, site)
-    read = fetches.join(_stops(fetches, walk), "crawl_id").where(
-        (F.col("page_no") < F.col("stop.page_no")) & ~_is_aborted(walk)
-    )
     covered = pages.where(walk.covers(F.col("page_no")))
-    return covered.join(read, ["crawl_id", "page_no", "fetch_id"], "left_semi")
-
+    is_read = (F.col("page_no") < F.col("pages_read") + walk.first_page) & ~F.col("aborted")
+    return covered.join(last_fetches(covered).join(stops, "crawl_id").where(is_read), FETCH, "left_semi")
 
-def _last_fetches(pages: DataFrame, walk: Walk, site: Site) -> DataFrame:
-    return (
-        pages.where(walk.covers(F.col("page_no")))
-        .groupBy("crawl_id", "page_no")
-        .agg(F.max(F.struct("fetch_id", page_fault(site).alias("fault"))).alias("last"))
-        .select("crawl_id", "page_no", "last.*")
-    )
 
+def last_fetches(pages: DataFrame) -> DataFrame:
+    """The ``FETCH`` columns of the fetch that counts for each page."""
+    return pages.groupBy("crawl_id", "page_no").agg(F.max("fetch_id").alias("fetch_id"))
 
-def _stops(fetches: DataFrame, walk: Walk) -> DataFrame:
-    """Per crawl, the first page that is faulty or missing, without putting its pages in sequence.
 
-    The first missing page is either the walk's first page or the successor of a captured one. Each page
-    therefore proposes those two numbers beside its own, and grouping shows which of them were captured.
-    """
-    page_no = F.col("page_no")
-    proposals = F.array(page_no, F.try_add(page_no, F.lit(1)), F.lit(walk.first_page))
-    is_own = F.col("proposed") == page_no
+def _page_states(pages: DataFrame, walk: Walk, site: Site) -> DataFrame:
+    """``state`` of each captured page, of its successor and of the first page: good or a stop reason."""
+    fetches = pages.where(walk.covers(F.col("page_no"))).select(*FETCH, page_fault(site).alias("fault"))
+    successor = F.when(walk.covers(F.col("page_no")), F.try_add("page_no", F.lit(1)))
+    first_page = F.lit(walk.first_page)
+    expected = pages.select("crawl_id", F.explode(F.array(first_page, F.coalesce(successor, first_page))))
     numbers = (
-        fetches.withColumn("proposed", F.explode(proposals))
-        .where(F.col("proposed").isNotNull())
-        .groupBy("crawl_id", "proposed")
-        .agg(F.bool_or(is_own).alias("is_captured"), F.max(F.when(is_own, F.col("fault"))).alias("fault"))
+        fetches.unionByName(expected.toDF("crawl_id", "page_no"), allowMissingColumns=True)
+        .groupBy("crawl_id", "page_no")
+        .agg(
+            F.expr("max(fetch_id) AS last_fetch"),
+            F.expr("max(if(fault = 'http_error', fetch_id, NULL)) AS last_error"),
+            F.expr("max(if(fault = 'no_races', fetch_id, NULL)) AS last_without_races"),
+        )
     )
-    ends_walk = ~F.col("is_captured") | F.col("fault").isNotNull()
-    return lookup_table(
-        numbers,
-        ["crawl_id"],
-        F.min(F.when(ends_walk, F.struct(F.col("proposed").alias("page_no"), "fault"))).alias("stop"),
-        F.count_if("is_captured").alias("captured"),
+    last_fetch = F.col("last_fetch")
+    state = (
+        F.when(last_fetch.isNull(), "missing")
+        .when(last_fetch == F.col("last_error"), "http_error")
+        .when(last_fetch == F.col("last_without_races"), "no_races")
+        .otherwise("good")
     )
-
-
-def _is_aborted(walk: Walk) -> Column:
-    return F.col("stop.fault").eqNullSafe("http_error") & F.lit(walk.errors_abort)
+    return numbers.select("crawl_id", "page_no", state.alias("state"))

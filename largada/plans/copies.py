@@ -7,8 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from largada.analytics.views import described_races
-from largada.jobs.load_races import MERGED_TABLES, RecordSource
+from largada.analytics.views import described
+from largada.jobs.load_races import RecordSource
 from largada.jobs.setup import clone_tables
 from largada.operators.admission import INSERTED
 from largada.sources.store import Snapshot, Store
@@ -31,10 +31,9 @@ def working_copy(tables: Snapshot, names: Iterable[str]) -> Store:
 
 def added_races(before: Snapshot, after: Snapshot, source: RecordSource) -> DataFrame:
     """The races that loads added, as read back, with their modality totals and their record's position."""
-    tables = {name: after[name] for name in MERGED_TABLES} | {"races": after.added_since(before, "races")}
+    races = described(after.added_since(before, "races"), after)
     origins = after[source.log_table].where(F.col("outcome") == INSERTED).select("hash_slug", *source.order)
     modalities = after.added_since(before, "modalities").groupBy("race_id").agg(
         F.count("*").cast("int").alias("modality_count"), F.sum("finishers").alias("finishers")
     )
-    described = described_races(tables).join(origins, "hash_slug").join(modalities, "race_id", "left")
-    return described.fillna({"modality_count": 0})
+    return races.join(origins, "hash_slug").join(modalities, "race_id", "left").fillna({"modality_count": 0})

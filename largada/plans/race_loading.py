@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from largada.analytics.listings import never_loaded
 from largada.analytics.load_reports import additions_per_delivery, outcomes_per_state, row_counts
-from largada.analytics.views import city_places
 from largada.functions.dates import iso_weekday
 from largada.jobs.crawl import CRAWLED_CARDS, ingest_crawls
 from largada.jobs.load_races import DELIVERED_RECORDS, LOADED_TABLES, RaceLoad, load_races
@@ -20,6 +19,7 @@ from largada.operators.walk import Walk
 from largada.plans.copies import RACE_DESCRIPTION, added_races, empty_store, working_copy
 from largada.schema import STORE_TABLES
 from largada.sources.store import Store, open_tables
+from largada.sources.tables import spread
 
 
 def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +106,10 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     location = working_copy(tables, LOADED_TABLES).location
 
     def run(stage: str, wanted: Column, dies: bool = False) -> DataFrame:
-        load = RaceLoad(Store(spark, location).begin(), records.where(wanted), state_names=state_names)
+        change = Store(spark, location).begin()
+        load = RaceLoad(change, spread(records.where(wanted), "seq"), state_names=state_names)
         if dies:
-            load.write([name for name in LOADED_TABLES if name != "modalities"])
+            load.write_races()
         else:
             load.publish()
         return row_counts(open_tables(spark, location), LOADED_TABLES).select(F.lit(stage).alias("stage"), "*")
@@ -126,23 +127,25 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state table as a load leaves it, with what happened to each row."""
     load = _begin_load(spark, data_dir, ["states", "races"])
-    load.publish(["states"])
-    return load.states.select("state_code", "state_name", "change", "state_id")
+    states = load.write_states()
+    load.change.commit()
+    return states.select("state_code", "state_name", "change", "state_id")
 
 
 def upsert_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city table as a load leaves it, with the new cities marked."""
     load = _begin_load(spark, data_dir, ["states", "cities", "races"])
-    states = load.publish(["states", "cities"])["states"]
-    cities = city_places({"cities": load.cities, "states": states})
-    return cities.select("city_name", "state_code", "is_new", "city_id")
+    cities = load.write_cities()
+    states = load.change.commit()["states"]
+    return cities.join(states, "state_id", "left").select("city_name", "state_code", "is_new", "city_id")
 
 
 def upsert_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar as a load leaves it, with what happened to each row."""
     load = _begin_load(spark, data_dir, ["states", "calendar_dates", "races"])
-    load.publish(["calendar_dates"])
-    return load.calendar_dates.select(
+    dates = load.write_dates()
+    load.change.commit()
+    return dates.select(
         "cal_date", "cal_day", "cal_month", "cal_year", "day_of_week", "is_holiday", "change", "date_id"
     )
 
@@ -171,5 +174,5 @@ def _begin_load(
     spark: SparkSession, data_dir: str, names: Sequence[str] = LOADED_TABLES, unique_state_names: bool = True
 ) -> RaceLoad:
     tables = open_tables(spark, data_dir)
-    change = working_copy(tables, names).begin()
-    return RaceLoad(change, tables["race_records"], DELIVERED_RECORDS, tables["state_names"], unique_state_names)
+    change, records = working_copy(tables, names).begin(), spread(tables["race_records"], "seq")
+    return RaceLoad(change, records, DELIVERED_RECORDS, tables["state_names"], unique_state_names)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from largada.jobs.load_results import TABLES_NEEDED, ResultLoad, load_feed
+from largada.jobs.load_results import TABLES_NEEDED, ResultLoad
 from largada.operators.result_lines import check_lines
 from largada.plans.copies import working_copy
 from largada.sources.store import open_tables
@@ -21,14 +21,19 @@ def validate_result_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all finisher lines, and give each one's outcome."""
-    return _load(spark, data_dir).log.select("line_id", "modality_id", "bib_number", "outcome")
+    load = _begin_load(spark, data_dir)
+    load.publish()
+    return load.log.select("line_id", "modality_id", "bib_number", "outcome")
 
 
 def upsert_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category table as a load leaves it, with the results that each category gained."""
-    return _load(spark, data_dir).categories.select("category_name", "is_new", "new_results", "category_id")
+    """The category table as a load leaves it, with the results that each category gains."""
+    load = _begin_load(spark, data_dir)
+    categories = load.write_categories()
+    load.change.commit()
+    return categories.select("category_name", "is_new", "new_results", "category_id")
 
 
-def _load(spark: SparkSession, data_dir: str) -> ResultLoad:
+def _begin_load(spark: SparkSession, data_dir: str) -> ResultLoad:
     tables = open_tables(spark, data_dir)
-    return load_feed(working_copy(tables, TABLES_NEEDED), tables["result_feed"])
+    return ResultLoad(working_copy(tables, TABLES_NEEDED).begin(), tables["result_feed"])

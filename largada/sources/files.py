@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def size(self, uri: str) -> int:
+        """The length of a file, named by an encoded URI as ``DataFrame.inputFiles`` gives it."""
+        return self._system.getFileStatus(self._path(unquote(uri))).getLen()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

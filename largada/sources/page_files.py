@@ -12,7 +12,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from largada.operators.walk import is_http_error
+from largada.operators.walk import FETCH, is_http_error, last_fetches
 from largada.sources.files import Files
 
 FILE_NAME = r"crawl-(-?[0-9]+)-page-(-?[0-9]+)\.html\z"
@@ -44,10 +44,9 @@ def write_page_files(pages: DataFrame, folder: str, shards: int = DEFAULT_SHARDS
                 system.move(draft, f"{root}/{shard}/{name}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    last_fetches = pages.groupBy("crawl_id", "page_no").agg(F.max("fetch_id").alias("fetch_id"))
     captured = (
         pages.where(~is_http_error(F.col("http_status")) & (F.col("html") != ""))
-        .join(last_fetches, "fetch_id", "left_semi")
+        .join(last_fetches(pages), FETCH, "left_semi")
         .select(
             F.pmod(F.hash("crawl_id", "page_no"), F.lit(shards)).alias("shard"),
             F.format_string("crawl-%d-page-%d.html", "crawl_id", "page_no").alias("name"),

@@ -13,10 +13,10 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from copy import deepcopy
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -107,12 +107,15 @@ class Change:
         self.base = base
         self._store = base.store
         self._manifest = deepcopy(base.manifest)
+        self._draft = Snapshot(base.store, base.version + 1, self._manifest)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        """A table as it stands with the writes so far."""
+        return self._draft[name]
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be. Returns the added rows as written."""
-        exists = name in self._manifest["tables"] or name in self.base
-        earlier = (self._manifest["tables"].get(name) or self.base.entry(name)) if exists else None
-        return self._write(name, rows, earlier)
+        return self._write(name, rows, self._draft.entry(name) if name in self._draft else None)
 
     def replace(self, name: str, rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the whole of a table. Returns them as written."""
@@ -136,12 +139,12 @@ class Change:
 
     def commit(self) -> Snapshot:
         """Publish everything that was written, and return the new state."""
-        version = self.base.version + 1
+        version = self._draft.version
         try:
             self._store.files.publish_text(self._store.commit_path(version), json.dumps(self._manifest))
         except FileExistsError as clash:
             raise ConcurrentChange(f"{self._store.location} already has a version {version}") from clash
-        return Snapshot(self._store, version, self._manifest)
+        return self._draft
 
     def _write(
         self, name: str, rows: DataFrame, earlier: dict | None, folders_by: Sequence[str] = ()
@@ -151,7 +154,7 @@ class Change:
         schema = SCHEMAS.get(name) or _ddl(rows.schema)
         if earlier and earlier["schema"] != schema:
             raise ValueError(f"cannot append ({schema}) to {name}, which holds ({earlier['schema']})")
-        folder = f"{name}/{self.base.version + 1:012d}-{uuid.uuid4().hex}"
+        folder = f"{name}/{self._draft.version:012d}-{uuid.uuid4().hex}"
         path = f"{self._store.location}/{folder}"
         rows.write.parquet(path, partitionBy=list(folders_by) or None)
         folders = [*earlier["folders"], folder] if earlier else [folder]
@@ -180,13 +183,11 @@ def open_tables(spark: SparkSession, location: str) -> Snapshot:
     return Store(spark, location).snapshot()
 
 
-def side_by_side[Item, Result](
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit independent Spark actions at once, so that small ones fill the gaps of large ones."""
-    tasks = [inheritable_thread_target(spark)(partial(work, item)) for item in items]
-    with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
-        return [future.result() for future in [pool.submit(task) for task in tasks]]
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions at once, so that small ones fill the gaps of large ones."""
+    with ThreadPoolExecutor() as pool:
+        for future in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            future.result()
 
 
 def _ddl(schema: StructType) -> str:

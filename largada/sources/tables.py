@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from largada.functions.places import BRAZILIAN_STATES
 from largada.schema import SCHEMAS
+from largada.sources.files import Files
+
+# Spark does not cut a file into pieces smaller than this.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 class Tables(Protocol):
@@ -33,13 +37,16 @@ def official_state_names(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(names).alias("state_code", "state_name"))
 
 
-def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of a table that is stored in only a few files.
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Give every core a share of rows that Spark would read in only a few tasks.
 
-    Worth it ahead of expensive per-row work, since markup compresses so well that one file can hold
-    minutes of parsing. A table with enough files, or rows that do not come from files, are not shuffled.
-    A stream always is, as its micro-batches are often a single file.
+    Worth it ahead of expensive per-row work: markup compresses so well that a few megabytes on disk take
+    many seconds to parse. An input that fills half the cores by itself is never shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_narrow = scan.isStreaming or 0 < len(scan.inputFiles()) * 2 <= cores
-    return scan.repartition(cores, *key) if is_narrow else scan
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = rows.inputFiles()
+    if len(files) * 2 > cores:
+        return rows
+    splits = sum(1 + Files(spark, file).size(file) // SMALLEST_SPLIT_BYTES for file in files)
+    return rows if (splits or rows.rdd.getNumPartitions()) * 2 > cores else rows.repartition(cores, *key)

@@ -15,6 +15,7 @@ from largada.operators.cards import page_records
 from largada.operators.walk import page_fault
 from largada.site import DEFAULT_SITE, Site
 from largada.sources.store import Change, Store
+from largada.sources.tables import spread
 from largada.streaming.sink import publish_batches
 
 FETCHED_CARDS = RecordSource(("fetch_id", "pos"), "fetched_card_log")
@@ -29,11 +30,11 @@ def ingest_page_stream(
 ) -> StreamingQuery:
     """Load the cards of every good fetch as it arrives, in ascending ``fetch_id``. There is no page walk."""
 
-    def write(change: Change, records: DataFrame) -> None:
-        RaceLoad(change, records, FETCHED_CARDS, state_names).write()
+    def write(change: Change, batch: DataFrame) -> None:
+        RaceLoad(change, page_records(batch, ["fetch_id"], site), FETCHED_CARDS, state_names).write()
 
-    records = page_records(pages.where(page_fault(site).isNull()), ["fetch_id"], site)
-    return publish_batches(records, store, "page_ingest", write, every=every)
+    good_pages = pages.where(page_fault(site).isNull()).select("fetch_id", "html")
+    return publish_batches(good_pages, store, "page_ingest", write, every=every)
 
 
 def load_record_stream(
@@ -42,7 +43,7 @@ def load_record_stream(
     """Load race records as they arrive, in ascending ``seq``."""
 
     def write(change: Change, batch: DataFrame) -> None:
-        RaceLoad(change, batch, DELIVERED_RECORDS, state_names).write()
+        RaceLoad(change, spread(batch, "seq"), DELIVERED_RECORDS, state_names).write()
 
     return publish_batches(records, store, "record_load", write, every=every)
 
