@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,10 +51,10 @@ def repair_results(store: Store) -> DataFrame:
     return removed
 
 
-def compact(store: Store, names: Iterable[str]) -> list[str]:
+def compact(store: Store) -> list[str]:
     """Rewrite tables that many loads have appended to as evenly sized files. Returns those rewritten."""
     change = store.begin()
-    scattered = [name for name in names if name in change.base and len(change.base.paths(name)) > 1]
+    scattered = [name for name in change.base.committed_tables if len(change.base.paths(name)) > 1]
     for name in scattered:
         change.replace(name, change.base[name].hint("rebalance"))
     if scattered:

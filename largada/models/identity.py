@@ -1,14 +1,17 @@
 """Who ran what: a person id for every result, although results carry nothing but a name.
 
-Misspelled names are joined first, and namesakes are then told apart in two steps.
+Misspelled names are joined first. Most names then belong to one person, and show no sign of a second.
+The others are split in two steps.
 
 1. An age category fixes a sex and a range of birth years. The fewest *cohorts* (sex and birth year) that
    explain all ranges of a name are certainly different people. A result that fits several cohorts goes to
-   the one whose team, state and pace it resembles most.
-2. Within a cohort, the results of one team, or without team in one state, form a *stint*. A stint belongs
-   to the cohort's main one unless at least two of team, place and pace speak against it.
+   the one whose team, state, years and pace it resembles most.
+2. Within a cohort, the results for one team, or without team in one state, form a *stint*. The largest
+   stint founds a person, and so does any that differs from it in two of team, place and pace. The other
+   stints join the founder that they resemble most.
 
-Results are compared with summaries, never with each other, so a very common name costs no more per result.
+Results are compared with a few summaries, never with each other, so a very common name costs no more per
+result than a rare one.
 """
 
 from __future__ import annotations
@@ -16,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from largada.analytics.views import category_sex
-from largada.functions.text import NO_TEAM, name_key, null_if_empty
+from largada.analytics.views import category_sex, with_date
+from largada.functions.text import NO_TEAM, name_key
 from largada.models.matching import spelling_clusters
 from largada.operators.groups import lookup_table
 from largada.sources.tables import Tables
@@ -46,47 +49,55 @@ def identify_people(tables: Tables, placeholders: str = PLACEHOLDER_NAMES) -> Da
     """
     results = tables["race_results"]
     workspace = Workspace(results.sparkSession, "identity")
-    sightings = workspace.keep(_sightings(tables, placeholders))
-    fitted = workspace.keep(_with_fitting_cohorts(sightings))
+    spellings = spelling_clusters(results).selectExpr("athlete", "cluster_name AS person_name")
+    spellings = workspace.keep(spellings.where(~F.col("person_name").rlike(placeholders)))
+    sightings = workspace.keep(_sightings(tables, spellings))
+    names = workspace.keep(_name_summaries(sightings))
+
+    contested = workspace.keep(sightings.join(names.where("is_contested"), "person_name"))
     stint = F.coalesce(F.concat(F.lit("team "), "team"), F.concat_ws(" ", F.lit("state"), "state_id"))
-    placed = workspace.keep(_in_best_cohort(fitted).withColumn("stint", stint))
-    named = placed.join(_people_of_stints(placed, workspace), STINT)
-    return results.select("result_id").join(named, "result_id", "left").selectExpr(
-        "result_id", "coalesce(person_id, result_id) AS person_id", "person_name"
-    )
+    placed = workspace.keep(_in_best_cohort(contested).withColumn("stint", stint))
+    stints = workspace.keep(placed.groupBy(*STINT).agg(_summary().alias("own")))
+    founded = workspace.keep(_with_founders(stints))
+    people = lookup_table(founded, ["founder"], F.min("own.first_id").alias("person_id"))
+    split = placed.join(founded, STINT).join(people, "founder").select("result_id", "person_id", "person_name")
 
+    plain = sightings.join(names, "person_name", "left").where("is_contested IS NOT TRUE")
+    return split.union(plain.select("result_id", F.coalesce("first_id", "result_id"), "person_name"))
 
-def _sightings(tables: Tables, placeholders: str) -> DataFrame:
-    """What each named result says about its runner; null where an id leads nowhere."""
-    results = tables["race_results"]
-    names = spelling_clusters(results).where(~F.col("cluster_name").rlike(placeholders))
-    races = tables["races"].join(tables["cities"], "city_id", "left").join(tables["calendar_dates"], "date_id", "left")
-    year = F.year("cal_date")
+
+def _sightings(tables: Tables, spellings: DataFrame) -> DataFrame:
+    """What each result says about its runner; null where an id leads nowhere."""
     youngest, oldest = (F.substring("category_name", at, 2).try_cast("int") for at in (2, 4))
-    # Organizers count age on race day or at the year's end, so a birth may lie one year earlier.
-    band = F.struct(category_sex().alias("sex"), (year - youngest).alias("born"), (year - oldest - 1).alias("earliest"))
+    ages = tables["categories"].where(category_sex().isNotNull() & (youngest <= oldest))
+    ages = ages.withColumns({"sex": category_sex(), "youngest": youngest, "oldest": oldest})
     return (
-        results.withColumn("athlete", name_key("athlete_name"))
-        .join(names, "athlete")
-        .join(races, "race_id", "left")
+        tables["race_results"]
+        .withColumns({"athlete": name_key("athlete_name"), "team": name_key("team")})
+        .join(spellings, "athlete", "left")
         .join(tables["modalities"].select("modality_id", "distance"), "modality_id", "left")
-        .join(tables["categories"], "category_id", "left")
-        .select(
+        .join(tables["races"], "race_id", "left")
+        .join(tables["cities"], "city_id", "left")
+        .transform(with_date, tables, "left")
+        .join(ages, "category_id", "left")
+        .selectExpr(
             "result_id",
-            F.col("cluster_name").alias("person_name"),
-            F.when(category_sex().isNotNull() & (year - oldest <= year - youngest), band).alias("band"),
-            F.nullif(null_if_empty(name_key("team")), F.lit(NO_TEAM)).alias("team"),
+            "person_name",
+            # Organizers count age on race day or at the year's end, so a birth may lie one year earlier.
+            """if(race_year + youngest IS NULL, NULL,
+                struct(sex, race_year - youngest AS born, race_year - oldest - 1 AS earliest)) AS band""",
+            f"if(team IN ('', '{NO_TEAM}'), NULL, team) AS team",
             "state_id",
-            "cal_date",
-            (F.log("finish_s") - ENDURANCE_EXPONENT * F.log("distance")).alias("form"),
+            "race_date",
+            f"ln(finish_s) - {ENDURANCE_EXPONENT} * ln(distance) AS form",
         )
     )
 
 
-def _with_fitting_cohorts(sightings: DataFrame) -> DataFrame:
-    """Add ``cohorts``: those of the name that the result's age band allows.
+def _name_summaries(sightings: DataFrame) -> DataFrame:
+    """Per name: its ``cohorts``, and whether they, its teams or its paces hint at more than one person.
 
-    Going through a name's distinct bands by their latest birth year, each one that excludes the cohort
+    Going through the distinct age bands by their latest birth year, each one that excludes the cohort
     found last opens another. No smaller set of birth years meets every band.
     """
 
@@ -95,63 +106,82 @@ def _with_fitting_cohorts(sightings: DataFrame) -> DataFrame:
         return F.when(is_covered, cohorts).otherwise(F.array_append(cohorts, band.dropFields("earliest")))
 
     none_yet = F.array().cast("array<struct<sex: string, born: int>>")
-    found = F.aggregate(F.sort_array(F.collect_set("band")), none_yet, cover)
-    names = lookup_table(sightings.where(F.col("band").isNotNull()), ["person_name"], found.alias("cohorts"))
-    ageless = F.array(F.struct(F.lit("").alias("sex"), F.lit(0).alias("born")))
-    band = F.col("band")
-    fitting = F.filter(F.coalesce("cohorts", ageless), lambda cohort: band.isNull() | _allows(band, cohort))
-    return sightings.join(names, "person_name", "left").withColumn("cohorts", fitting).drop("band")
+    names = sightings.where(F.col("person_name").isNotNull()).groupBy("person_name").agg(
+        F.min("result_id").alias("first_id"),
+        F.aggregate(F.sort_array(F.collect_set("band")), none_yet, cover).alias("cohorts"),
+        ((F.min("team") != F.max("team")) | (F.stddev_pop("form") > 1.5 * FORM_NOISE)).alias("is_mixed"),
+    )
+    return names.withColumn("is_contested", (F.size("cohorts") > 1) | F.col("is_mixed"))
 
 
 def _allows(band: Column, cohort: Column) -> Column:
     return (band["sex"] == cohort["sex"]) & cohort["born"].between(band["earliest"], band["born"])
 
 
-def _in_best_cohort(fitted: DataFrame) -> DataFrame:
-    """Replace ``cohorts`` by one ``sex`` and ``born``. Cohorts are described by the results that fit only them."""
+def _in_best_cohort(sightings: DataFrame) -> DataFrame:
+    """Add the ``sex`` and ``born`` of one cohort. Cohorts are described by the results that fit only them."""
+    band = F.col("band")
+    ageless = F.array(F.struct(F.lit("").alias("sex"), F.lit(0).alias("born")))
+    fitting = F.filter("cohorts", lambda cohort: band.isNull() | _allows(band, cohort))
+    fitted = sightings.withColumn("cohorts", F.when(F.size("cohorts") > 0, fitting).otherwise(ageless))
     options = fitted.select("*", F.inline("cohorts"))
-    certain, unsure = options.where("size(cohorts) = 1"), options.where("size(cohorts) > 1")
-    habits = lookup_table(certain.join(unsure, "person_name", "left_semi"), COHORT, _habits().alias("usual"))
-    pace_distance = F.abs(F.col("form") - F.col("usual.form")) / FORM_NOISE
-    resemblance = (
-        F.when(F.col("team") == F.col("usual.team"), 6).when(F.col("team").eqNullSafe(F.col("usual.team")), 2)
-        .otherwise(0)
-        + F.when(F.col("state_id") == F.col("usual.state_id"), 2).otherwise(0)
-        + F.when(F.col("cal_date").between(F.col("usual.first_day"), F.col("usual.last_day")), 1).otherwise(0)
-        - F.least(pace_distance**2 / 2, F.lit(5))
-    )
-    columns = [name for name in certain.columns if name != "cohorts"]
-    best = F.max_by(F.struct(*columns), F.struct(resemblance, "usual.results", "sex", "born"))
-    chosen = unsure.join(habits, COHORT, "left").groupBy("result_id").agg(best.alias("best")).select("best.*")
-    return certain.select(*columns).unionByName(chosen)
-
-
-def _people_of_stints(placed: DataFrame, workspace: Workspace) -> DataFrame:
-    """``person_id`` per stint."""
-    stints = workspace.keep(placed.groupBy(*STINT).agg(_habits().alias("own")))
-    mains = lookup_table(stints, COHORT, F.max("own").alias("main"))
-    form_error = F.sqrt(FORM_NOISE**2 * F.expr("1 / own.results + 1 / main.results") + FORM_DRIFT**2)
-    objections = [
+    cohorts = lookup_table(options.where("size(cohorts) = 1"), COHORT, _summary().alias("usual"))
+
+    own = F.expr("struct(team, state_id, form, race_date AS first_day, race_date AS last_day)")
+    fit = F.struct(_resemblance(own, F.col("usual")), "usual.results", "sex", "born")
+    best = F.max_by(F.struct(*COHORT, "team", "state_id", "race_date", "form"), fit).alias("best")
+    return options.join(cohorts, COHORT, "left").groupBy("result_id").agg(best).select("result_id", "best.*")
+
+
+def _with_founders(stints: DataFrame) -> DataFrame:
+    """Add ``founder``: the first result id of the stint that founds each stint's person."""
+    own, main = F.col("own"), F.col("main")
+    form_error = F.sqrt(FORM_NOISE**2 * (1 / own["results"] + 1 / main["results"]) + FORM_DRIFT**2)
+    differences = [
         # People change teams, but do not run for two during the same years.
-        F.expr("own.team != main.team AND own.first_day <= main.last_day AND main.first_day <= own.last_day"),
-        F.expr(f"own.state_id != main.state_id AND own.results >= {RESULTS_FOR_A_HOME}"),
-        F.abs(F.col("own.form") - F.col("main.form")) > 3 * form_error,
+        (own["team"] != main["team"]) & _overlap_in_time(own, main),
+        (own["state_id"] != main["state_id"]) & (own["results"] >= RESULTS_FOR_A_HOME),
+        F.abs(own["form"] - main["form"]) > 3 * form_error,
     ]
-    is_other_person = sum(F.when(objection, 1).otherwise(0) for objection in objections) >= 2
-    leader = F.when(is_other_person, F.col("own.first_id")).otherwise(F.col("main.first_id"))
-    led = stints.join(mains, COHORT).select(*STINT, "own.first_id", leader.alias("leader"))
-    people = lookup_table(led, ["leader"], F.min("first_id").alias("person_id"))
-    return led.join(people, "leader").select(*STINT, "person_id")
+    is_founder = (own["first_id"] == main["first_id"]) | (sum(map(_one_if, differences)) >= 2)
+    judged = stints.join(lookup_table(stints, COHORT, F.max(own).alias("main")), COHORT)
+
+    # Of founders alike in state and pace, the largest speaks for all. That keeps a cohort's list short.
+    kinds = judged.where(is_founder).groupBy(*COHORT, own["state_id"], F.round(own["form"] / FORM_NOISE))
+    founders = lookup_table(kinds.agg(F.max(own).alias("own")), COHORT, F.collect_list(own).alias("founders"))
+    closest = F.array_max(F.transform("founders", lambda one: F.struct(_resemblance(own, one), one.alias("one"))))
+    founder = F.when(is_founder, own).otherwise(closest["one"])["first_id"]
+    return judged.join(founders, COHORT).select(*STINT, "own", founder.alias("founder"))
 
 
-def _habits() -> Column:
-    """A summary of a group of results; summaries compare by their number of results."""
+def _summary() -> Column:
+    """What is usual for a group of results. Summaries compare by their number of results."""
     return F.struct(
         F.count("*").alias("results"),
         F.min("result_id").alias("first_id"),
         F.max_by("team", F.when(F.col("team").isNotNull(), F.col("result_id"))).alias("team"),
         F.mode("state_id", deterministic=True).alias("state_id"),
         F.percentile_approx("form", 0.5, 100).alias("form"),
-        F.min("cal_date").alias("first_day"),
-        F.max("cal_date").alias("last_day"),
+        F.min("race_date").alias("first_day"),
+        F.max("race_date").alias("last_day"),
     )
+
+
+def _resemblance(one: Column, other: Column) -> Column:
+    """Rough log odds that two summaries describe the same person."""
+    pace_gap = F.zeroifnull(one["form"] - other["form"]) / FORM_NOISE
+    return (
+        4 * _one_if(one["team"] == other["team"])
+        + 2 * _one_if(one["team"].eqNullSafe(other["team"]))
+        + 2 * _one_if(one["state_id"] == other["state_id"])
+        + _one_if(_overlap_in_time(one, other))
+        - F.least(pace_gap**2 / 2, F.lit(5))
+    )
+
+
+def _overlap_in_time(one: Column, other: Column) -> Column:
+    return (one["first_day"] <= other["last_day"]) & (other["first_day"] <= one["last_day"])
+
+
+def _one_if(condition: Column) -> Column:
+    return F.when(condition, 1).otherwise(0)

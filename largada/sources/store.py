@@ -78,6 +78,10 @@ class Snapshot:
     def __getitem__(self, name: str) -> DataFrame:
         return self.store.spark.read.schema(self.entry(name)["schema"]).parquet(*self.paths(name))
 
+    @property
+    def committed_tables(self) -> list[str]:
+        return sorted(self.manifest["tables"])
+
     def added_since(self, earlier: Snapshot, name: str) -> DataFrame:
         """The rows appended to a table after an earlier state, read without touching the older files."""
         old = set(earlier.paths(name))
