@@ -6,12 +6,15 @@ all results: every report first reduces an athlete to days or years, and only th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from largada.analytics.views import edition_columns, timed_results, with_athlete, with_race, with_team
+from largada.analytics.views import category_sex, edition_columns, timed_results, with_athlete, with_race, with_team
 from largada.functions.text import name_key, null_if_empty
 from largada.sources.tables import Tables
+from largada.sources.workspace import Workspace
 
 
 def team_table(tables: Tables) -> DataFrame:
@@ -26,6 +29,7 @@ def team_table(tables: Tables) -> DataFrame:
         F.count_distinct("race_id").alias("race_count"),
         F.count_if(F.col("overall_pos").between(1, 3)).alias("podiums"),
     )
+    teams = Workspace(teams.sparkSession, "teams").keep(teams)
     score = ["race_year", "podiums", "finishes"]
     best_first = Window.partitionBy("race_year").orderBy(F.desc("podiums"), F.desc("finishes"))
     team_rank = F.sum("count").over(best_first) - F.col("count") + 1
@@ -35,23 +39,17 @@ def team_table(tables: Tables) -> DataFrame:
 
 def best_progressions(tables: Tables) -> DataFrame:
     """Every day on which an athlete beat their best at a distance, by how much and after how long."""
-    keys = ["athlete", "distance", "race_date"]
-    days = (
-        with_athlete(timed_results(tables))
-        .join(tables["modalities"].select("modality_id", "distance"), "modality_id")
-        .transform(with_race, tables)
-        .select(*keys, "result_id", "finish_s")
-        .groupBy(*keys)
-        .agg(F.min(F.struct("finish_s", "result_id")).alias("fastest"))
-        .select(*keys, "fastest.result_id", "fastest.finish_s")
-    )
-    career = Window.partitionBy("athlete", "distance").orderBy("race_date")
-    earlier_best = F.min("finish_s").over(career.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        days.withColumn("improvement_s", earlier_best - F.col("finish_s"))
-        .where("improvement_s IS NULL OR improvement_s > 0")
-        .withColumn("days_since", F.datediff("race_date", F.lag("race_date").over(career)))
+    return _improvements(with_athlete(_dated_times(tables)), ["athlete", "distance"])
+
+
+def record_progressions(tables: Tables) -> DataFrame:
+    """Every day on which a series' record for a distance and sex fell, with who set it."""
+    results = (
+        _dated_times(tables)
+        .join(tables["categories"].withColumn("sex", category_sex()).dropna(subset="sex"), "category_id")
+        .join(_editions(tables).select("race_id", "series"), "race_id")
     )
+    return _improvements(results, ["series", "distance", "sex"], "athlete_name")
 
 
 def cohort_retention(tables: Tables) -> DataFrame:
@@ -77,10 +75,9 @@ def edition_returns(tables: Tables) -> DataFrame:
     Editions are never joined athlete by athlete. Each attendance notes the athlete's own previous year in
     the series; it is a return if that turns out to be the series' previous year.
     """
-    editions = tables["races"].withColumns(edition_columns()).where(F.col("edition_year").isNotNull())
     attendances = (
         with_athlete(tables["race_results"])
-        .join(editions, "race_id")
+        .join(_editions(tables), "race_id")
         .groupBy("series", "athlete")
         .agg(F.sort_array(F.collect_set("edition_year")).alias("years"))
         .select("series", "years", F.posexplode("years").alias("index", "edition_year"))
@@ -103,3 +100,29 @@ def edition_returns(tables: Tables) -> DataFrame:
             "returned / previous_athletes AS return_rate",
         )
     )
+
+
+def _editions(tables: Tables) -> DataFrame:
+    return tables["races"].withColumns(edition_columns()).where(F.col("edition_year").isNotNull())
+
+
+def _dated_times(tables: Tables) -> DataFrame:
+    distances = tables["modalities"].select("modality_id", "distance")
+    return with_race(timed_results(tables).join(distances, "modality_id"), tables)
+
+
+def _improvements(results: DataFrame, keys: Sequence[str], *details: str) -> DataFrame:
+    """Each group's fastest result of a day, where it beats all of the group's earlier days."""
+    fastest = ["result_id", *details, "finish_s"]
+    days = (
+        results.groupBy(*keys, "race_date")
+        .agg(F.min(F.struct("finish_s", "result_id", *details)).alias("fastest"))
+        .select(*keys, "race_date", *(f"fastest.{name}" for name in fastest))
+    )
+    by_date = Window.partitionBy(*keys).orderBy("race_date")
+    earlier_best = F.min("finish_s").over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        days.withColumn("improvement_s", earlier_best - F.col("finish_s"))
+        .where("improvement_s IS NULL OR improvement_s > 0")
+        .withColumn("days_since", F.datediff("race_date", F.lag("race_date").over(by_date)))
+    )

@@ -21,26 +21,27 @@ from largada.sources.tables import Tables
 
 def filled_pace_and_gap(tables: Tables) -> DataFrame:
     """Every result's pace and gap to the winner: as stored, or else derived from its time."""
-    times = timed_results(tables).select("modality_id", "finish_s")
-    distances = tables["modalities"].where("distance > 0").select("modality_id", "distance")
-    modalities = lookup_table(
-        times.unionByName(distances, allowMissingColumns=True),
-        ["modality_id"],
-        F.min("finish_s").alias("winner_s"),
-        F.min("distance").alias("distance"),
-    )
-    is_timed = F.col("finish_s") > 0
-    pace = F.when(is_timed, F.expr("finish_s div distance"))
-    gap = F.when(is_timed, F.try_subtract("finish_s", "winner_s"))
-    return tables["race_results"].join(modalities, "modality_id", "left").select(
+    return _with_derived_times(tables).selectExpr(
         "result_id",
-        F.coalesce("pace_s", pace).alias("pace_s"),
-        F.coalesce("gap_s", gap).alias("gap_s"),
-        (F.col("pace_s").isNull() & pace.isNotNull()).alias("pace_filled"),
-        (F.col("gap_s").isNull() & gap.isNotNull()).alias("gap_filled"),
+        "coalesce(pace_s, derived_pace_s) AS pace_s",
+        "coalesce(gap_s, derived_gap_s) AS gap_s",
+        "pace_s IS NULL AND derived_pace_s IS NOT NULL AS pace_filled",
+        "gap_s IS NULL AND derived_gap_s IS NOT NULL AS gap_filled",
     )
 
 
+def contradicted_pace_and_gap(tables: Tables, tolerance_s: int = 1) -> DataFrame:
+    """The published paces and gaps that the times contradict by more than rounding can explain.
+
+    A wrong pace suggests that a list was loaded under the wrong distance; a wrong gap, that the winner's
+    row is missing or has a faulty time.
+    """
+    comparisons = """stack(2, 'pace_s', pace_s, derived_pace_s, 'gap_s', gap_s, derived_gap_s)
+        AS (column_name, published_s, derived_s)"""
+    compared = _with_derived_times(tables).selectExpr("result_id", "modality_id", comparisons)
+    return compared.where(F.abs(F.col("published_s").cast("double") - F.col("derived_s")) > tolerance_s)
+
+
 def checked_ranks(tables: Tables) -> DataFrame:
     """Each timed result's rank overall and in its category, and whether its published place fits.
 
@@ -127,6 +128,23 @@ def outlying_times(tables: Tables, spreads: int = 5, smallest_field: int = 10) -
     )
 
 
+def _with_derived_times(tables: Tables) -> DataFrame:
+    """All results, with the ``derived_pace_s`` and ``derived_gap_s`` that follow from a time, if they have one."""
+    times = timed_results(tables).select("modality_id", "finish_s")
+    distances = tables["modalities"].where("distance > 0").select("modality_id", "distance")
+    modalities = lookup_table(
+        times.unionByName(distances, allowMissingColumns=True),
+        ["modality_id"],
+        F.min("finish_s").alias("winner_s"),
+        F.min("distance").alias("distance"),
+    )
+    derived = {
+        "derived_pace_s": F.expr("if(finish_s > 0, finish_s div distance, NULL)"),
+        "derived_gap_s": F.expr("if(finish_s > 0, finish_s - winner_s, NULL)"),
+    }
+    return tables["race_results"].join(modalities, "modality_id", "left").withColumns(derived)
+
+
 def _count_up_to(value: str, group: WindowSpec) -> Column:
     """How many of the group's results have at most this value."""
     return F.sum("count").over(group.orderBy(value))

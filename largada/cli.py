@@ -13,7 +13,7 @@ from largada.jobs import maintenance
 from largada.jobs.crawl import first_records, ingest_crawls
 from largada.jobs.export import publish_export
 from largada.jobs.load_races import load_races
-from largada.jobs.load_results import load_feed
+from largada.jobs.load_results import load_feed, retry_waiting
 from largada.jobs.setup import set_up
 from largada.operators.cards import crawl_records
 from largada.operators.walk import DEFAULT_PAGE_LIMIT, Walk, crawl_stops
@@ -65,6 +65,12 @@ def load_results(spark: SparkSession, options: Namespace) -> None:
     print(f"inserted: {load.inserted}, skipped: {load.skipped}")
 
 
+def retry_results(spark: SparkSession, options: Namespace) -> None:
+    """Load the skipped finisher lines whose race or modality has been stored since."""
+    load = retry_waiting(Store(spark, options.store))
+    print(f"inserted: {load.inserted}, skipped: {load.skipped}")
+
+
 def refresh_finishers(spark: SparkSession, options: Namespace) -> None:
     """Merge revised finisher counts and added distances from race records into stored races."""
     records = read_table(spark, options.source, "race_records")
@@ -145,6 +151,7 @@ def build_parser() -> ArgumentParser:
     add(crawl, source, store, site, walk, lookup, rule)
     add(load_records, source, store, lookup, rule)
     add(load_results, source, store)
+    add(retry_results, store)
     add(refresh_finishers, source, store)
     add(enrich_holidays, source, store)
     add(repair_results, store)

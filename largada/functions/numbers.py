@@ -26,10 +26,10 @@ def grouped_int(text: Column) -> Column:
 
 def duration_seconds(text: Column) -> Column:
     """Seconds of 'minutes:seconds' or 'hours:minutes:seconds'; a gap may carry a leading plus."""
-    first, second, third = (F.split_part(text, F.lit(":"), F.lit(part)) for part in (1, 2, 3))
-    leading = first.try_cast("int").cast("bigint") * 60 + second.try_cast("int")
-    seconds = F.when(third == "", leading).otherwise(leading * 60 + third.try_cast("int"))
-    return F.when(text.rlike(DURATION), seconds)
+    first = F.substring_index(text, ":", 1).try_cast("int").cast("bigint")
+    has_hours = F.substring(text, -6, 1) == ":"
+    minutes = F.when(has_hours, first * 60 + F.substring(text, -5, 2).try_cast("int")).otherwise(first)
+    return F.when(text.rlike(DURATION), minutes * 60 + F.substring(text, -2, 2).try_cast("int"))
 
 
 def known_count(count: Column | str) -> Column:

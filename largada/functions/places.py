@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from largada.functions.text import strip, strip_or_null
+from largada.functions.text import null_if_empty, strip
 
 # The code and the name under which a missing or unknown place is stored.
 UNKNOWN_CODE = "NI"
@@ -50,4 +50,4 @@ def stored_state_code(code: Column | str) -> Column:
 
 
 def stored_city_name(name: Column | str) -> Column:
-    return F.coalesce(strip_or_null(name), F.lit(UNKNOWN_NAME))
+    return F.coalesce(null_if_empty(strip(name)), F.lit(UNKNOWN_NAME))

@@ -34,11 +34,6 @@ def null_if_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def strip_or_null(text: Column | str) -> Column:
-    """Strip, treating blank text as null."""
-    return null_if_empty(strip(text))
-
-
 def squeeze(text: Column | str) -> Column:
     """Turn each run of white space into one space and strip the ends; null stays null."""
     has_no_runs = F.rlike(text, F.lit(PLAINLY_SPACED)) & ~F.contains(text, F.lit("  "))

@@ -56,19 +56,21 @@ class RaceLoad:
         self._base, self._spark = change.base, change.base.store.spark
         if state_names is None:
             state_names = official_state_names(self._spark)
-        with Workspace(self._spark, "load") as workspace:
-            checked = workspace.keep(with_state_names(check(records), state_names))
-            races, states = self._base["races"], self._base["states"]
-            decided = decide_outcomes(checked, source.order, races, states, state_names, unique_state_names)
-            self.log = change.append(source.log_table, _log_rows(decided))
 
+        def write_log() -> DataFrame:
+            with Workspace(self._spark, "load") as workspace:
+                checked = workspace.keep(with_state_names(check(records), state_names))
+                decided = decide_outcomes(checked, source.order, self._base, state_names, unique_state_names)
+                return change.append(source.log_table, _log_rows(decided))
+
+        self.log, _ = side_by_side(self._spark, write_log, lambda: change.find_free_ids(LOADED_TABLES))
         longest_list = F.zeroifnull(F.max(F.array_size("modalities"))).alias("longest_list")
         self.accepted, totals = number_slots(self.log, longest_list)
         self.inserted: int = totals.numbered
         self.skipped: int = totals.rows - totals.numbered
         self._ids_per_race = totals.longest_list
-        id_counts = dict.fromkeys(LOADED_TABLES, totals.span) | {"modalities": totals.span * self._ids_per_race}
-        self._first_ids = change.reserve_ids(id_counts)
+        id_counts = dict.fromkeys(LOADED_TABLES, totals.span) | {"modalities": totals.span * totals.longest_list}
+        self._first_ids = {name: change.reserve_ids(name, count) for name, count in id_counts.items()}
 
     def write_states(self) -> DataFrame:
         """Write the merged states, and return them with what happened to each."""

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from largada.operators.admission import INSERTED
 from largada.operators.dimensions import ids_by_key, merge_categories
+from largada.operators.groups import matching
 from largada.operators.numbering import number_slots, with_slots
-from largada.operators.result_lines import check_lines, decide_line_outcomes
+from largada.operators.result_lines import check_lines, decide_line_outcomes, waiting_lines
 from largada.sources.store import Change, Snapshot, Store, side_by_side
 from largada.sources.workspace import Workspace
 
@@ -31,25 +32,19 @@ class ResultLoad:
 
     def __init__(self, change: Change, feed: DataFrame, seen: DataFrame | None = None):
         self.change = change
-        self._base, self._spark = change.base, change.base.store.spark
-        with Workspace(self._spark, "load") as workspace:
-            if seen is not None:
-                # Once written, the feed has a known size, and a small one is matched without a shuffle.
-                feed = workspace.keep(feed)
-                feed = feed.join(seen.join(feed, "line_id", "left_semi"), "line_id", "left_anti")
-            checked = workspace.keep(check_lines(feed, self._base["races"], self._base["modalities"]))
-            decided = decide_line_outcomes(checked, self._base["race_results"], self._base["categories"])
-            logged = with_slots(decided.drop("fault"), F.col("outcome") == INSERTED)
-            self.log = change.append(LINE_LOG, logged)
-
+        self.log, _ = side_by_side(
+            change.base.store.spark,
+            lambda: _write_log(change, feed, seen),
+            lambda: change.find_free_ids(LOADED_TABLES),
+        )
         self.accepted, totals = number_slots(self.log)
         self.inserted: int = totals.numbered
         self.skipped: int = totals.rows - totals.numbered
-        self._first_ids = change.reserve_ids(dict.fromkeys(LOADED_TABLES, totals.span))
+        self._first_ids = {name: change.reserve_ids(name, totals.span) for name in LOADED_TABLES}
 
     def write_categories(self) -> DataFrame:
         """Write the merged categories, and return them with what each gained."""
-        merged = merge_categories(self._base["categories"], self.accepted, self._first_ids["categories"])
+        merged = merge_categories(self.change.base["categories"], self.accepted, self._first_ids["categories"])
         self.change.replace("categories", merged)
         return merged
 
@@ -73,3 +68,22 @@ def load_feed(store: Store, feed: DataFrame) -> ResultLoad:
     load = ResultLoad(store.begin(), feed)
     load.publish()
     return load
+
+
+def retry_waiting(store: Store) -> ResultLoad:
+    """Load again, from the log, the lines that were skipped because they came before their race."""
+    change = store.begin()
+    load = ResultLoad(change, waiting_lines(change.base[LINE_LOG]))
+    load.publish()
+    return load
+
+
+def _write_log(change: Change, feed: DataFrame, seen: DataFrame | None) -> DataFrame:
+    tables = change.base
+    with Workspace(tables.store.spark, "load") as workspace:
+        checked = workspace.keep(check_lines(feed, tables["races"], tables["modalities"]))
+        if seen is not None:
+            redelivered = workspace.keep(matching(seen.select("line_id"), checked, ["line_id"]))
+            checked = checked.join(redelivered, "line_id", "left_anti")
+        decided = decide_line_outcomes(checked, tables["race_results"], tables["categories"])
+        return change.append(LINE_LOG, with_slots(decided.drop("fault"), F.col("outcome") == INSERTED))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from largada.operators.dimensions import flag_holidays
 from largada.operators.numbering import number_slots, with_slots
-from largada.operators.repairs import compare_with_kept, double_results, revise_modalities
+from largada.operators.repairs import clashing_results, revise_modalities, surplus_results
 from largada.sources.store import Store
+from largada.sources.workspace import Workspace
 
 REMOVED_RESULTS = "removed_results"
 LAST_REFRESH = "last_refresh"
@@ -24,7 +25,7 @@ def refresh_modalities(store: Store, records: DataFrame) -> DataFrame:
     is_added = F.col("change") == "added"
     account = change.replace(LAST_REFRESH, with_slots(revised, is_added))
     added, totals = number_slots(account)
-    first_id = change.reserve_ids({"modalities": totals.span})["modalities"]
+    first_id = change.reserve_ids("modalities", totals.span)
     added = added.withColumn("modality_id", F.col("serial") + first_id).drop("serial")
     change.replace("modalities", account.where(~is_added).unionByName(added))
     change.commit()
@@ -44,7 +45,8 @@ def repair_results(store: Store) -> DataFrame:
     """Move results that break the table's unique key to ``removed_results``, and return them."""
     change = store.begin()
     results = change.base["race_results"]
-    removed = change.append(REMOVED_RESULTS, compare_with_kept(double_results(results), results))
+    with Workspace(store.spark, "repair") as workspace:
+        removed = change.append(REMOVED_RESULTS, surplus_results(workspace.keep(clashing_results(results))))
     if not removed.isEmpty():
         change.replace("race_results", results.join(removed, "result_id", "left_anti"))
         change.commit()

@@ -31,12 +31,12 @@ def finish_time_forecast(tables: Tables) -> DataFrame:
     Log pace is a straight line in log distance, plus the athlete's own form, plus the course's effect.
     The form of an athlete who is new or unnamed is that of their category.
     """
-    runs = (
-        paced_results(tables)
-        .transform(_with_series, tables)
-        .withColumns({"log_pace": F.log("pace"), "log_km": F.log("distance")})
-        .withColumn("athlete", null_if_empty(name_key("athlete_name")))
+    runs = _with_series(paced_results(tables), tables).select(
+        *("result_id", "race_year", "series", "category_id", "distance", "finish_s"),
+        null_if_empty(name_key("athlete_name")).alias("athlete"),
     )
+    runs = Workspace(runs.sparkSession, "times").keep(runs)
+    runs = runs.withColumns({"log_pace": F.expr("ln(finish_s / distance)"), "log_km": F.log("distance")})
     (season,) = latest_seasons(runs)
     past, entrants = runs.where(F.col("race_year") < season), runs.where(F.col("race_year") == season)
     fit = past.selectExpr(
@@ -63,6 +63,8 @@ def turnout_forecast(tables: Tables) -> DataFrame:
     this very distance of the series drew, with recent editions counting most.
     """
     modalities = _with_series(tables["modalities"], tables)
+    modalities = modalities.select("modality_id", "race_year", "city_id", "series", "distance", "finishers")
+    modalities = Workspace(modalities.sparkSession, "turnout").keep(modalities)
     (season,) = latest_seasons(modalities)
     upcoming = modalities.where(F.col("race_year") == season)
     past = modalities.where((F.col("race_year") < season) & (F.col("finishers") >= 0))
@@ -76,7 +78,6 @@ def turnout_forecast(tables: Tables) -> DataFrame:
     unexplained = _with_evidence(past, past, by_distance).select(
         "city_id", "series", "distance", "weight", (F.col("residual") - distance_effect).alias("residual")
     )
-    unexplained = Workspace(past.sparkSession, "turnout").keep(unexplained)
 
     groups = {"city": ["city_id"], "series": ["series"], "offer": ["series", "distance"]}
     draw = _effect("offer", _effect("series", _effect("city", strength=20), strength=0.1), strength=0.3)

@@ -36,6 +36,23 @@ def similar_races(races: DataFrame, threshold: Fraction = Fraction(7, 10)) -> Da
     )
 
 
+def city_variants(cities: DataFrame, races: DataFrame) -> DataFrame:
+    """The cities whose name differs only by case, spacing or accents from a busier one in the same state.
+
+    The loader compares names exactly, so each such spelling became a city of its own. ``race_count`` is the
+    number of races that merging it into ``main_city_id`` would move.
+    """
+    key = ["state_id", "folded"]
+    hosted = races.groupBy("city_id").agg(F.count("*").alias("race_count"))
+    counted = cities.join(hosted, "city_id", "left").fillna({"race_count": 0})
+    counted = counted.withColumn("folded", without_accents(name_key("city_name")))
+    busiest = F.min(F.struct(-F.col("race_count"), "city_id", "city_name")).alias("main")
+    variants = counted.join(lookup_table(counted, key, busiest), key).where("city_id != main.city_id")
+    return variants.selectExpr(
+        "city_id", "city_name", "race_count", "main.city_id AS main_city_id", "main.city_name AS main_city_name"
+    )
+
+
 def spelling_clusters(results: DataFrame) -> DataFrame:
     """Group athlete names that differ by accents or by chains of single typos.
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from largada.analytics.views import paced_results, timed_results, with_athlete
 from largada.operators.graphs import propagate
-from largada.operators.groups import lookup_table
 from largada.operators.sequences import with_previous
 from largada.sources.tables import Tables
 from largada.sources.workspace import Workspace

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from largada.functions.places import UNKNOWN_NAME
-from largada.operators.groups import lookup_table
+from largada.operators.groups import lookup_table, matching
 from largada.operators.records import MISSING_SLUG
+from largada.sources.tables import Tables
 
 INSERTED = "inserted"
 DUPLICATE = "duplicate"
@@ -45,8 +46,7 @@ class _Arrival(NamedTuple):
 def decide_outcomes(
     checked: DataFrame,
     order: Sequence[str],
-    races: DataFrame,
-    states: DataFrame,
+    tables: Tables,
     state_names: DataFrame,
     unique_state_names: bool = True,
 ) -> DataFrame:
@@ -57,10 +57,10 @@ def decide_outcomes(
     """
     arrival = _Arrival(order)
     # Only stored races that the load mentions go on, so a small load never shuffles a large store.
-    stored = races.select("hash_slug").join(checked, "hash_slug", "left_semi")
+    stored = matching(tables["races"].select("hash_slug"), checked, ["hash_slug"])
     conflicts = F.lit(False)
     if unique_state_names:
-        conflicts = _fallback_name_conflicts(checked, arrival, stored, states, state_names)
+        conflicts = _fallback_name_conflicts(checked, arrival, stored, tables["states"], state_names)
 
     acceptable = checked.where(F.col("fault").isNull() & ~conflicts)
     claimants = acceptable.select("hash_slug", arrival.key.alias("claim"))
@@ -110,9 +110,8 @@ def _fallback_name_conflicts(
         return still_held | (is_unknown & (code != holders.lowest))
 
     # Until someone owns the name nothing conflicts, so the owner is the first to open a new slug.
-    contenders = contenders.where(~still_held)
-    contested = contenders.join(contenders.where(is_unknown).select("hash_slug"), "hash_slug", "left_semi")
-    owner = _first_of_new_slugs(contested, arrival, stored).where(is_unknown).orderBy("at").first()
+    openers = _first_of_new_slugs(contenders.where(~still_held), arrival, stored)
+    owner = openers.where(is_unknown).orderBy("at").first()
     if owner is None:
         return still_held
     return still_held | (is_unknown & (code != owner.state_code) & arrival.is_after(owner.at))

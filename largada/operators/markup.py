@@ -10,7 +10,7 @@ import re
 import sys
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
 from html import unescape
 from html.entities import html5
@@ -28,12 +28,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The HTML elements that never have content.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_IN_TAG = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+"""
+# The inside of a start tag, in which a quoted value may hold a ">".
+_IN_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|)[^>=]*+)*+"""
 _RAW_TEXT = r"(?i:{0})(?=[\s/>]){1}(?<!/)>.*?(?:</(?i:{0})(?=[\s/>])[^>]*>|\Z)"
+# Everything but text: an end tag, a whole script or style, a start tag, a comment or a declaration. Each may
+# be cut off by the end of the page, so nothing is ever scanned twice.
 MARKUP = re.compile(
-    r"(<(?:!--.*?(?:-->|\Z)"
+    r"(<(?:/[^>]*+>?"
     rf"|{_RAW_TEXT.format('script', _IN_TAG)}|{_RAW_TEXT.format('style', _IN_TAG)}"
-    rf"|[a-zA-Z]{_IN_TAG}>?|[/!?][^>]*>?))",
+    rf"|[a-zA-Z]{_IN_TAG}>?|!--.*?(?:-->|\Z)|[!?][^>]*>?))",
     re.DOTALL | re.ASCII,
 )
 TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
@@ -72,10 +75,11 @@ def find_links(pages: DataFrame, prefix: str, fields: Sequence[TextField] = ())
         link.add(field.name, ArrayType(StringType()) if field.every else StringType())
     carried = StructType([column for column in pages.schema if column.name not in ("html", "base_url")])
     links_type = to_arrow_type(ArrayType(link))
+    selectors = [(number, selector) for number, field in enumerate(fields) for selector in field.selectors]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Listings repeat the same few tags, so nearly all of them are read only once per task.
-        read_tag = lru_cache(maxsize=4096)(partial(_read_tag, prefix, fields))
+        read_tag = lru_cache(maxsize=4096)(partial(_read_tag, prefix, selectors))
         for batch in batches:
             sources = zip(batch["html"].to_pylist(), batch["base_url"].to_pylist())
             found = [_page_links(html or "", base_url or "", read_tag, fields) for html, base_url in sources]
@@ -110,34 +114,68 @@ def resolve_url(base: str, href: str) -> str:
     return f"{scheme or base_scheme}{host}{path}{query}{fragment}"
 
 
-def _read_tag(prefix: str, fields: Sequence[TextField], markup: str) -> tuple[str | None, tuple | None]:
-    """A tag's name and, for a start tag, what it means here. Comments, scripts and the like have neither."""
+def _read_tag(prefix: str, selectors: list[tuple[int, Selector]], markup: str) -> tuple[str | None, tuple | None]:
+    """A tag's name and, for a start tag, ``(roles, scope, href, is_empty)``. A comment has neither.
+
+    Roles are the fields that the element may fill, each with the ancestor class it needs. The scope is the
+    ancestor classes that the element itself provides.
+    """
     head = TAG_NAME.match(markup)
     name = head[2].lower() if head and markup.endswith(">") else None
     if name is None or head[1] or name in ("script", "style"):
         return name, None
     found = ATTRIBUTE.findall(markup, head.end(), len(markup) - 1)
-    attributes = {key.lower(): ENTITY.sub(_decode_entity, "".join(value)) for key, *value in found}
-    classes = set(attributes.get("class", "").split())
-    selectors = [(number, selector) for number, field in enumerate(fields) for selector in field.selectors]
+    attributes = {key.lower(): double or single or bare for key, double, single, bare in found}
+    classes = set(_decoded(attributes.get("class", "")).split())
     roles = [(n, s.inside) for n, s in selectors if s.element == name and classes.issuperset(s.classes)]
-    scope = frozenset(selector.inside for _, selector in selectors if selector.inside in classes)
-    href = attributes.get("href") if name == "a" else None
+    scope = {selector.inside for _, selector in selectors if selector.inside in classes}
+    href = _decoded(attributes["href"]) if name == "a" and "href" in attributes else None
     slash_ends_value = bool(found) and found[-1][3].endswith("/")
     is_empty = name in VOID_ELEMENTS or (markup.endswith("/>") and not slash_ends_value)
     return name, (roles, scope, href if href is not None and href.startswith(prefix) else None, is_empty)
 
 
-def _decode_entity(entity: re.Match) -> str:
-    """In attributes only whole entity names count, so that '?a=1&region=2' survives."""
-    return unescape(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
+def _decoded(value: str) -> str:
+    """An attribute without its entities. Only whole names count there, so '?a=1&region=2' survives."""
+    if "&" not in value:
+        return value
+    return ENTITY.sub(lambda found: unescape(found[0]) if found[1][0] == "#" or found[1] in html5 else found[0], value)
 
 
-def _page_links(html: str, base_url: str, read_tag, fields: Sequence[TextField]) -> tuple[int, list[tuple]]:
-    """Treat an element as the span of tokens up to its end; one that is never closed runs to the last."""
+def _page_links(html: str, base_url: str, read_tag: Callable, fields: Sequence[TextField]) -> tuple[int, list]:
+    """The number of a page's links, and the values of the first link to each url."""
     tokens = MARKUP.split(html)
+    links, matches, ends = _find_elements(tokens, read_tag, len(fields))
+
+    def text(element: int, joiner: str) -> str:
+        nodes = tokens[element + 1 : ends[element] : 2]
+        joined = joiner.join(nodes)
+        return " ".join((joiner.join(map(unescape, nodes)) if "&" in joined else joined).split())
+
+    first_by_url = {}
+    for pos, (at, href) in enumerate(links, 1):
+        url = resolve_url(base_url, href)
+        if url in first_by_url:
+            continue
+        values = [pos, href, url]
+        for (_, _, joiner, every), elements in zip(fields, matches):
+            first, last = bisect_left(elements, at + 1), bisect_left(elements, ends[at])
+            if every:
+                values.append([text(element, joiner) for element in elements[first:last]])
+            else:
+                values.append(text(elements[first], joiner) if first < last else None)
+        first_by_url[url] = tuple(values)
+    return len(links), list(first_by_url.values())
+
+
+def _find_elements(tokens: list[str], read_tag: Callable, field_count: int) -> tuple[list, list, list]:
+    """The links, the elements that match each field, and where each element ends.
+
+    Tokens alternate between text and markup, and an element is known by the index of its start tag. An end
+    tag closes the nearest open element of its name and all inside it; what is never closed runs to the end.
+    """
     ends = [len(tokens)] * len(tokens)
-    links, matches = [], [[] for _ in fields]
+    links, matches = [], [[] for _ in range(field_count)]
     open_elements, open_count, scope = [], defaultdict(int), frozenset()
     for at, (name, start) in zip(range(1, len(tokens), 2), map(read_tag, tokens[1::2])):
         if start is not None:
@@ -159,21 +197,4 @@ def _page_links(html: str, base_url: str, read_tag, fields: Sequence[TextField])
                 closed, opened_at, scope = open_elements.pop()
                 open_count[closed] -= 1
                 ends[opened_at] = at
-
-    def text(element: int, joiner: str) -> str:
-        return " ".join(joiner.join(map(unescape, tokens[element + 1 : ends[element] : 2])).split())
-
-    first_by_url = {}
-    for pos, (at, href) in enumerate(links, 1):
-        url = resolve_url(base_url, href)
-        if url in first_by_url:
-            continue
-        values = [pos, href, url]
-        for field, elements in zip(fields, matches):
-            first, last = bisect_left(elements, at + 1), bisect_left(elements, ends[at])
-            if field.every:
-                values.append([text(element, field.joiner) for element in elements[first:last]])
-            else:
-                values.append(text(elements[first], field.joiner) if first < last else None)
-        first_by_url[url] = tuple(values)
-    return len(links), list(first_by_url.values())
+    return links, matches, ends

@@ -37,29 +37,26 @@ def revise_modalities(modalities: DataFrame, races: DataFrame, records: DataFram
     )
 
 
-def double_results(results: DataFrame) -> DataFrame:
-    """The rows that repeat the modality, category and bib of a lower ``result_id``, given as ``kept_id``."""
-    return _with_kept_id(results, "inner").where(F.col("result_id") != F.col("kept_id"))
+def clashing_results(results: DataFrame) -> DataFrame:
+    """The rows that share modality, category and bib with another, with the group's lowest id as ``kept_id``."""
+    return results.join(_clashes(results), RESULT_KEY).select(*results.columns, "kept_id")
 
 
-def without_doubles(results: DataFrame) -> DataFrame:
-    """All other rows. Those without a bib never clash."""
-    kept = F.col("kept_id").isNull() | (F.col("result_id") == F.col("kept_id"))
-    return _with_kept_id(results, "left").where(kept).drop("kept_id")
+def surplus_results(clashing: DataFrame) -> DataFrame:
+    """The clashing rows that must go; ``identical`` if one differs from the kept row in nothing but its id."""
+    values = F.struct(*RACE_RESULTS.columns[1:])
+    kept = clashing.where("result_id = kept_id").select("kept_id", values.alias("kept"))
+    surplus = clashing.where("result_id != kept_id").join(kept, "kept_id")
+    return surplus.select(*clashing.columns, (values == F.col("kept")).alias("identical"))
 
 
-def compare_with_kept(doubles: DataFrame, results: DataFrame) -> DataFrame:
-    """Add ``identical``: whether a double agrees with the row that stays in everything but its id."""
-    values = F.struct(*RACE_RESULTS.columns[1:])
-    kept = results.select(F.col("result_id").alias("kept_id"), values.alias("kept"))
-    return doubles.join(kept, "kept_id").select(*doubles.columns, (values == F.col("kept")).alias("identical"))
+def without_doubles(results: DataFrame) -> DataFrame:
+    """The rows that would stay. Those without a bib never clash."""
+    marked = results.join(_clashes(results), RESULT_KEY, "left")
+    return marked.where("kept_id IS NULL OR result_id = kept_id").select(*results.columns)
 
 
-def _with_kept_id(results: DataFrame, how: str) -> DataFrame:
-    groups = lookup_table(
-        results.where(F.col("bib_number").isNotNull()),
-        RESULT_KEY,
-        F.min("result_id").alias("kept_id"),
-        F.count("*").alias("copies"),
-    )
-    return results.join(groups.where("copies > 1"), RESULT_KEY, how).select(*results.columns, "kept_id")
+def _clashes(results: DataFrame) -> DataFrame:
+    with_bib = results.where(F.col("bib_number").isNotNull())
+    groups = lookup_table(with_bib, RESULT_KEY, F.min("result_id").alias("kept_id"), F.count("*").alias("copies"))
+    return groups.where("copies > 1")

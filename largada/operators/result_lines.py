@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from largada.functions.numbers import duration_seconds
-from largada.functions.text import slug_hash, strip, strip_or_null
+from largada.functions.text import null_if_empty, slug_hash, strip
 from largada.operators.admission import DUPLICATE, INSERTED
 from largada.operators.dimensions import ids_by_key
-from largada.operators.groups import lookup_table
+from largada.operators.groups import lookup_table, matching
 from largada.schema import CATEGORIES, RACE_RESULTS
 
 TEXT_COLUMNS = ("slug", "category_name", "bib_number", "athlete_name", "team")
 TIME_COLUMNS = {"pace_s": "pace_text", "finish_s": "finish_text", "gap_s": "gap_text"}
 
+UNKNOWN_RACE = "unknown_race"
+UNKNOWN_MODALITY = "unknown_modality"
 # The fault a line gets for each column that refuses its value, in the order of checking.
 VALUE_FAULTS = {
     "bad_category": CATEGORIES["category_name"],
@@ -28,9 +30,10 @@ VALUE_FAULTS = {
 
 def type_lines(feed: DataFrame) -> DataFrame:
     """Strip the texts, making blank ones null, and add the three times in seconds."""
-    texts = {name: strip_or_null(name) for name in TEXT_COLUMNS}
-    times = {name: duration_seconds(strip(text)) for name, text in TIME_COLUMNS.items()}
-    return feed.withColumns(texts | times)
+    stripped = feed.withColumns({name: strip(name) for name in (*TEXT_COLUMNS, *TIME_COLUMNS.values())})
+    texts = {name: null_if_empty(name) for name in TEXT_COLUMNS}
+    times = {name: duration_seconds(F.col(text)) for name, text in TIME_COLUMNS.items()}
+    return stripped.withColumns(texts | times)
 
 
 def check_lines(feed: DataFrame, races: DataFrame, modalities: DataFrame) -> DataFrame:
@@ -55,11 +58,7 @@ def decide_line_outcomes(checked: DataFrame, race_results: DataFrame, categories
     key = ["modality_id", "category_name", "bib_number"]
     claimants = checked.where(F.col("fault").isNull() & F.col("bib_number").isNotNull())
     # Only stored bibs that the load mentions go on, so a small load never shuffles a large store.
-    stored = (
-        race_results.select("modality_id", "category_id", "bib_number")
-        .join(claimants, ["modality_id", "bib_number"], "left_semi")
-        .join(categories, "category_id")
-    )
+    stored = matching(race_results, claimants, ["modality_id", "bib_number"]).join(categories, "category_id")
     claims = lookup_table(
         claimants.select(*key, "line_id").unionByName(stored.select(*key), allowMissingColumns=True),
         key,
@@ -71,9 +70,17 @@ def decide_line_outcomes(checked: DataFrame, race_results: DataFrame, categories
     return checked.join(claims, key, "left").select(*checked.columns, outcome.alias("outcome"))
 
 
+def waiting_lines(log: DataFrame) -> DataFrame:
+    """The logged lines, in the shape of the feed, that have so far only ever lacked their race or modality."""
+    is_waiting = F.col("outcome").isin(UNKNOWN_RACE, UNKNOWN_MODALITY)
+    settled = matching(log.where(~is_waiting), log.where(is_waiting), ["line_id"])
+    waiting = log.where(is_waiting).join(settled, "line_id", "left_anti")
+    return waiting.drop(*TIME_COLUMNS, "race_id", "modality_id", "outcome", "slot")
+
+
 def _first_fault() -> Column:
-    fault = F.when(F.col("race_id").isNull(), "unknown_race")
-    fault = fault.when(F.col("modality_id").isNull(), "unknown_modality")
+    fault = F.when(F.col("race_id").isNull(), UNKNOWN_RACE)
+    fault = fault.when(F.col("modality_id").isNull(), UNKNOWN_MODALITY)
     for name, field in VALUE_FAULTS.items():
         fault = fault.when(field.refuses(F.col(field.name)), name)
     return fault

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from largada.operators.groups import lookup_table
+from largada.operators.sequences import with_previous
 from largada.site import DEFAULT_SITE, Site
+from largada.sources.workspace import Workspace
 
 DEFAULT_PAGE_LIMIT = 2
 STOP_REASONS = ("missing", "http_error", "no_races")
@@ -98,6 +100,17 @@ def walked_pages(pages: DataFrame, walk: Walk, stops: DataFrame) -> DataFrame:
     return covered.join(last_fetches(covered).join(stops, "crawl_id").where(is_read), FETCH, "left_semi")
 
 
+def crawl_holes(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """The stretches of unusable or missing pages that lie before a good page of the same crawl.
+
+    Fetching exactly these again lets a full walk reach every good page that has been captured.
+    """
+    good = _page_states(pages, Walk.full(), site).where("state = 'good'").withColumn("good_page", F.col("page_no"))
+    linked = with_previous(good, "crawl_id", ["page_no"], "good_page", Workspace(pages.sparkSession, "holes"))
+    holes = linked.selectExpr("crawl_id", "coalesce(previous + 1, 0) AS first_page", "good_page - 1 AS last_page")
+    return holes.where("first_page <= last_page")
+
+
 def last_fetches(pages: DataFrame) -> DataFrame:
     """The ``FETCH`` columns of the fetch that counts for each page."""
     return pages.groupBy("crawl_id", "page_no").agg(F.max("fetch_id").alias("fetch_id"))

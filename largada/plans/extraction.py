@@ -10,7 +10,7 @@ from largada.functions.text import slug_of_link
 from largada.jobs.crawl import first_records
 from largada.operators import cards
 from largada.operators.groups import running_totals
-from largada.operators.walk import Walk, crawl_stops
+from largada.operators.walk import Walk, crawl_holes, crawl_stops
 from largada.site import DEFAULT_SITE
 from largada.sources import page_files
 from largada.sources.store import open_tables
@@ -29,6 +29,11 @@ def page_walk_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return stops.select("crawl_id", "stop_page", "stop_reason", "aborted", "pages_ignored")
 
 
+def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of pages to fetch again so that each crawl's walk gets to its last good page."""
+    return crawl_holes(_pages(spark, data_dir))
+
+
 def page_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per page of each complete crawl, with the running and the final total."""
     counts = Workspace(spark, "progress").keep(cards.records_per_page(_pages(spark, data_dir), Walk.full()))

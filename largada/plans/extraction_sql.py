@@ -31,6 +31,14 @@ SELECT *, stop_reason = 'http_error' AS aborted,
 FROM stop
 """
 
+PAGES_TO_REFETCH = f"""
+WITH {_PAGES}
+SELECT crawl_id, lag(page_no, 1, -1) OVER (PARTITION BY crawl_id ORDER BY page_no) + 1 AS first_page,
+    page_no - 1 AS last_page
+FROM last_fetch WHERE page_no >= 0 AND coalesce(http_status, 200) < 400 AND {HAS_MARKER}
+QUALIFY first_page <= last_page
+"""
+
 READ_PAGE_FILES = f"""
 WITH {_PAGES}
 SELECT crawl_id, page_no, length(html) AS n_chars, md5(html) AS html_md5, {HAS_MARKER} AS has_marker

@@ -13,6 +13,12 @@ def near_duplicate_races(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.similar_races(open_tables(spark, data_dir)["races"])
 
 
+def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities that are another spelling of a city in the same state, each with the one to merge it into."""
+    tables = open_tables(spark, data_dir)
+    return matching.city_variants(tables["cities"], tables["races"])
+
+
 def athlete_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of a name that differ by accents or typos, with one spelling chosen for each group."""
     return matching.spelling_clusters(open_tables(spark, data_dir)["race_results"])

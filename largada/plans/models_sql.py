@@ -13,6 +13,14 @@ SELECT a.race_id, b.race_id AS other_race_id,
 FROM split a JOIN split b USING (date_id) WHERE a.race_id < b.race_id AND similarity >= 0.7
 """
 
+CITY_SPELLING_VARIANTS = f"""
+SELECT city_id, city_name, race_count, first(city_id) OVER busiest AS main_city_id,
+    first(city_name) OVER busiest AS main_city_name
+FROM (SELECT *, (SELECT count(*) FROM races r WHERE r.city_id = c.city_id) AS race_count FROM cities c)
+WINDOW busiest AS (PARTITION BY state_id, strip_accents({name_key("city_name")}) ORDER BY race_count DESC, city_id)
+QUALIFY city_id <> main_city_id
+"""
+
 # Two names are at most one edit apart if they agree on both sides of a gap of at most one character.
 ATHLETE_NAME_CLUSTERS = f"""
 WITH RECURSIVE {NAMED_RESULTS},

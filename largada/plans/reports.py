@@ -78,6 +78,11 @@ def personal_bests(spark: SparkSession, data_dir: str) -> DataFrame:
     return athletes.best_progressions(open_tables(spark, data_dir))
 
 
+def course_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The successive men's and women's records of each race series at each distance."""
+    return athletes.record_progressions(open_tables(spark, data_dir))
+
+
 def athlete_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each year's new athletes still race in later years."""
     return athletes.cohort_retention(open_tables(spark, data_dir))

@@ -4,7 +4,8 @@ from largada.plans.common_sql import DESCRIBED_RACES, NAMED_RESULTS, name_key, s
 
 _TURNOUTS = f"""{DESCRIBED_RACES},
 attended AS (
-    SELECT *, (SELECT sum(finishers)::BIGINT FROM modalities m WHERE m.race_id = d.race_id AND finishers >= 0) AS turnout
+    SELECT *,
+        (SELECT sum(finishers)::BIGINT FROM modalities m WHERE m.race_id = d.race_id AND finishers >= 0) AS turnout
     FROM described d
 )"""
 
@@ -157,6 +158,24 @@ WHERE NOT EXISTS (SELECT 1 FROM daily e WHERE e.athlete = d.athlete AND e.distan
 WINDOW career AS (PARTITION BY athlete, distance ORDER BY race_date)
 """
 
+COURSE_RECORDS = f"""
+WITH {DESCRIBED_RACES},
+daily AS (
+    SELECT left(key, -5) AS series, distance, category_name[1] AS sex, race_date, result_id, athlete_name, finish_s
+    FROM race_results JOIN (SELECT *, lower({stripped("slug")}) AS key FROM described) USING (race_id)
+        JOIN modalities USING (modality_id) JOIN categories USING (category_id)
+    WHERE finish_s > 0 AND race_date IS NOT NULL AND regexp_matches(key, '-[0-9]{{4}}$')
+        AND regexp_full_match(category_name, '[MF][0-9]{{4}}')
+    QUALIFY row_number() OVER (PARTITION BY series, distance, sex, race_date ORDER BY finish_s, result_id) = 1
+)
+SELECT *, lag(finish_s) OVER history - finish_s AS improvement_s,
+    (race_date - lag(race_date) OVER history)::INT AS days_since
+FROM daily d
+WHERE NOT EXISTS (SELECT 1 FROM daily e WHERE e.series = d.series AND e.distance = d.distance AND e.sex = d.sex
+    AND e.race_date < d.race_date AND e.finish_s <= d.finish_s)
+WINDOW history AS (PARTITION BY series, distance, sex ORDER BY race_date)
+"""
+
 ATHLETE_RETENTION = f"""
 WITH {DESCRIBED_RACES}, {NAMED_RESULTS},
 active AS (

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from largada.jobs.load_results import TABLES_NEEDED, ResultLoad
+from largada.jobs.load_races import load_races
+from largada.jobs.load_results import TABLES_NEEDED, ResultLoad, load_feed, retry_waiting
 from largada.operators.result_lines import check_lines
 from largada.plans.copies import working_copy
+from largada.schema import STORE_TABLES
 from largada.sources.store import open_tables
 
 
@@ -34,6 +36,15 @@ def upsert_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.select("category_name", "is_new", "new_results", "category_id")
 
 
+def retry_waiting_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the finisher lines, then the race records, and retry the lines that had come before their race."""
+    tables = open_tables(spark, data_dir)
+    store = working_copy(tables, STORE_TABLES)
+    load_feed(store, tables["result_feed"])
+    load_races(store, tables["race_records"], state_names=tables["state_names"])
+    return retry_waiting(store).log.select("line_id", "distance", "bib_number", "outcome")
+
+
 def _begin_load(spark: SparkSession, data_dir: str) -> ResultLoad:
     tables = open_tables(spark, data_dir)
     return ResultLoad(working_copy(tables, TABLES_NEEDED).begin(), tables["result_feed"])

@@ -1,6 +1,7 @@
-"""DuckDB statements of the result-loading queries whose results hold no newly chosen ids."""
+"""DuckDB statements of the result-loading queries, as far as their results hold no newly chosen ids."""
 
 from largada.plans.common_sql import TYPED_LINES
+from largada.plans.race_loading_sql import DECIDED_RECORDS
 
 # "decided_line" has every typed line with its race, modality, fault and outcome.
 DECIDED_LINES = f"""{TYPED_LINES},
@@ -40,3 +41,31 @@ LOAD_RESULTS = f"""
 WITH {DECIDED_LINES}
 SELECT line_id, modality_id, bib_number, outcome FROM decided_line
 """
+
+MERGED_CATEGORIES_WITHOUT_IDS = f"""
+WITH {DECIDED_LINES}
+SELECT category_name, category_id IS NULL AS is_new, count(line_id) AS new_results
+FROM categories FULL JOIN (FROM decided_line WHERE outcome = 'inserted') USING (category_name) GROUP BY ALL
+"""
+
+RETRY_WAITING_RESULTS = f"""
+WITH waiting AS (
+    WITH {DECIDED_LINES} SELECT line_id FROM decided_line WHERE outcome IN ('unknown_race', 'unknown_modality')
+),
+added AS (
+    WITH {DECIDED_RECORDS}
+    SELECT hash_slug, distance,
+        (SELECT max(race_id) FROM (SELECT race_id FROM races UNION SELECT race_id FROM modalities))
+            + dense_rank() OVER (ORDER BY seq) AS race_id,
+        (SELECT max(modality_id) FROM (SELECT modality_id FROM modalities UNION SELECT modality_id FROM race_results))
+            + row_number() OVER (ORDER BY seq, distance) AS modality_id
+    FROM inserted LEFT JOIN last_item USING (seq)
+),
+all_races AS (SELECT race_id, hash_slug FROM races UNION SELECT race_id, hash_slug FROM added),
+all_modalities AS (
+    SELECT modality_id, race_id, distance FROM modalities UNION SELECT modality_id, race_id, distance FROM added
+)
+SELECT line_id, distance, bib_number, outcome
+FROM (WITH races AS (FROM all_races), modalities AS (FROM all_modalities), {DECIDED_LINES} FROM decided_line)
+    SEMI JOIN waiting USING (line_id)
+"""

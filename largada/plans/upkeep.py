@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from largada.analytics import listings
+from largada.analytics import listings, times
 from largada.jobs import maintenance
 from largada.operators import audits
 from largada.plans.copies import working_copy
@@ -36,6 +36,11 @@ def audit_derived_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.derived_value_mismatches(open_tables(spark, data_dir))
 
 
+def audit_published_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published paces and gaps that do not follow from the finish times."""
+    return times.contradicted_pace_and_gap(open_tables(spark, data_dir))
+
+
 def stale_race_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where stored races, which no load updates, have fallen behind their newest listing."""
     tables = open_tables(spark, data_dir)

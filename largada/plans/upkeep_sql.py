@@ -99,6 +99,16 @@ AUDIT_DERIVED_VALUES = " UNION ALL ".join(
     ]
 )
 
+AUDIT_PUBLISHED_TIMES = """
+WITH timed AS (SELECT * FROM race_results WHERE finish_s > 0)
+SELECT * FROM (
+    SELECT result_id, modality_id, 'pace_s' AS column_name, pace_s AS published_s, finish_s // distance AS derived_s
+    FROM timed JOIN modalities USING (modality_id) WHERE distance > 0
+    UNION ALL
+    SELECT result_id, modality_id, 'gap_s', gap_s, finish_s - min(finish_s) OVER (PARTITION BY modality_id) FROM timed
+) WHERE abs(published_s - derived_s) > 1
+"""
+
 STALE_RACE_REPORT = f"""
 WITH {CHECKED_RECORDS}, {DESCRIBED_RACES},
 newest AS (

@@ -48,9 +48,10 @@ class Files:
             raise FileExistsError(path)
 
     def new_folder(self, parent: str, label: str) -> OwnFolder:
-        """Create a folder with a name that no other run can have chosen."""
+        """Create a folder with a name that no other run can have chosen. It goes when the application ends."""
         path = self._system.makeQualified(self._path(f"{parent}/{label}-{uuid.uuid4().hex}"))
         self._system.mkdirs(path)
+        self._system.deleteOnExit(path)
         return OwnFolder(self._system, path)
 
 

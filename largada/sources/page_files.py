@@ -62,16 +62,14 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     A file is its page's only fetch, so ``fetch_id`` merely tells files apart. Address and status are not
     recorded in a file and are null.
     """
-    files = spark.read.text(
-        folder, wholetext=True, pathGlobFilter="crawl-*-page-*.html", recursiveFileLookup=True
-    )
-    name = F.col("_metadata.file_name")
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="crawl-*-page-*.html", recursiveFileLookup=True)
+    name = F.col("path")
     return files.where(name.rlike(FILE_NAME)).select(
-        F.xxhash64("_metadata.file_path").alias("fetch_id"),
+        F.xxhash64("path").alias("fetch_id"),
         F.regexp_extract(name, FILE_NAME, 1).try_cast("bigint").alias("crawl_id"),
         F.regexp_extract(name, FILE_NAME, 2).try_cast("bigint").alias("page_no"),
         F.lit(None).cast("string").alias("url"),
         F.lit(None).cast("int").alias("http_status"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("html"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
     )

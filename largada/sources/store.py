@@ -13,14 +13,13 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from copy import deepcopy
 from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from largada.schema import SCHEMAS, STORE_TABLES, foreign_keys
@@ -129,13 +128,28 @@ class Change:
         """Take over a table from another location by sharing its files, which no job ever alters."""
         self._manifest["tables"][name] = {**source.entry(name), "folders": source.paths(name)}
 
-    def reserve_ids(self, counts: dict[str, int]) -> dict[str, int]:
-        """Set aside a block of ids in each named table, and return the first id of each block."""
-        next_ids = self._manifest["next_ids"]
-        next_ids.update(self._first_free_ids([name for name in counts if name not in next_ids]))
-        first_ids = {name: next_ids[name] for name in counts}
-        next_ids.update({name: first_ids[name] + count for name, count in counts.items()})
-        return first_ids
+    def find_free_ids(self, names: Iterable[str]) -> None:
+        """Learn where the ids of tables can go on. That takes a scan only until a commit has recorded it.
+
+        Ids that other tables point at count as taken even if their row is gone: a new row must not
+        become the parent of an orphan.
+        """
+        unknown = [name for name in names if name not in self._manifest["next_ids"]]
+        holders = [(name, name, STORE_TABLES[name].id) for name in unknown]
+        holders += [(key.parent, table.name, key.name) for table, key in foreign_keys() if key.parent in unknown]
+        taken = [
+            self.base[holder].selectExpr(f"'{name}' AS name", f"{column} AS id")
+            for name, holder, column in holders
+            if holder in self.base
+        ]
+        highest = dict(reduce(DataFrame.union, taken).groupBy("name").max("id").collect()) if taken else {}
+        self._manifest["next_ids"].update({name: max(highest.get(name) or 0, 0) + 1 for name in unknown})
+
+    def reserve_ids(self, name: str, count: int) -> int:
+        """Set aside a block of ids in a table, and return the first of them."""
+        self.find_free_ids([name])
+        self._manifest["next_ids"][name] += count
+        return self._manifest["next_ids"][name] - count
 
     def mark_batch(self, stream: str, batch_id: int) -> None:
         """Record that this change holds a micro-batch, so that a replay of it can be recognized."""
@@ -165,33 +179,17 @@ class Change:
         self._manifest["tables"][name] = {"schema": schema, "folders": folders}
         return self._store.spark.read.schema(schema).parquet(path)
 
-    def _first_free_ids(self, names: list[str]) -> dict[str, int]:
-        """Where the ids of tables that were filled elsewhere can go on.
-
-        Ids that other tables point at count as taken even if their row is gone: a new row must not
-        become the parent of an orphan.
-        """
-        holders = [(name, name, STORE_TABLES[name].id) for name in names]
-        holders += [(key.parent, table.name, key.name) for table, key in foreign_keys() if key.parent in names]
-        taken = [
-            self.base[holder].select(F.lit(name).alias("name"), F.col(column).alias("id"))
-            for name, holder, column in holders
-            if holder in self.base
-        ]
-        highest = dict(reduce(DataFrame.union, taken).groupBy("name").max("id").collect()) if taken else {}
-        return {name: max(highest.get(name) or 0, 0) + 1 for name in names}
-
 
 def open_tables(spark: SparkSession, location: str) -> Snapshot:
     """The current tables at a location, be it a store or a folder of plain tables."""
     return Store(spark, location).snapshot()
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that small ones fill the gaps of large ones."""
     with ThreadPoolExecutor() as pool:
-        for future in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
-            future.result()
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]
 
 
 def _ddl(schema: StructType) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,10 @@ from largada.functions.places import BRAZILIAN_STATES
 from largada.schema import SCHEMAS
 from largada.sources.files import Files
 
-# Spark does not cut a file into pieces smaller than this.
-SMALLEST_SPLIT_BYTES = 4 * 2**20
+# Spark cuts no file into pieces below a split, although a share is already worth a task of its own.
+SPLIT_BYTES = 4 * 2**20
+SHARE_BYTES = 64 * 2**10
+FEW_FILES = 16
 
 
 class Tables(Protocol):
@@ -41,12 +44,11 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of rows that Spark would read in only a few tasks.
 
     Worth it ahead of expensive per-row work: markup compresses so well that a few megabytes on disk take
-    many seconds to parse. An input that fills half the cores by itself is never shuffled.
+    many seconds to parse. An input that keeps the cores busy by itself is never shuffled.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if len(files) * 2 > cores:
+    spark, files = rows.sparkSession, rows.inputFiles()
+    if len(files) > FEW_FILES:
         return rows
-    splits = sum(1 + Files(spark, file).size(file) // SMALLEST_SPLIT_BYTES for file in files)
-    return rows if (splits or rows.rdd.getNumPartitions()) * 2 > cores else rows.repartition(cores, *key)
+    size = sum(Files(spark, file).size(file) for file in files) or rows.rdd.getNumPartitions() * SPLIT_BYTES
+    shares = min(spark.sparkContext.defaultParallelism, size // SHARE_BYTES)
+    return rows.repartition(shares, *key) if shares > math.ceil(size / SPLIT_BYTES) else rows

@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 class Workspace:
     """A fresh folder for one piece of work. Used in a ``with`` block, it is removed at the end.
 
-    Work that returns a lazy DataFrame over its tables must leave the folder in place.
+    Work that returns a lazy DataFrame over its tables uses no block; its folder lasts as long as the application.
     """
 
     def __init__(self, spark: SparkSession, label: str):

@@ -136,7 +136,8 @@ def awkward_tables(seed=1):
     days = [date(year, 2, 1) + timedelta(days) for year in (2021, 2023, 2024) for days in (0, 1, 7, 8, 9, 27)]
     slugs = [f"{name}-{year}" for name in "volta Meia noturna são-joão".split() for year in range(2010, 2025)]
     slugs += ["sem-ano", "volta-20245", "-2024", "-2023", "volta-2024-2"]
-    names = ["Ana Lima", " ANA  LIMA", "Ana Limá", "Ana Limá", "Ana Lia", "Ana Li", "Aba Li", "José", "Jose", "Zé"]
+    names = ["Ana Lima", " ANA  LIMA", "Ana Limá", "Ana Lima\N{COMBINING ACUTE ACCENT}", "Ana Lia", "Ana Li"]
+    names += ["Aba Li", "José", "Jose", "Zé"]
     names += [f"{first} {last}" for first in ("Bruno", "Carla", "Diego") for last in ("Reis", "Melo", "Costa")]
     race_names = ["Corrida do Farol 2024", "corrida  do FAROL 2024", "Corrida do Faról 2024", "Corrida do Farol"]
     teams = ["Equipe Sol", " equipe\xa0 SOL", "Equipe Sól", "Clube", "AVULSO", None]
@@ -153,7 +154,8 @@ def awkward_tables(seed=1):
             *(result_id, mostly(rng, [offers[index][0]], 2, 900), mostly(rng, [index + 1], 901)),
             *(mostly(rng, [1, 2, 3, 4], 5, 902), mostly(rng, range(1, 12), 0, -1)),
             mostly(rng, ["1", "2", "3", "4", "007", None], "", " ", "b" * 21),
-            *(mostly(rng, names, "", " ", "x", "🏃", "n" * 256), mostly(rng, teams, "", " ", "t" * 256)),
+            mostly(rng, names, "", "\N{EM SPACE}", "x", "🏃", "n" * 256),
+            mostly(rng, teams, "", " ", "t" * 256),
             *(rng.choice([None, 300]), mostly(rng, range(1500, 1530), 0, -5, 200, 9000, 10**12), rng.choice([None, 9])),
         )
 
@@ -176,7 +178,8 @@ def awkward_tables(seed=1):
 
     def fetch(fetch_id):
         html = card(rng.choice(slugs)) + card(f"nova-{rng.randrange(30)}", rng.choice(["Lá - XX", "Cá - SP", "?"]))
-        html = mostly(rng, [html, html + tag_soup(rng)], None, "", "<p>fim</p>\r\n", '﻿<!-- href="/evento/ -->')
+        marker_only = '\N{BYTE ORDER MARK}<!-- href="/evento/ -->'
+        html = mostly(rng, [html, html + tag_soup(rng)], None, "", "<p>fim</p>\r\n", marker_only)
         page_no = mostly(rng, range(4), -1, 7, 2**63 - 1)
         return page(fetch_id, html, rng.randrange(-1, 14), page_no, mostly(rng, [200, 200, None], 399, 400, 503))
 
@@ -192,7 +195,10 @@ def awkward_tables(seed=1):
             for n in range(30)
         ],
         "states": [(1, "Sao Paulo", "SP"), (2, "Rio de Janeiro", "RJ"), (5, "Virtual", "VT"), (6, "Virtual", "")],
-        "cities": [(1, "Campinas", 1), (2, "Campinas", 2), (3, "Órfã", 7), (4, "c" * 151, 6), (5, "Santos", 1)],
+        "cities": [
+            *((1, "Campinas", 1), (2, "Campinas", 2), (3, "Órfã", 7), (4, "c" * 151, 6), (5, "Santos", 1)),
+            *((-1, "CAMPINAS ", 1), (-2, "Orfa", 7)),
+        ],
         "calendar_dates": [
             (n, day, mostly(rng, [day.day], 32), day.month, day.year, mostly(rng, [day.isoweekday()], 0, 3), n % 5 == 0)
             for n, day in enumerate(days)
@@ -200,7 +206,8 @@ def awkward_tables(seed=1):
         "categories": [(1, "M3039"), (2, "F4049"), (3, "GERAL"), (4, "M5059"), (5, "c" * 21), (9, "PCD")],
         "races": [
             (
-                *(n, slug, mostly(rng, [hash_of(slug)], f"stale-{n}"), mostly(rng, race_names, "", "ab", "abc", "Meia")),
+                *(n, slug, mostly(rng, [hash_of(slug)], f"stale-{n}")),
+                mostly(rng, race_names, "", "ab", "abc", "Meia"),
                 *(mostly(rng, [1, 1, 1, 2, 4, 5], 3, 6), mostly(rng, range(len(days)), 18), START),
             )
             for n, slug in enumerate(slugs, 1)

@@ -1,5 +1,7 @@
 """The command line, from an empty folder to a report."""
 
+from datetime import date
+
 import pytest
 
 from largada.cli import main
@@ -16,31 +18,35 @@ def run(spark, capsys):
     return run_command
 
 
-def test_a_store_from_set_up_to_export(spark, run, tmp_path, sample_dir):
+def test_a_store_from_set_up_to_export(spark, run, tmp_path):
     write_tables(
         tmp_path,
         listing_pages=[page(1, card("volta-2024") + card("ruim", day=31)), page(2, card("b")), page(3, card("c"))],
         race_records=[record(1, "volta-2024", distances=[("5", 9), ("10", 1)]), record(2, "d")],
-        result_feed=[line(1, "7"), line(2, "7"), line(3, None)],
+        result_feed=[line(1, "7"), line(2, "7"), line(3, None), line(4, "7", distance=10)],
+        holidays=[(date(2024, 1, 1), None, "Ano Novo")],
     )
     store = f"--store {tmp_path}/store"
-    pages, records, feed = (f"--source {tmp_path}/{n}.parquet" for n in ("listing_pages", "race_records", "result_feed"))
+    inputs = ("listing_pages", "race_records", "result_feed")
+    pages, records, feed = (f"--source {tmp_path}/{name}.parquet" for name in inputs)
 
     assert "race_results" in run(f"setup {store}")
     assert "inserted: 2, skipped: 1" in run(f"crawl {pages} {store}")
     assert "inserted: 1, skipped: 3" in run(f"crawl {pages} {store} --page-limit 3")
     assert "inserted: 1, skipped: 1" in run(f"load-records {records} {store}")
+    assert "inserted: 2, skipped: 2" in run(f"load-results {feed} {store}")
     assert "updated" in run(f"refresh-finishers {records} {store}")
-    assert "inserted: 2, skipped: 1" in run(f"load-results {feed} {store}")
+    assert "inserted: 1, skipped: 0" in run(f"retry-results {store}")
+    assert "inserted: 0, skipped: 0" in run(f"retry-results {store}")
     run(f"stream results {feed} {store}")
     assert "removed: 0" in run(f"repair-results {store}")
-    assert "newly flagged: 1" in run(f"enrich-holidays --source {sample_dir}/holidays.parquet {store}")
+    assert "newly flagged: 1" in run(f"enrich-holidays --source {tmp_path}/holidays.parquet {store}")
     assert "races" in run(f"compact {store}")
     assert "[{5, 9}, {10, 1}]" in run(f"query race_catalog --data {tmp_path}/store")
 
     assert open_tables(spark, f"{tmp_path}/store")["races"].count() == 4
     exported = spark.read.parquet(run(f"export {store} --output {tmp_path}/export").strip())
-    assert exported.select("race_year", "state_code", "finish_s").collect() == [(2024, "SP", 1500)] * 2
+    assert exported.select("race_year", "state_code", "finish_s").collect() == [(2024, "SP", 1500)] * 3
 
 
 def test_extracting_from_html_files(spark, run, tmp_path):

@@ -135,7 +135,8 @@ def test_recommended_cities_are_new_and_beat_the_most_popular(spark, folder):
     visited, later = (rows.groupby("athlete").city_id.agg(set).to_dict() for rows in (past, latest))
     popular = list(past.groupby("city_id").athlete.nunique().sort_values(ascending=False, kind="stable").index)
     offers = defaultdict(dict)
-    for (athlete, choice), city in table_of(models.recommend_cities(spark, folder), "athlete", "choice").city_id.items():
+    recommended = table_of(models.recommend_cities(spark, folder), "athlete", "choice")
+    for (athlete, choice), city in recommended.city_id.items():
         offers[athlete][choice] = city
     assert set(offers) <= set(visited)
 
@@ -155,7 +156,12 @@ def test_recommended_cities_are_new_and_beat_the_most_popular(spark, folder):
 @pytest.mark.parametrize(
     ("model", "table", "changes", "outcomes"),
     [
-        (forecasts.finish_time_forecast, "race_results", {"finish_s": "finish_s * 2", "overall_pos": "1"}, ["finish_s"]),
+        (
+            forecasts.finish_time_forecast,
+            "race_results",
+            {"finish_s": "finish_s * 2", "overall_pos": "1", "pace_s": "1", "gap_s": "1"},
+            ["finish_s"],
+        ),
         (forecasts.turnout_forecast, "modalities", {"finishers": "500"}, ["finishers"]),
         (forecasts.return_forecast, "race_results", {"athlete_name": "'Ana Lima'"}, ["returned"]),
         (recommendations.city_recommendations, "race_results", {"athlete_name": "'Ana Lima'"}, []),

@@ -11,7 +11,7 @@ from largada.jobs.load_results import LINE_LOG, load_feed
 from largada.jobs.setup import clone_tables, set_up
 from largada.operators import audits
 from largada.plans import result_loading
-from largada.plans.result_loading_sql import DECIDED_LINES
+from largada.plans.result_loading_sql import DECIDED_LINES, MERGED_CATEGORIES_WITHOUT_IDS
 from largada.schema import STORE_TABLES
 from largada.sources.store import ConcurrentChange, Store, open_tables
 from largada.sources.workspace import Workspace
@@ -99,13 +99,8 @@ def test_loaded_results_are_complete_and_well_linked(store, given, awkward_dir):
 
 
 def test_categories_are_created_for_inserted_lines_only(spark, data_dir):
-    statement = f"""
-        WITH {DECIDED_LINES}
-        SELECT category_name, category_id IS NULL AS is_new, count(line_id) AS new_results
-        FROM categories FULL JOIN (FROM decided_line WHERE outcome = 'inserted') USING (category_name) GROUP BY ALL
-    """
     merged = result_loading.upsert_categories(spark, data_dir)
-    assert_matches_sql(merged.drop("category_id"), data_dir, statement)
+    assert_matches_sql(merged.drop("category_id"), data_dir, MERGED_CATEGORIES_WITHOUT_IDS)
     stored = read_rows(data_dir, "categories")
     assert_has_rows(merged.where("NOT is_new").select("category_id", "category_name"), stored)
     new_ids = [row.category_id for row in merged.where("is_new").collect()]
