@@ -11,7 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from largada.analytics.views import category_sex, edition_columns, timed_results, with_athlete, with_race, with_team
+from largada.analytics.views import (
+    category_sex,
+    edition_columns,
+    timed_results,
+    with_athlete,
+    with_date,
+    with_race,
+    with_team,
+)
 from largada.functions.text import name_key, null_if_empty
 from largada.sources.tables import Tables
 from largada.sources.workspace import Workspace
@@ -39,17 +47,14 @@ def team_table(tables: Tables) -> DataFrame:
 
 def best_progressions(tables: Tables) -> DataFrame:
     """Every day on which an athlete beat their best at a distance, by how much and after how long."""
-    return _improvements(with_athlete(_dated_times(tables)), ["athlete", "distance"])
+    return _improvements(with_race(with_athlete(_times_by_distance(tables)), tables), ["athlete", "distance"])
 
 
 def record_progressions(tables: Tables) -> DataFrame:
     """Every day on which a series' record for a distance and sex fell, with who set it."""
-    results = (
-        _dated_times(tables)
-        .join(tables["categories"].withColumn("sex", category_sex()).dropna(subset="sex"), "category_id")
-        .join(_editions(tables).select("race_id", "series"), "race_id")
-    )
-    return _improvements(results, ["series", "distance", "sex"], "athlete_name")
+    sexes = tables["categories"].withColumn("sex", category_sex()).dropna(subset="sex")
+    results = _times_by_distance(tables).join(sexes, "category_id").join(_editions(tables), "race_id")
+    return _improvements(with_date(results, tables), ["series", "distance", "sex"], "athlete_name")
 
 
 def cohort_retention(tables: Tables) -> DataFrame:
@@ -106,9 +111,8 @@ def _editions(tables: Tables) -> DataFrame:
     return tables["races"].withColumns(edition_columns()).where(F.col("edition_year").isNotNull())
 
 
-def _dated_times(tables: Tables) -> DataFrame:
-    distances = tables["modalities"].select("modality_id", "distance")
-    return with_race(timed_results(tables).join(distances, "modality_id"), tables)
+def _times_by_distance(tables: Tables) -> DataFrame:
+    return timed_results(tables).join(tables["modalities"].select("modality_id", "distance"), "modality_id")
 
 
 def _improvements(results: DataFrame, keys: Sequence[str], *details: str) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from largada.sources.workspace import Workspace
 
+# A gram set is hashed into these 64-bit words.
+BITMAP_WORDS = ("word_0", "word_1", "word_2", "word_3")
+
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Edges (``node``, ``other``) that connect the distinct texts which are one edit apart.
@@ -38,26 +41,32 @@ def similar_texts(texts: DataFrame, threshold: Fraction, workspace: Workspace, g
     """All pairs of a block whose sets of character grams have at least the given Jaccard similarity.
 
     ``texts`` has ``node``, ``block`` and ``text``; the result has ``node``, ``other`` and ``similarity``,
-    with each pair once. With grams ordered from rare to common, two similar sets must share one of their
-    first few, and early enough to leave room for the rest. These are the prefix and positional filters of
-    Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008); they lose no pair.
+    with each pair once. Three filters pick the pairs to compare, and none of them loses a similar pair.
+
+    With grams ordered from rare to common, two similar sets must share one of their first few, and early
+    enough to leave room for the rest (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+    Detection", 2008). And their bitmaps differ in no more bits than the sets do in grams (Sandes et al.,
+    "Bitmap Filter", 2017), which discards most chance meetings before they are shuffled.
     """
     sets = workspace.keep(_ordered_gram_sets(texts, gram_length, workspace))
     part, whole = threshold.numerator, threshold.denominator
 
     def prefixes(side: str, share: Fraction) -> DataFrame:
-        """The grams among which one must lie, of any ``share`` of a set."""
-        size = F.size("grams")
+        """The first grams of each set: enough that any ``share`` of the set includes one of them."""
+        size = F.col("size")
         first_grams = F.slice("grams", 1, (size - _at_least(size, share) + 1).cast("int"))
-        listed = sets.select("block", "node", size.alias("size"), F.posexplode(first_grams).alias("skipped", "gram"))
-        return listed.select("block", "gram", F.struct("size", "node", "skipped").alias(side))
+        listed = sets.select("*", F.posexplode(first_grams).alias("skipped", "gram"))
+        return listed.drop("grams").alias(side)
 
+    is_ordered = F.expr("small.size < large.size OR (small.size = large.size AND small.node < large.node)")
     room = F.expr("least(large.size - large.skipped, small.size - small.skipped)")
-    needed = _at_least(F.expr("large.size + small.size"), threshold / (1 + threshold))
+    differing_bits = sum(F.expr(f"bit_count(small.{word} ^ large.{word})") for word in BITMAP_WORDS)
+    sizes = F.expr("small.size + large.size")
+    needed = _at_least(sizes, threshold / (1 + threshold))
     candidates = (
         prefixes("large", threshold)
         .join(prefixes("small", 2 * threshold / (1 + threshold)), ["block", "gram"])
-        .where((F.col("small") < F.col("large")) & (room >= needed))
+        .where(is_ordered & (differing_bits <= sizes - 2 * needed) & (room >= needed))
         .selectExpr("small.node AS node", "large.node AS other")
         .distinct()
     )
@@ -72,15 +81,19 @@ def similar_texts(texts: DataFrame, threshold: Fraction, workspace: Workspace, g
 
 
 def _ordered_gram_sets(texts: DataFrame, gram_length: int, workspace: Workspace) -> DataFrame:
-    """Each text's distinct grams as numbers, the rarest first. A text shorter than one gram has no row."""
+    """Each text's distinct ``grams`` as numbers, rarest first, with their ``size`` and bitmap."""
     overlapping = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{gram_length}}}))."))
     grams = texts.select("block", "node", F.explode(F.array_distinct(overlapping)).alias("text"))
     vocabulary = workspace.keep(grams.groupBy("text").count().withColumn("gram", F.monotonically_increasing_id()))
-    return (
-        grams.join(vocabulary, "text")
-        .groupBy("block", "node")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
-    )
+    bit = F.pmod(F.hash("text"), F.lit(64 * len(BITMAP_WORDS)))
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
+    words = [
+        F.bit_or(F.when(F.shiftright(bit, 6) == number, mask).otherwise(0)).alias(word)
+        for number, word in enumerate(BITMAP_WORDS)
+    ]
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
+    numbered = grams.join(vocabulary, "text")
+    return numbered.groupBy("block", "node").agg(rarest_first.alias("grams"), F.count("*").alias("size"), *words)
 
 
 def _at_least(count: Column, share: Fraction) -> Column:
