@@ -101,7 +101,12 @@ def edition_returns(tables: Tables) -> DataFrame:
         .withColumn("previous_athletes", F.lag("athletes").over(Window.partitionBy("series").orderBy("edition_year")))
         .where(F.col("previous_year").isNotNull())
         .selectExpr(
-            *("series", "edition_year", "previous_year", "athletes", "previous_athletes", "returned"),
+            "series",
+            "edition_year",
+            "previous_year",
+            "athletes",
+            "previous_athletes",
+            "returned",
             "returned / previous_athletes AS return_rate",
         )
     )

@@ -18,8 +18,15 @@ def catalog(tables: Tables) -> DataFrame:
         F.sum(known_count("finishers")).alias("total_finishers"),
     )
     return described(tables["races"].join(offers, "race_id", "left"), tables).select(
-        *("race_id", "slug", "race_name", "city_name", "state_code", "state_name"),
-        *("race_date", "day_of_week", "is_holiday"),
+        "race_id",
+        "slug",
+        "race_name",
+        "city_name",
+        "state_code",
+        "state_name",
+        "race_date",
+        "day_of_week",
+        "is_holiday",
         F.coalesce("distances", F.array()).alias("distances"),
         "total_finishers",
     )
@@ -70,7 +77,11 @@ def city_growth(tables: Tables) -> DataFrame:
     year_before = Window.partitionBy("city_id").orderBy("race_year").rangeBetween(-1, -1)
     whole_state = Window.partitionBy("state_code", "race_year")
     return city_years.select(
-        *("city_id", "race_year", "state_code", "race_count", "finishers"),
+        "city_id",
+        "race_year",
+        "state_code",
+        "race_count",
+        "finishers",
         F.try_divide("finishers", F.sum("finishers").over(year_before)).alias("growth"),
         F.try_divide("finishers", F.sum("finishers").over(whole_state)).alias("state_share"),
     )

@@ -10,14 +10,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from largada.jobs import maintenance
-from largada.jobs.crawl import first_records, ingest_crawls
+from largada.jobs.crawl import CRAWLED_CARDS, PREVIEW_LENGTH, first_records, ingest_crawls
 from largada.jobs.export import publish_export
-from largada.jobs.load_races import load_races
+from largada.jobs.load_races import DELIVERED_RECORDS, load_races
 from largada.jobs.load_results import load_feed, retry_waiting
 from largada.jobs.setup import set_up
 from largada.operators.cards import crawl_records
 from largada.operators.walk import DEFAULT_PAGE_LIMIT, Walk, crawl_stops
 from largada.plans.catalog import named_queries
+from largada.schema import EXTRACTED_RECORDS
 from largada.session import build_session
 from largada.site import DEFAULT_SITE, Site
 from largada.sources.page_files import read_page_files
@@ -28,6 +29,8 @@ from largada.streaming.sources import read_stream
 
 type Command = Callable[[SparkSession, Namespace], None]
 
+PREVIEW_COLUMNS = ("race_name", "city_name", "state_code", "date_text", "total_finishers", "distances", "outcome")
+
 
 def setup(spark: SparkSession, options: Namespace) -> None:
     """Create whichever of the store's tables are missing."""
@@ -47,15 +50,18 @@ def crawl(spark: SparkSession, options: Namespace) -> None:
     store, unique_state_names = Store(spark, options.store), not options.any_state_code
     run = ingest_crawls(store, pages, _walk(options), _site(options), state_names, unique_state_names)
     print(f"inserted: {run.load.inserted}, skipped: {run.load.skipped}")
-    preview = first_records(run.load.log).orderBy("crawl_id", "ordinal")
-    preview.select("crawl_id", "ordinal", "race_name", "city_name", "state_code", "date_text", "outcome").show(15, 40)
+    preview = first_records(run.load.log).select("crawl_id", "ordinal", *PREVIEW_COLUMNS)
+    preview.orderBy("crawl_id", "ordinal").show(PREVIEW_LENGTH, truncate=40)
 
 
 def load_records(spark: SparkSession, options: Namespace) -> None:
-    """Load parsed race records."""
-    records, state_names = read_table(spark, options.source, "race_records"), _state_names(spark, options)
+    """Load parsed race records: a delivery in the shape of race_records, or what extract wrote."""
+    if options.extracted:
+        records, source = spark.read.schema(EXTRACTED_RECORDS).parquet(options.source), CRAWLED_CARDS
+    else:
+        records, source = read_table(spark, options.source, "race_records"), DELIVERED_RECORDS
     store, unique_state_names = Store(spark, options.store), not options.any_state_code
-    load = load_races(store, records, state_names=state_names, unique_state_names=unique_state_names)
+    load = load_races(store, records, source, _state_names(spark, options), unique_state_names)
     print(f"inserted: {load.inserted}, skipped: {load.skipped}")
 
 
@@ -149,7 +155,8 @@ def build_parser() -> ArgumentParser:
     add(setup, store)
     add(extract, source, site, walk).add_argument("--output", required=True, help="a new folder")
     add(crawl, source, store, site, walk, lookup, rule)
-    add(load_records, source, store, lookup, rule)
+    records = add(load_records, source, store, lookup, rule)
+    records.add_argument("--extracted", action="store_true", help="the source is the records folder of extract")
     add(load_results, source, store)
     add(retry_results, store)
     add(refresh_finishers, source, store)

@@ -14,8 +14,16 @@ FOLDER_COLUMNS = ("race_year", "state_code")
 EXPORT_COLUMNS = (
     "result_id",
     *FOLDER_COLUMNS,
-    *("city_name", "race_date", "slug", "distance", "category_name"),
-    *("overall_pos", "bib_number", "athlete_name", "team", "finish_s"),
+    "city_name",
+    "race_date",
+    "slug",
+    "distance",
+    "category_name",
+    "overall_pos",
+    "bib_number",
+    "athlete_name",
+    "team",
+    "finish_s",
 )
 
 

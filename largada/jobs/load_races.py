@@ -14,7 +14,8 @@ from largada.operators.dimensions import ids_by_key, merge_cities, merge_dates,
 from largada.operators.numbering import number_slots, with_slots
 from largada.operators.records import MISSING_SLUG, check, last_per_distance, with_state_names
 from largada.schema import CALENDAR_DATES, CITIES, STATES, Table
-from largada.sources.store import Change, Snapshot, Store, side_by_side
+from largada.session import side_by_side
+from largada.sources.store import Change, Snapshot, Store
 from largada.sources.tables import official_state_names, spread
 from largada.sources.workspace import Workspace
 
@@ -60,7 +61,7 @@ class RaceLoad:
         def write_log() -> DataFrame:
             with Workspace(self._spark, "load") as workspace:
                 checked = workspace.keep(with_state_names(check(records), state_names))
-                decided = decide_outcomes(checked, source.order, self._base, state_names, unique_state_names)
+                decided = decide_outcomes(checked, source.order, self._base, state_names, workspace, unique_state_names)
                 return change.append(source.log_table, _log_rows(decided))
 
         self.log, _ = side_by_side(self._spark, write_log, lambda: change.find_free_ids(LOADED_TABLES))

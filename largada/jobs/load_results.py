@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from largada.operators.admission import INSERTED
 from largada.operators.dimensions import ids_by_key, merge_categories
-from largada.operators.groups import matching
+from largada.operators.groups import semi_join
 from largada.operators.numbering import number_slots, with_slots
 from largada.operators.result_lines import check_lines, decide_line_outcomes, waiting_lines
-from largada.sources.store import Change, Snapshot, Store, side_by_side
+from largada.session import side_by_side
+from largada.sources.store import Change, Snapshot, Store
 from largada.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -83,7 +84,7 @@ def _write_log(change: Change, feed: DataFrame, seen: DataFrame | None) -> DataF
     with Workspace(tables.store.spark, "load") as workspace:
         checked = workspace.keep(check_lines(feed, tables["races"], tables["modalities"]))
         if seen is not None:
-            redelivered = workspace.keep(matching(seen.select("line_id"), checked, ["line_id"]))
+            redelivered = workspace.keep(semi_join(seen.select("line_id"), checked, ["line_id"]))
             checked = checked.join(redelivered, "line_id", "left_anti")
         decided = decide_line_outcomes(checked, tables["race_results"], tables["categories"])
         return change.append(LINE_LOG, with_slots(decided.drop("fault"), F.col("outcome") == INSERTED))

@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from largada.schema import STORE_TABLES, Table
-from largada.sources.store import Snapshot, Store, side_by_side
+from largada.session import side_by_side
+from largada.sources.store import Snapshot, Store
 
 
 def set_up(store: Store) -> list[str]:

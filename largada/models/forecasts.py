@@ -32,7 +32,12 @@ def finish_time_forecast(tables: Tables) -> DataFrame:
     The form of an athlete who is new or unnamed is that of their category.
     """
     runs = _with_series(paced_results(tables), tables).select(
-        *("result_id", "race_year", "series", "category_id", "distance", "finish_s"),
+        "result_id",
+        "race_year",
+        "series",
+        "category_id",
+        "distance",
+        "finish_s",
         null_if_empty(name_key("athlete_name")).alias("athlete"),
     )
     runs = Workspace(runs.sparkSession, "times").keep(runs)

@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from largada.functions.places import UNKNOWN_NAME
-from largada.operators.groups import lookup_table, matching
+from largada.operators.groups import lookup_table, semi_join
 from largada.operators.records import MISSING_SLUG
 from largada.sources.tables import Tables
+from largada.sources.workspace import Workspace
 
 INSERTED = "inserted"
 DUPLICATE = "duplicate"
@@ -48,6 +49,7 @@ def decide_outcomes(
     order: Sequence[str],
     tables: Tables,
     state_names: DataFrame,
+    workspace: Workspace,
     unique_state_names: bool = True,
 ) -> DataFrame:
     """Add ``outcome`` to checked records that carry their ``state_name``.
@@ -57,7 +59,7 @@ def decide_outcomes(
     """
     arrival = _Arrival(order)
     # Only stored races that the load mentions go on, so a small load never shuffles a large store.
-    stored = matching(tables["races"].select("hash_slug"), checked, ["hash_slug"])
+    stored = workspace.keep(semi_join(tables["races"].select("hash_slug"), checked, ["hash_slug"]))
     conflicts = F.lit(False)
     if unique_state_names:
         conflicts = _fallback_name_conflicts(checked, arrival, stored, tables["states"], state_names)
@@ -70,8 +72,10 @@ def decide_outcomes(
         F.bool_or(F.col("claim").isNull()).alias("is_stored"),
         F.min("claim").alias("first_claim"),
     )
+    is_unordered = F.expr(" OR ".join(f"{name} IS NULL" for name in order))
     outcome = (
-        F.when(F.col("fault") == MISSING_SLUG, MISSING_SLUG)
+        F.when(is_unordered, F.raise_error(f"records cannot be put in order without {', '.join(order)}"))
+        .when(F.col("fault") == MISSING_SLUG, MISSING_SLUG)
         .when(F.col("is_stored") | (F.col("first_claim") < arrival.key), DUPLICATE)
         .when(conflicts, STATE_NAME_CONFLICT)
         .otherwise(F.coalesce("fault", F.lit(INSERTED)))

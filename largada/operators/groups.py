@@ -27,7 +27,7 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     return grouped.withColumns({key: F.when(F.col("_rows") > 0, F.col(key)) for key in keys}).drop("_rows")
 
 
-def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def semi_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs among the others.
 
     The others are reduced to their keys first: a hot key on that side of a semi join cannot be split. If

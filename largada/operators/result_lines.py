@@ -9,7 +9,7 @@ from largada.functions.numbers import duration_seconds
 from largada.functions.text import null_if_empty, slug_hash, strip
 from largada.operators.admission import DUPLICATE, INSERTED
 from largada.operators.dimensions import ids_by_key
-from largada.operators.groups import lookup_table, matching
+from largada.operators.groups import lookup_table, semi_join
 from largada.schema import CATEGORIES, RACE_RESULTS
 
 TEXT_COLUMNS = ("slug", "category_name", "bib_number", "athlete_name", "team")
@@ -58,7 +58,7 @@ def decide_line_outcomes(checked: DataFrame, race_results: DataFrame, categories
     key = ["modality_id", "category_name", "bib_number"]
     claimants = checked.where(F.col("fault").isNull() & F.col("bib_number").isNotNull())
     # Only stored bibs that the load mentions go on, so a small load never shuffles a large store.
-    stored = matching(race_results, claimants, ["modality_id", "bib_number"]).join(categories, "category_id")
+    stored = semi_join(race_results, claimants, ["modality_id", "bib_number"]).join(categories, "category_id")
     claims = lookup_table(
         claimants.select(*key, "line_id").unionByName(stored.select(*key), allowMissingColumns=True),
         key,
@@ -73,7 +73,7 @@ def decide_line_outcomes(checked: DataFrame, race_results: DataFrame, categories
 def waiting_lines(log: DataFrame) -> DataFrame:
     """The logged lines, in the shape of the feed, that have so far only ever lacked their race or modality."""
     is_waiting = F.col("outcome").isin(UNKNOWN_RACE, UNKNOWN_MODALITY)
-    settled = matching(log.where(~is_waiting), log.where(is_waiting), ["line_id"])
+    settled = semi_join(log.where(~is_waiting), log.where(is_waiting), ["line_id"])
     waiting = log.where(is_waiting).join(settled, "line_id", "left_anti")
     return waiting.drop(*TIME_COLUMNS, "race_id", "modality_id", "outcome", "slot")
 

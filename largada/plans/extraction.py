@@ -87,8 +87,18 @@ def extract_races_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_races_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 15 records of each routine run, numbered."""
     return first_records(extract_races(spark, data_dir)).select(
-        *("crawl_id", "ordinal", "race_name", "url", "slug", "city_name", "state_code"),
-        *("race_day", "race_month", "race_year", "total_finishers", "distances"),
+        "crawl_id",
+        "ordinal",
+        "race_name",
+        "url",
+        "slug",
+        "city_name",
+        "state_code",
+        "race_day",
+        "race_month",
+        "race_year",
+        "total_finishers",
+        "distances",
     )
 
 

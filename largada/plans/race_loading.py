@@ -60,7 +60,14 @@ def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every race record in the form the store would keep."""
     tables = open_tables(spark, data_dir)
     return with_state_names(normalize(tables["race_records"]), tables["state_names"]).select(
-        *("seq", "slug", "hash_slug", "race_name", "state_code", "state_name", "city_name", "race_date"),
+        "seq",
+        "slug",
+        "hash_slug",
+        "race_name",
+        "state_code",
+        "state_name",
+        "city_name",
+        "race_date",
         iso_weekday("race_date").alias("day_of_week"),
     )
 

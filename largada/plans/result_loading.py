@@ -16,8 +16,17 @@ def validate_result_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finisher line, typed and linked to its modality, with the first constraint it breaks."""
     tables = open_tables(spark, data_dir)
     return check_lines(tables["result_feed"], tables["races"], tables["modalities"]).select(
-        *("line_id", "race_id", "modality_id", "category_name", "bib_number", "athlete_name", "team"),
-        *("pace_s", "finish_s", "gap_s", "fault"),
+        "line_id",
+        "race_id",
+        "modality_id",
+        "category_name",
+        "bib_number",
+        "athlete_name",
+        "team",
+        "pace_s",
+        "finish_s",
+        "gap_s",
+        "fault",
     )
 
 

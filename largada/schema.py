@@ -182,6 +182,13 @@ INPUT_SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# What extraction delivers. The first three columns give the load order.
+EXTRACTED_RECORDS = (
+    "crawl_id bigint, page_no bigint, pos int, url string, slug string, race_name string, "
+    "race_year int, race_day int, race_month int, month_abbr string, date_text string, city_name string, "
+    "state_code string, total_finishers bigint, distances array<struct<km: string, finishers: bigint>>"
+)
+
 SCHEMAS = INPUT_SCHEMAS | {name: table.ddl for name, table in STORE_TABLES.items()}
 
 

@@ -45,6 +45,7 @@ class Files:
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
+            self._system.delete(draft, False)
             raise FileExistsError(path)
 
     def new_folder(self, parent: str, label: str) -> OwnFolder:

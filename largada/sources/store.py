@@ -13,12 +13,10 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Sequence
 from copy import deepcopy
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -127,6 +125,7 @@ class Change:
     def clone(self, source: Snapshot, name: str) -> None:
         """Take over a table from another location by sharing its files, which no job ever alters."""
         self._manifest["tables"][name] = {**source.entry(name), "folders": source.paths(name)}
+        self._manifest["next_ids"].clear()
 
     def find_free_ids(self, names: Iterable[str]) -> None:
         """Learn where the ids of tables can go on. That takes a scan only until a commit has recorded it.
@@ -185,12 +184,5 @@ def open_tables(spark: SparkSession, location: str) -> Snapshot:
     return Store(spark, location).snapshot()
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions at once, so that small ones fill the gaps of large ones."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in running]
-
-
 def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from largada.operators.groups import lookup_table, matching, top_k
+from largada.operators.groups import lookup_table, semi_join, top_k
 from largada.operators.result_lines import type_lines
 from largada.sources.store import Change, Store
 from largada.streaming.sink import publish_batches
@@ -28,7 +28,7 @@ def keep_leaderboard(feed: DataFrame, store: Store, places: int = 10, every: str
     def write(change: Change, batch: DataFrame) -> None:
         arrived = change.append(ENTRANT_LINES, _latest_lines(batch))
         if LEADERBOARD in change.base:
-            earlier = matching(change.base[ENTRANT_LINES], arrived, BOARD)
+            earlier = semi_join(change.base[ENTRANT_LINES], arrived, BOARD)
             untouched = change.base[LEADERBOARD].join(lookup_table(arrived, BOARD), BOARD, "left_anti")
             entrants = _latest_lines(arrived.unionByName(earlier))
             change.replace(LEADERBOARD, _boards(entrants, places).unionByName(untouched))

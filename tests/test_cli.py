@@ -55,3 +55,6 @@ def test_extracting_from_html_files(spark, run, tmp_path):
     records = spark.read.parquet(f"{tmp_path}/out/records")
     assert records.select("crawl_id", "url").collect() == [(4, "http://x.example/evento/volta/")]
     assert spark.read.parquet(f"{tmp_path}/out/stops").first().stop_page == 1
+
+    run(f"setup --store {tmp_path}/store")
+    assert "inserted: 1" in run(f"load-records --extracted --source {tmp_path}/out/records --store {tmp_path}/store")

@@ -4,6 +4,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from largada.analytics.races import catalog
 from largada.jobs.crawl import CRAWL_LOG, ingest_crawls
@@ -183,6 +184,12 @@ def test_a_load_mends_what_it_touches_and_adopts_no_orphans(store, tmp_path):
     assert_has_rows(audits.orphans(tables), orphans)
 
 
+def test_records_without_an_order_are_refused_as_a_whole(store):
+    with pytest.raises(SparkRuntimeException, match="without seq"):
+        load(store, [record(1, "a"), record(2, "b") | {"seq": None}])
+    assert store.snapshot()["races"].isEmpty()
+
+
 def test_a_load_that_never_commits_leaves_no_trace(store):
     load(store, [record(1, "a")])
     names = [*LOADED_TABLES, "record_log"]
