@@ -12,6 +12,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from largada.schema import SCHEMAS
 
 
+def for_queries(*names: str):
+    """Says which named queries a test wants as its ``answer``."""
+    return pytest.mark.parametrize("name", names)
+
+
+def on_tables(*kinds: str):
+    """Says which tables a test wants as its ``data_dir``: sample, large, awkward or empty."""
+    return pytest.mark.parametrize("data_dir", kinds, indirect=True)
+
+
 def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 

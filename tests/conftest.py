@@ -2,10 +2,12 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from largada.plans.catalog import named_queries
 from largada.schema import SCHEMAS
 from largada.session import build_session
 from largada.sources.store import Store
@@ -39,6 +41,12 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    """Tables large enough for the accuracy of an estimate to be more than luck."""
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
@@ -55,6 +63,29 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def pending_answers(spark, request):
+    """Starts the queries of a module's selected tests several at a time; one alone leaves most cores idle."""
+
+    def compute(name, folder):
+        result = named_queries()[name](spark, folder)
+        return spark.createDataFrame(result.toArrow(), result.schema)
+
+    pool, pending = ThreadPoolExecutor(max_workers=5), {}
+    for test in request.session.items:
+        if test.module is request.module and "answer" in test.fixturenames:
+            folder = request.getfixturevalue(f"{test.callspec.params['data_dir']}_dir")
+            pending[test.nodeid] = pool.submit(compute, test.callspec.params["name"], folder)
+    yield pending
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def answer(pending_answers, request, name, data_dir):
+    """The result of the named query that the test has as its parameter ``name``, on ``data_dir``."""
+    return pending_answers[request.node.nodeid].result()
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -9,11 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from largada.models import forecasts, recommendations
-from largada.plans import models, reports
 from largada.plans.common_sql import DESCRIBED_RACES, name_key
 from largada.schema import STORE_TABLES
 from largada.sources.store import open_tables
-from tests.comparing import assert_has_rows, rows_of, run_sql
+from tests.comparing import assert_has_rows, for_queries, on_tables, rows_of, run_sql
 
 RESULTS = f"""
 WITH {DESCRIBED_RACES}
@@ -25,12 +24,6 @@ FROM race_results LEFT JOIN described USING (race_id) LEFT JOIN modalities USING
 """
 
 
-@pytest.fixture(scope="module")
-def large_dir(data_root) -> str:
-    """Tables large enough for accuracy to be more than luck."""
-    return str(data_root / "sf0.1")
-
-
 def results_with(folder, *columns) -> pd.DataFrame:
     """The results for which the columns are known."""
     return run_sql(folder, RESULTS).to_pandas().replace({"athlete": {"": None}}).dropna(subset=list(columns))
@@ -45,17 +38,14 @@ def table_of(frame, *key) -> pd.DataFrame:
     return frame.toArrow().to_pandas().set_index(list(key), verify_integrity=True).sort_index()
 
 
-@pytest.fixture(params=["large", "awkward"])
-def folder(request) -> str:
-    return request.getfixturevalue(f"{request.param}_dir")
-
-
-def test_distinct_athletes_are_within_five_percent(spark, folder):
-    results = results_with(folder, "athlete", "state_code", "race_year")
+@for_queries("approx_distinct_athletes")
+@on_tables("large", "awkward")
+def test_distinct_athletes_are_within_five_percent(answer, data_dir):
+    results = results_with(data_dir, "athlete", "state_code", "race_year")
     groups = {(0, None, None): results}
     groups |= {(1, code, None): rows for code, rows in results.groupby("state_code")}
     groups |= {(2, *key): rows for key, rows in results.groupby(["state_code", "race_year"])}
-    estimates = reports.approx_distinct_athletes(spark, folder).collect()
+    estimates = answer.collect()
     assert len(estimates) == len(groups)
     for row in estimates:
         exact = groups[row[:3]].athlete.nunique()
@@ -63,9 +53,11 @@ def test_distinct_athletes_are_within_five_percent(spark, folder):
         assert abs(row.athletes - exact) <= max(2, 0.05 * exact)
 
 
-def test_pace_quantiles_are_within_one_percent_of_rank(spark, folder):
-    groups = results_with(folder, "pace", "race_year").groupby(["distance", "race_year", "sex"]).pace
-    estimates = table_of(reports.approx_pace_quantiles(spark, folder), "distance", "race_year", "sex")
+@for_queries("approx_pace_quantiles")
+@on_tables("large", "awkward")
+def test_pace_quantiles_are_within_one_percent_of_rank(answer, data_dir):
+    groups = results_with(data_dir, "pace", "race_year").groupby(["distance", "race_year", "sex"]).pace
+    estimates = table_of(answer, "distance", "race_year", "sex")
     assert estimates.finishes.to_dict() == groups.size().to_dict()
     for key, paces in groups:
         for percent in (10, 50, 90):
@@ -73,17 +65,21 @@ def test_pace_quantiles_are_within_one_percent_of_rank(spark, folder):
             assert 100 * (paces < value).mean() <= percent + 1 and 100 * (paces <= value).mean() >= percent - 1
 
 
-def test_big_teams_are_all_found(spark, folder):
-    exact = results_with(folder, "team_key").team_key.value_counts().drop(["", "avulso"])
-    found = table_of(reports.approx_big_teams(spark, folder), "team_key").finishes
+@for_queries("approx_big_teams")
+@on_tables("large", "awkward")
+def test_big_teams_are_all_found(answer, data_dir):
+    exact = results_with(data_dir, "team_key").team_key.value_counts().drop(["", "avulso"])
+    found = table_of(answer, "team_key").finishes
     share = exact / exact.sum()
     assert set(exact[share >= 0.005].index) <= set(found.index) <= set(exact[share >= 0.004].index)
     assert (found - exact[found.index]).abs().max() <= 0.001 * exact.sum()
 
 
-def test_finish_times_beat_the_median_pace(spark, folder):
-    past, latest = split_off_latest(results_with(folder, "pace", "race_year"))
-    forecast = table_of(models.predict_finish_time(spark, folder), "result_id")
+@for_queries("predict_finish_time")
+@on_tables("large", "awkward")
+def test_finish_times_beat_the_median_pace(answer, data_dir):
+    past, latest = split_off_latest(results_with(data_dir, "pace", "race_year"))
+    forecast = table_of(answer, "result_id")
     assert forecast.finish_s.to_dict() == latest.set_index("result_id").finish_s.to_dict()
     assert np.isfinite(forecast.predicted_s).all() and (forecast.predicted_s > 0).all()
     if len(forecast) >= 1000:
@@ -91,10 +87,12 @@ def test_finish_times_beat_the_median_pace(spark, folder):
         assert (forecast.predicted_s / forecast.finish_s - 1).abs().median() <= 0.5 * baseline
 
 
-def test_turnouts_beat_the_median_turnout(spark, folder):
+@for_queries("predict_turnout")
+@on_tables("large", "awkward")
+def test_turnouts_beat_the_median_turnout(answer, data_dir):
     statement = f"WITH {DESCRIBED_RACES} FROM modalities JOIN described USING (race_id) WHERE race_year IS NOT NULL"
-    past, latest = split_off_latest(run_sql(folder, statement).to_pandas())
-    forecast = table_of(models.predict_turnout(spark, folder), "modality_id")
+    past, latest = split_off_latest(run_sql(data_dir, statement).to_pandas())
+    forecast = table_of(answer, "modality_id")
     assert set(forecast.index) == set(latest.modality_id)
     assert np.isfinite(forecast.predicted_finishers).all() and (forecast.predicted_finishers >= 0).all()
     scored = np.log1p(forecast[forecast.finishers >= 0])
@@ -103,9 +101,11 @@ def test_turnouts_beat_the_median_turnout(spark, folder):
         assert (scored.predicted_finishers - scored.finishers).abs().mean() <= 0.5 * baseline
 
 
-def test_returning_athletes_rank_above_the_others(spark, folder):
-    past, latest = split_off_latest(results_with(folder, "athlete", "race_year"))
-    forecast = table_of(models.predict_athlete_return(spark, folder), "athlete")
+@for_queries("predict_athlete_return")
+@on_tables("large", "awkward")
+def test_returning_athletes_rank_above_the_others(answer, data_dir):
+    past, latest = split_off_latest(results_with(data_dir, "athlete", "race_year"))
+    forecast = table_of(answer, "athlete")
     assert forecast.earlier_finishes.to_dict() == past.athlete.value_counts().to_dict()
     assert (forecast.returned == forecast.index.isin(latest.athlete)).all()
     assert forecast.probability.between(0, 1).all()
@@ -115,11 +115,13 @@ def test_returning_athletes_rank_above_the_others(spark, folder):
         assert (rank_sum - came * (came + 1) / 2) / (came * stayed_away) >= 0.8
 
 
-def test_segments_are_tight(spark, folder):
-    results = results_with(folder, "athlete", "pace")
+@for_queries("runner_segments")
+@on_tables("large", "awkward")
+def test_segments_are_tight(answer, data_dir):
+    results = results_with(data_dir, "athlete", "pace")
     logs = np.log(results[["distance", "pace"]].astype(float)).groupby(results.athlete).mean()
     logs.insert(0, "finishes", np.log(results.athlete.value_counts()))
-    found = table_of(models.runner_segments(spark, folder), "athlete")
+    found = table_of(answer, "athlete")
     assert list(found.index) == list(logs.index)
     np.testing.assert_allclose(found[["finishes", "typical_km", "typical_pace_s"]], np.exp(logs))
     assert set(found.segment) == set(range(6))
@@ -130,12 +132,14 @@ def test_segments_are_tight(spark, folder):
         assert squares[np.arange(len(found)), found.segment].sum() <= 0.4 * (points.to_numpy() ** 2).sum()
 
 
-def test_recommended_cities_are_new_and_beat_the_most_popular(spark, folder):
-    past, latest = split_off_latest(results_with(folder, "athlete", "race_year"))
+@for_queries("recommend_cities")
+@on_tables("large", "awkward")
+def test_recommended_cities_are_new_and_beat_the_most_popular(answer, data_dir):
+    past, latest = split_off_latest(results_with(data_dir, "athlete", "race_year"))
     visited, later = (rows.groupby("athlete").city_id.agg(set).to_dict() for rows in (past, latest))
     popular = list(past.groupby("city_id").athlete.nunique().sort_values(ascending=False, kind="stable").index)
     offers = defaultdict(dict)
-    recommended = table_of(models.recommend_cities(spark, folder), "athlete", "choice")
+    recommended = table_of(answer, "athlete", "choice")
     for (athlete, choice), city in recommended.city_id.items():
         offers[athlete][choice] = city
     assert set(offers) <= set(visited)

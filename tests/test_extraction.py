@@ -8,10 +8,9 @@ import pytest
 from largada.operators.cards import crawl_records, page_records, read_cards
 from largada.operators.markup import Selector, TextField, resolve_url
 from largada.operators.walk import Walk, crawl_stops
-from largada.plans import extraction
 from largada.site import Site
 from largada.sources.page_files import read_page_files, write_page_files
-from tests.comparing import assert_has_rows, read_rows, rows_of
+from tests.comparing import assert_has_rows, for_queries, read_rows, rows_of
 from tests.made_up import card, frame, page, tag_soup
 from tests.slow_pages import cards_of, links_of, pages_walked, records_of
 
@@ -24,38 +23,42 @@ def pages_with(spark, *htmls):
     return frame(spark, "listing_pages", [page(number, html) for number, html in enumerate(htmls)])
 
 
-@pytest.mark.parametrize("name", ["card_links", "card_texts", "card_dates", "card_locations"])
-def test_card_queries_match_a_full_element_tree(spark, data_dir, name):
-    assert_has_rows(getattr(extraction, name)(spark, data_dir), records_of(read_rows(data_dir, "listing_pages")))
+@for_queries("card_links", "card_texts", "card_dates", "card_locations")
+def test_card_queries_match_a_full_element_tree(answer, data_dir):
+    assert_has_rows(answer, records_of(read_rows(data_dir, "listing_pages")))
 
 
-def test_card_distances(spark, data_dir):
+@for_queries("card_distances")
+def test_card_distances(answer, data_dir):
     records = records_of(read_rows(data_dir, "listing_pages"))
     expected = [r | item | {"item_no": n} for r in records for n, item in enumerate(r["distances"] or [], 1)]
-    assert_has_rows(extraction.card_distances(spark, data_dir), expected)
+    assert_has_rows(answer, expected)
 
 
-@pytest.mark.parametrize(("query", "limit"), [(extraction.extract_races, 2), (extraction.extract_races_full, None)])
-def test_extraction_follows_the_walk(spark, data_dir, query, limit):
-    assert_has_rows(query(spark, data_dir), records_of(pages_walked(read_rows(data_dir, "listing_pages"), limit)))
+@pytest.mark.parametrize(("name", "limit"), [("extract_races", 2), ("extract_races_full", None)])
+def test_extraction_follows_the_walk(answer, data_dir, limit):
+    assert_has_rows(answer, records_of(pages_walked(read_rows(data_dir, "listing_pages"), limit)))
 
 
-def test_preview_numbers_the_first_records(spark, data_dir):
+@for_queries("first_races_preview")
+def test_preview_numbers_the_first_records(answer, data_dir):
     crawls = by_crawl(records_of(pages_walked(read_rows(data_dir, "listing_pages"), 2)))
     expected = [record | {"ordinal": n} for crawl in crawls for n, record in islice(enumerate(crawl, 1), 15)]
-    assert_has_rows(extraction.first_races_preview(spark, data_dir), expected)
+    assert_has_rows(answer, expected)
 
 
-def test_progress_adds_up_along_each_crawl(spark, data_dir):
+@for_queries("page_progress")
+def test_progress_adds_up_along_each_crawl(answer, data_dir):
     expected = []
     for crawl in by_crawl(pages_walked(read_rows(data_dir, "listing_pages"))):
         counts = [len(cards_of(fetch["html"])) for fetch in crawl]
         for fetch, count, so_far in zip(crawl, counts, accumulate(counts)):
             expected.append(fetch | {"records": count, "running_total": so_far, "crawl_total": sum(counts)})
-    assert_has_rows(extraction.page_progress(spark, data_dir), expected)
+    assert_has_rows(answer, expected)
 
 
-def test_parse_health_counts_unreadable_fields(spark, data_dir):
+@for_queries("page_parse_health")
+def test_parse_health_counts_unreadable_fields(answer, data_dir):
     fields = {"no_name": "race_name", "no_date": "date_text", "no_place": "state_code", "no_distances": "distances"}
     expected = []
     for fetch in read_rows(data_dir, "listing_pages"):
@@ -63,17 +66,18 @@ def test_parse_health_counts_unreadable_fields(spark, data_dir):
         kept = cards_of(html)
         counts = {"has_marker": 'href="/evento/' in html, "cards": len(links_of(html)[0]), "kept": len(kept)}
         expected.append(fetch | counts | {name: sum(not c[field] for c in kept) for name, field in fields.items()})
-    assert_has_rows(extraction.page_parse_health(spark, data_dir), expected)
+    assert_has_rows(answer, expected)
 
 
-def test_links_of_arbitrary_pages(spark, data_dir):
+@for_queries("site_links")
+def test_links_of_arbitrary_pages(answer, data_dir):
     expected = [
         {"page_id": web_page["page_id"], "pos": pos, "link_url": url}
         for web_page in read_rows(data_dir, "pages")
         if (web_page["url"] or "").startswith(("http://", "https://"))
         for pos, url, _ in links_of(web_page["html"], web_page["url"], "/")[1]
     ]
-    assert_has_rows(extraction.site_links(spark, data_dir), expected)
+    assert_has_rows(answer, expected)
 
 
 def test_random_tag_soup_reads_like_a_full_element_tree(spark):

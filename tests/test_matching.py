@@ -10,9 +10,8 @@ import pytest
 from largada.models.identity import identify_people
 from largada.models.matching import similar_races, spelling_clusters
 from largada.operators.graphs import connected_components
-from largada.plans import models
 from largada.sources.workspace import Workspace
-from tests.comparing import assert_has_rows, read_rows
+from tests.comparing import assert_has_rows, for_queries, read_rows
 from tests.made_up import START, frame
 
 
@@ -101,8 +100,9 @@ def test_namesakes_are_told_apart_and_misspellings_joined(spark):
     assert partition(people, "result_id", "person_id") == partition(truth, 0, 1)
 
 
-def test_every_result_gets_exactly_one_person(spark, data_dir):
-    people = models.resolve_athletes(spark, data_dir).collect()
+@for_queries("resolve_athletes")
+def test_every_result_gets_exactly_one_person(answer, data_dir):
+    people = answer.collect()
     result_ids = [row["result_id"] for row in read_rows(data_dir, "race_results")]
     assert sorted(row.result_id for row in people) == sorted(result_ids)
     assert {min(person) for person in partition(people, "result_id", "person_id")} == {row.person_id for row in people}

@@ -2,10 +2,8 @@
 
 from importlib import import_module
 
-import pytest
-
 from largada.plans.catalog import named_queries
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, for_queries, on_tables
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -21,11 +19,12 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+@for_queries(*STATEMENTS)
+def test_query_matches_its_statement(answer, data_dir, name):
+    assert_matches_sql(answer, data_dir, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+@for_queries(*QUERIES)
+@on_tables("empty")
+def test_query_runs_on_empty_tables(answer, name):
+    assert len(answer.collect()) == ROWS_WITHOUT_DATA.get(name, 0)

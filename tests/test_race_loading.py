@@ -12,8 +12,7 @@ from largada.jobs.load_races import LOADED_TABLES, RaceLoad, load_races
 from largada.jobs.setup import set_up
 from largada.operators import audits
 from largada.operators.walk import Walk
-from largada.plans import race_loading, streams
-from tests.comparing import assert_has_rows, assert_same_rows, read_rows, rows_of
+from tests.comparing import assert_has_rows, assert_same_rows, for_queries, read_rows, rows_of
 from tests.made_up import START, card, frame, page, random_records, record, write_tables
 from tests.slow_load import FALLBACK, hash_of, inserted_of, load_one_by_one
 from tests.slow_pages import fault_of, pages_walked, records_of
@@ -43,33 +42,36 @@ def blank_new_ids(rows, id_column, stored):
     return [row if row[id_column] in old else row | {id_column: None} for row in rows]
 
 
-def test_outcomes_of_the_given_records(spark, data_dir):
-    assert_has_rows(race_loading.load_race_records(spark, data_dir), slow_load(data_dir)[0])
+@for_queries("load_race_records")
+def test_outcomes_of_the_given_records(answer, data_dir):
+    assert_has_rows(answer, slow_load(data_dir)[0])
 
 
-def test_states_take_the_loaders_names(spark, data_dir):
+@for_queries("upsert_states")
+def test_states_take_the_loaders_names(answer, data_dir):
     stored = {row["state_code"]: row for row in read_rows(data_dir, "states")}
     expected = []
     for code, name in slow_load(data_dir)[1].items():
         before = stored.get(code, {"state_id": None})
         change = "added" if code not in stored else "kept" if before["state_name"] == name else "renamed"
         expected.append(before | {"state_code": code, "state_name": name, "change": change})
-    merged = rows_of(race_loading.upsert_states(spark, data_dir))
+    merged = rows_of(answer)
     assert_same_rows(blank_new_ids(merged, "state_id", stored.values()), expected)
 
 
-def test_cities_are_added_once_per_name_and_state(spark, data_dir):
+@for_queries("upsert_cities")
+def test_cities_are_added_once_per_name_and_state(answer, data_dir):
     codes = {row["state_id"]: row["state_code"] for row in read_rows(data_dir, "states")}
     stored = read_rows(data_dir, "cities")
     old = [(row["city_name"], codes.get(row["state_id"]), False, row["city_id"]) for row in stored]
     needed = {(row["city_name"], row["state_code"]) for row in inserted_of(slow_load(data_dir)[0])}
     new = [(*key, True, None) for key in needed - {row[:2] for row in old}]
-    merged = race_loading.upsert_cities(spark, data_dir)
-    expected = [dict(zip(merged.columns, row)) for row in old + new]
-    assert_same_rows(blank_new_ids(rows_of(merged), "city_id", stored), expected)
+    expected = [dict(zip(answer.columns, row)) for row in old + new]
+    assert_same_rows(blank_new_ids(rows_of(answer), "city_id", stored), expected)
 
 
-def test_dates_get_their_weekday_and_keep_the_rest(spark, data_dir):
+@for_queries("upsert_dates")
+def test_dates_get_their_weekday_and_keep_the_rest(answer, data_dir):
     stored = read_rows(data_dir, "calendar_dates")
     expected = {row["cal_date"]: row | {"change": "kept"} for row in stored}
     for day in {row["race_date"] for row in inserted_of(slow_load(data_dir)[0])}:
@@ -77,18 +79,19 @@ def test_dates_get_their_weekday_and_keep_the_rest(spark, data_dir):
         new = parts | {"date_id": None, "day_of_week": day.isoweekday(), "is_holiday": False, "change": "added"}
         if expected.setdefault(day, new)["day_of_week"] != day.isoweekday():
             expected[day] |= {"day_of_week": day.isoweekday(), "change": "repaired"}
-    merged = rows_of(race_loading.upsert_dates(spark, data_dir))
+    merged = rows_of(answer)
     assert_same_rows(blank_new_ids(merged, "date_id", stored), list(expected.values()))
 
 
-def test_new_races_lead_to_their_place_and_date(spark, data_dir):
-    added = race_loading.insert_races(spark, data_dir)
-    assert_has_rows(added.drop("race_id", "created_at"), inserted_of(slow_load(data_dir)[0]))
-    rows = blank_new_ids(rows_of(added), "race_id", read_rows(data_dir, "races"))
+@for_queries("insert_races")
+def test_new_races_lead_to_their_place_and_date(answer, data_dir):
+    assert_has_rows(answer.drop("race_id", "created_at"), inserted_of(slow_load(data_dir)[0]))
+    rows = blank_new_ids(rows_of(answer), "race_id", read_rows(data_dir, "races"))
     assert all(row["race_id"] is None and row["created_at"] for row in rows)
 
 
-def test_main_job_counts_per_crawl(spark, data_dir):
+@for_queries("crawl_and_load")
+def test_main_job_counts_per_crawl(answer, data_dir):
     fetches = read_rows(data_dir, "listing_pages")
     walked = list(pages_walked(fetches, 2))
     zeros = dict.fromkeys(["pages_read", "extracted", "inserted", "skipped"], 0)
@@ -98,18 +101,20 @@ def test_main_job_counts_per_crawl(spark, data_dir):
     for row in slow_load(data_dir, records_of(walked))[0]:
         expected[row["crawl_id"]]["extracted"] += 1
         expected[row["crawl_id"]]["inserted" if row["outcome"] == "inserted" else "skipped"] += 1
-    assert_has_rows(race_loading.crawl_and_load(spark, data_dir), list(expected.values()))
+    assert_has_rows(answer, list(expected.values()))
 
 
-def test_backfill_loads_complete_crawls(spark, data_dir):
+@for_queries("backfill_full_crawl")
+def test_backfill_loads_complete_crawls(answer, data_dir):
     log, _ = slow_load(data_dir, records_of(pages_walked(read_rows(data_dir, "listing_pages"))))
-    assert_has_rows(race_loading.backfill_full_crawl(spark, data_dir), inserted_of(log))
+    assert_has_rows(answer, inserted_of(log))
 
 
-def test_page_stream_loads_every_good_fetch(spark, data_dir):
+@for_queries("stream_page_ingest")
+def test_page_stream_loads_every_good_fetch(answer, data_dir):
     fetches = sorted(read_rows(data_dir, "listing_pages"), key=lambda fetch: fetch["fetch_id"])
     log, _ = slow_load(data_dir, records_of(fetch for fetch in fetches if not fault_of(fetch)))
-    assert_has_rows(streams.stream_page_ingest(spark, data_dir), inserted_of(log))
+    assert_has_rows(answer, inserted_of(log))
 
 
 @pytest.mark.parametrize(
@@ -117,10 +122,11 @@ def test_page_stream_loads_every_good_fetch(spark, data_dir):
 )
 def test_whoever_holds_the_fallback_name(store, tmp_path, holders):
     states = [{"state_id": n, "state_name": FALLBACK, "state_code": code} for n, code in enumerate(holders)]
-    write_tables(tmp_path / "store", states=states)
+    write_tables(tmp_path / "store", states=states, races=[])
     records = [record(-900, "first", "XX"), record(-800, "first", "YY")]
     records += random_records(random.Random(str(holders)), 200, SLUGS)
-    assert outcomes(load(store, records)) == [row["outcome"] for row in load_one_by_one(records, states)[0]]
+    decided = RaceLoad(store.begin(), frame(store.spark, "race_records", records))
+    assert outcomes(decided) == [row["outcome"] for row in load_one_by_one(records, states)[0]]
 
 
 def test_only_an_inserted_record_claims_a_slug_or_the_fallback_name(store):

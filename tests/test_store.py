@@ -10,12 +10,11 @@ from largada.jobs.export import publish_export, read_export
 from largada.jobs.load_results import LINE_LOG, load_feed
 from largada.jobs.setup import clone_tables, set_up
 from largada.operators import audits
-from largada.plans import result_loading
 from largada.plans.result_loading_sql import DECIDED_LINES, MERGED_CATEGORIES_WITHOUT_IDS
 from largada.schema import STORE_TABLES
 from largada.sources.store import ConcurrentChange, Store, open_tables
 from largada.sources.workspace import Workspace
-from tests.comparing import assert_has_rows, assert_matches_sql, read_rows, rows_of, run_sql
+from tests.comparing import assert_has_rows, assert_matches_sql, for_queries, read_rows, rows_of, run_sql
 from tests.made_up import frame
 
 
@@ -98,12 +97,12 @@ def test_loaded_results_are_complete_and_well_linked(store, given, awkward_dir):
     assert load_feed(store, given["result_feed"]).inserted == without_bib > 0
 
 
-def test_categories_are_created_for_inserted_lines_only(spark, data_dir):
-    merged = result_loading.upsert_categories(spark, data_dir)
-    assert_matches_sql(merged.drop("category_id"), data_dir, MERGED_CATEGORIES_WITHOUT_IDS)
+@for_queries("upsert_categories")
+def test_categories_are_created_for_inserted_lines_only(answer, data_dir):
+    assert_matches_sql(answer.drop("category_id"), data_dir, MERGED_CATEGORIES_WITHOUT_IDS)
     stored = read_rows(data_dir, "categories")
-    assert_has_rows(merged.where("NOT is_new").select("category_id", "category_name"), stored)
-    new_ids = [row.category_id for row in merged.where("is_new").collect()]
+    assert_has_rows(answer.where("NOT is_new").select("category_id", "category_name"), stored)
+    new_ids = [row.category_id for row in answer.where("is_new").collect()]
     taken = {row["category_id"] for row in stored + read_rows(data_dir, "race_results")}
     assert 0 < len(new_ids) == len(set(new_ids) - taken)
 
