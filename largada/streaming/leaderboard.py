@@ -1,7 +1,8 @@
 """A live top ten per race and distance, in which a correction replaces an entrant's earlier time.
 
-A correction can push someone off the board, and then the eleventh must be known. The store therefore keeps
-every entrant's lines, and each micro-batch works out again only the boards that it touches.
+A correction can push someone off the board, and then the eleventh must be known, so the store keeps the
+lines of all entrants. A micro-batch goes back to a race's whole field only in that case. Otherwise its own
+entrants simply challenge the ten on the board, however large the race is.
 """
 
 from __future__ import annotations
@@ -20,30 +21,30 @@ ENTRANT_LINES = "entrant_lines"
 
 BOARD = ["slug", "distance"]
 ENTRANT = [*BOARD, "bib_number"]
+SHOWN = ["bib_number", "athlete_name", "finish_s", "line_id"]
 
 
 def keep_leaderboard(feed: DataFrame, store: Store, places: int = 10, every: str | None = None) -> StreamingQuery:
     """Keep the table ``leaderboard`` current. Lines may come in any order, and any number of times."""
 
     def write(change: Change, batch: DataFrame) -> None:
-        arrived = change.append(ENTRANT_LINES, _latest_lines(batch))
+        contenders = change.append(ENTRANT_LINES, _latest_lines(batch))
         if LEADERBOARD in change.base:
-            earlier = semi_join(change.base[ENTRANT_LINES], arrived, BOARD)
-            untouched = change.base[LEADERBOARD].join(lookup_table(arrived, BOARD), BOARD, "left_anti")
-            entrants = _latest_lines(arrived.unionByName(earlier))
-            change.replace(LEADERBOARD, _boards(entrants, places).unionByName(untouched))
-        else:
-            change.replace(LEADERBOARD, _boards(arrived, places))
+            contenders = _contenders(change.base[LEADERBOARD], contenders, change[ENTRANT_LINES])
+        fastest = top_k(contenders.where("finish_s > 0"), BOARD, ["finish_s", "line_id"], places, "board_place")
+        change.replace(LEADERBOARD, fastest.select(*BOARD, "board_place", *SHOWN))
 
     lines = type_lines(feed).dropna(subset=ENTRANT).withColumn("slug", F.lower("slug"))
-    lines = lines.select(*ENTRANT, "scraped_at", "line_id", "athlete_name", "finish_s")
-    return publish_batches(lines, store, LEADERBOARD, write, every=every)
+    return publish_batches(lines.select(*BOARD, *SHOWN, "scraped_at"), store, LEADERBOARD, write, every=every)
 
 
 def _latest_lines(lines: DataFrame) -> DataFrame:
     return top_k(lines, ENTRANT, [F.desc("scraped_at"), F.desc("line_id")], 1, "recency").drop("recency")
 
 
-def _boards(entrants: DataFrame, places: int) -> DataFrame:
-    fastest = top_k(entrants.where("finish_s > 0"), BOARD, ["finish_s", "line_id"], places, "board_place")
-    return fastest.select(*BOARD, "board_place", "bib_number", "athlete_name", "finish_s", "line_id")
+def _contenders(boards: DataFrame, arrived: DataFrame, all_lines: DataFrame) -> DataFrame:
+    """The counting line of everyone who can be on a board after the arrival of some lines."""
+    shaken = lookup_table(semi_join(boards, arrived, ENTRANT), BOARD)
+    to_review = semi_join(all_lines, arrived, ENTRANT).unionByName(all_lines.join(shaken, BOARD, "left_semi"))
+    standing = boards.join(shaken, BOARD, "left_anti")
+    return _latest_lines(to_review).select(*BOARD, *SHOWN).union(standing.select(*BOARD, *SHOWN))

@@ -6,10 +6,14 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from largada.models.identity import identify_people
+from largada.analytics.views import with_athlete
+from largada.models.identity import PLACEHOLDER_NAMES, identify_people
 from largada.models.matching import similar_races, spelling_clusters
 from largada.operators.graphs import connected_components
+from largada.schema import STORE_TABLES
+from largada.sources.store import open_tables
 from largada.sources.workspace import Workspace
 from tests.comparing import assert_has_rows, for_queries, read_rows
 from tests.made_up import START, frame
@@ -106,3 +110,25 @@ def test_every_result_gets_exactly_one_person(answer, data_dir):
     result_ids = [row["result_id"] for row in read_rows(data_dir, "race_results")]
     assert sorted(row.result_id for row in people) == sorted(result_ids)
     assert {min(person) for person in partition(people, "result_id", "person_id")} == {row.person_id for row in people}
+
+
+def test_athletes_who_are_given_the_same_name_are_told_apart_again(spark, sample_dir):
+    tables = {name: open_tables(spark, sample_dir)[name] for name in STORE_TABLES}
+    clusters = spelling_clusters(tables["race_results"]).where(~F.col("cluster_name").rlike(PLACEHOLDER_NAMES))
+    truth = with_athlete(tables["race_results"]).join(clusters, "athlete").select("result_id", "cluster_name")
+    truth = truth.toPandas()
+    names = sorted(set(truth.cluster_name))
+    random.Random(4).shuffle(names)
+    shared_names = {name: names[number - number % 2] for number, name in enumerate(names)}
+    renamed = spark.createDataFrame(truth.assign(athlete_name=truth.cluster_name.map(shared_names)))
+    tables["race_results"] = tables["race_results"].drop("athlete_name").join(renamed, "result_id")
+    people = identify_people(tables).toPandas().merge(truth, on="result_id")
+
+    def pairs_sharing(*columns):
+        sizes = people.groupby(list(columns)).size()
+        return (sizes * (sizes - 1)).sum()
+
+    rightly_joined = pairs_sharing("person_id", "cluster_name")
+    assert pairs_sharing("cluster_name") / pairs_sharing("person_name") < 0.75
+    assert rightly_joined / pairs_sharing("person_id") > 0.93
+    assert rightly_joined / pairs_sharing("cluster_name") > 0.93

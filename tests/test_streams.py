@@ -90,6 +90,7 @@ def test_a_correction_lets_the_eleventh_onto_the_board(deliver):
     assert board_after([line(bib, str(bib), f"{20 + bib}:00") for bib in range(1, 12)]) == list(range(1, 11))
     assert board_after([line(50, "1", "DSQ")]) == list(range(2, 12))
     assert board_after([line(60, "1", "10:00", scraped_at=START)]) == list(range(2, 12))
+    assert board_after([line(70, "12", "15:00")]) == [12, *range(2, 11)]
 
 
 def test_a_late_line_joins_two_sessions(deliver):
