@@ -57,7 +57,7 @@ def ingest_crawls(
     if walk.errors_abort and (aborted := stops.where("aborted").count()):
         logger.warning("%d crawls were aborted by an HTTP error; %s names their pages", aborted, CRAWL_LOG)
     records = page_records(walked_pages(pages, walk, stops), PAGE_IN_CRAWL, site)
-    load = RaceLoad(change, records, CRAWLED_CARDS, state_names, unique_state_names)
+    load = RaceLoad.decide(change, records, CRAWLED_CARDS, state_names, unique_state_names)
     load.publish()
     return CrawlRun(load, stops)
 

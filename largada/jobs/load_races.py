@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -34,44 +35,49 @@ class RecordSource(NamedTuple):
 DELIVERED_RECORDS = RecordSource(("seq",), "record_log")
 
 
+@dataclass(frozen=True)
 class RaceLoad:
     """One load, from its decided outcomes to its commit.
 
-    Creating it decides every record's outcome and writes the log. All tables are then derived from that
-    written log, so they agree with each other however often tasks are retried. Readers of the store see
-    nothing before ``publish``.
-
-    ``log`` holds every record with its ``outcome``; ``inserted`` and ``skipped`` count them. With
-    ``unique_state_names`` off, any number of unknown state codes may share the fallback name.
+    ``log`` holds every record with its ``outcome``, and ``accepted`` the inserted ones. All tables are
+    derived from that written log, so they agree with each other however often tasks are retried. Readers of
+    the store see nothing before ``publish``.
     """
 
-    def __init__(
-        self,
+    change: Change
+    log: DataFrame
+    accepted: DataFrame
+    inserted: int
+    skipped: int
+    first_ids: dict[str, int]
+    modality_ids_per_race: int
+
+    @classmethod
+    def decide(
+        cls,
         change: Change,
         records: DataFrame,
         source: RecordSource = DELIVERED_RECORDS,
         state_names: DataFrame | None = None,
         unique_state_names: bool = True,
-    ):
-        self.change = change
-        self._base, self._spark = change.base, change.base.store.spark
-        if state_names is None:
-            state_names = official_state_names(self._spark)
+    ) -> RaceLoad:
+        """Give every record its outcome, write the log and set ids aside. The records are computed once.
+
+        With ``unique_state_names`` off, any number of unknown state codes may share the fallback name.
+        """
+        names = official_state_names(change.spark) if state_names is None else state_names
 
         def write_log() -> DataFrame:
-            with Workspace(self._spark, "load") as workspace:
-                checked = workspace.keep(with_state_names(check(records), state_names))
-                decided = decide_outcomes(checked, source.order, self._base, state_names, workspace, unique_state_names)
+            with Workspace(change.spark, "load") as workspace:
+                checked = workspace.keep(with_state_names(check(records), names))
+                decided = decide_outcomes(checked, source.order, change.base, names, workspace, unique_state_names)
                 return change.append(source.log_table, _log_rows(decided))
 
-        self.log, _ = side_by_side(self._spark, write_log, lambda: change.find_free_ids(LOADED_TABLES))
-        longest_list = F.zeroifnull(F.max(F.array_size("modalities"))).alias("longest_list")
-        self.accepted, totals = number_slots(self.log, longest_list)
-        self.inserted: int = totals.numbered
-        self.skipped: int = totals.rows - totals.numbered
-        self._ids_per_race = totals.longest_list
+        log, _ = side_by_side(change.spark, write_log, lambda: change.find_free_ids(LOADED_TABLES))
+        accepted, totals = number_slots(log, F.zeroifnull(F.max(F.array_size("modalities"))).alias("longest_list"))
         id_counts = dict.fromkeys(LOADED_TABLES, totals.span) | {"modalities": totals.span * totals.longest_list}
-        self._first_ids = {name: change.reserve_ids(name, count) for name, count in id_counts.items()}
+        first_ids = {name: change.reserve_ids(name, count) for name, count in id_counts.items()}
+        return cls(change, log, accepted, totals.numbered, totals.others, first_ids, totals.longest_list)
 
     def write_states(self) -> DataFrame:
         """Write the merged states, and return them with what happened to each."""
@@ -88,7 +94,7 @@ class RaceLoad:
 
     def write_races(self) -> None:
         """Write places and dates, then append the new races pointing at them. Stored races never change."""
-        side_by_side(self._spark, self.write_cities, self.write_dates)
+        side_by_side(self.change.spark, self.write_cities, self.write_dates)
         races = self.accepted.withColumn("race_id", self._race_id()).withColumnRenamed("race_date", "cal_date")
         races = self._linked(races, STATES, "state_code")
         races = self._linked(races, CITIES, "city_name", "state_id")
@@ -96,7 +102,7 @@ class RaceLoad:
 
     def write_modalities(self) -> None:
         """Append the new modalities. Each race has a block of ids as wide as the load's longest list."""
-        modality_id = F.col("serial") * self._ids_per_race + F.col("index") + self._first_ids["modalities"]
+        modality_id = F.col("serial") * self.modality_ids_per_race + F.col("index") + self.first_ids["modalities"]
         listed = self.accepted.select("serial", F.posexplode("modalities").alias("index", "modality"))
         ids = modality_id.alias("modality_id"), self._race_id().alias("race_id")
         self.change.append("modalities", listed.select(*ids, "modality.*"))
@@ -105,7 +111,7 @@ class RaceLoad:
         """Write all five tables, without publishing them."""
         logger.info("%d races to insert, %d records skipped", self.inserted, self.skipped)
         if self.inserted:
-            side_by_side(self._spark, self.write_races, self.write_modalities)
+            side_by_side(self.change.spark, self.write_races, self.write_modalities)
 
     def publish(self) -> Snapshot:
         """Write all five tables and make them visible together with the log."""
@@ -113,7 +119,7 @@ class RaceLoad:
         return self.change.commit()
 
     def _merge(self, name: str, merge: Callable[..., DataFrame], needed_by: DataFrame) -> DataFrame:
-        merged = merge(self._base[name], needed_by, self._first_ids[name])
+        merged = merge(self.change.base[name], needed_by, self.first_ids[name])
         self.change.replace(name, merged)
         return merged
 
@@ -122,7 +128,7 @@ class RaceLoad:
         return rows.join(ids_by_key(self.change[table.name], key, table.id), list(key))
 
     def _race_id(self) -> Column:
-        return F.col("serial") + self._first_ids["races"]
+        return F.col("serial") + self.first_ids["races"]
 
 
 def load_races(
@@ -133,7 +139,7 @@ def load_races(
     unique_state_names: bool = True,
 ) -> RaceLoad:
     """Load and publish records. A bad record is logged with its reason and never stops the load."""
-    load = RaceLoad(store.begin(), spread(records, *source.order), source, state_names, unique_state_names)
+    load = RaceLoad.decide(store.begin(), spread(records, *source.order), source, state_names, unique_state_names)
     load.publish()
     return load
 

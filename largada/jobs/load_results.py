@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,29 +24,46 @@ LOADED_TABLES = ("categories", "race_results")
 TABLES_NEEDED = ("races", "modalities", *LOADED_TABLES)
 
 
+@dataclass(frozen=True)
 class ResultLoad:
     """One load, from its decided outcomes to its commit.
 
-    Creating it decides every line's outcome and writes the log; both tables are derived from that log.
-    ``log`` holds every distinct line with its ``outcome``; ``inserted`` and ``skipped`` count them.
-    Lines whose ``line_id`` is in ``seen`` are left out altogether.
+    ``log`` holds every distinct line with its ``outcome``, and ``accepted`` the inserted ones. Both tables
+    are derived from that written log. Readers of the store see nothing before ``publish``.
     """
 
-    def __init__(self, change: Change, feed: DataFrame, seen: DataFrame | None = None):
-        self.change = change
-        self.log, _ = side_by_side(
-            change.base.store.spark,
-            lambda: _write_log(change, feed, seen),
-            lambda: change.find_free_ids(LOADED_TABLES),
-        )
-        self.accepted, totals = number_slots(self.log)
-        self.inserted: int = totals.numbered
-        self.skipped: int = totals.rows - totals.numbered
-        self._first_ids = {name: change.reserve_ids(name, totals.span) for name in LOADED_TABLES}
+    change: Change
+    log: DataFrame
+    accepted: DataFrame
+    inserted: int
+    skipped: int
+    first_ids: dict[str, int]
+
+    @classmethod
+    def decide(cls, change: Change, feed: DataFrame, skip_logged: bool = False) -> ResultLoad:
+        """Give every line its outcome, write the log and set ids aside.
+
+        With ``skip_logged``, a line whose ``line_id`` an earlier load has logged is left out altogether.
+        """
+        tables = change.base
+
+        def write_log() -> DataFrame:
+            with Workspace(change.spark, "load") as workspace:
+                checked = workspace.keep(check_lines(feed, tables["races"], tables["modalities"]))
+                if skip_logged and LINE_LOG in tables:
+                    logged = workspace.keep(semi_join(tables[LINE_LOG].select("line_id"), checked, ["line_id"]))
+                    checked = checked.join(logged, "line_id", "left_anti")
+                decided = decide_line_outcomes(checked, tables["race_results"], tables["categories"])
+                return change.append(LINE_LOG, with_slots(decided.drop("fault"), F.col("outcome") == INSERTED))
+
+        log, _ = side_by_side(change.spark, write_log, lambda: change.find_free_ids(LOADED_TABLES))
+        accepted, totals = number_slots(log)
+        first_ids = {name: change.reserve_ids(name, totals.span) for name in LOADED_TABLES}
+        return cls(change, log, accepted, totals.numbered, totals.others, first_ids)
 
     def write_categories(self) -> DataFrame:
         """Write the merged categories, and return them with what each gained."""
-        merged = merge_categories(self.change.base["categories"], self.accepted, self._first_ids["categories"])
+        merged = merge_categories(self.change.base["categories"], self.accepted, self.first_ids["categories"])
         self.change.replace("categories", merged)
         return merged
 
@@ -55,7 +73,7 @@ class ResultLoad:
         if self.inserted:
             self.write_categories()
             category_ids = ids_by_key(self.change["categories"], ["category_name"], "category_id")
-            results = self.accepted.withColumn("result_id", F.col("serial") + self._first_ids["race_results"])
+            results = self.accepted.withColumn("result_id", F.col("serial") + self.first_ids["race_results"])
             self.change.append("race_results", results.join(category_ids, "category_name"))
 
     def publish(self) -> Snapshot:
@@ -66,7 +84,7 @@ class ResultLoad:
 
 def load_feed(store: Store, feed: DataFrame) -> ResultLoad:
     """Load and publish finisher lines. A bad line is logged with its reason and never stops the load."""
-    load = ResultLoad(store.begin(), feed)
+    load = ResultLoad.decide(store.begin(), feed)
     load.publish()
     return load
 
@@ -74,17 +92,6 @@ def load_feed(store: Store, feed: DataFrame) -> ResultLoad:
 def retry_waiting(store: Store) -> ResultLoad:
     """Load again, from the log, the lines that were skipped because they came before their race."""
     change = store.begin()
-    load = ResultLoad(change, waiting_lines(change.base[LINE_LOG]))
+    load = ResultLoad.decide(change, waiting_lines(change.base[LINE_LOG]))
     load.publish()
     return load
-
-
-def _write_log(change: Change, feed: DataFrame, seen: DataFrame | None) -> DataFrame:
-    tables = change.base
-    with Workspace(tables.store.spark, "load") as workspace:
-        checked = workspace.keep(check_lines(feed, tables["races"], tables["modalities"]))
-        if seen is not None:
-            redelivered = workspace.keep(semi_join(seen.select("line_id"), checked, ["line_id"]))
-            checked = checked.join(redelivered, "line_id", "left_anti")
-        decided = decide_line_outcomes(checked, tables["race_results"], tables["categories"])
-        return change.append(LINE_LOG, with_slots(decided.drop("fault"), F.col("outcome") == INSERTED))

@@ -88,17 +88,8 @@ def _fallback_name_conflicts(
 ) -> Column:
     """The condition under which a record finds the fallback name taken by another code."""
     code, is_unknown = F.col("state_code"), F.col("state_name") == UNKNOWN_NAME
-    holders = (
-        states.where(is_unknown)
-        .join(state_names.select("state_code", F.lit(True).alias("is_known")), "state_code", "left")
-        .agg(
-            F.collect_set(F.when(F.col("is_known"), code)).alias("known"),
-            F.min(F.when(F.col("is_known").isNull(), code)).alias("lowest"),
-            F.max(F.when(F.col("is_known").isNull(), code)).alias("highest"),
-        )
-        .first()
-    )
-    if holders.lowest != holders.highest:
+    holders = _stored_holders(states, state_names)
+    if holders.several_unknown:
         return is_unknown
 
     contenders = checked.where(F.col("fault").isNull())
@@ -110,8 +101,8 @@ def _fallback_name_conflicts(
         if len(renamed) < len(holders.known):
             return is_unknown
         still_held = is_unknown & ~arrival.is_after(max(row.at for row in renamed))
-    if holders.lowest is not None:
-        return still_held | (is_unknown & (code != holders.lowest))
+    if holders.unknown is not None:
+        return still_held | (is_unknown & (code != holders.unknown))
 
     # Until someone owns the name nothing conflicts, so the owner is the first to open a new slug.
     openers = _first_of_new_slugs(contenders.where(~still_held), arrival, stored)
@@ -121,6 +112,19 @@ def _fallback_name_conflicts(
     return still_held | (is_unknown & (code != owner.state_code) & arrival.is_after(owner.at))
 
 
+def _stored_holders(states: DataFrame, state_names: DataFrame) -> Row:
+    """Which stored codes bear the fallback name: all ``known`` ones, an ``unknown`` one, or ``several_unknown``."""
+    known_codes = state_names.selectExpr("state_code", "state_code AS known_code")
+    holders = states.where(F.col("state_name") == UNKNOWN_NAME).join(known_codes, "state_code", "left")
+    unknown_code = F.when(F.col("known_code").isNull(), F.col("state_code"))
+    return holders.agg(
+        F.collect_set("known_code").alias("known"),
+        F.min(unknown_code).alias("unknown"),
+        (F.min(unknown_code) != F.max(unknown_code)).alias("several_unknown"),
+    ).first()
+
+
 def _first_of_new_slugs(records: DataFrame, arrival: _Arrival, stored: DataFrame) -> DataFrame:
+    """Arrival (``at``) and state of the first record of each slug that is not stored."""
     first = F.min(F.struct(arrival.key.alias("at"), "state_code", "state_name")).alias("first")
     return records.groupBy("hash_slug").agg(first).join(stored, "hash_slug", "left_anti").select("first.*")

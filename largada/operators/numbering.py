@@ -18,16 +18,16 @@ def number_slots(written: DataFrame, *measures: Column) -> tuple[DataFrame, Row]
     """The rows that have a slot, each with a distinct ``serial`` from 0 to below ``span``.
 
     Slots leave gaps of billions between tasks and would use up 64-bit ids within thousands of loads.
-    Dealing the tasks' rows in turn closes those gaps. Also returns one row with ``span``, ``rows``,
-    ``numbered`` and any further measures, which come from the same pass over all written rows.
+    Dealing the tasks' rows in turn closes those gaps. Also returns one row with ``span``, the counts of
+    ``numbered`` rows and ``others``, and any further measures, all from one pass over the written rows.
     """
     task, row = F.shiftright("slot", ROW_BITS), F.col("slot") % 2**ROW_BITS
     tasks, longest = F.zeroifnull(F.max(task) + 1), F.zeroifnull(F.max(row) + 1)
     totals = written.agg(
         tasks.alias("tasks"),
         (tasks * longest).alias("span"),
-        F.count("*").alias("rows"),
         F.count("slot").alias("numbered"),
+        F.count_if(F.col("slot").isNull()).alias("others"),
         *measures,
     ).first()
     numbered = written.where(F.col("slot").isNotNull()).withColumn("serial", row * totals.tasks + task)

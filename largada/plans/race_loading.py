@@ -114,7 +114,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run(stage: str, wanted: Column, dies: bool = False) -> DataFrame:
         change = Store(spark, location).begin()
-        load = RaceLoad(change, spread(records.where(wanted), "seq"), state_names=state_names)
+        load = RaceLoad.decide(change, spread(records.where(wanted), "seq"), state_names=state_names)
         if dies:
             load.write_races()
         else:
@@ -182,4 +182,4 @@ def _begin_load(
 ) -> RaceLoad:
     tables = open_tables(spark, data_dir)
     change, records = working_copy(tables, names).begin(), spread(tables["race_records"], "seq")
-    return RaceLoad(change, records, DELIVERED_RECORDS, tables["state_names"], unique_state_names)
+    return RaceLoad.decide(change, records, DELIVERED_RECORDS, tables["state_names"], unique_state_names)

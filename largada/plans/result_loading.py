@@ -56,4 +56,4 @@ def retry_waiting_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _begin_load(spark: SparkSession, data_dir: str) -> ResultLoad:
     tables = open_tables(spark, data_dir)
-    return ResultLoad(working_copy(tables, TABLES_NEEDED).begin(), tables["result_feed"])
+    return ResultLoad.decide(working_copy(tables, TABLES_NEEDED).begin(), tables["result_feed"])

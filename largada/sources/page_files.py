@@ -63,6 +63,8 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     recorded in a file and are null.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="crawl-*-page-*.html", recursiveFileLookup=True)
+    # Spark gives a task only about 32 files, however small they are.
+    files = files.coalesce(max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // 64))
     name = F.col("path")
     return files.where(name.rlike(FILE_NAME)).select(
         F.xxhash64("path").alias("fetch_id"),

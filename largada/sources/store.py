@@ -63,7 +63,11 @@ class Store:
 
 
 class Snapshot:
-    """One consistent state of a store. ``snapshot["races"]`` reads a table."""
+    """One consistent state of a store. ``snapshot["races"]`` reads a table.
+
+    The manifest is the content of a commit file: each table's schema and folders under ``tables``, each
+    table's first unused id under ``next_ids``, and each stream's last micro-batch under ``streams``.
+    """
 
     def __init__(self, store: Store, version: int, manifest: dict):
         self.store, self.version, self.manifest = store, version, manifest
@@ -90,6 +94,8 @@ class Snapshot:
         """A table's schema and folders. Folders inside the store are relative, so a store can be moved."""
         if name in self.manifest["tables"]:
             return self.manifest["tables"][name]
+        if name not in self:
+            raise LookupError(f"{self.store.location} has no table {name}; a new store must be set up first")
         return {"schema": SCHEMAS[name], "folders": [f"{name}.parquet"]}
 
     def paths(self, name: str) -> list[str]:
@@ -106,6 +112,7 @@ class Change:
 
     def __init__(self, base: Snapshot):
         self.base = base
+        self.spark = base.store.spark
         self._store = base.store
         self._manifest = deepcopy(base.manifest)
         self._draft = Snapshot(base.store, base.version + 1, self._manifest)
@@ -163,9 +170,7 @@ class Change:
             raise ConcurrentChange(f"{self._store.location} already has a version {version}") from clash
         return self._draft
 
-    def _write(
-        self, name: str, rows: DataFrame, earlier: dict | None, folders_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, earlier: dict | None, folders_by: Sequence[str] = ()) -> DataFrame:
         if name in STORE_TABLES:
             rows = STORE_TABLES[name].conform(rows)
         schema = SCHEMAS.get(name) or _ddl(rows.schema)
@@ -176,7 +181,7 @@ class Change:
         rows.write.parquet(path, partitionBy=list(folders_by) or None)
         folders = [*earlier["folders"], folder] if earlier else [folder]
         self._manifest["tables"][name] = {"schema": schema, "folders": folders}
-        return self._store.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
 
 
 def open_tables(spark: SparkSession, location: str) -> Snapshot:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from largada.jobs.load_races import DELIVERED_RECORDS, RaceLoad, RecordSource
-from largada.jobs.load_results import LINE_LOG, ResultLoad
+from largada.jobs.load_results import ResultLoad
 from largada.operators.cards import page_records
 from largada.operators.walk import page_fault
 from largada.site import DEFAULT_SITE, Site
@@ -31,7 +31,7 @@ def ingest_page_stream(
     """Load the cards of every good fetch as it arrives, in ascending ``fetch_id``. There is no page walk."""
 
     def write(change: Change, batch: DataFrame) -> None:
-        RaceLoad(change, page_records(batch, ["fetch_id"], site), FETCHED_CARDS, state_names).write()
+        RaceLoad.decide(change, page_records(batch, ["fetch_id"], site), FETCHED_CARDS, state_names).write()
 
     good_pages = pages.where(page_fault(site).isNull()).select("fetch_id", "html")
     return publish_batches(good_pages, store, "page_ingest", write, every=every)
@@ -43,7 +43,7 @@ def load_record_stream(
     """Load race records as they arrive, in ascending ``seq``."""
 
     def write(change: Change, batch: DataFrame) -> None:
-        RaceLoad(change, spread(batch, "seq"), DELIVERED_RECORDS, state_names).write()
+        RaceLoad.decide(change, spread(batch, "seq"), DELIVERED_RECORDS, state_names).write()
 
     return publish_batches(records, store, "record_load", write, every=every)
 
@@ -52,6 +52,6 @@ def load_result_stream(feed: DataFrame, store: Store, every: str | None = None)
     """Load finisher lines as they arrive. A line that is in the log is a redelivery, with or without bib."""
 
     def write(change: Change, batch: DataFrame) -> None:
-        ResultLoad(change, batch, seen=change.base[LINE_LOG] if LINE_LOG in change.base else None).write()
+        ResultLoad.decide(change, batch, skip_logged=True).write()
 
     return publish_batches(feed, store, "result_load", write, every=every)

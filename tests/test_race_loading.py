@@ -125,7 +125,7 @@ def test_whoever_holds_the_fallback_name(store, tmp_path, holders):
     write_tables(tmp_path / "store", states=states, races=[])
     records = [record(-900, "first", "XX"), record(-800, "first", "YY")]
     records += random_records(random.Random(str(holders)), 200, SLUGS)
-    decided = RaceLoad(store.begin(), frame(store.spark, "race_records", records))
+    decided = RaceLoad.decide(store.begin(), frame(store.spark, "race_records", records))
     assert outcomes(decided) == [row["outcome"] for row in load_one_by_one(records, states)[0]]
 
 
@@ -200,7 +200,7 @@ def test_a_load_that_never_commits_leaves_no_trace(store):
     load(store, [record(1, "a")])
     names = [*LOADED_TABLES, "record_log"]
     before = {name: rows_of(store.snapshot()[name]) for name in names}
-    RaceLoad(store.begin(), frame(store.spark, "race_records", [record(2, "b", "RJ")])).write()
+    RaceLoad.decide(store.begin(), frame(store.spark, "race_records", [record(2, "b", "RJ")])).write()
     assert {name: rows_of(store.snapshot()[name]) for name in names} == before
 
     assert load(store, [record(2, "b", "RJ")]).inserted == 1
