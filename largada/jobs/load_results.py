@@ -49,11 +49,11 @@ class ResultLoad:
 
         def write_log() -> DataFrame:
             with Workspace(change.spark, "load") as workspace:
-                checked = workspace.keep(check_lines(feed, tables["races"], tables["modalities"]))
+                checked = workspace.keep(check_lines(feed, tables, workspace))
                 if skip_logged and LINE_LOG in tables:
                     logged = workspace.keep(semi_join(tables[LINE_LOG].select("line_id"), checked, ["line_id"]))
                     checked = checked.join(logged, "line_id", "left_anti")
-                decided = decide_line_outcomes(checked, tables["race_results"], tables["categories"])
+                decided = decide_line_outcomes(checked, tables)
                 return change.append(LINE_LOG, with_slots(decided.drop("fault"), F.col("outcome") == INSERTED))
 
         log, _ = side_by_side(change.spark, write_log, lambda: change.find_free_ids(LOADED_TABLES))

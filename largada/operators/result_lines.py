@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from largada.functions.numbers import duration_seconds
-from largada.functions.text import null_if_empty, slug_hash, strip
+from largada.functions.text import null_if_empty, slug_key, strip
 from largada.operators.admission import DUPLICATE, INSERTED
 from largada.operators.dimensions import ids_by_key
 from largada.operators.groups import lookup_table, semi_join
 from largada.schema import CATEGORIES, RACE_RESULTS
+from largada.sources.tables import Tables
+from largada.sources.workspace import Workspace
 
 TEXT_COLUMNS = ("slug", "category_name", "bib_number", "athlete_name", "team")
 TIME_COLUMNS = {"pace_s": "pace_text", "finish_s": "finish_text", "gap_s": "gap_text"}
@@ -36,19 +38,17 @@ def type_lines(feed: DataFrame) -> DataFrame:
     return stripped.withColumns(texts | times)
 
 
-def check_lines(feed: DataFrame, races: DataFrame, modalities: DataFrame) -> DataFrame:
+def check_lines(feed: DataFrame, tables: Tables, workspace: Workspace) -> DataFrame:
     """One typed row per ``line_id``, with ``race_id``, ``modality_id`` and its first ``fault``, if any."""
     lines = type_lines(feed.dropDuplicates(["line_id"]))
-    modality_key = ["race_id", "distance"]
     return (
-        lines.withColumn("hash_slug", F.when(F.col("slug").isNotNull(), slug_hash("slug")))
-        .join(ids_by_key(races, ["hash_slug"], "race_id"), "hash_slug", "left")
-        .join(ids_by_key(modalities, modality_key, "modality_id"), modality_key, "left")
+        lines.join(_mentioned_races(feed, tables, workspace), F.lower("slug") == F.col("slug_key"), "left")
+        .withColumn("modality_id", F.try_element_at("modality_ids", F.col("distance")))
         .select(*lines.columns, "race_id", "modality_id", _first_fault().alias("fault"))
     )
 
 
-def decide_line_outcomes(checked: DataFrame, race_results: DataFrame, categories: DataFrame) -> DataFrame:
+def decide_line_outcomes(checked: DataFrame, tables: Tables) -> DataFrame:
     """Add ``outcome``: the line's fault, else duplicate if its bib is taken, else inserted.
 
     A bib is taken within a modality and category by a stored result or by an earlier faultless line, so a
@@ -58,7 +58,8 @@ def decide_line_outcomes(checked: DataFrame, race_results: DataFrame, categories
     key = ["modality_id", "category_name", "bib_number"]
     claimants = checked.where(F.col("fault").isNull() & F.col("bib_number").isNotNull())
     # Only stored bibs that the load mentions go on, so a small load never shuffles a large store.
-    stored = semi_join(race_results, claimants, ["modality_id", "bib_number"]).join(categories, "category_id")
+    stored = semi_join(tables["race_results"], claimants, ["modality_id", "bib_number"])
+    stored = stored.join(tables["categories"], "category_id")
     claims = lookup_table(
         claimants.select(*key, "line_id").unionByName(stored.select(*key), allowMissingColumns=True),
         key,
@@ -78,6 +79,21 @@ def waiting_lines(log: DataFrame) -> DataFrame:
     return waiting.drop(*TIME_COLUMNS, "race_id", "modality_id", "outcome", "slot")
 
 
+def _mentioned_races(feed: DataFrame, tables: Tables, workspace: Workspace) -> DataFrame:
+    """The stored races that the feed names, by ``slug_key``, with their ``modality_ids`` by distance.
+
+    Slugs are looked up once each, not once per line. Written tables have a known size, so for a small feed
+    Spark broadcasts the slugs and the races found, and merely scans the store.
+    """
+    slugs = feed.select("slug").distinct().select(slug_key("slug").alias("slug_key")).where("slug_key != ''")
+    found = tables["races"].join(slugs, F.col("hash_slug") == F.md5("slug_key"))
+    races = workspace.keep(ids_by_key(found, ["slug_key"], "race_id"))
+    offered = ids_by_key(semi_join(tables["modalities"], races, ["race_id"]), ["race_id", "distance"], "modality_id")
+    by_distance = F.map_from_entries(F.collect_list(F.struct(F.col("distance").cast("int"), "modality_id")))
+    offers = offered.groupBy("race_id").agg(by_distance.alias("modality_ids"))
+    return workspace.keep(races.join(offers, "race_id", "left"))
+
+
 def _first_fault() -> Column:
     fault = F.when(F.col("race_id").isNull(), UNKNOWN_RACE)
     fault = fault.when(F.col("modality_id").isNull(), UNKNOWN_MODALITY)

@@ -10,12 +10,13 @@ from largada.operators.result_lines import check_lines
 from largada.plans.copies import working_copy
 from largada.schema import STORE_TABLES
 from largada.sources.store import open_tables
+from largada.sources.workspace import Workspace
 
 
 def validate_result_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finisher line, typed and linked to its modality, with the first constraint it breaks."""
     tables = open_tables(spark, data_dir)
-    return check_lines(tables["result_feed"], tables["races"], tables["modalities"]).select(
+    return check_lines(tables["result_feed"], tables, Workspace(spark, "lines")).select(
         "line_id",
         "race_id",
         "modality_id",

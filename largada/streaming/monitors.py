@@ -1,11 +1,11 @@
 """Live views of the crawler and of the result feed.
 
-Rows count however late they come, so there is no watermark and each batch publishes the whole view.
+Rows count however late they come, so there is no watermark, and state is kept for good.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,8 +18,6 @@ from largada.streaming.sink import publish_batches
 FETCH_HEALTH = "fetch_health"
 FEED_SESSIONS = "feed_sessions"
 
-MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-
 
 def watch_fetches(
     pages: DataFrame, store: Store, site: Site = DEFAULT_SITE, every: str | None = None
@@ -36,38 +34,49 @@ def watch_fetches(
         )
         .selectExpr("window.start AS window_start", "fetches", "errors", "no_races", "errors / fetches AS error_rate")
     )
-    return _publish_view(windows, store, FETCH_HEALTH, every)
+
+    def write(change: Change, all_windows: DataFrame) -> None:
+        change.replace(FETCH_HEALTH, all_windows)
+
+    return publish_batches(windows, store, FETCH_HEALTH, write, "complete", every)
 
 
 def watch_feed_sessions(
-    feed: DataFrame, store: Store, gap: str = "30 minutes", every: str | None = None
+    feed: DataFrame, store: Store, gap_minutes: int = 30, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``feed_sessions``: per race, the stretches in which lines came no more than ``gap`` apart."""
-    sessions = (
-        feed.select("line_id", "scraped_at", slug_key("slug").alias("slug"))
-        .where(F.col("slug") != "")
-        .dropDuplicates(["line_id"])
-        .groupBy("slug", F.session_window("scraped_at", gap))
-        .agg(
-            F.min("scraped_at").alias("first_at"),
-            F.max("scraped_at").alias("last_at"),
-            F.count("*").alias("line_count"),
-        )
-        .drop("session_window")
+    """Keep ``feed_sessions``: per race, the stretches in which lines came at most ``gap_minutes`` apart.
+
+    A batch's lines are first counted per race and gap-long window, inside which no session can end. A hot
+    race therefore reaches the task that joins its sessions as a few spans, and never as lines.
+    """
+
+    def write(change: Change, lines: DataFrame) -> None:
+        points = lines.selectExpr("slug", "scraped_at AS first_at", "scraped_at AS last_at", "1L AS line_count")
+        spans = _combined(points, F.window("first_at", f"{gap_minutes} minutes"))
+        if FEED_SESSIONS in change.base:
+            spans = spans.unionByName(change.base[FEED_SESSIONS])
+        seconds = F.expr("(unix_micros(last_at) - unix_micros(first_at)) * 0.000001BD")
+        reach = F.make_interval(mins=F.lit(gap_minutes), secs=seconds)
+        change.replace(FEED_SESSIONS, _combined(spans, F.session_window("first_at", reach)))
+
+    lines = feed.select("line_id", "scraped_at", slug_key("slug").alias("slug")).where("slug != ''")
+    return publish_batches(_first_deliveries(lines), store, FEED_SESSIONS, write, "update", every)
+
+
+def _first_deliveries(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch that first brings it. Needs the update output mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation merges them before
+    the shuffle. In a stream, the current timestamp is that of the micro-batch and survives a replay.
+    """
+    stamped = rows.withColumn("batch_at", F.current_timestamp())
+    seen = stamped.groupBy(*rows.columns).agg((F.min("batch_at") == F.max("batch_at")).alias("is_new"))
+    return seen.where("is_new").drop("is_new")
+
+
+def _combined(spans: DataFrame, window: Column) -> DataFrame:
+    """One span for all of a race's spans in a window."""
+    combined = spans.groupBy("slug", window).agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("line_count").alias("line_count")
     )
-    # Tasks merge their own lines first, so a hot race reaches its one task as sessions and not as lines.
-    # A stream copies the settings when it starts.
-    settings = feed.sparkSession.conf
-    previous = settings.get(MERGE_BEFORE_SHUFFLE)
-    settings.set(MERGE_BEFORE_SHUFFLE, "true")
-    try:
-        return _publish_view(sessions, store, FEED_SESSIONS, every)
-    finally:
-        settings.set(MERGE_BEFORE_SHUFFLE, previous)
-
-
-def _publish_view(view: DataFrame, store: Store, name: str, every: str | None) -> StreamingQuery:
-    def write(change: Change, rows: DataFrame) -> None:
-        change.replace(name, rows)
-
-    return publish_batches(view, store, name, write, "complete", every)
+    return combined.select(*spans.columns)
