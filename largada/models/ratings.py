@@ -22,14 +22,12 @@ def course_difficulties(tables: Tables, iterations: int = 10) -> DataFrame:
     fitted in turn, starting from no effects. Either half is a mean of "log pace minus the other side", so
     both are one step along the same athlete-modality links.
     """
-    named = with_athlete(paced_results(tables))
-    workspace = Workspace(named.sparkSession, "difficulty")
-    runs = workspace.keep(named.select("athlete", "modality_id", F.log("pace").alias("log_pace")))
-    number = F.monotonically_increasing_id()
-    athletes = workspace.keep(runs.groupBy("athlete").agg(F.count("*").alias("starts")).withColumn("runner", number))
-    courses = workspace.keep(
-        runs.groupBy("modality_id").agg(F.count("*").alias("finishes")).withColumn("course", -number - 1)
-    )
+    runs = with_athlete(paced_results(tables)).select("athlete", "modality_id", F.log("pace").alias("log_pace"))
+    workspace = Workspace(runs.sparkSession, "difficulty")
+    runs = workspace.keep(runs)
+    athletes = _nodes(runs, "athlete", workspace).selectExpr("athlete", "finishes AS starts", "node AS runner")
+    # Courses take the negative numbers, to keep them apart from runners.
+    courses = _nodes(runs, "modality_id", workspace).selectExpr("modality_id", "finishes", "-1 - node AS course")
 
     def share_of_mean(source: str, target: str, size: str) -> Column:
         return _link(F.col(source), F.col(target), -1 / F.col(size), F.col("log_pace") / F.col(size))
@@ -49,36 +47,45 @@ def athlete_strengths(tables: Tables, iterations: int = 20, damping: float = 0.8
     "PageRank Computation, with Special Attention to Dangling Nodes", 2007), which gives the same values as
     adding it up in every iteration, without the extra pass.
     """
-    named = with_athlete(timed_results(tables))
-    workspace = Workspace(named.sparkSession, "strength")
-    counted = named.groupBy("athlete").agg(F.count("*").alias("finishes"))
-    athletes = workspace.keep(counted.withColumn("node", F.monotonically_increasing_id()))
     order = ["finish_s", "result_id"]
-    defeats = with_previous(named.join(athletes, "athlete"), "modality_id", order, "node", workspace)
-    defeats = defeats.where("node != previous")
-    nodes = workspace.keep(
-        athletes.select("node").join(defeats.groupBy("node").agg(F.count("*").alias("defeats")), "node", "left")
-    )
+    runs = with_athlete(timed_results(tables)).select("athlete", "modality_id", *order)
+    spark = runs.sparkSession
+    workspace = Workspace(spark, "strength")
+    runs = workspace.keep(runs)
+    athletes = _nodes(runs, "athlete", workspace)
+    places = with_previous(runs.join(athletes, "athlete"), "modality_id", order, "node", workspace)
+    defeats = places.where("node != previous").selectExpr("node", "previous AS winner")
+    counts = defeats.groupBy("node").agg(F.count("*").alias("defeats"))
+    nodes = workspace.keep(athletes.select("node").join(counts, "node", "left"))
+
+    # A node starts at the number of athletes it stands for, and gets that many shares of what goes to all.
     everyone, unbeaten = nodes.agg(F.count("*"), F.count_if(F.col("defeats").isNull())).first()
+    lump = spark.range(UNBEATEN, UNBEATEN + 1, numPartitions=1).select("id", F.lit(float(unbeaten)))
+    start = nodes.selectExpr("node", "1D AS value").union(lump)
+    shares = F.col("value")
+    to_all = _link(F.lit(UNBEATEN), F.col("node"), shares * damping / max(everyone, 1), shares * (1 - damping))
+
+    links = _links_to_winners(defeats, nodes, damping).union(start.select(to_all))
+    strengths = propagate(workspace.keep(links.select("link.*")), start, iterations, workspace)
+    return athletes.join(strengths, "node").selectExpr("athlete", "finishes", "value AS strength")
 
-    node, lump, share = F.col("node"), F.lit(UNBEATEN).cast("bigint"), damping / F.col("defeats")
-    ahead_is_unbeaten = nodes.where("defeats IS NULL").selectExpr("node AS previous", "true AS to_lump")
-    targets = F.array_compact(F.array("previous", F.when(F.col("to_lump"), lump)))
-    passed_on = (
+
+def _nodes(runs: DataFrame, key: str, workspace: Workspace) -> DataFrame:
+    """Each key with its ``finishes`` and a ``node`` number of 0 or more, which is cheaper to shuffle."""
+    counted = runs.groupBy(key).agg(F.count("*").alias("finishes"))
+    return workspace.keep(counted.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _links_to_winners(defeats: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """Each defeat passes on an equal part of the loser's strength. What the unbeaten get, their sum gets too."""
+    unbeaten = nodes.where("defeats IS NULL").selectExpr("node AS winner", f"{UNBEATEN}L AS lump")
+    return (
         defeats.join(nodes, "node")
-        .join(ahead_is_unbeaten, "previous", "left")
-        .withColumn("target", F.explode(targets))
-        .select(_link(node, F.col("target"), share, F.lit(0.0)).alias("link"))
+        .join(unbeaten, "winner", "left")
+        .withColumn("target", F.explode(F.array("winner", "lump")))
+        .where("target IS NOT NULL")
+        .select(_link(F.col("node"), F.col("target"), damping / F.col("defeats"), F.lit(0.0)).alias("link"))
     )
-    # A node's starting value is the number of athletes it stands for, and so is its part of what all get.
-    lump_row = named.sparkSession.range(1, numPartitions=1).select(lump, F.lit(float(unbeaten)))
-    start = nodes.selectExpr("node", "1D AS value").union(lump_row)
-    heads = F.col("value")
-    spread = start.select(_link(lump, node, heads * damping / max(everyone, 1), heads * (1 - damping)))
-
-    links = workspace.keep(passed_on.union(spread).select("link.*"))
-    strengths = propagate(links, start, iterations, workspace)
-    return athletes.join(strengths, "node").selectExpr("athlete", "finishes", "value AS strength")
 
 
 def _link(source: Column, target: Column, weight: Column, offset: Column) -> Column:

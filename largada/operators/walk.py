@@ -54,9 +54,7 @@ def is_http_error(status: Column) -> Column:
 
 def page_fault(site: Site = DEFAULT_SITE) -> Column:
     """Why a fetch is of no use: ``http_error``, ``no_races``, or null if it is good."""
-    return F.when(is_http_error(F.col("http_status")), "http_error").when(
-        ~site.has_marker(F.col("html")), "no_races"
-    )
+    return F.when(is_http_error(F.col("http_status")), "http_error").when(~site.has_marker(F.col("html")), "no_races")
 
 
 def crawl_stops(pages: DataFrame, walk: Walk, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -70,13 +68,9 @@ def crawl_stops(pages: DataFrame, walk: Walk, site: Site = DEFAULT_SITE) -> Data
     page is either the walk's first page or the successor of a captured one, so two aggregations find it.
     """
     page_no, state = F.col("page_no"), F.col("state")
-    first_with = {reason: F.min(F.when(state == reason, page_no)).alias(reason) for reason in STOP_REASONS}
-    crawls = lookup_table(
-        _page_states(pages, walk, site),
-        ["crawl_id"],
-        *first_with.values(),
-        F.count_if(state != "missing").alias("captured"),
-    )
+    first_pages = [F.min(F.when(state == reason, page_no)).alias(reason) for reason in STOP_REASONS]
+    captured = F.count_if(state != "missing").alias("captured")
+    crawls = lookup_table(_page_states(pages, walk, site), ["crawl_id"], *first_pages, captured)
     stop_page = F.least(*STOP_REASONS)
     reason = F.coalesce(*(F.when(F.col(reason) == stop_page, reason) for reason in STOP_REASONS))
     pages_read = stop_page - walk.first_page

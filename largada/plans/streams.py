@@ -20,10 +20,13 @@ from largada.sources.store import Snapshot, Store, open_tables
 from largada.sources.tables import table_path
 from largada.sources.workspace import Workspace
 from largada.streaming import leaderboard, loads, monitors
-from largada.streaming.sources import DEFAULT_BATCH_BYTES, read_stream, replay_in_order
+from largada.streaming.sources import read_stream, replay_in_order
 
 type StreamJob = Callable[[DataFrame, Store], StreamingQuery]
 
+# A monitor commits at least once per this much input, so a restart has no more than that to redo.
+BATCH_BYTES = 2**40
+
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all fetches into the store, and list each race this adds with the card it came from."""
@@ -74,5 +77,5 @@ def _replay(job: StreamJob, tables: Snapshot, name: str, key: str, store: Store)
 
 def _follow(job: StreamJob, spark: SparkSession, data_dir: str, name: str) -> Snapshot:
     store = empty_store(spark)
-    job(read_stream(spark, table_path(data_dir, name), name, DEFAULT_BATCH_BYTES), store).awaitTermination()
+    job(read_stream(spark, table_path(data_dir, name), name, BATCH_BYTES), store).awaitTermination()
     return store.snapshot()

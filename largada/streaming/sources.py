@@ -11,8 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from largada.schema import SCHEMAS
 
-DEFAULT_BATCH_BYTES = 2**40
-
 
 def read_stream(spark: SparkSession, path: str, name: str, batch_bytes: int | None = None) -> DataFrame:
     """Follow the Parquet files at a path as the named input. ``batch_bytes`` limits a micro-batch.
