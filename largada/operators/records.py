@@ -105,5 +105,5 @@ def _first_fault() -> Column:
         .when(RACES["slug"].exceeds_limit(slug) | RACES["race_name"].exceeds_limit(name), "text_too_long")
         .when(any_item_refused("distance"), "distance_check")
         .when(any_item_refused("finishers"), "finishers_check")
-        .when(F.concat(slug, name, city, "state_code").contains("\0"), "nul_character")
+        .when(F.concat(slug, name, city, "state_code").rlike(r"\x00"), "nul_character")
     )

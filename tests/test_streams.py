@@ -8,14 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from largada.analytics.load_reports import gains_per_modality, outcomes_per_day
-from largada.jobs.setup import clone_tables
+from largada.jobs.setup import clone_tables, set_up
 from largada.plans import streams_sql
 from largada.schema import STORE_TABLES
 from largada.sources.store import Change, open_tables
 from largada.streaming import leaderboard, loads, monitors
 from largada.streaming.sources import read_stream
-from tests.comparing import assert_matches_sql, read_rows
-from tests.made_up import START, arrow_table, line
+from tests.comparing import assert_has_rows, assert_matches_sql, read_rows
+from tests.made_up import START, arrow_table, line, page
+from tests.slow_load import inserted_of, load_one_by_one
+from tests.slow_pages import fault_of, records_of
 
 
 @pytest.fixture
@@ -50,6 +52,15 @@ def deliver_with_crashes(deliver, job, name, rows):
     return deliver(job, name, rows[-third:], crash="after")
 
 
+def test_cards_load_once_across_crashes(store, awkward_dir, deliver):
+    set_up(store)
+    fetches = read_rows(awkward_dir, "listing_pages")
+    loaded = deliver_with_crashes(deliver, loads.ingest_page_stream, "listing_pages", fetches)
+    log, _ = load_one_by_one(records_of(fetch for fetch in fetches if not fault_of(fetch)))
+    assert_has_rows(loaded[loads.FETCHED_CARDS.log_table].select("fetch_id", "pos", "outcome"), log)
+    assert_has_rows(loaded["races"].select("hash_slug", "slug"), inserted_of(log))
+
+
 def test_records_count_once_across_crashes(spark, store, awkward_dir, deliver):
     clone_tables(store, open_tables(spark, awkward_dir), STORE_TABLES)
     records = read_rows(awkward_dir, "race_records")
@@ -101,3 +112,19 @@ def test_a_late_line_joins_two_sessions(deliver):
 
     assert sessions_after(0, 60, 91) == [1, 1, 1]
     assert sessions_after(30, 0) == [3, 1]
+
+
+def test_a_running_stream_commits_each_limited_batch(spark, store, tmp_path):
+    inbox = tmp_path / "inbox [1].parquet"
+    inbox.mkdir()
+    for fetch_id in range(3):
+        pq.write_table(arrow_table("listing_pages", [page(fetch_id, None)]), inbox / f"{fetch_id}.parquet")
+    pages = read_stream(spark, str(inbox), "listing_pages", batch_bytes=1)
+    stream = monitors.watch_fetches(pages, store, every="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        assert stream.isActive
+    finally:
+        stream.stop()
+    views = [store.snapshot(version)[monitors.FETCH_HEALTH] for version in (1, 2, 3)]
+    assert [sum(row.no_races for row in view.collect()) for view in views] == [4, 8, 12]
