@@ -19,6 +19,7 @@ def distinct_athletes(tables: Tables) -> DataFrame:
     keys = ["state_code", "race_year"]
     sketches = (
         with_athlete(tables["race_results"])
+        .select("race_id", F.xxhash64("athlete").alias("athlete"))
         .transform(with_race, tables)
         .transform(with_place, tables)
         .groupBy(*keys)

@@ -121,11 +121,12 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on a store or a folder of tables; show its first rows or write all of them."""
-    result = named_queries()[options.name](spark, options.data)
-    if options.output:
-        result.write.save(options.output, format=options.format, header=True)
-    else:
-        result.show(truncate=40)
+    _deliver(named_queries()[options.name](spark, options.data), options)
+
+
+def table(spark: SparkSession, options: Namespace) -> None:
+    """Read a table of the store, a log or a live view; show its first rows or write all of them."""
+    _deliver(Store(spark, options.store).snapshot(options.version)[options.name], options)
 
 
 def build_parser() -> ArgumentParser:
@@ -140,7 +141,7 @@ def build_parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    store, source, site, walk, lookup, rule = (ArgumentParser(add_help=False) for _ in range(6))
+    store, source, site, walk, lookup, rule, result = (ArgumentParser(add_help=False) for _ in range(7))
     store.add_argument("--store", required=True, help="location of the store")
     source.add_argument("--source", required=True, help="Parquet file or folder to read")
     site.add_argument("--base-url", default=DEFAULT_SITE.base_url, help="what card links are resolved against")
@@ -151,6 +152,8 @@ def build_parser() -> ArgumentParser:
     extent.add_argument("--full", action="store_true", help="read from page 0 to the end of the list")
     lookup.add_argument("--state-names", help="Parquet lookup of state codes; by default Brazil's 27")
     rule.add_argument("--any-state-code", action="store_true", help="accept any number of unknown state codes")
+    result.add_argument("--output", help="a new folder for the whole result")
+    result.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
 
     add(setup, store)
     add(extract, source, site, walk).add_argument("--output", required=True, help="a new folder")
@@ -170,11 +173,13 @@ def build_parser() -> ArgumentParser:
     streams.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     streams.add_argument("--batch-bytes", type=int, help="most input bytes per micro-batch")
 
-    queries = add(query)
+    queries = add(query, result)
     queries.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     queries.add_argument("--data", required=True, help="a store, or a folder of <table>.parquet")
-    queries.add_argument("--output", help="a new folder for the whole result")
-    queries.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
+
+    tables = add(table, store, result)
+    tables.add_argument("name", help="such as races, record_log or leaderboard")
+    tables.add_argument("--version", type=int, help="an earlier commit to read")
     return parser
 
 
@@ -185,6 +190,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(build_session(options.master), options)
 
 
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.save(options.output, format=options.format, header=True)
+    else:
+        result.show(truncate=40)
+
+
 def _pages(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.html_files:
         return read_page_files(spark, options.source)

@@ -23,6 +23,9 @@ from largada.sources.workspace import Workspace
 
 # A pace further than this from the norm (on the log scale: about twice as slow or fast) is a timing fault.
 LARGEST_PACE_RESIDUAL = 0.7
+# How many of its own observations a group needs before they count as much as the broader effect. People and
+# series differ a lot and repeat themselves closely, so one sighting already says most; courses and cities do not.
+PRIOR_STRENGTH = {"athlete": 0.2, "category": 5, "course": 20, "length": 3, "city": 20, "series": 0.1, "offer": 0.3}
 
 
 def finish_time_forecast(tables: Tables) -> DataFrame:
@@ -54,8 +57,8 @@ def finish_time_forecast(tables: Tables) -> DataFrame:
     residual = _clip(F.col("log_pace") - norm, LARGEST_PACE_RESIDUAL)
     past = past.withColumns({"residual": residual, "weight": recency_weight(season, 0.9)})
     groups = {"category": ["category_id"], "course": ["series"], "athlete": ["athlete"]}
-    form = _effect("athlete", toward=_effect("category", strength=5), strength=0.2)
-    log_pace = norm + form + _effect("course", strength=20)
+    form = _effect("athlete", toward=_effect("category"))
+    log_pace = norm + form + _effect("course")
     return _with_evidence(entrants, past, groups).select(
         "result_id", "distance", "finish_s", (F.exp(log_pace) * F.col("distance")).alias("predicted_s")
     )
@@ -78,14 +81,14 @@ def turnout_forecast(tables: Tables) -> DataFrame:
         return upcoming.selectExpr("modality_id", "finishers", "0D AS predicted_finishers").limit(0)
 
     past = past.withColumns({"residual": F.log1p("finishers") - usual, "weight": recency_weight(season, 0.6)})
-    by_distance, distance_effect = {"length": ["distance"]}, _effect("length", strength=3)
+    by_distance, distance_effect = {"length": ["distance"]}, _effect("length")
     upcoming = _with_evidence(upcoming, past, by_distance)
     unexplained = _with_evidence(past, past, by_distance).select(
         "city_id", "series", "distance", "weight", (F.col("residual") - distance_effect).alias("residual")
     )
 
     groups = {"city": ["city_id"], "series": ["series"], "offer": ["series", "distance"]}
-    draw = _effect("offer", _effect("series", _effect("city", strength=20), strength=0.1), strength=0.3)
+    draw = _effect("offer", toward=_effect("series", toward=_effect("city")))
     predicted = F.greatest(F.expm1(usual + distance_effect + draw), F.lit(0.0))
     return _with_evidence(upcoming, unexplained, groups).select(
         "modality_id", "finishers", predicted.alias("predicted_finishers")
@@ -161,6 +164,7 @@ def _with_evidence(rows: DataFrame, past: DataFrame, groups: dict[str, Sequence[
     return rows
 
 
-def _effect(group: str, toward: Column | float = 0.0, *, strength: float) -> Column:
-    """The group's mean residual, as if ``strength`` more observations had come out at ``toward``."""
+def _effect(group: str, toward: Column | float = 0.0) -> Column:
+    """The group's mean residual, as if a few more observations had come out at ``toward``."""
+    strength = PRIOR_STRENGTH[group]
     return (F.zeroifnull(f"{group}_sum") + toward * strength) / (F.zeroifnull(f"{group}_weight") + strength)

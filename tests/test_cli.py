@@ -45,6 +45,8 @@ def test_a_store_from_set_up_to_export(spark, run, tmp_path):
     assert "[{5, 9}, {10, 1}]" in run(f"query race_catalog --data {tmp_path}/store")
 
     assert open_tables(spark, f"{tmp_path}/store")["races"].count() == 4
+    run(f"table races {store} --version 2 --output {tmp_path}/races --format csv")
+    assert {row.slug for row in spark.read.csv(f"{tmp_path}/races", header=True).collect()} == {"volta-2024", "b"}
     exported = spark.read.parquet(run(f"export {store} --output {tmp_path}/export").strip())
     assert exported.select("race_year", "state_code", "finish_s").collect() == [(2024, "SP", 1500)] * 3
 
