@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from largada.sources.tables import spread
 from largada.sources.workspace import Workspace
 
 # A gram set is hashed into these 64-bit words.
@@ -25,7 +26,8 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     # Nearly all remainders are unique. Hashes weed those out, so that only the few others travel as text.
     same_hash = Window.partitionBy("hash")
     shared = (
-        texts.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        spread(texts, "node")
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length("text"))))
         .select("node", "position", F.xxhash64(remainder).alias("hash"))
         .withColumn("is_shared", F.min("node").over(same_hash) != F.max("node").over(same_hash))
         .where("is_shared")
@@ -83,6 +85,7 @@ def similar_texts(texts: DataFrame, threshold: Fraction, workspace: Workspace, g
 def _ordered_gram_sets(texts: DataFrame, gram_length: int, workspace: Workspace) -> DataFrame:
     """Each text's distinct ``grams`` as numbers, rarest first, with their ``size`` and bitmap."""
     overlapping = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{gram_length}}}))."))
+    texts = spread(texts, "block", "node")
     grams = texts.select("block", "node", F.explode(F.array_distinct(overlapping)).alias("text"))
     vocabulary = workspace.keep(grams.groupBy("text").count().withColumn("gram", F.monotonically_increasing_id()))
     bit = F.pmod(F.hash("text"), F.lit(64 * len(BITMAP_WORDS)))
