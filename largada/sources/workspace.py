@@ -9,6 +9,8 @@ from __future__ import annotations
 import itertools
 import re
 import tempfile
+from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,15 +20,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. Only a local session may leave it unset; no setting is changed."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="largada-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 class Workspace:
@@ -44,14 +45,17 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self._folder.location}/{name}"
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows now and return them as a table without lineage."""
+    def keep(self, rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
+        """Compute the rows now and return them as a table without lineage. The options are the Parquet writer's."""
         path = self.path(f"table-{next(self._numbers)}")
-        rows.write.parquet(path)
+        rows.write.options(**(options or {})).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def remove(self) -> None:
+        self._folder.remove()
+
     def __enter__(self) -> Workspace:
         return self
 
     def __exit__(self, *_) -> None:
-        self._folder.remove()
+        self.remove()
