@@ -9,8 +9,6 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from largada.schema import SCHEMAS
-
 
 def for_queries(*names: str):
     """Says which named queries a test wants as its ``answer``."""
@@ -33,8 +31,8 @@ def rows_of(frame: DataFrame) -> list[dict]:
 def run_sql(folder: str, sql: str):
     """The statement's result as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+        for path in Path(folder).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
         return connection.sql(sql).to_arrow_table()
 
 
