@@ -18,8 +18,8 @@ from largada.operators.groups import semi_join, stack
 from largada.sources.workspace import Workspace
 
 # Words are made of ASCII letters and digits and of everything beyond ASCII.
-WORD_CHARACTER = r"[a-zA-Z0-9\x80-\x{10FFFF}]"
-WORD = f"{WORD_CHARACTER}+"
+WORD = r"[a-zA-Z0-9\x80-\x{10FFFF}]+"
+SEPARATOR = r"[\x00-\x7F&&[^a-zA-Z0-9]]"
 
 
 def find_contamination(
@@ -72,7 +72,7 @@ def drop_contaminated(findings: DataFrame) -> DataFrame:
 def cut_contaminated_spans(findings: DataFrame) -> DataFrame:
     """All rows of ``find_contamination``, with each hit word and what follows it up to the next word cut out."""
     # With a space in front, the first piece is always what precedes the first word.
-    pieces = F.split(F.concat(F.lit(" "), "text"), f"(?<!{WORD_CHARACTER})(?={WORD_CHARACTER})")
+    pieces = F.split(F.concat(F.lit(" "), "text"), f"(?<={SEPARATOR})(?={WORD})")
     kept = without_positions(pieces, F.transform("hit_words", lambda position: position + 1))
     shortened = F.substr(F.array_join(kept, ""), F.lit(2))
     return findings.withColumn("text", F.when(F.col("contaminated"), shortened).otherwise(F.col("text")))
