@@ -31,6 +31,8 @@ BUCKET_BITS = 16
 BUCKETS = 2**BUCKET_BITS
 # The share of a language's trigrams that may be anything at all.
 NOISE = 0.01
+# In training, all texts of this many trigrams or more weigh the same, so that no huge one defines its language.
+FULL_TEXT_TRIGRAMS, TEXT_WEIGHT = 2**10, 2**30
 LETTER_BYTE = np.array([code if code > 127 or chr(code).isalpha() else 0 for code in range(256)], np.uint8)
 # Country suffixes of web addresses, by a language that is official there.
 SUFFIXES = {
@@ -141,7 +143,8 @@ def _learn_text_model(rows: DataFrame, fusion: Fusion) -> tuple[list[str], np.nd
         totals = np.zeros(cells, np.int64)
         for piece in arrays.batch_pieces(batches):
             buckets, lengths = _trigrams(piece["text"])
-            np.add.at(totals, np.repeat(piece["language"].to_numpy() * BUCKETS, lengths) + buckets, 1)
+            weights = np.repeat(TEXT_WEIGHT // np.clip(lengths, FULL_TEXT_TRIGRAMS, TEXT_WEIGHT), lengths)
+            np.add.at(totals, np.repeat(piece["language"].to_numpy() * BUCKETS, lengths) + buckets, weights)
         yield pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals > 0]})
 
     if sizes:
