@@ -1,14 +1,15 @@
 """Who ran what: a person id for every result, although results carry nothing but a name.
 
-Misspelled names are joined first. Most names then belong to one person, and show no sign of a second.
-The others are split in two steps.
+Misspelled names are joined first. Every name is then split in three steps.
 
 1. An age category fixes a sex and a range of birth years. The fewest *cohorts* (sex and birth year) that
    explain all ranges of a name are certainly different people. A result that fits several cohorts goes to
    the one whose team, state, years and pace it resembles most.
-2. Within a cohort, the results for one team, or without team in one state, form a *stint*. The largest
-   stint founds a person, and so does any that differs from it in two of team, place and pace. The other
-   stints join the founder that they resemble most.
+2. Within a cohort, the results for one team, or without team in one state, form a *stint*, or several if
+   their paces fall into clear groups. The largest stint founds a person, and so does any that differs from it
+   in two of team, place and pace, or utterly in pace. The other stints join the founder they resemble most.
+3. Nobody wears two bibs in one modality, or keeps racing in two states on one day. Results that clash like
+   this found separate people, and the rest of theirs again join the closest.
 
 Results are compared with a few summaries, never with each other, so a very common name costs no more per
 result than a rare one.
@@ -16,13 +17,14 @@ result than a rare one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from largada.analytics.views import category_sex, with_date
-from largada.functions.text import NO_TEAM, name_key
+from largada.functions.text import NO_TEAM, name_key, null_if_empty, strip
 from largada.models.matching import spelling_clusters
-from largada.operators.groups import lookup_table
+from largada.models.namesakes import FORM_NOISE, UNKNOWN_FORM, one_if, resemblance, summary, with_closest_founder
+from largada.operators.groups import lookup_table, semi_join
 from largada.sources.tables import Tables
 from largada.sources.workspace import Workspace
 
@@ -31,14 +33,19 @@ PLACEHOLDER_NAMES = r"sem (cadastro|nome|identifica)|n[aã]o (identificad|cadast
 
 # Times grow with distance to this power (Riegel, "Athletic Records and Human Endurance", 1981).
 ENDURANCE_EXPONENT = 1.06
-# How much one person's log time varies from race to race, and drifts over a career.
-FORM_NOISE = 0.07
+# How much one person's log time drifts over a career.
 FORM_DRIFT = 0.03
+# Groups of so many results, with so wide an empty stretch of log times between them, are different people's.
+RESULTS_FOR_A_PACE = 3
+PACE_GAP = 4 * FORM_NOISE
 # A stint needs this many results before its usual state says where someone lives.
 RESULTS_FOR_A_HOME = 3
+# A state with a smaller share of a person's results is only travelled to.
+SHARE_FOR_A_HOME = 0.25
 
 COHORT = ["person_name", "sex", "born"]
-STINT = [*COHORT, "stint"]
+STINT = [*COHORT, "stint", "pace_group"]
+EVIDENCE = ["team", "state_id", "race_date", "form", "modality_id", "bib"]
 
 
 def identify_people(tables: Tables, placeholders: str = PLACEHOLDER_NAMES) -> DataFrame:
@@ -52,18 +59,18 @@ def identify_people(tables: Tables, placeholders: str = PLACEHOLDER_NAMES) -> Da
     spellings = spelling_clusters(results).selectExpr("athlete", "cluster_name AS person_name")
     spellings = workspace.keep(spellings.where(~F.col("person_name").rlike(placeholders)))
     sightings = workspace.keep(_sightings(tables, spellings))
-    names = workspace.keep(_name_summaries(sightings))
+    named = sightings.where(F.col("person_name").isNotNull())
 
-    contested = workspace.keep(sightings.join(names.where("is_contested"), "person_name"))
     stint = F.coalesce(F.concat(F.lit("team "), "team"), F.concat_ws(" ", F.lit("state"), "state_id"))
-    placed = workspace.keep(_in_best_cohort(contested).withColumn("stint", stint))
-    stints = workspace.keep(placed.groupBy(*STINT).agg(_summary().alias("own")))
-    founded = workspace.keep(_with_founders(stints))
-    people = lookup_table(founded, ["founder"], F.min("own.first_id").alias("person_id"))
-    split = placed.join(founded, STINT).join(people, "founder").select("result_id", "person_id", "person_name")
+    placed = _in_best_cohort(named.join(workspace.keep(_cohorts(named)), "person_name")).withColumn("stint", stint)
+    placed = workspace.keep(_with_pace_groups(workspace.keep(placed)))
+    stints = workspace.keep(_with_founding(placed.groupBy(*STINT).agg(summary().alias("own"))))
+    founded = with_closest_founder(stints, COHORT).selectExpr(*STINT, "founder AS draft")
+    people = workspace.keep(_without_clashes(workspace.keep(placed.join(founded, STINT)), workspace))
 
-    plain = sightings.join(names, "person_name", "left").where("is_contested IS NOT TRUE")
-    return split.union(plain.select("result_id", F.coalesce("first_id", "result_id"), "person_name"))
+    ids = lookup_table(people, ["founder"], F.min("result_id").alias("person_id"))
+    nameless = sightings.where(F.col("person_name").isNull()).select("result_id", "result_id", "person_name")
+    return people.join(ids, "founder").select("result_id", "person_id", "person_name").union(nameless)
 
 
 def _sightings(tables: Tables, spellings: DataFrame) -> DataFrame:
@@ -74,6 +81,7 @@ def _sightings(tables: Tables, spellings: DataFrame) -> DataFrame:
     return (
         tables["race_results"]
         .withColumns({"athlete": name_key("athlete_name"), "team": name_key("team")})
+        .withColumn("bib", null_if_empty(strip("bib_number")))
         .join(spellings, "athlete", "left")
         .join(tables["modalities"].select("modality_id", "distance"), "modality_id", "left")
         .join(tables["races"], "race_id", "left")
@@ -89,13 +97,15 @@ def _sightings(tables: Tables, spellings: DataFrame) -> DataFrame:
             f"if(team IN ('', '{NO_TEAM}'), NULL, team) AS team",
             "state_id",
             "race_date",
-            f"ln(finish_s) - {ENDURANCE_EXPONENT} * ln(distance) AS form",
+            f"round(ln(finish_s) - {ENDURANCE_EXPONENT} * ln(distance), 2) AS form",
+            "modality_id",
+            "bib",
         )
     )
 
 
-def _name_summaries(sightings: DataFrame) -> DataFrame:
-    """Per name: its ``cohorts``, and whether they, its teams or its paces hint at more than one person.
+def _cohorts(sightings: DataFrame) -> DataFrame:
+    """The ``cohorts`` of each name.
 
     Going through the distinct age bands by their latest birth year, each one that excludes the cohort
     found last opens another. No smaller set of birth years meets every band.
@@ -106,12 +116,8 @@ def _name_summaries(sightings: DataFrame) -> DataFrame:
         return F.when(is_covered, cohorts).otherwise(F.array_append(cohorts, band.dropFields("earliest")))
 
     none_yet = F.array().cast("array<struct<sex: string, born: int>>")
-    names = sightings.where(F.col("person_name").isNotNull()).groupBy("person_name").agg(
-        F.min("result_id").alias("first_id"),
-        F.aggregate(F.sort_array(F.collect_set("band")), none_yet, cover).alias("cohorts"),
-        ((F.min("team") != F.max("team")) | (F.stddev_pop("form") > 1.5 * FORM_NOISE)).alias("is_mixed"),
-    )
-    return names.withColumn("is_contested", (F.size("cohorts") > 1) | F.col("is_mixed"))
+    cohorts = F.aggregate(F.sort_array(F.collect_set("band")), none_yet, cover)
+    return sightings.groupBy("person_name").agg(cohorts.alias("cohorts"))
 
 
 def _allows(band: Column, cohort: Column) -> Column:
@@ -125,63 +131,87 @@ def _in_best_cohort(sightings: DataFrame) -> DataFrame:
     fitting = F.filter("cohorts", lambda cohort: band.isNull() | _allows(band, cohort))
     fitted = sightings.withColumn("cohorts", F.when(F.size("cohorts") > 0, fitting).otherwise(ageless))
     options = fitted.select("*", F.inline("cohorts"))
-    cohorts = lookup_table(options.where("size(cohorts) = 1"), COHORT, _summary().alias("usual"))
+    cohorts = lookup_table(options.where("size(cohorts) = 1"), COHORT, summary().alias("usual"))
 
     own = F.expr("struct(team, state_id, form, race_date AS first_day, race_date AS last_day)")
-    fit = F.struct(_resemblance(own, F.col("usual")), "usual.results", "sex", "born")
-    best = F.max_by(F.struct(*COHORT, "team", "state_id", "race_date", "form"), fit).alias("best")
+    fit = F.struct(resemblance(own, F.col("usual")), "usual.results", "sex", "born")
+    best = F.max_by(F.struct(*COHORT, *EVIDENCE), fit).alias("best")
     return options.join(cohorts, COHORT, "left").groupBy("result_id").agg(best).select("result_id", "best.*")
 
 
-def _with_founders(stints: DataFrame) -> DataFrame:
-    """Add ``founder``: the first result id of the stint that founds each stint's person."""
+def _with_pace_groups(placed: DataFrame) -> DataFrame:
+    """Add ``pace_group``, which counts the clear gaps below a result's form among those of its stint."""
+    stint = STINT[:-1]
+    by_form = Window.partitionBy(*stint).orderBy("form")
+    faster = F.sum("count").over(by_form) - F.col("count")
+    smaller_side = F.least(faster, F.sum("count").over(Window.partitionBy(*stint)) - faster)
+    follows_gap = (F.col("form") - F.lag("form").over(by_form) > PACE_GAP) & (smaller_side >= RESULTS_FOR_A_PACE)
+    forms = placed.dropna(subset="form").groupBy(*stint, "form").count().withColumn("gap", one_if(follows_gap))
+    groups = forms.select(*stint, "form", F.sum("gap").over(by_form).alias("pace_group")).where("pace_group > 0")
+    return placed.join(groups, [*stint, "form"], "left").fillna({"pace_group": 0})
+
+
+def _with_founding(stints: DataFrame) -> DataFrame:
+    """Add ``is_founder``."""
     own, main = F.col("own"), F.col("main")
+    form_gap = F.abs(own["form"] - main["form"])
     form_error = F.sqrt(FORM_NOISE**2 * (1 / own["results"] + 1 / main["results"]) + FORM_DRIFT**2)
     differences = [
         # People change teams, but do not run for two during the same years.
-        (own["team"] != main["team"]) & _overlap_in_time(own, main),
+        (own["team"] != main["team"]) & (own["first_day"] <= main["last_day"]) & (main["first_day"] <= own["last_day"]),
         (own["state_id"] != main["state_id"]) & (own["results"] >= RESULTS_FOR_A_HOME),
-        F.abs(own["form"] - main["form"]) > 3 * form_error,
+        form_gap > 3 * form_error,
+        (form_gap > PACE_GAP) & (own["results"] >= RESULTS_FOR_A_PACE),
     ]
-    is_founder = (own["first_id"] == main["first_id"]) | (sum(map(_one_if, differences)) >= 2)
+    is_founder = (own["first_id"] == main["first_id"]) | (sum(map(one_if, differences)) >= 2)
     judged = stints.join(lookup_table(stints, COHORT, F.max(own).alias("main")), COHORT)
-
-    # Of founders alike in state and pace, the largest speaks for all. That keeps a cohort's list short.
-    kinds = judged.where(is_founder).groupBy(*COHORT, own["state_id"], F.round(own["form"] / FORM_NOISE))
-    founders = lookup_table(kinds.agg(F.max(own).alias("own")), COHORT, F.collect_list(own).alias("founders"))
-    closest = F.array_max(F.transform("founders", lambda one: F.struct(_resemblance(own, one), one.alias("one"))))
-    founder = F.when(is_founder, own).otherwise(closest["one"])["first_id"]
-    return judged.join(founders, COHORT).select(*STINT, "own", founder.alias("founder"))
-
-
-def _summary() -> Column:
-    """What is usual for a group of results. Summaries compare by their number of results."""
-    return F.struct(
-        F.count("*").alias("results"),
-        F.min("result_id").alias("first_id"),
-        F.max_by("team", F.when(F.col("team").isNotNull(), F.col("result_id"))).alias("team"),
-        F.mode("state_id", deterministic=True).alias("state_id"),
-        F.percentile_approx("form", 0.5, 100).alias("form"),
-        F.min("race_date").alias("first_day"),
-        F.max("race_date").alias("last_day"),
+    return judged.select(*stints.columns, is_founder.alias("is_founder"))
+
+
+def _without_clashes(drafts: DataFrame, workspace: Workspace) -> DataFrame:
+    """Each result's ``founder``: that of its ``draft`` person, unless that person's results clash."""
+    lanes, days = workspace.keep(_bib_lanes(drafts)), workspace.keep(_days_in_two_states(drafts))
+    travellers = days.select("draft", F.lit(True).alias("is_split_by_state")).distinct()
+    is_clashing = F.col("lane").isNotNull() | F.col("clashes").isNotNull()
+    side = F.concat_ws(" ", F.coalesce("lane", F.lit(1)), F.when(F.col("is_split_by_state"), F.col("state_id")))
+    parted = workspace.keep(
+        semi_join(drafts, lanes.select("draft").union(days.select("draft")), ["draft"])
+        .join(lanes, ["draft", "modality_id", "bib"], "left")
+        .join(days, ["draft", "race_date", "state_id"], "left")
+        .join(travellers, "draft", "left")
+        .withColumns({"is_founder": is_clashing, "side": F.when(is_clashing, side).otherwise(F.expr("string(result_id)"))})
     )
+    part = ["draft", "is_founder", "side"]
+    parts = with_closest_founder(workspace.keep(parted.groupBy(*part).agg(summary().alias("own"))), ["draft"])
+    decided = drafts.join(parted.join(parts, part).select("result_id", "founder"), "result_id", "left")
+    return decided.select("result_id", "person_name", F.coalesce("founder", "draft").alias("founder"))
 
 
-def _resemblance(one: Column, other: Column) -> Column:
-    """Rough log odds that two summaries describe the same person."""
-    pace_gap = F.zeroifnull(one["form"] - other["form"]) / FORM_NOISE
-    return (
-        4 * _one_if(one["team"] == other["team"])
-        + 2 * _one_if(one["team"].eqNullSafe(other["team"]))
-        + 2 * _one_if(one["state_id"] == other["state_id"])
-        + _one_if(_overlap_in_time(one, other))
-        - F.least(pace_gap**2 / 2, F.lit(5))
-    )
+def _bib_lanes(drafts: DataFrame) -> DataFrame:
+    """Where a person has several bibs in a modality: each bib's ``lane``, from 1 for the fastest."""
+    start = ["draft", "modality_id"]
+    form = F.coalesce(F.min("form"), F.lit(-UNKNOWN_FORM)).alias("form")
+    bibs = drafts.dropna(subset="bib").groupBy(*start, "bib").agg(form)
+    field = Window.partitionBy(*start)
+    counts = {"ahead": F.sum("count").over(field.orderBy("form")) - F.col("count"), "bibs": F.sum("count").over(field)}
+    forms = bibs.groupBy(*start, "form").count().withColumns(counts).where("bibs > 1")
+    lane = F.col("ahead") + F.row_number().over(Window.partitionBy(*start, "form").orderBy("bib"))
+    return bibs.join(forms, [*start, "form"]).select(*start, "bib", lane.alias("lane"))
 
 
-def _overlap_in_time(one: Column, other: Column) -> Column:
-    return (one["first_day"] <= other["last_day"]) & (other["first_day"] <= one["last_day"])
+def _days_in_two_states(drafts: DataFrame) -> DataFrame:
+    """The dates and states of a person's days in several states.
 
-
-def _one_if(condition: Column) -> Column:
-    return F.when(condition, 1).otherwise(0)
+    Races can be listed under a wrong date or city. So only states that could be someone's home count, and a
+    single such day only if team or pace differ as well.
+    """
+    day = ["draft", "race_date"]
+    located = drafts.dropna(subset=["race_date", "state_id"])
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("draft"))
+    homes = located.groupBy("draft", "state_id").count().withColumn("share", share)
+    located = located.join(homes.where(F.col("share") >= SHARE_FOR_A_HOME), ["draft", "state_id"])
+    differs = (F.min("team") != F.max("team")) | (F.max("form") - F.min("form") > PACE_GAP)
+    days = lookup_table(located, day, F.expr("min(state_id) < max(state_id) AS clashes"), differs.alias("differs"))
+    weight = F.sum(1 + one_if(F.col("differs"))).over(Window.partitionBy("draft"))
+    proven = days.where("clashes").withColumn("weight", weight).where("weight >= 2")
+    return located.join(proven, day).select(*day, "state_id", "clashes").distinct()
