@@ -55,6 +55,11 @@ def without_accents(text: Column | str) -> Column:
     return fold(text)
 
 
+def folded_name(name: Column | str) -> Column:
+    """What identifies a name regardless of case, spacing and accents."""
+    return without_accents(name_key(name))
+
+
 def slug_key(slug: Column | str) -> Column:
     """What identifies a slug regardless of case and padding; null counts as empty."""
     return F.lower(strip_or_empty(slug))

@@ -8,34 +8,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from largada.analytics.views import with_athlete
-from largada.functions.text import name_key, without_accents
+from largada.functions.text import folded_name, name_key, without_accents
 from largada.operators.graphs import connected_components
-from largada.operators.groups import lookup_table
-from largada.operators.similarity import one_edit_links, similar_texts
+from largada.operators.groups import lookup_table, salted_join
+from largada.operators.similarity import one_edit_links, probably_similar_texts, similar_texts
 from largada.sources.workspace import Workspace
 
+SAME_RACE = Fraction(7, 10)
 
-def similar_races(races: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
-    """Every pair of races on the same day whose names share at least ``threshold`` of their trigrams.
 
-    Races with the same day and name are compared as one, and only paired up at the very end.
+def similar_races(races: DataFrame, threshold: Fraction = SAME_RACE, exhaustive: bool = False) -> DataFrame:
+    """The pairs of races on the same day whose names share at least ``threshold`` of their trigrams.
+
+    Unless ``exhaustive``, a few borderline pairs can be missed, but never one of equal names: races with the
+    same day and name are compared as one, and only paired up at the very end.
     """
     workspace = Workspace(races.sparkSession, "similar-races")
-    key = ["block", "text"]
-    named = races.select("race_id", F.col("date_id").alias("block"), name_key("race_name").alias("text"))
-    named = named.where(F.length("text") >= 3)
-    members = workspace.keep(named.join(lookup_table(named, key, F.min("race_id").alias("node")), key))
-
+    members = workspace.keep(_name_members(races, F.col("date_id")))
+    compare = similar_texts if exhaustive else probably_similar_texts
     repeated = members.where("race_id != node").selectExpr("node", "node AS other", "1D AS similarity").distinct()
-    name_pairs = similar_texts(members.where("race_id = node"), threshold, workspace).unionByName(repeated)
+    name_pairs = compare(members.where("race_id = node"), threshold, workspace).unionByName(repeated)
+    half_pairs = name_pairs.join(members.selectExpr("node", "race_id AS one_id"), "node")
     return (
-        name_pairs.join(members.selectExpr("node", "race_id AS one_id"), "node")
-        .join(members.selectExpr("node AS other", "race_id AS other_id"), "other")
+        salted_join(members.selectExpr("node AS other", "race_id AS other_id"), half_pairs, ["other"], "other_id")
         .where("node != other OR one_id < other_id")
         .selectExpr("least(one_id, other_id) AS race_id", "greatest(one_id, other_id) AS other_race_id", "similarity")
     )
 
 
+def same_race_links(races: DataFrame, workspace: Workspace) -> DataFrame:
+    """Edges (``node``, ``other``) that connect all races of one day and city with similar names, without fail."""
+    members = workspace.keep(_name_members(races, F.struct("date_id", "city_id")))
+    similar = similar_texts(members.where("race_id = node"), SAME_RACE, workspace)
+    return similar.select("node", "other").union(members.select("node", "race_id"))
+
+
+def _name_members(races: DataFrame, block: Column) -> DataFrame:
+    """The races with a usable name, each with the lowest id of that name in its block as ``node``."""
+    key = ["block", "text"]
+    named = races.select("race_id", block.alias("block"), name_key("race_name").alias("text"))
+    named = named.where(F.length("text") >= 3)
+    return named.join(lookup_table(named, key, F.min("race_id").alias("node")), key)
+
+
 def city_variants(cities: DataFrame, races: DataFrame) -> DataFrame:
     """The cities whose name differs only by case, spacing or accents from a busier one in the same state.
 
@@ -45,7 +60,7 @@ def city_variants(cities: DataFrame, races: DataFrame) -> DataFrame:
     key = ["state_id", "folded"]
     hosted = races.groupBy("city_id").agg(F.count("*").alias("race_count"))
     counted = cities.join(hosted, "city_id", "left").fillna({"race_count": 0})
-    counted = counted.withColumn("folded", without_accents(name_key("city_name")))
+    counted = counted.withColumn("folded", folded_name("city_name"))
     busiest = F.min(F.struct(-F.col("race_count"), "city_id", "city_name")).alias("main")
     variants = counted.join(lookup_table(counted, key, busiest), key).where("city_id != main.city_id")
     return variants.selectExpr(

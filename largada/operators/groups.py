@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BLOCK = 4096
+ROWS_PER_SALT = 256
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -36,6 +37,24 @@ def semi_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(lookup_table(others, keys), list(keys), "left_semi")
 
 
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """An inner join for keys that are frequent on both sides.
+
+    Adaptive execution sees only the bytes that go into a join, not the pairs that come out. So a large group's
+    left rows are dealt over several salts, and its right rows are repeated for each.
+    """
+    keys = list(keys)
+    crowded = lookup_table(left, keys, F.ceil(F.count("*") / rows_per_salt).alias("_salts")).where("_salts > 1")
+    if crowded.isEmpty():
+        return left.join(right, keys)
+    salts = F.coalesce("_salts", F.lit(1))
+    left = left.join(crowded, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(left_id), salts))
+    right = right.join(crowded, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return left.join(right, [*keys, "_salt"]).drop("_salt", "_salts")
+
+
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, place: str
 ) -> DataFrame:

@@ -1,17 +1,24 @@
-"""Exact similarity joins that compare only texts with something rare in common."""
+"""Similarity joins that compare only texts with something rare in common."""
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from largada.operators.groups import salted_join
 from largada.sources.tables import spread
 from largada.sources.workspace import Workspace
 
 # A gram set is hashed into these 64-bit words.
 BITMAP_WORDS = ("word_0", "word_1", "word_2", "word_3")
+# A pair just at the threshold shares a band with at least this chance, and so none of them once in 200 times.
+BANDS = 64
+BAND_CHANCE = 0.08
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
@@ -39,6 +46,39 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     return shared.withColumn("whole", whole_text).select("node", F.coalesce("whole", same_position).alias("other"))
 
 
+def probably_similar_texts(texts: DataFrame, threshold: Fraction, workspace: Workspace) -> DataFrame:
+    """The pairs of ``similar_texts``, at a cost that follows the similar pairs however crowded a block is.
+
+    Every pair is exact, but of those right at the threshold about one in 200 is missed; of closer ones, far fewer.
+    """
+    sets = workspace.keep(banded_gram_sets(texts, threshold))
+    return _verified(band_meetings(sets).distinct(), sets, threshold)
+
+
+def banded_gram_sets(texts: DataFrame, threshold: Fraction, gram_length: int = 3) -> DataFrame:
+    """Each text's distinct ``grams`` and its ``bands``, which each combine several MinHashes of them."""
+    hashes_per_band = max(1, int(math.log(BAND_CHANCE) / math.log(min(threshold, 0.9))))
+    factors = np.random.default_rng(0).integers(2**63, size=(BANDS, hashes_per_band), dtype=np.uint64) * 2 + 1
+
+    @F.arrow_udf("array<long>")
+    def bands(sets: pa.Array) -> pa.Array:
+        grams, offsets = sets.flatten().to_numpy().view(np.uint64), sets.offsets.to_numpy()
+        starts = offsets[:-1] - offsets[0]
+        combined = [sum(np.minimum.reduceat(grams * factor, starts) for factor in band) for band in factors]
+        flat = np.column_stack(combined).view(np.int64).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32), flat)
+
+    sets = spread(texts, "block", "node").select("block", "node", _grams(gram_length).alias("grams"))
+    return sets.withColumn("bands", bands(F.transform("grams", lambda gram: F.xxhash64(gram))))
+
+
+def band_meetings(sets: DataFrame) -> DataFrame:
+    """``node`` and ``other``, once for each band that two texts of a block share."""
+    entries = sets.withColumn("band", F.explode("bands")).select(F.xxhash64("block", "band").alias("bucket"), "node")
+    met = salted_join(entries, entries.withColumnRenamed("node", "other"), ["bucket"], "node")
+    return met.where("node < other").select("node", "other")
+
+
 def similar_texts(texts: DataFrame, threshold: Fraction, workspace: Workspace, gram_length: int = 3) -> DataFrame:
     """All pairs of a block whose sets of character grams have at least the given Jaccard similarity.
 
@@ -48,10 +88,10 @@ def similar_texts(texts: DataFrame, threshold: Fraction, workspace: Workspace, g
     With grams ordered from rare to common, two similar sets must share one of their first few, and early
     enough to leave room for the rest (Xiao et al., "Efficient Similarity Joins for Near Duplicate
     Detection", 2008). And their bitmaps differ in no more bits than the sets do in grams (Sandes et al.,
-    "Bitmap Filter", 2017), which discards most chance meetings before they are shuffled.
+    "Bitmap Filter", 2017), which discards most chance meetings before they are shuffled. The meetings
+    themselves grow with the square of a block, so this suits small blocks where no pair may be missed.
     """
     sets = workspace.keep(_ordered_gram_sets(texts, gram_length, workspace))
-    part, whole = threshold.numerator, threshold.denominator
 
     def prefixes(side: str, share: Fraction) -> DataFrame:
         """The first grams of each set: enough that any ``share`` of the set includes one of them."""
@@ -65,28 +105,35 @@ def similar_texts(texts: DataFrame, threshold: Fraction, workspace: Workspace, g
     differing_bits = sum(F.expr(f"bit_count(small.{word} ^ large.{word})") for word in BITMAP_WORDS)
     sizes = F.expr("small.size + large.size")
     needed = _at_least(sizes, threshold / (1 + threshold))
+    large, small = prefixes("large", threshold), prefixes("small", 2 * threshold / (1 + threshold))
     candidates = (
-        prefixes("large", threshold)
-        .join(prefixes("small", 2 * threshold / (1 + threshold)), ["block", "gram"])
+        salted_join(large, small, ["block", "gram"], "node")
         .where(is_ordered & (differing_bits <= sizes - 2 * needed) & (room >= needed))
         .selectExpr("small.node AS node", "large.node AS other")
         .distinct()
     )
+    return _verified(candidates, sets, threshold)
+
+
+def _grams(gram_length: int) -> Column:
+    return F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{gram_length}}})).")))
+
+
+def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         candidates.join(sets, "node")
         .join(sets.selectExpr("node AS other", "grams AS other_grams"), "other")
         .withColumn("shared", F.size(F.array_intersect("grams", "other_grams")).cast("bigint"))
         .withColumn("either", F.expr("size(grams) + size(other_grams) - shared"))
-        .where(F.col("shared") * whole >= F.col("either") * part)
+        .where(F.col("shared") * threshold.denominator >= F.col("either") * threshold.numerator)
         .selectExpr("node", "other", "shared / either AS similarity")
     )
 
 
 def _ordered_gram_sets(texts: DataFrame, gram_length: int, workspace: Workspace) -> DataFrame:
     """Each text's distinct ``grams`` as numbers, rarest first, with their ``size`` and bitmap."""
-    overlapping = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{gram_length}}}))."))
     texts = spread(texts, "block", "node")
-    grams = texts.select("block", "node", F.explode(F.array_distinct(overlapping)).alias("text"))
+    grams = texts.select("block", "node", F.explode(_grams(gram_length)).alias("text"))
     vocabulary = workspace.keep(grams.groupBy("text").count().withColumn("gram", F.monotonically_increasing_id()))
     bit = F.pmod(F.hash("text"), F.lit(64 * len(BITMAP_WORDS)))
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from largada.analytics.views import with_athlete
 from largada.models.identity import PLACEHOLDER_NAMES, identify_people
 from largada.models.matching import similar_races, spelling_clusters
+from largada.models.namesakes import resemblance, summary, with_closest_founder
 from largada.operators.graphs import connected_components
+from largada.operators.similarity import BANDS, band_meetings, banded_gram_sets
 from largada.schema import STORE_TABLES
 from largada.sources.store import open_tables
 from largada.sources.workspace import Workspace
@@ -67,7 +69,21 @@ def test_no_similar_pair_is_missed(spark, threshold):
             expected.append({"race_id": one, "other_race_id": other, "similarity": len(a & b) / len(a | b)})
     assert any(pair["similarity"] == float(threshold) for pair in expected)
     rows = [dict(zip(("race_id", "date_id", "race_name"), race)) for race in races]
-    assert_has_rows(similar_races(frame(spark, "races", rows), threshold), expected)
+    assert_has_rows(similar_races(frame(spark, "races", rows), threshold, exhaustive=True), expected)
+
+    found = {tuple(row) for row in similar_races(frame(spark, "races", rows), threshold).collect()}
+    true = {tuple(pair.values()) for pair in expected}
+    assert {pair for pair in true if pair[2] == 1} <= found <= true and len(found) >= 0.95 * len(true)
+
+
+def test_the_work_of_a_crowded_day_follows_its_true_pairs(spark, large_dir):
+    names = sorted({" ".join(row["race_name"].lower().split()) for row in read_rows(large_dir, "races")} - {""})[::2]
+    grams = [{name[at : at + 3] for at in range(len(name) - 2)} for name in names]
+    true = {(a, b) for (a, x), (b, y) in combinations(enumerate(grams), 2) if 17 * len(x & y) >= 7 * (len(x) + len(y))}
+    texts = spark.createDataFrame([(n, 0, name) for n, name in enumerate(names)], "node long, block int, text string")
+    meetings = band_meetings(banded_gram_sets(texts, Fraction(7, 10))).collect()
+    assert len(true & set(meetings)) >= 0.95 * len(true)
+    assert len(meetings) < BANDS * len(true) and len(set(meetings)) < len(names) ** 2 / 100
 
 
 def test_namesakes_are_told_apart_and_misspellings_joined(spark):
@@ -104,6 +120,54 @@ def test_namesakes_are_told_apart_and_misspellings_joined(spark):
     assert partition(people, "result_id", "person_id") == partition(truth, 0, 1)
 
 
+def test_namesakes_who_cannot_be_one_person_are_told_apart(spark):
+    # Person, name, team, day, state, bib and minutes over 10 km. A day and a state make one modality.
+    sightings = [
+        *(("quick", "Rui Melo", None, day, 1, "1", 35) for day in range(5)),
+        *(("slow", "Rui Melo", None, day, 1, "2", 80) for day in range(6)),
+        *(("twin a", "Ivo Reis", "Sol", day, 1, "3", 50) for day in range(3)),
+        *(("twin b", "Ivo Reis", "Sol", day, 1, "4", 53) for day in range(2, 4)),
+        *((f"in {state}", "Davi Luz", None, day, state, "5", 50) for day in range(5) for state in (1, 2)),
+        *((f"club in {state}", "Caio Paz", "Sol", day, state, None, 50) for state in (1, 2) for day in range(2 * state)),
+        *((f"at {minutes}", "Nuno Vaz", "Sol", day, 1, "6", minutes) for day, minutes in enumerate([38, 75] * 3)),
+        *(("loaded twice", "Otto Braga", None, day // 2, 1, "7", 50) for day in range(4)),
+        *(("one wrong listing", "Tito Sales", None, day, state, "8", 50) for day, state in [(0, 1), (0, 2), (1, 1)]),
+    ]
+    starts = {10 * day + state: (day, state) for day in range(6) for state in (1, 2)}
+    rows = {
+        "categories": [(1, "M3039")],
+        "cities": [(state, "Cidade", state) for state in (1, 2)],
+        "calendar_dates": [(day, date.fromordinal(738_000 + 7 * day)) for day in range(6)],
+        "races": [(n, "", "", "", state, day, START) for n, (day, state) in starts.items()],
+        "modalities": [(n, n, 10, None) for n in starts],
+        "race_results": [
+            (n, 10 * day + state, 10 * day + state, 1, 1, bib, name, team, None, 60 * minutes, None)
+            for n, (_, name, team, day, state, bib, minutes) in enumerate(sightings)
+        ],
+    }
+    people = identify_people({name: frame(spark, name, table) for name, table in rows.items()}).collect()
+    truth = [(n, seen[0]) for n, seen in enumerate(sightings)]
+    assert partition(people, "result_id", "person_id") == partition(truth, 0, 1)
+
+
+def test_the_closest_founder_is_the_best_of_all(spark):
+    rng = random.Random(5)
+    results = [
+        (n, n // 2, n // 200, rng.choice([None, "a", "b", "c"]), rng.choice([None, 1, 2, 3]), form, day)
+        for n in range(600)
+        for form in [None if n // 2 % 9 == 0 else rng.randrange(100) / 100]
+        for day in [None if n // 2 % 11 == 0 else date(2000 + n // 2 % 13 + rng.randrange(2), 1, 1)]
+    ]
+    schema = "result_id long, stint int, name int, team string, state_id int, form double, race_date date"
+    groups = spark.createDataFrame(results, schema).groupBy("name", "stint").agg(summary().alias("own"))
+    groups = Workspace(spark, "test").keep(groups.withColumn("is_founder", F.col("stint") % 4 == 0))
+    rivals = groups.where("is_founder").selectExpr("name", "own AS rival")
+    best = F.max(F.struct(resemblance(F.col("own"), F.col("rival")), "rival"))["rival"]["first_id"]
+    expected = groups.where("NOT is_founder").join(rivals, "name").groupBy("stint").agg(best)
+    found = with_closest_founder(groups, ["name"]).where("NOT is_founder").select("stint", "founder")
+    assert dict(found.collect()) == dict(expected.collect())
+
+
 @for_queries("resolve_athletes")
 def test_every_result_gets_exactly_one_person(answer, data_dir):
     people = answer.collect()
