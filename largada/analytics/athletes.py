@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from largada.analytics.views import (
     category_sex,
     edition_columns,
+    paced_results,
     timed_results,
     with_athlete,
     with_date,
@@ -24,6 +25,11 @@ from largada.functions.text import name_key, null_if_empty
 from largada.sources.tables import Tables
 from largada.sources.workspace import Workspace
 
+# Seconds per km, a little under the world's best on the road: from three kilometres on, and below.
+FASTEST_PACE_S = 150
+FASTEST_SHORT_PACE_S = 130
+SHORT_RACE_KM = 3
+
 
 def team_table(tables: Tables) -> DataFrame:
     """Teams per year, ranked by overall top-three places and then by finishes.
@@ -51,9 +57,15 @@ def best_progressions(tables: Tables) -> DataFrame:
 
 
 def record_progressions(tables: Tables) -> DataFrame:
-    """Every day on which a series' record for a distance and sex fell, with who set it."""
+    """Every day on which a series' record for a distance and sex fell, with who set it.
+
+    A time that no human can run is a timing fault, and would hide every real record after it. Times are held
+    against a fixed pace and not against the field, so a winner who is far ahead of everyone keeps the record.
+    """
     sexes = tables["categories"].withColumn("sex", category_sex()).dropna(subset="sex")
-    results = _times_by_distance(tables).join(sexes, "category_id").join(_editions(tables), "race_id")
+    limit = F.when(F.col("distance") < SHORT_RACE_KM, FASTEST_SHORT_PACE_S).otherwise(FASTEST_PACE_S)
+    possible = paced_results(tables).where(F.col("pace") >= limit)
+    results = possible.join(sexes, "category_id").join(_editions(tables), "race_id")
     return _improvements(with_date(results, tables), ["series", "distance", "sex"], "athlete_name")
 
 

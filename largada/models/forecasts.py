@@ -7,6 +7,7 @@ joins, and a newcomer simply gets the broader effect.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -21,6 +22,8 @@ from largada.operators.groups import lookup_table
 from largada.sources.tables import Tables
 from largada.sources.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 # A pace further than this from the norm (on the log scale: about twice as slow or fast) is a timing fault.
 LARGEST_PACE_RESIDUAL = 0.7
 # How many of its own observations a group needs before they count as much as the broader effect. People and
@@ -99,7 +102,8 @@ def return_forecast(tables: Tables) -> DataFrame:
     """For each athlete seen before the latest season: the ``probability`` of racing in it, and whether they did.
 
     A logistic regression learns who came back one season earlier, from how often and how lately they had
-    raced by then. It is fitted on the distinct histories, weighted by how many athletes have each.
+    raced by then. It is fitted on the distinct histories, weighted by how many athletes have each. Unless
+    some came back and some did not, nothing can be fitted: the odds are then the finishes per idle year.
     """
     results = with_athlete(tables["race_results"]).transform(with_race, tables)
     workspace = Workspace(results.sparkSession, "returns")
@@ -116,7 +120,7 @@ def return_forecast(tables: Tables) -> DataFrame:
         terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features.values()))
         log_odds = sum(terms, F.lit(model.intercept))
     else:
-        # With nothing to learn from, the odds are the finishes per year since the athlete's last.
+        logger.warning("the season before shows no mix of returns and absences; using finishes per idle year as odds")
         log_odds = F.log(F.col("earlier_finishes") / F.col("years_idle"))
     probability = 1 / (1 + F.exp(-log_odds))
     return _histories(years, season).select("athlete", "earlier_finishes", "returned", probability.alias("probability"))

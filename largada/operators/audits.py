@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from largada.functions.dates import calendar_parts
 from largada.functions.text import slug_hash, strip
 from largada.operators.groups import stack
-from largada.schema import CALENDAR_DATES, RACE_RESULTS, RACES, STORE_TABLES, Field, Table, foreign_keys
+from largada.schema import CALENDAR_DATES, RACE_RESULTS, RACES, STORE_TABLES, Field, Table
 from largada.sources.tables import Tables
 
 
@@ -72,17 +72,17 @@ def limit_violations(tables: Tables) -> DataFrame:
 
 
 def orphans(tables: Tables) -> DataFrame:
-    """Every foreign key that points at nothing. A row whose parent is itself an orphan passes."""
+    """Every foreign key that points at nothing, from one scan of each table. The child of an orphan passes."""
 
-    def dangling(table: Table, key: Field) -> DataFrame:
-        return tables[table.name].join(tables[key.parent], key.name, "left_anti").selectExpr(
-            f"'{table.name}' AS table_name",
-            f"{table.id} AS row_id",
-            f"'{key.name}' AS column_name",
-            f"{key.name} AS missing_id",
-        )
+    def dangling(table: Table, keys: list[Field]) -> DataFrame:
+        rows = tables[table.name]
+        for key in keys:
+            rows = rows.join(tables[key.parent].selectExpr(key.name, f"true AS in_{key.parent}"), key.name, "left")
+        findings = [_finding(F.isnull(f"in_{key.parent}"), key.name, {"missing_id": F.col(key.name)}) for key in keys]
+        return _findings(table, rows, findings)
 
-    return stack(dangling(table, key) for table, key in foreign_keys())
+    references = ((table, [field for field in table.fields if field.parent]) for table in STORE_TABLES.values())
+    return stack(dangling(table, keys) for table, keys in references if keys)
 
 
 def derived_value_mismatches(tables: Tables) -> DataFrame:

@@ -164,7 +164,8 @@ daily AS (
     SELECT left(key, -5) AS series, distance, category_name[1] AS sex, race_date, result_id, athlete_name, finish_s
     FROM race_results JOIN (SELECT *, lower({stripped("slug")}) AS key FROM described) USING (race_id)
         JOIN modalities USING (modality_id) JOIN categories USING (category_id)
-    WHERE finish_s > 0 AND race_date IS NOT NULL AND regexp_matches(key, '-[0-9]{{4}}$')
+    WHERE distance > 0 AND finish_s >= distance::BIGINT * CASE WHEN distance < 3 THEN 130 ELSE 150 END
+        AND race_date IS NOT NULL AND regexp_matches(key, '-[0-9]{{4}}$')
         AND regexp_full_match(category_name, '[MF][0-9]{{4}}')
     QUALIFY row_number() OVER (PARTITION BY series, distance, sex, race_date ORDER BY finish_s, result_id) = 1
 )
