@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from largada.operators.admission import INSERTED
 from largada.operators.dimensions import ids_by_key, merge_categories
-from largada.operators.groups import semi_join
 from largada.operators.numbering import number_slots, with_slots
-from largada.operators.result_lines import check_lines, decide_line_outcomes, waiting_lines
+from largada.operators.pruning import within_reach
+from largada.operators.result_lines import check_lines, decide_line_outcomes, unseen_lines, waiting_lines
 from largada.session import side_by_side
 from largada.sources.store import Change, Snapshot, Store
+from largada.sources.tables import no_rows
 from largada.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -40,20 +41,23 @@ class ResultLoad:
     first_ids: dict[str, int]
 
     @classmethod
-    def decide(cls, change: Change, feed: DataFrame, skip_logged: bool = False) -> ResultLoad:
+    def decide(cls, change: Change, feed: DataFrame, incremental: bool = False) -> ResultLoad:
         """Give every line its outcome, write the log and set ids aside.
 
-        With ``skip_logged``, a line whose ``line_id`` an earlier load has logged is left out altogether.
+        An ``incremental`` load leaves out lines whose ``line_id`` an earlier load has logged, and reads the log
+        and the stored results only around its own line ids and modalities.
         """
         tables = change.base
 
         def write_log() -> DataFrame:
             with Workspace(change.spark, "load") as workspace:
                 checked = workspace.keep(check_lines(feed, tables, workspace))
-                if skip_logged and LINE_LOG in tables:
-                    logged = workspace.keep(semi_join(tables[LINE_LOG].select("line_id"), checked, ["line_id"]))
-                    checked = checked.join(logged, "line_id", "left_anti")
-                decided = decide_line_outcomes(checked, tables)
+                stored = {name: tables[name] for name in LOADED_TABLES}
+                if incremental:
+                    if LINE_LOG in tables:
+                        checked = unseen_lines(checked, tables[LINE_LOG], workspace)
+                    stored["race_results"] = within_reach(stored["race_results"], checked, "modality_id")
+                decided = decide_line_outcomes(checked, stored)
                 return change.append(LINE_LOG, with_slots(decided.drop("fault"), F.col("outcome") == INSERTED))
 
         log, _ = side_by_side(change.spark, write_log, lambda: change.find_free_ids(LOADED_TABLES))
@@ -92,6 +96,7 @@ def load_feed(store: Store, feed: DataFrame) -> ResultLoad:
 def retry_waiting(store: Store) -> ResultLoad:
     """Load again, from the log, the lines that were skipped because they came before their race."""
     change = store.begin()
-    load = ResultLoad.decide(change, waiting_lines(change.base[LINE_LOG]))
+    waiting = waiting_lines(change.base[LINE_LOG]) if LINE_LOG in change.base else no_rows(store.spark, "result_feed")
+    load = ResultLoad.decide(change, waiting)
     load.publish()
     return load

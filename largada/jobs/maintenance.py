@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from largada.operators.dimensions import flag_holidays
 from largada.operators.numbering import number_slots, with_slots
 from largada.operators.repairs import clashing_results, revise_modalities, surplus_results
+from largada.schema import CLUSTERED_BY
 from largada.sources.store import Store
 from largada.sources.workspace import Workspace
 
@@ -54,11 +55,19 @@ def repair_results(store: Store) -> DataFrame:
 
 
 def compact(store: Store) -> list[str]:
-    """Rewrite tables that many loads have appended to as evenly sized files. Returns those rewritten."""
+    """Rewrite tables that many loads have appended to as evenly sized files. Returns those rewritten.
+
+    Clustered tables get files with disjoint ranges. Live views in buckets keep themselves compact.
+    """
     change = store.begin()
-    scattered = [name for name in change.base.committed_tables if len(change.base.paths(name)) > 1]
+    tables = change.base
+    scattered = [name for name in tables.committed_tables if sum("/bucket=" not in p for p in tables.paths(name)) > 1]
     for name in scattered:
-        change.replace(name, change.base[name].hint("rebalance"))
+        rows = tables[name]
+        if name in CLUSTERED_BY:
+            change.replace(name, rows.repartitionByRange(CLUSTERED_BY[name], rows.columns[0]))
+        else:
+            change.replace(name, rows.hint("rebalance"))
     if scattered:
         change.commit()
     return scattered

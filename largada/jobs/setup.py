@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-
-from largada.schema import STORE_TABLES, Table
+from largada.schema import STORE_TABLES
 from largada.session import side_by_side
 from largada.sources.store import Snapshot, Store
+from largada.sources.tables import no_rows
 
 
 def set_up(store: Store) -> list[str]:
@@ -18,12 +17,11 @@ def set_up(store: Store) -> list[str]:
     Existing tables are not even read, and a store that lacks nothing gets no commit.
     """
     change = store.begin()
-    missing = [table for table in STORE_TABLES.values() if table.name not in change.base]
+    missing = [name for name in STORE_TABLES if name not in change.base]
     if missing:
-        writes = (partial(change.replace, table.name, _no_rows(store.spark, table)) for table in missing)
-        side_by_side(store.spark, *writes)
+        side_by_side(store.spark, *(partial(change.replace, name, no_rows(store.spark, name)) for name in missing))
         change.commit()
-    return [table.name for table in missing]
+    return missing
 
 
 def clone_tables(store: Store, source: Snapshot, names: Iterable[str]) -> None:
@@ -37,7 +35,3 @@ def clone_tables(store: Store, source: Snapshot, names: Iterable[str]) -> None:
             raise ValueError(f"{store.location} already has a table {name}")
         change.clone(source, name)
     change.commit()
-
-
-def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
-    return spark.range(0).selectExpr(*(f"NULL AS {name}" for name in table.columns))

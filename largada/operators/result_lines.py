@@ -10,6 +10,7 @@ from largada.functions.text import null_if_empty, slug_key, strip
 from largada.operators.admission import DUPLICATE, INSERTED
 from largada.operators.dimensions import ids_by_key
 from largada.operators.groups import lookup_table, semi_join
+from largada.operators.pruning import within_reach
 from largada.schema import CATEGORIES, RACE_RESULTS
 from largada.sources.tables import Tables
 from largada.sources.workspace import Workspace
@@ -17,6 +18,8 @@ from largada.sources.workspace import Workspace
 TEXT_COLUMNS = ("slug", "category_name", "bib_number", "athlete_name", "team")
 TIME_COLUMNS = {"pace_s": "pace_text", "finish_s": "finish_text", "gap_s": "gap_text"}
 
+BIB_KEY = ["modality_id", "category_name", "bib_number"]
+
 UNKNOWN_RACE = "unknown_race"
 UNKNOWN_MODALITY = "unknown_modality"
 # The fault a line gets for each column that refuses its value, in the order of checking.
@@ -55,20 +58,25 @@ def decide_line_outcomes(checked: DataFrame, tables: Tables) -> DataFrame:
     correction is a duplicate too. Lines without a bib cannot be recognized and are always inserted.
     The lines are read several times, so they should be a written table.
     """
-    key = ["modality_id", "category_name", "bib_number"]
     claimants = checked.where(F.col("fault").isNull() & F.col("bib_number").isNotNull())
     # Only stored bibs that the load mentions go on, so a small load never shuffles a large store.
     stored = semi_join(tables["race_results"], claimants, ["modality_id", "bib_number"])
     stored = stored.join(tables["categories"], "category_id")
     claims = lookup_table(
-        claimants.select(*key, "line_id").unionByName(stored.select(*key), allowMissingColumns=True),
-        key,
+        claimants.select(*BIB_KEY, "line_id").unionByName(stored.select(*BIB_KEY), allowMissingColumns=True),
+        BIB_KEY,
         F.bool_or(F.col("line_id").isNull()).alias("is_stored"),
         F.min("line_id").alias("first_line"),
     )
     is_taken = F.col("is_stored") | (F.col("first_line") < F.col("line_id"))
     outcome = F.coalesce("fault", F.when(is_taken, DUPLICATE).otherwise(INSERTED))
-    return checked.join(claims, key, "left").select(*checked.columns, outcome.alias("outcome"))
+    return checked.join(claims, BIB_KEY, "left").select(*checked.columns, outcome.alias("outcome"))
+
+
+def unseen_lines(lines: DataFrame, log: DataFrame, workspace: Workspace) -> DataFrame:
+    """The written lines whose ``line_id`` is not in a log. Ids beyond those logged cost no reading of it."""
+    logged = semi_join(within_reach(log, lines, "line_id").select("line_id"), lines, ["line_id"])
+    return lines.join(workspace.keep(logged), "line_id", "left_anti")
 
 
 def waiting_lines(log: DataFrame) -> DataFrame:

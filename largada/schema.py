@@ -161,6 +161,9 @@ STORE_TABLES = {
     for table in (STATES, CITIES, CALENDAR_DATES, RACES, MODALITIES, CATEGORIES, RACE_RESULTS)
 }
 
+# The files of these tables are sorted by the column that streams look them up by.
+CLUSTERED_BY = {"race_results": "modality_id", "line_log": "line_id", "session_lines": "line_id"}
+
 # What the jobs are fed with. Inputs are taken as they come, so they declare only columns and types.
 INPUT_SCHEMAS = {
     "listing_pages": (

@@ -16,11 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One race can hold a large share of all results: split its partition even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The live views never drop their state, so it must not have to fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A load needs more generated classes than the 100 that Spark keeps, and streams repeat it per batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.

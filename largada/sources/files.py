@@ -26,6 +26,10 @@ class Files:
         """The length of a file, named by an encoded URI as ``DataFrame.inputFiles`` gives it."""
         return self._system.getFileStatus(self._path(unquote(uri))).getLen()
 
+    def subfolders(self, path: str) -> list[str]:
+        entries = self._system.listStatus(self._path(path))
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

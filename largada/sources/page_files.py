@@ -46,7 +46,7 @@ def write_page_files(pages: DataFrame, folder: str, shards: int = DEFAULT_SHARDS
 
     captured = (
         pages.where(~is_http_error(F.col("http_status")) & (F.col("html") != ""))
-        .join(last_fetches(pages), FETCH, "left_semi")
+        .join(last_fetches(pages).hint("shuffle_hash"), FETCH, "left_semi")
         .select(
             F.pmod(F.hash("crawl_id", "page_no"), F.lit(shards)).alias("shard"),
             F.format_string("crawl-%d-page-%d.html", "crawl_id", "page_no").alias("name"),

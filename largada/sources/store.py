@@ -13,14 +13,14 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from copy import deepcopy
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from largada.schema import SCHEMAS, STORE_TABLES, foreign_keys
+from largada.schema import CLUSTERED_BY, SCHEMAS, STORE_TABLES, foreign_keys
 from largada.sources.files import Files
 from largada.sources.tables import table_path
 
@@ -77,18 +77,20 @@ class Snapshot:
         return name in self.manifest["tables"] or (name in SCHEMAS and self.store.files.exists(plain))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.store.spark.read.schema(self.entry(name)["schema"]).parquet(*self.paths(name))
+        return self.part_of(name, lambda _: True)
+
+    def part_of(self, name: str, is_wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows in some of a table's folders, read without touching the others."""
+        return self.store.spark.read.schema(self.entry(name)["schema"]).parquet(*filter(is_wanted, self.paths(name)))
 
     @property
     def committed_tables(self) -> list[str]:
         return sorted(self.manifest["tables"])
 
     def added_since(self, earlier: Snapshot, name: str) -> DataFrame:
-        """The rows appended to a table after an earlier state, read without touching the older files."""
+        """The rows appended to a table after an earlier state."""
         old = set(earlier.paths(name))
-        new = [path for path in self.paths(name) if path not in old]
-        reader = self.store.spark.read.schema(self.entry(name)["schema"])
-        return reader.parquet(*new) if new else self[name].limit(0)
+        return self.part_of(name, lambda path: path not in old)
 
     def entry(self, name: str) -> dict:
         """A table's schema and folders. Folders inside the store are relative, so a store can be moved."""
@@ -122,13 +124,21 @@ class Change:
         return self._draft[name]
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be. Returns the added rows as written."""
+        """Add rows to a table, creating it if need be. They may bring further last columns. Returns them as written."""
         return self._write(name, rows, self._draft.entry(name) if name in self._draft else None)
 
     def replace(self, name: str, rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the whole of a table. Returns them as written."""
         return self._write(name, rows, None, folders_by)
 
+    def replace_part(self, name: str, is_replaced: Callable[[str], bool], rows: DataFrame, folder_by: str) -> None:
+        """Put rows in the place of some of a table's folders, as one folder per value of a column that is not kept."""
+        kept = [old for old in self._draft.entry(name)["folders"] if not is_replaced(old)] if name in self._draft else []
+        folder, path = self._new_folder(name)
+        rows.write.parquet(path, partitionBy=folder_by)
+        written = [f"{folder}/{part}" for part in self._store.files.subfolders(path)]
+        self._manifest["tables"][name] = {"schema": _ddl(rows.drop(folder_by).schema), "folders": kept + written}
+
     def clone(self, source: Snapshot, name: str) -> None:
         """Take over a table from another location by sharing its files, which no job ever alters."""
         self._manifest["tables"][name] = {**source.entry(name), "folders": source.paths(name)}
@@ -161,6 +171,11 @@ class Change:
         """Record that this change holds a micro-batch, so that a replay of it can be recognized."""
         self._manifest["streams"][stream] = batch_id
 
+    def forget(self, name: str) -> None:
+        """Leave what was written to a table out of the commit."""
+        del self._manifest["tables"][name]
+        self._manifest["tables"] = self.base.manifest["tables"] | self._manifest["tables"]
+
     def commit(self) -> Snapshot:
         """Publish everything that was written, and return the new state."""
         version = self._draft.version
@@ -174,15 +189,21 @@ class Change:
         if name in STORE_TABLES:
             rows = STORE_TABLES[name].conform(rows)
         schema = SCHEMAS.get(name) or _ddl(rows.schema)
-        if earlier and earlier["schema"] != schema:
+        if earlier and not f"{schema},".startswith(f"{earlier['schema']},"):
             raise ValueError(f"cannot append ({schema}) to {name}, which holds ({earlier['schema']})")
-        folder = f"{name}/{self._draft.version:012d}-{uuid.uuid4().hex}"
-        path = f"{self._store.location}/{folder}"
+        if name in CLUSTERED_BY:
+            rows = rows.sortWithinPartitions(CLUSTERED_BY[name])
+        folder, path = self._new_folder(name)
         rows.write.parquet(path, partitionBy=list(folders_by) or None)
         folders = [*earlier["folders"], folder] if earlier else [folder]
         self._manifest["tables"][name] = {"schema": schema, "folders": folders}
         return self.spark.read.schema(schema).parquet(path)
 
+    def _new_folder(self, name: str) -> tuple[str, str]:
+        """An unused folder for a table, relative to the store and in full."""
+        folder = f"{name}/{self._draft.version:012d}-{uuid.uuid4().hex}"
+        return folder, f"{self._store.location}/{folder}"
+
 
 def open_tables(spark: SparkSession, location: str) -> Snapshot:
     """The current tables at a location, be it a store or a folder of plain tables."""

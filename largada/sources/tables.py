@@ -34,6 +34,11 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def no_rows(spark: SparkSession, name: str) -> DataFrame:
+    """The named table, empty."""
+    return spark.range(0).select(F.lit(None).cast(f"struct<{SCHEMAS[name]}>").alias("row")).select("row.*")
+
+
 def official_state_names(spark: SparkSession) -> DataFrame:
     """The built-in ``state_names`` lookup, for loads that bring none of their own."""
     names = F.map_from_arrays(F.lit(list(BRAZILIAN_STATES)), F.lit(list(BRAZILIAN_STATES.values())))

@@ -1,8 +1,8 @@
 """A live top ten per race and distance, in which a correction replaces an entrant's earlier time.
 
 A correction can push someone off the board, and then the eleventh must be known, so the store keeps the
-lines of all entrants. A micro-batch goes back to a race's whole field only in that case. Otherwise its own
-entrants simply challenge the ten on the board, however large the race is.
+counting line of every entrant. Both tables lie in hash buckets of race and distance. A micro-batch reads and
+replaces only the buckets of its own boards, and only the entrants that it brings are regrouped.
 """
 
 from __future__ import annotations
@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from largada.operators.groups import lookup_table, semi_join, top_k
+from largada.operators.groups import top_k
 from largada.operators.result_lines import type_lines
+from largada.session import side_by_side
 from largada.sources.store import Change, Store
+from largada.sources.workspace import Workspace
+from largada.streaming.buckets import DEFAULT_BUCKETS, TouchedBuckets
 from largada.streaming.sink import publish_batches
 
 LEADERBOARD = "leaderboard"
@@ -24,15 +27,23 @@ ENTRANT = [*BOARD, "bib_number"]
 SHOWN = ["bib_number", "athlete_name", "finish_s", "line_id"]
 
 
-def keep_leaderboard(feed: DataFrame, store: Store, places: int = 10, every: str | None = None) -> StreamingQuery:
+def keep_leaderboard(
+    feed: DataFrame, store: Store, places: int = 10, buckets: int = DEFAULT_BUCKETS, every: str | None = None
+) -> StreamingQuery:
     """Keep the table ``leaderboard`` current. Lines may come in any order, and any number of times."""
 
     def write(change: Change, batch: DataFrame) -> None:
-        contenders = change.append(ENTRANT_LINES, _latest_lines(batch))
-        if LEADERBOARD in change.base:
-            contenders = _contenders(change.base[LEADERBOARD], contenders, change[ENTRANT_LINES])
-        fastest = top_k(contenders.where("finish_s > 0"), BOARD, ["finish_s", "line_id"], places, "board_place")
-        change.replace(LEADERBOARD, fastest.select(*BOARD, "board_place", *SHOWN))
+        with Workspace(change.spark, "leaderboard") as workspace:
+            entrants = workspace.keep(_latest_lines(batch))
+            touched = TouchedBuckets(change, entrants, BOARD, buckets)
+            if ENTRANT_LINES in change.base:
+                entrants = _updated(touched.read(ENTRANT_LINES), entrants, workspace)
+            fastest = top_k(entrants.where("finish_s > 0"), BOARD, ["finish_s", "line_id"], places, "board_place")
+            side_by_side(
+                change.spark,
+                lambda: touched.replace(ENTRANT_LINES, entrants),
+                lambda: touched.replace(LEADERBOARD, fastest.select(*BOARD, "board_place", *SHOWN)),
+            )
 
     lines = type_lines(feed).dropna(subset=ENTRANT).withColumn("slug", F.lower("slug"))
     return publish_batches(lines.select(*BOARD, *SHOWN, "scraped_at"), store, LEADERBOARD, write, every=every)
@@ -42,9 +53,7 @@ def _latest_lines(lines: DataFrame) -> DataFrame:
     return top_k(lines, ENTRANT, [F.desc("scraped_at"), F.desc("line_id")], 1, "recency").drop("recency")
 
 
-def _contenders(boards: DataFrame, arrived: DataFrame, all_lines: DataFrame) -> DataFrame:
-    """The counting line of everyone who can be on a board after the arrival of some lines."""
-    shaken = lookup_table(semi_join(boards, arrived, ENTRANT), BOARD)
-    to_review = semi_join(all_lines, arrived, ENTRANT).unionByName(all_lines.join(shaken, BOARD, "left_semi"))
-    standing = boards.join(shaken, BOARD, "left_anti")
-    return _latest_lines(to_review).select(*BOARD, *SHOWN).union(standing.select(*BOARD, *SHOWN))
+def _updated(stored: DataFrame, arrived: DataFrame, workspace: Workspace) -> DataFrame:
+    """The counting line of every stored or arrived entrant."""
+    reviewed = _latest_lines(stored.join(arrived, ENTRANT, "left_semi").unionByName(arrived))
+    return stored.join(arrived, ENTRANT, "left_anti").unionByName(workspace.keep(reviewed))

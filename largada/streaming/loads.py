@@ -52,6 +52,6 @@ def load_result_stream(feed: DataFrame, store: Store, every: str | None = None)
     """Load finisher lines as they arrive. A line that is in the log is a redelivery, with or without bib."""
 
     def write(change: Change, batch: DataFrame) -> None:
-        ResultLoad.decide(change, batch, skip_logged=True).write()
+        ResultLoad.decide(change, batch, incremental=True).write()
 
     return publish_batches(feed, store, "result_load", write, every=every)

@@ -1,6 +1,6 @@
 """Live views of the crawler and of the result feed.
 
-Rows count however late they come, so there is no watermark, and state is kept for good.
+Rows count however late they come, so there is no watermark.
 """
 
 from __future__ import annotations
@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from largada.functions.text import slug_key
+from largada.operators.result_lines import unseen_lines
 from largada.operators.walk import page_fault
 from largada.site import DEFAULT_SITE, Site
 from largada.sources.store import Change, Store
+from largada.sources.workspace import Workspace
+from largada.streaming.buckets import DEFAULT_BUCKETS, TouchedBuckets
 from largada.streaming.sink import publish_batches
 
 FETCH_HEALTH = "fetch_health"
 FEED_SESSIONS = "feed_sessions"
+SESSION_LINES = "session_lines"
 
 
 def watch_fetches(
@@ -42,36 +46,33 @@ def watch_fetches(
 
 
 def watch_feed_sessions(
-    feed: DataFrame, store: Store, gap_minutes: int = 30, every: str | None = None
+    feed: DataFrame, store: Store, gap_minutes: int = 30, buckets: int = DEFAULT_BUCKETS, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``feed_sessions``: per race, the stretches in which lines came at most ``gap_minutes`` apart.
 
-    A batch's lines are first counted per race and gap-long window, inside which no session can end. A hot
-    race therefore reaches the task that joins its sessions as a few spans, and never as lines.
+    The stream itself has no state. Redeliveries are looked up in ``session_lines``, the sorted ids of the lines
+    counted so far, and only the buckets of the batch's races are merged. Lines are first counted per race and
+    gap-long window, inside which no session can end, so a hot race reaches its task as a few spans.
     """
 
-    def write(change: Change, lines: DataFrame) -> None:
-        points = lines.selectExpr("slug", "scraped_at AS first_at", "scraped_at AS last_at", "1L AS line_count")
-        spans = _combined(points, F.window("first_at", f"{gap_minutes} minutes"))
-        if FEED_SESSIONS in change.base:
-            spans = spans.unionByName(change.base[FEED_SESSIONS])
-        seconds = F.expr("(unix_micros(last_at) - unix_micros(first_at)) * 0.000001BD")
-        reach = F.make_interval(mins=F.lit(gap_minutes), secs=seconds)
-        change.replace(FEED_SESSIONS, _combined(spans, F.session_window("first_at", reach)))
+    def write(change: Change, batch: DataFrame) -> None:
+        with Workspace(change.spark, "sessions") as workspace:
+            lines = workspace.keep(batch.distinct())
+            if SESSION_LINES in change.base:
+                lines = unseen_lines(lines, change.base[SESSION_LINES], workspace)
+            change.append(SESSION_LINES, lines.select("line_id"))
+            touched = TouchedBuckets(change, lines, ["slug"], buckets)
+
+            points = lines.selectExpr("slug", "scraped_at AS first_at", "scraped_at AS last_at", "1L AS line_count")
+            spans = _combined(points, F.window("first_at", f"{gap_minutes} minutes"))
+            if FEED_SESSIONS in change.base:
+                spans = spans.unionByName(touched.read(FEED_SESSIONS))
+            seconds = F.expr("(unix_micros(last_at) - unix_micros(first_at)) * 0.000001BD")
+            reach = F.make_interval(mins=F.lit(gap_minutes), secs=seconds)
+            touched.replace(FEED_SESSIONS, _combined(spans, F.session_window("first_at", reach)))
 
     lines = feed.select("line_id", "scraped_at", slug_key("slug").alias("slug")).where("slug != ''")
-    return publish_batches(_first_deliveries(lines), store, FEED_SESSIONS, write, "update", every)
-
-
-def _first_deliveries(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch that first brings it. Needs the update output mode.
-
-    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation merges them before
-    the shuffle. In a stream, the current timestamp is that of the micro-batch and survives a replay.
-    """
-    stamped = rows.withColumn("batch_at", F.current_timestamp())
-    seen = stamped.groupBy(*rows.columns).agg((F.min("batch_at") == F.max("batch_at")).alias("is_new"))
-    return seen.where("is_new").drop("is_new")
+    return publish_batches(lines, store, FEED_SESSIONS, write, every=every)
 
 
 def _combined(spans: DataFrame, window: Column) -> DataFrame:

@@ -7,10 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from largada.jobs.setup import clone_tables
 from largada.plans.catalog import named_queries
-from largada.schema import SCHEMAS
+from largada.schema import SCHEMAS, STORE_TABLES
 from largada.session import build_session
-from largada.sources.store import Store
+from largada.sources.store import Store, open_tables
 from tests import made_up
 
 
@@ -33,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -89,3 +92,11 @@ def answer(pending_answers, request, name, data_dir):
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def given(spark, awkward_dir, store):
+    """The awkward tables, which ``store`` starts as a copy of."""
+    tables = open_tables(spark, awkward_dir)
+    clone_tables(store, tables, STORE_TABLES)
+    return tables

@@ -7,23 +7,17 @@ import pytest
 
 from largada.jobs import maintenance
 from largada.jobs.export import publish_export, read_export
-from largada.jobs.load_results import LINE_LOG, load_feed
+from largada.jobs.load_races import load_races
+from largada.jobs.load_results import LINE_LOG, load_feed, retry_waiting
 from largada.jobs.setup import clone_tables, set_up
 from largada.operators import audits
 from largada.plans.result_loading_sql import DECIDED_LINES, MERGED_CATEGORIES_WITHOUT_IDS
 from largada.schema import STORE_TABLES
+from largada.sources import workspace as workspaces
 from largada.sources.store import ConcurrentChange, Store, open_tables
 from largada.sources.workspace import Workspace
 from tests.comparing import assert_has_rows, assert_matches_sql, for_queries, read_rows, rows_of, run_sql
-from tests.made_up import frame
-
-
-@pytest.fixture
-def given(spark, awkward_dir, store):
-    """The awkward tables, which ``store`` starts as a copy of."""
-    tables = open_tables(spark, awkward_dir)
-    clone_tables(store, tables, STORE_TABLES)
-    return tables
+from tests.made_up import frame, line, record
 
 
 def broken_keys(store):
@@ -150,3 +144,30 @@ def test_a_repeated_export_replaces_the_earlier_one(spark, given, tmp_path):
     folder = Path(publish_export(given, destination).removeprefix("file:"))
     assert_has_rows(read_export(destination), first)
     assert list(folder.glob("race_year=2024/state_code=SP/*.parquet"))
+
+
+def test_a_log_may_gain_columns_at_its_end(spark, store):
+    change = store.begin()
+    change.append("log", spark.range(1))
+    change.append("log", spark.range(1, 2).selectExpr("id", "'new' AS note"))
+    assert sorted(change.commit()["log"].collect()) == [(0, None), (1, "new")]
+
+
+def test_a_local_session_without_a_shared_folder_keeps_its_settings(spark, tmp_path, monkeypatch):
+    checkpoints = spark.sparkContext.getCheckpointDir()
+    with monkeypatch.context() as patch:
+        patch.setattr(workspaces, "SHARED_FOLDER_SETTING", "not.set")
+        patch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+        patch.setattr("tempfile.tempdir", str(tmp_path))
+        with Workspace(spark, "test") as workspace:
+            assert str(tmp_path) in workspace.keep(spark.range(1)).inputFiles()[0]
+    assert not list(tmp_path.iterdir()) and spark.sparkContext.getCheckpointDir() == checkpoints
+
+
+def test_only_lines_that_came_before_their_race_are_retried(spark, store):
+    set_up(store)
+    assert retry_waiting(store).log.isEmpty()
+    load_feed(store, frame(spark, "result_feed", [line(1, "7"), line(2, "7"), line(3, "8", "DNF"), line(4, "9", slug="x")]))
+    load_races(store, frame(spark, "race_records", [record(1, "volta-2024")]))
+    retried = dict(retry_waiting(store).log.select("line_id", "outcome").collect())
+    assert retried == {1: "inserted", 2: "duplicate", 3: "bad_time", 4: "unknown_race"}

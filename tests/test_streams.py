@@ -2,12 +2,15 @@
 
 import random
 from datetime import timedelta
+from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from largada.analytics.load_reports import gains_per_modality, outcomes_per_day
+from largada.jobs.load_races import load_races
 from largada.jobs.setup import clone_tables, set_up
 from largada.plans import streams_sql
 from largada.schema import STORE_TABLES
@@ -15,7 +18,7 @@ from largada.sources.store import Change, open_tables
 from largada.streaming import leaderboard, loads, monitors
 from largada.streaming.sources import read_stream
 from tests.comparing import assert_has_rows, assert_matches_sql, read_rows
-from tests.made_up import START, arrow_table, line, page
+from tests.made_up import START, arrow_table, frame, line, page, record
 from tests.slow_load import inserted_of, load_one_by_one
 from tests.slow_pages import fault_of, records_of
 
@@ -128,3 +131,53 @@ def test_a_running_stream_commits_each_limited_batch(spark, store, tmp_path):
         stream.stop()
     views = [store.snapshot(version)[monitors.FETCH_HEALTH] for version in (1, 2, 3)]
     assert [sum(row.no_races for row in view.collect()) for view in views] == [4, 8, 12]
+
+
+def spoil(folders):
+    """Overwrite the rows of Parquet files but not their footers, so that any attempt to read a row fails."""
+    for file in (file for folder in folders for file in Path(folder.removeprefix("file:")).glob("*.parquet")):
+        content = file.read_bytes()
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        file.write_bytes(content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:])
+        file.with_name(f".{file.name}.crc").unlink()
+
+
+@pytest.mark.parametrize(
+    ("job", "views", "histories"),
+    [
+        (leaderboard.keep_leaderboard, [leaderboard.LEADERBOARD, leaderboard.ENTRANT_LINES], []),
+        (monitors.watch_feed_sessions, [monitors.FEED_SESSIONS], [monitors.SESSION_LINES]),
+    ],
+    ids=["leaderboard", "feed-sessions"],
+)
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(store, deliver, job, views, histories):
+    first = deliver(job, "result_feed", [line(1, "1")])
+    (bucket,) = (Path(folder).name for folder in first.paths(views[0]))
+    large = deliver(job, "result_feed", [line(n, "1", slug=f"race-{n}") for n in range(100, 400)])
+    untouched = {name: {folder for folder in large.paths(name) if Path(folder).name != bucket} for name in views}
+    spoil(set().union(*untouched.values(), *map(large.paths, histories)))
+
+    after = deliver(job, "result_feed", [line(500, "2")])
+    for name in views:
+        assert len(untouched[name]) > 25 and set(after.paths(name)) & set(large.paths(name)) == untouched[name]
+        assert after.added_since(large, name).where("slug = 'volta-2024'").count() == 2
+
+
+def test_sessions_keep_no_stream_state_and_their_buckets_can_change(store, deliver):
+    deliver(monitors.watch_feed_sessions, "result_feed", [line(n, "1", slug=f"race-{n}") for n in range(20)])
+    again = [line(3, "1", slug="race-3"), line(21, "1", slug="race-3")]
+    after = deliver(partial(monitors.watch_feed_sessions, buckets=2), "result_feed", again)
+    assert sorted(row.line_count for row in after[monitors.FEED_SESSIONS].collect()) == [1] * 19 + [2]
+    assert len(after.paths(monitors.FEED_SESSIONS)) == 2
+    assert not store.files.exists(f"{store.location}/_streams/{monitors.FEED_SESSIONS}/state")
+
+
+def test_a_small_batch_of_results_reads_neither_old_lines_nor_other_modalities(spark, store, deliver):
+    set_up(store)
+    load_races(store, frame(spark, "race_records", [record(1, "volta-2024"), record(2, "other")]))
+    large = deliver(loads.load_result_stream, "result_feed", [line(n, str(n), slug="other") for n in range(300)])
+    spoil(large.paths("line_log") + large.paths("race_results"))
+    deliver(loads.load_result_stream, "result_feed", [line(500, "1"), line(501, None)])
+    after = deliver(loads.load_result_stream, "result_feed", [line(501, None), line(502, "1")])
+    logged = after.added_since(large, "line_log").select("line_id", "outcome")
+    assert sorted(logged.collect()) == [(500, "inserted"), (501, "inserted"), (502, "duplicate")]
