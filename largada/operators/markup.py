@@ -42,6 +42,8 @@ MARKUP = re.compile(
 TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 ENTITY = re.compile(r"&(#\w+;?|\w+[;=]?)", re.ASCII)
+# Eight digits are enough to be beyond Unicode, whereas Python refuses to read a number of thousands.
+LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
 # Scheme, authority, path, query and fragment, each with its delimiter (RFC 3986, appendix B).
 URL_PARTS = re.compile(r"([^:/?#]+:|)(//[^/?#]*|)([^?#]*)(\?[^#]*|)(.*)", re.DOTALL)
 
@@ -135,11 +137,16 @@ def _read_tag(prefix: str, selectors: list[tuple[int, Selector]], markup: str) -
     return name, (roles, scope, href if href is not None and href.startswith(prefix) else None, is_empty)
 
 
+def _unescaped(text: str) -> str:
+    """Text without its entities. A number that is no character becomes U+FFFD, however long it is."""
+    return unescape(LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def _decoded(value: str) -> str:
     """An attribute without its entities. Only whole names count there, so '?a=1&region=2' survives."""
     if "&" not in value:
         return value
-    return ENTITY.sub(lambda found: unescape(found[0]) if found[1][0] == "#" or found[1] in html5 else found[0], value)
+    return ENTITY.sub(lambda hit: _unescaped(hit[0]) if hit[1][0] == "#" or hit[1] in html5 else hit[0], value)
 
 
 def _page_links(html: str, base_url: str, read_tag: Callable, fields: Sequence[TextField]) -> tuple[int, list]:
@@ -150,7 +157,7 @@ def _page_links(html: str, base_url: str, read_tag: Callable, fields: Sequence[T
     def text(element: int, joiner: str) -> str:
         nodes = tokens[element + 1 : ends[element] : 2]
         joined = joiner.join(nodes)
-        return " ".join((joiner.join(map(unescape, nodes)) if "&" in joined else joined).split())
+        return " ".join((joiner.join(map(_unescaped, nodes)) if "&" in joined else joined).split())
 
     first_by_url = {}
     for pos, (at, href) in enumerate(links, 1):

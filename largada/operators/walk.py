@@ -84,25 +84,34 @@ def crawl_stops(pages: DataFrame, walk: Walk, site: Site = DEFAULT_SITE) -> Data
     )
 
 
-def walked_pages(pages: DataFrame, walk: Walk, stops: DataFrame) -> DataFrame:
-    """The fetches that the walk reads before its ``stops``, in crawls that were not aborted.
-
-    They are chosen by ids alone. Markup is never grouped by crawl, and ignored pages are never parsed.
-    """
-    covered = pages.where(walk.covers(F.col("page_no")))
+def walked_fetches(pages: DataFrame, walk: Walk, stops: DataFrame) -> DataFrame:
+    """The ``FETCH`` columns of what the walk reads before its ``stops``, in crawls that were not aborted."""
     is_read = (F.col("page_no") < F.col("pages_read") + walk.first_page) & ~F.col("aborted")
-    return covered.join(last_fetches(covered).join(stops, "crawl_id").where(is_read), FETCH, "left_semi")
+    covered = pages.where(walk.covers(F.col("page_no")))
+    return last_fetches(covered).join(stops, "crawl_id").where(is_read).select(*FETCH)
+
+
+def walked_pages(pages: DataFrame, walk: Walk, stops: DataFrame) -> DataFrame:
+    """The whole rows of the ``walked_fetches``. Markup is never sorted or grouped, and ignored pages never parsed."""
+    fetches = walked_fetches(pages, walk, stops).hint("shuffle_hash")
+    return pages.where(walk.covers(F.col("page_no"))).join(fetches, FETCH, "left_semi")
 
 
 def crawl_holes(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The stretches of unusable or missing pages that lie before a good page of the same crawl.
+    """The stretches of unusable or missing pages before a good page, and an HTTP error right after the last one.
 
-    Fetching exactly these again lets a full walk reach every good page that has been captured.
+    Fetching exactly these again lets a full walk reach every good page that has been captured, without aborting.
     """
-    good = _page_states(pages, Walk.full(), site).where("state = 'good'").withColumn("good_page", F.col("page_no"))
-    linked = with_previous(good, "crawl_id", ["page_no"], "good_page", Workspace(pages.sparkSession, "holes"))
+    workspace = Workspace(pages.sparkSession, "holes")
+    states = workspace.keep(_page_states(pages, Walk.full(), site).where("state IN ('good', 'http_error')"))
+    good = states.where("state = 'good'").withColumn("good_page", F.col("page_no"))
+    linked = with_previous(good, "crawl_id", ["page_no"], "good_page", workspace)
     holes = linked.selectExpr("crawl_id", "coalesce(previous + 1, 0) AS first_page", "good_page - 1 AS last_page")
-    return holes.where("first_page <= last_page")
+
+    ends = lookup_table(good, ["crawl_id"], F.max("page_no").alias("last_good"))
+    errors = states.where("state = 'http_error'").join(ends, "crawl_id", "left")
+    final_errors = errors.where("page_no - 1 = coalesce(last_good, -1)").select("crawl_id", "page_no", "page_no")
+    return holes.where("first_page <= last_page").union(final_errors)
 
 
 def last_fetches(pages: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from largada.analytics.crawls import list_changes
 from largada.functions.listing import distance_items, place_fields
 from largada.functions.text import slug_of_link
 from largada.jobs.crawl import first_records
+from largada.jobs.extract import extract_crawls
 from largada.operators import cards
 from largada.operators.groups import running_totals
 from largada.operators.walk import Walk, crawl_holes, crawl_stops
@@ -30,7 +32,7 @@ def page_walk_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of pages to fetch again so that each crawl's walk gets to its last good page."""
+    """The ranges of pages to fetch again so that each crawl's walk gets past its last good page."""
     return crawl_holes(_pages(spark, data_dir))
 
 
@@ -80,8 +82,14 @@ def extract_races(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_races_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The race records of complete crawls. An aborted crawl gives none; ``page_walk_full`` names its page."""
-    return cards.crawl_records(_pages(spark, data_dir), Walk.full())
+    """The race records of complete crawls. An aborted crawl gives none, and is reported with its failing page."""
+    stops_folder = Workspace(spark, "extract").path("stops")
+    return extract_crawls(_pages(spark, data_dir), Walk.full(), stops_folder).records
+
+
+def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The races that appear on, vanish from or return to the site's list between complete crawls."""
+    return list_changes(_pages(spark, data_dir))
 
 
 def first_races_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,10 @@ SELECT crawl_id, lag(page_no, 1, -1) OVER (PARTITION BY crawl_id ORDER BY page_n
     page_no - 1 AS last_page
 FROM last_fetch WHERE page_no >= 0 AND coalesce(http_status, 200) < 400 AND {HAS_MARKER}
 QUALIFY first_page <= last_page
+UNION ALL
+SELECT crawl_id, page_no, page_no FROM last_fetch failed WHERE http_status >= 400 AND page_no - 1 = (
+    SELECT coalesce(max(page_no), -1) FROM last_fetch
+    WHERE crawl_id = failed.crawl_id AND page_no >= 0 AND coalesce(http_status, 200) < 400 AND {HAS_MARKER})
 """
 
 READ_PAGE_FILES = f"""

@@ -1,18 +1,20 @@
 """Cards and records out of pages. All markup here is made up for the tests."""
 
 import random
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, groupby, islice, pairwise
 
 import pytest
 
+from largada.jobs.extract import extract_crawls
 from largada.operators.cards import crawl_records, page_records, read_cards
 from largada.operators.markup import Selector, TextField, resolve_url
-from largada.operators.walk import Walk, crawl_stops
+from largada.operators.walk import Walk, crawl_holes, crawl_stops
 from largada.site import Site
 from largada.sources.page_files import read_page_files, write_page_files
 from tests.comparing import assert_has_rows, for_queries, read_rows, rows_of
 from tests.made_up import card, frame, page, tag_soup
-from tests.slow_pages import cards_of, links_of, pages_walked, records_of
+from tests.slow_load import hash_of
+from tests.slow_pages import cards_of, fault_of, links_of, pages_walked, records_of
 
 
 def by_crawl(rows):
@@ -120,8 +122,10 @@ def test_a_card_becomes_a_typed_record(spark):
         ('<a href="/evento/a?x=1&region=2&copy=3&amp;y">', "href", ["/evento/a?x=1&region=2&copy=3&y"]),
         (card("a") + card("b/../a") + card("c"), "pos", [1, 3]),
         ("<div>" * 50_000 + "</p>" * 50_000 + card("a") + "<a " * 50_000, "name_text", ["a"]),
+        (card("a", place=f"x&#{'9' * 5000};y&#{'0' * 5000}65"), "place_text", ["x\ufffdyA"]),
+        (f'<a href="/evento/a&#{"9" * 5000};&#x{"f" * 5000};">', "href", ["/evento/a\ufffd\ufffd"]),
     ],
-    ids="unclosed inline outer-ancestor cut-tag cut-comment scripts ampersands repeat deep".split(),
+    ids="unclosed inline outer-ancestor cut-tag cut-comment scripts ampersands repeat deep huge huge-href".split(),
 )
 def test_broken_markup(spark, html, column, expected):
     assert [row[column] for row in rows_of(read_cards(pages_with(spark, html), []))] == expected
@@ -178,3 +182,41 @@ def test_page_files_feed_the_walk_like_the_table(spark, awkward_dir, tmp_path):
     assert_has_rows(records, records_of(pages_walked(fetches, 3)))
     with pytest.raises(FileExistsError):
         write_page_files(frame(spark, "listing_pages", fetches), folder)
+
+
+def test_an_aborted_crawl_is_reported_and_its_page_is_to_be_fetched_again(spark, tmp_path, caplog):
+    # Each letter is a page from 0: good, an error, the empty end of the list, or not captured.
+    crawls = {1: "gg.", 2: "ggE", 3: "E", 4: "gEEg.", 5: "g--gE"}
+    fetches = [
+        page(10 * crawl_id + number, card("a") if kind == "g" else "", crawl_id, number, 503 if kind == "E" else 200)
+        for crawl_id, kinds in crawls.items()
+        for number, kind in enumerate(kinds)
+        if kind != "-"
+    ]
+    pages = frame(spark, "listing_pages", fetches)
+    extraction = extract_crawls(pages, Walk.full(), str(tmp_path / "stops"))
+    assert sorted(extraction.records.select("crawl_id", "page_no").collect()) == [(1, 0), (1, 1), (5, 0)]
+    aborted = spark.read.parquet(str(tmp_path / "stops")).where("aborted").select("crawl_id", "stop_page")
+    assert sorted(aborted.collect()) == [(2, 2), (3, 0), (4, 1)]
+    assert "2 at page 2, 3 at page 0, 4 at page 1" in caplog.text
+    assert sorted(crawl_holes(pages).collect()) == [(2, 2, 2), (3, 0, 0), (4, 1, 2), (5, 1, 2), (5, 4, 4)]
+
+
+@for_queries("listing_changes")
+def test_list_changes_between_complete_crawls(answer, data_dir):
+    fetches = sorted(read_rows(data_dir, "listing_pages"), key=lambda fetch: fetch["fetch_id"])
+    lists = []
+    for crawl_id in {fetch["crawl_id"] for fetch in fetches}:
+        own = [fetch for fetch in fetches if fetch["crawl_id"] == crawl_id]
+        walked = list(pages_walked(own))
+        if walked and fault_of({fetch["page_no"]: fetch for fetch in own}.get(len(walked))) == "no_races":
+            races = {hash_of(row["slug"]): row for row in reversed(records_of(walked)) if row["slug"].strip()}
+            lists.append((min(fetch["fetched_at"] for fetch in own), crawl_id, races))
+    expected, seen = [], set()
+    for (_, previous_id, before), (_, crawl_id, now) in pairwise(sorted(lists)):
+        seen |= set(before)
+        for key in set(before) ^ set(now):
+            change = "vanished" if key in before else "returned" if key in seen else "new"
+            ids = {"crawl_id": crawl_id, "hash_slug": key, "previous_crawl_id": previous_id}
+            expected.append((before | now)[key] | ids | {"change": change})
+    assert_has_rows(answer, expected)

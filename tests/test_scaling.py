@@ -6,7 +6,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from largada.operators.groups import lookup_table, running_totals, top_k
+from largada.operators.groups import lookup_table, running_totals, salted_join, top_k
+from largada.operators.pruning import within_reach
 from largada.operators.sequences import versions, with_previous
 from largada.plans import extraction, race_loading, reports
 from largada.sources.tables import spread
@@ -91,3 +92,25 @@ def test_scans_read_only_what_they_need(spark, sample_dir, capsys):
     assert "athlete_name" not in plan_of(reports.rank_and_check_positions(spark, sample_dir), capsys)
     validation = plan_of(race_loading.validate_records(spark, sample_dir), capsys)
     assert not re.search("url|Exchange|Python", validation)
+
+
+def test_markup_is_never_sorted(spark, hot_rows, sample_dir, capsys):
+    steps = plan_of(extraction.extract_races_full(spark, sample_dir), capsys).split("\n\n")
+    assert not [step for step in steps if re.match(r"\(\d+\) Sort\b", step) and "html" in step]
+    assert len([step for step in steps if re.search(r"ReadSchema: .*html", step)]) == 1
+
+
+def test_a_salted_join_spreads_the_pairs_of_a_large_group(hot_rows):
+    rows = hot_rows.where("id < 1500")
+    pairs = salted_join(rows, rows.withColumnRenamed("id", "other"), ["key"], "id", rows_per_salt=20)
+    tasks = pairs.groupBy(F.spark_partition_id()).count().toArrow()["count"].to_pylist()
+    assert sum(tasks) == rows.join(rows.withColumnRenamed("id", "other"), "key").count()
+    assert max(tasks) < sum(tasks) / 4
+
+
+def test_pushed_ranges_keep_every_match_and_little_else(spark):
+    batch = spark.range(100).selectExpr("if(id = 7, NULL, id * id * id - 5000) AS id")
+    near = within_reach(spark.range(-10_000, 2_000_000), batch, "id")
+    assert near.join(batch, "id").count() == 99 and near.count() < 350_000
+    extremes = spark.createDataFrame([(-(2**63),), (2**63 - 1,)], "id long")
+    assert within_reach(extremes.union(batch), extremes, "id").count() == 2
