@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from largada.analytics.views import with_place
 from largada.functions.dates import utc_date
-from largada.operators.admission import DUPLICATE, INSERTED
+from largada.functions.text import strip_or_empty
+from largada.operators.admission import DUPLICATE, INSERTED, STATE_NAME_CONFLICT
 from largada.operators.groups import stack
+from largada.operators.records import MISSING_SLUG
 from largada.sources.tables import Tables
 
 # The natural key of each shared table, in the columns of a record.
@@ -70,3 +73,34 @@ def gains_per_modality(new_results: DataFrame, all_results: DataFrame) -> DataFr
         F.min(F.when(F.col("finish_s") > 0, F.col("finish_s"))).alias("best_new_s"),
     )
     return gains.join(all_results.groupBy("modality_id").agg(F.count("*").alias("total_results")), "modality_id")
+
+
+def fallbacks_used(log: DataFrame) -> DataFrame:
+    """Each ``field`` of a logged record that the load replaced, with its ``raw_value`` and ``used_value``.
+
+    A record without slug and a duplicate never get as far as their place, and a state conflict not to its city.
+    """
+
+    def fallback(name: str, is_replaced: Column) -> Column:
+        values = F.col(f"raw_{name}").alias("raw_value"), F.col(name).alias("used_value")
+        return F.when(is_replaced, F.struct(F.lit(name).alias("field"), *values))
+
+    outcome = F.col("outcome")
+    fallbacks = F.array(
+        fallback("state_code", F.upper(strip_or_empty("raw_state_code")) != F.col("state_code")),
+        fallback("city_name", (strip_or_empty("raw_city_name") == "") & (outcome != STATE_NAME_CONFLICT)),
+    )
+    placed = log.where(~outcome.isin(MISSING_SLUG, DUPLICATE))
+    return placed.select("seq", F.inline(F.array_compact(fallbacks)), "hash_slug", "outcome")
+
+
+def city_moves(before: Tables, after: Tables, log: DataFrame) -> DataFrame:
+    """Each race's city beside the one it was listed under: moved or kept if it was stored, else redirected or loaded."""
+    stored = before["races"].join(before["cities"], "city_id", "left")
+    inserted = log.where(F.col("outcome") == INSERTED).select("hash_slug", "city_name")
+    loaded = after["races"].join(inserted, "hash_slug").selectExpr("race_id", "city_name", "NULL")
+    listed = stored.selectExpr("race_id", "city_name AS listed_city_name", "city_id AS old_city_id").union(loaded)
+    change = """CASE WHEN old_city_id = city_id THEN 'kept' WHEN old_city_id != city_id THEN 'moved'
+        WHEN listed_city_name = city_name THEN 'loaded' ELSE 'redirected' END AS change"""
+    races = with_place(after["races"], after, "left").join(listed, "race_id")
+    return races.selectExpr("hash_slug", "city_name", "state_code", "listed_city_name", change)

@@ -9,14 +9,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from largada.jobs import maintenance
-from largada.jobs.crawl import CRAWLED_CARDS, PREVIEW_LENGTH, first_records, ingest_crawls
+from largada.jobs import maintenance, merges
+from largada.jobs.corrections import apply_corrections
+from largada.jobs.crawl import CRAWLED_CARDS, PREVIEW_LENGTH, ingest_crawls
 from largada.jobs.export import publish_export
+from largada.jobs.extract import extract_crawls
 from largada.jobs.load_races import DELIVERED_RECORDS, load_races
 from largada.jobs.load_results import load_feed, retry_waiting
+from largada.jobs.quarantine import quarantine_rows
 from largada.jobs.setup import set_up
-from largada.operators.cards import crawl_records
-from largada.operators.walk import DEFAULT_PAGE_LIMIT, Walk, crawl_stops
+from largada.operators.walk import DEFAULT_PAGE_LIMIT, Walk
 from largada.plans.catalog import named_queries
 from largada.schema import EXTRACTED_RECORDS
 from largada.session import build_session
@@ -25,11 +27,12 @@ from largada.sources.page_files import read_page_files
 from largada.sources.store import Store
 from largada.sources.tables import read_table
 from largada.streaming import leaderboard, loads, monitors
+from largada.streaming.buckets import DEFAULT_BUCKETS
 from largada.streaming.sources import read_stream
 
 type Command = Callable[[SparkSession, Namespace], None]
 
-PREVIEW_COLUMNS = ("race_name", "city_name", "state_code", "date_text", "total_finishers", "distances", "outcome")
+RUNS_SHOWN = 3
 
 
 def setup(spark: SparkSession, options: Namespace) -> None:
@@ -39,9 +42,8 @@ def setup(spark: SparkSession, options: Namespace) -> None:
 
 def extract(spark: SparkSession, options: Namespace) -> None:
     """Write the race records of captured pages, and where each crawl stopped, without loading them."""
-    pages, walk, site = _pages(spark, options), _walk(options), _site(options)
-    crawl_stops(pages, walk, site).write.parquet(f"{options.output}/stops")
-    crawl_records(pages, walk, site).write.parquet(f"{options.output}/records")
+    extraction = extract_crawls(_pages(spark, options), _walk(options), f"{options.output}/stops", _site(options))
+    extraction.records.write.parquet(f"{options.output}/records")
 
 
 def crawl(spark: SparkSession, options: Namespace) -> None:
@@ -50,8 +52,11 @@ def crawl(spark: SparkSession, options: Namespace) -> None:
     store, unique_state_names = Store(spark, options.store), not options.any_state_code
     run = ingest_crawls(store, pages, _walk(options), _site(options), state_names, unique_state_names)
     print(f"inserted: {run.load.inserted}, skipped: {run.load.skipped}")
-    preview = first_records(run.load.log).select("crawl_id", "ordinal", *PREVIEW_COLUMNS)
-    preview.orderBy("crawl_id", "ordinal").show(PREVIEW_LENGTH, truncate=40)
+    for name, report in {"runs": run.summary(), "pages": run.pages, "previews": run.previews}.items():
+        if options.report:
+            report.write.parquet(f"{options.report}/{name}")
+        else:
+            report.orderBy(*report.columns[:2]).show(RUNS_SHOWN * PREVIEW_LENGTH, truncate=False)
 
 
 def load_records(spark: SparkSession, options: Namespace) -> None:
@@ -94,6 +99,27 @@ def repair_results(spark: SparkSession, options: Namespace) -> None:
     print("removed:", maintenance.repair_results(Store(spark, options.store)).count())
 
 
+def correct_results(spark: SparkSession, options: Namespace) -> None:
+    """Overwrite stored results with corrected finisher lines, keeping the old values in result_history."""
+    feed = read_table(spark, options.source, "result_feed")
+    print("values replaced:", apply_corrections(Store(spark, options.store), feed).count())
+
+
+def merge_cities(spark: SparkSession, options: Namespace) -> None:
+    """Merge cities that differ only by case, spacing or accents; later loads follow suit."""
+    print("merged:", merges.merge_city_spellings(Store(spark, options.store)).count())
+
+
+def merge_races(spark: SparkSession, options: Namespace) -> None:
+    """Fold races of one day and city with similar names into one, with their modalities and results."""
+    merges.merge_races(Store(spark, options.store)).groupBy("table_name", "change").count().show()
+
+
+def quarantine(spark: SparkSession, options: Namespace) -> None:
+    """Move rows that break a constraint, and all that depend on them, to the quarantined_* tables."""
+    quarantine_rows(Store(spark, options.store)).groupBy("table_name", "reason").count().show()
+
+
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the tables that loads have appended to as evenly sized files."""
     print("compacted:", ", ".join(maintenance.compact(Store(spark, options.store))) or "nothing")
@@ -111,9 +137,9 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         "pages": ("listing_pages", partial(loads.ingest_page_stream, site=site, state_names=state_names)),
         "records": ("race_records", partial(loads.load_record_stream, state_names=state_names)),
         "results": ("result_feed", loads.load_result_stream),
-        "leaderboard": ("result_feed", leaderboard.keep_leaderboard),
+        "leaderboard": ("result_feed", partial(leaderboard.keep_leaderboard, buckets=options.buckets)),
         "fetch-health": ("listing_pages", partial(monitors.watch_fetches, site=site)),
-        "feed-sessions": ("result_feed", monitors.watch_feed_sessions),
+        "feed-sessions": ("result_feed", partial(monitors.watch_feed_sessions, buckets=options.buckets)),
     }[options.job]
     rows = read_stream(spark, options.source, input_name, options.batch_bytes)
     start(rows, Store(spark, options.store), every=options.every).awaitTermination()
@@ -157,7 +183,8 @@ def build_parser() -> ArgumentParser:
 
     add(setup, store)
     add(extract, source, site, walk).add_argument("--output", required=True, help="a new folder")
-    add(crawl, source, store, site, walk, lookup, rule)
+    crawls = add(crawl, source, store, site, walk, lookup, rule)
+    crawls.add_argument("--report", help="a new folder for the totals, page progress and preview of every run")
     records = add(load_records, source, store, lookup, rule)
     records.add_argument("--extracted", action="store_true", help="the source is the records folder of extract")
     add(load_results, source, store)
@@ -165,6 +192,10 @@ def build_parser() -> ArgumentParser:
     add(refresh_finishers, source, store)
     add(enrich_holidays, source, store)
     add(repair_results, store)
+    add(correct_results, source, store)
+    add(merge_cities, store)
+    add(merge_races, store)
+    add(quarantine, store)
     add(compact, store)
     add(export, store).add_argument("--output", required=True, help="location of the export")
 
@@ -172,6 +203,7 @@ def build_parser() -> ArgumentParser:
     streams.add_argument("job", choices=["pages", "records", "results", "leaderboard", "fetch-health", "feed-sessions"])
     streams.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     streams.add_argument("--batch-bytes", type=int, help="most input bytes per micro-batch")
+    streams.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="folders of a live view of the feed")
 
     queries = add(query, result)
     queries.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")

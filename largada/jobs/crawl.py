@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from largada.jobs.extract import report_aborts
 from largada.jobs.load_races import RaceLoad, RecordSource
-from largada.operators.admission import INSERTED
+from largada.operators.admission import DUPLICATE, INSERTED
 from largada.operators.cards import CARD_IN_CRAWL, PAGE_IN_CRAWL, page_records
-from largada.operators.groups import top_k
-from largada.operators.walk import Walk, crawl_stops, walked_pages
+from largada.operators.groups import running_totals, top_k
+from largada.operators.walk import Walk, crawl_stops, walked_fetches, walked_pages
+from largada.session import side_by_side
 from largada.site import DEFAULT_SITE, Site
 from largada.sources.store import Store
 
-logger = logging.getLogger(__name__)
-
 CRAWLED_CARDS = RecordSource(CARD_IN_CRAWL, "card_log")
 CRAWL_LOG = "crawl_log"
+PAGE_LOG = "page_log"
+PREVIEWS = "previews"
 PREVIEW_LENGTH = 15
+PREVIEW_COLUMNS = (
+    *("crawl_id", "ordinal", "race_name", "url", "slug", "raw_city_name AS city_name", "raw_state_code AS state_code"),
+    *("race_day", "race_month", "race_year", "total_finishers", "distances", "outcome"),
+)
 
 
 class CrawlRun(NamedTuple):
-    """A published run: its load, and where the walk ended in each crawl."""
+    """A published run: its load, and what it added to ``crawl_log``, ``page_log`` and ``previews``."""
 
     load: RaceLoad
     stops: DataFrame
+    pages: DataFrame
+    previews: DataFrame
 
     def summary(self) -> DataFrame:
         """Per crawl: pages read, and records extracted, inserted and skipped; zeros if nothing was read."""
@@ -50,18 +57,43 @@ def ingest_crawls(
     """Walk every crawl, parse its cards and load the new races.
 
     Crawls count as consecutive runs by ascending ``crawl_id``. Cutting a load anywhere changes no outcome,
-    so all of them go in as one. ``crawl_log`` keeps where each crawl stopped, aborted ones included.
+    so all of them go in as one. ``crawl_log`` keeps where each crawl stopped, aborted ones included,
+    ``page_log`` its progress page by page, and ``previews`` its first records.
     """
     change = store.begin()
     stops = change.append(CRAWL_LOG, crawl_stops(pages, walk, site))
-    if walk.errors_abort and (aborted := stops.where("aborted").count()):
-        logger.warning("%d crawls were aborted by an HTTP error; %s names their pages", aborted, CRAWL_LOG)
     records = page_records(walked_pages(pages, walk, stops), PAGE_IN_CRAWL, site)
     load = RaceLoad.decide(change, records, CRAWLED_CARDS, state_names, unique_state_names)
-    load.publish()
-    return CrawlRun(load, stops)
+    page_log, previews, *_ = side_by_side(
+        store.spark,
+        lambda: change.append(PAGE_LOG, _page_log(walked_fetches(pages, walk, stops), stops, load.log)),
+        lambda: change.append(PREVIEWS, first_records(load.log).selectExpr(*PREVIEW_COLUMNS)),
+        lambda: report_aborts(stops, walk, CRAWL_LOG),
+        load.write,
+    )
+    change.commit()
+    return CrawlRun(load, stops, page_log, previews)
 
 
 def first_records(records: DataFrame, length: int = PREVIEW_LENGTH) -> DataFrame:
     """The first records of each crawl, numbered from 1 in ``ordinal``, for a look at what a run saw."""
     return top_k(records, ["crawl_id"], ["page_no", "pos"], length, "ordinal")
+
+
+def _page_log(read: DataFrame, stops: DataFrame, log: DataFrame) -> DataFrame:
+    """Each page that was read or stopped at, with its ``page_status`` and what became of its records."""
+    stopped = stops.select("crawl_id", "stop_page", "stop_reason").dropna()
+    pages = read.selectExpr(*PAGE_IN_CRAWL, "'read' AS page_status").union(stopped)
+    outcome = F.col("outcome")
+    counted = (
+        pages.unionByName(log.selectExpr(*PAGE_IN_CRAWL, "'read' AS page_status", "outcome"), allowMissingColumns=True)
+        .groupBy(*pages.columns)
+        .agg(
+            F.count(outcome).alias("records"),
+            F.count_if(outcome == INSERTED).alias("inserted"),
+            F.count_if(outcome == DUPLICATE).alias("duplicates"),
+            F.count_if(~outcome.isin(INSERTED, DUPLICATE)).alias("rejected"),
+        )
+    )
+    totalled = running_totals(counted, "crawl_id", "page_no", "records")
+    return totalled.select(*pages.columns, "records", "running_total", "inserted", "duplicates", "rejected")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from largada.operators.admission import INSERTED, decide_outcomes
-from largada.operators.dimensions import ids_by_key, merge_cities, merge_dates, merge_states
+from largada.operators.dimensions import ids_by_key, merge_cities, merge_dates, merge_states, respell_cities
 from largada.operators.numbering import number_slots, with_slots
 from largada.operators.records import MISSING_SLUG, check, last_per_distance, with_state_names
 from largada.schema import CALENDAR_DATES, CITIES, STATES, Table
@@ -23,6 +23,10 @@ from largada.sources.workspace import Workspace
 logger = logging.getLogger(__name__)
 
 LOADED_TABLES = ("states", "cities", "calendar_dates", "races", "modalities")
+# A store that has this table keeps one city per state for all spellings of a name.
+MERGED_CITIES = "merged_cities"
+# The log keeps these fields as they came, since a fallback may replace them.
+RAW_FIELDS = {"raw_state_code": "state_code", "raw_city_name": "city_name"}
 
 
 class RecordSource(NamedTuple):
@@ -69,7 +73,8 @@ class RaceLoad:
 
         def write_log() -> DataFrame:
             with Workspace(change.spark, "load") as workspace:
-                checked = workspace.keep(with_state_names(check(records), names))
+                traced = records.withColumns({raw: F.col(name) for raw, name in RAW_FIELDS.items()})
+                checked = with_state_names(check(traced), names)
                 decided = decide_outcomes(checked, source.order, change.base, names, workspace, unique_state_names)
                 return change.append(source.log_table, _log_rows(decided))
 
@@ -77,6 +82,8 @@ class RaceLoad:
         accepted, totals = number_slots(log, F.zeroifnull(F.max(F.array_size("modalities"))).alias("longest_list"))
         id_counts = dict.fromkeys(LOADED_TABLES, totals.span) | {"modalities": totals.span * totals.longest_list}
         first_ids = {name: change.reserve_ids(name, count) for name, count in id_counts.items()}
+        if MERGED_CITIES in change.base:
+            accepted = Workspace(change.spark, "spellings").keep(respell_cities(accepted, source.order, change.base))
         return cls(change, log, accepted, totals.numbered, totals.others, first_ids, totals.longest_list)
 
     def write_states(self) -> DataFrame:
@@ -152,4 +159,5 @@ def _log_rows(decided: DataFrame) -> DataFrame:
             "modalities": F.when(is_inserted, last_per_distance(F.col("items"))),
         }
     )
-    return with_slots(logged.drop("items", "fault"), is_inserted)
+    slotted = with_slots(logged, is_inserted)
+    return slotted.select(*slotted.drop("items", "fault", *RAW_FIELDS).columns, *RAW_FIELDS)

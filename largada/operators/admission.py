@@ -13,6 +13,7 @@ Given that, the first rule is a minimum per slug.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from largada.functions.places import UNKNOWN_NAME
 from largada.operators.groups import lookup_table, semi_join
 from largada.operators.records import MISSING_SLUG
+from largada.session import side_by_side
 from largada.sources.tables import Tables
 from largada.sources.workspace import Workspace
 
@@ -55,14 +57,15 @@ def decide_outcomes(
     """Add ``outcome`` to checked records that carry their ``state_name``.
 
     The first that applies: missing_slug, duplicate, state_name_conflict, the record's own fault, inserted.
-    The records are read several times, so they should be a written table.
+    The records are computed once, into the workspace.
     """
     arrival = _Arrival(order)
+    checked, holders = side_by_side(
+        checked.sparkSession, partial(workspace.keep, checked), partial(_stored_holders, tables["states"], state_names)
+    )
     # Only stored races that the load mentions go on, so a small load never shuffles a large store.
     stored = workspace.keep(semi_join(tables["races"].select("hash_slug"), checked, ["hash_slug"]))
-    conflicts = F.lit(False)
-    if unique_state_names:
-        conflicts = _fallback_name_conflicts(checked, arrival, stored, tables["states"], state_names)
+    conflicts = _fallback_name_conflicts(checked, arrival, stored, holders) if unique_state_names else F.lit(False)
 
     acceptable = checked.where(F.col("fault").isNull() & ~conflicts)
     claimants = acceptable.select("hash_slug", arrival.key.alias("claim"))
@@ -83,12 +86,9 @@ def decide_outcomes(
     return checked.join(claims, "hash_slug", "left").select(*checked.columns, outcome.alias("outcome"))
 
 
-def _fallback_name_conflicts(
-    checked: DataFrame, arrival: _Arrival, stored: DataFrame, states: DataFrame, state_names: DataFrame
-) -> Column:
+def _fallback_name_conflicts(checked: DataFrame, arrival: _Arrival, stored: DataFrame, holders: Row) -> Column:
     """The condition under which a record finds the fallback name taken by another code."""
     code, is_unknown = F.col("state_code"), F.col("state_name") == UNKNOWN_NAME
-    holders = _stored_holders(states, state_names)
     if holders.several_unknown:
         return is_unknown
 

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from largada.functions.dates import calendar_parts
+from largada.functions.text import folded_name
 from largada.operators.groups import lookup_table
+from largada.sources.tables import Tables
 
 
 def ids_by_key(table: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
@@ -41,6 +43,18 @@ def merge_cities(cities: DataFrame, inserted: DataFrame, first_id: int) -> DataF
     )
 
 
+def respell_cities(inserted: DataFrame, order: Sequence[str], tables: Tables) -> DataFrame:
+    """Give each record's city the spelling, up to case, spacing and accents, that its state has or gets first."""
+    key, folded = ["state_code", "folded"], {"folded": folded_name("city_name")}
+    stored = tables["cities"].join(ids_by_key(tables["states"], ["state_code"], "state_id"), "state_id")
+    # Stored cities have no arrival, and null sorts first.
+    offers = inserted.select("state_code", "city_name", F.struct(*order).alias("arrival"))
+    offers = offers.unionByName(stored.select("state_code", "city_name"), allowMissingColumns=True)
+    first = F.min(F.struct("arrival", "city_name"))["city_name"].alias("city_name")
+    spellings = lookup_table(offers.withColumns(folded), key, first)
+    return inserted.withColumns(folded).drop("city_name").join(spellings, key).drop("folded")
+
+
 def merge_dates(calendar_dates: DataFrame, inserted: DataFrame, first_id: int) -> DataFrame:
     """A loaded date gets its weekday put right and keeps all else, above all a holiday flag set by hand.
 

@@ -8,17 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from largada.analytics.listings import never_loaded
-from largada.analytics.load_reports import additions_per_delivery, outcomes_per_state, row_counts
+from largada.analytics.load_reports import (
+    additions_per_delivery,
+    city_moves,
+    fallbacks_used,
+    outcomes_per_state,
+    row_counts,
+)
 from largada.functions.dates import iso_weekday
-from largada.jobs.crawl import CRAWLED_CARDS, ingest_crawls
+from largada.jobs.crawl import CRAWLED_CARDS, CrawlRun, ingest_crawls
 from largada.jobs.load_races import DELIVERED_RECORDS, LOADED_TABLES, RaceLoad, load_races
+from largada.jobs.merges import merge_city_spellings
 from largada.jobs.setup import set_up
 from largada.operators.groups import stack
 from largada.operators.records import check, normalize, with_state_names
 from largada.operators.walk import Walk
 from largada.plans.copies import RACE_DESCRIPTION, added_races, empty_store, working_copy
 from largada.schema import STORE_TABLES
-from largada.sources.store import Store, open_tables
+from largada.sources.store import Snapshot, Store, open_tables
 from largada.sources.tables import spread
 
 
@@ -41,10 +48,12 @@ def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: parse each crawl's first two pages, load the new races, and count what happened."""
-    tables = open_tables(spark, data_dir)
-    store = working_copy(tables, LOADED_TABLES)
-    run = ingest_crawls(store, tables["listing_pages"], Walk.bounded(), state_names=tables["state_names"])
-    return run.summary()
+    return _run_main_job(spark, data_dir).summary()
+
+
+def crawl_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page log that the main job writes: each run's progress, and what each of its pages loaded."""
+    return _run_main_job(spark, data_dir).pages
 
 
 def backfill_full_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +94,20 @@ def load_race_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.log.select("seq", "hash_slug", "outcome")
 
 
+def trace_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all race records, and list from the log each state code and city name that a fallback replaced."""
+    return fallbacks_used(_begin_load(spark, data_dir).publish()[DELIVERED_RECORDS.log_table])
+
+
+def merge_city_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the spellings of cities, then load all race records, and say which city each race ends up in."""
+    given = open_tables(spark, data_dir)
+    store = working_copy(given, LOADED_TABLES)
+    merge_city_spellings(store)
+    load = load_races(store, given["race_records"], state_names=given["state_names"])
+    return city_moves(given, store.snapshot(), load.log)
+
+
 def load_any_state_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load without losing a race to an unknown state code, and count the outcomes per code."""
     load = _begin_load(spark, data_dir, unique_state_names=False)
@@ -135,7 +158,7 @@ def upsert_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state table as a load leaves it, with what happened to each row."""
     load = _begin_load(spark, data_dir, ["states", "races"])
     states = load.write_states()
-    load.change.commit()
+    _commit_without_log(load)
     return states.select("state_code", "state_name", "change", "state_id")
 
 
@@ -143,7 +166,7 @@ def upsert_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city table as a load leaves it, with the new cities marked."""
     load = _begin_load(spark, data_dir, ["states", "cities", "races"])
     cities = load.write_cities()
-    states = load.change.commit()["states"]
+    states = _commit_without_log(load)["states"]
     return cities.join(states, "state_id", "left").select("city_name", "state_code", "is_new", "city_id")
 
 
@@ -151,7 +174,7 @@ def upsert_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar as a load leaves it, with what happened to each row."""
     load = _begin_load(spark, data_dir, ["states", "calendar_dates", "races"])
     dates = load.write_dates()
-    load.change.commit()
+    _commit_without_log(load)
     return dates.select(
         "cal_date", "cal_day", "cal_month", "cal_year", "day_of_week", "is_holiday", "change", "date_id"
     )
@@ -165,11 +188,13 @@ def insert_races(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_modalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modalities that a load adds, with the number of list items that went into each."""
+    """The modalities that a load adds, as read back, with the number of list items that went into each."""
     load = _begin_load(spark, data_dir)
-    load.publish()
-    modalities = load.accepted.select("hash_slug", F.inline("modalities"))
-    return modalities.selectExpr("hash_slug", "smallint(distance)", "int(finishers)", "items")
+    loaded = load.publish()
+    modalities, races = (loaded.added_since(load.change.base, name) for name in ("modalities", "races"))
+    attempts = load.accepted.select("hash_slug", F.inline("modalities")).drop("finishers")
+    written = modalities.join(races, "race_id").join(attempts, ["hash_slug", "distance"], "left")
+    return written.select("hash_slug", "distance", "finishers", "items")
 
 
 def never_loaded_races(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,6 +202,18 @@ def never_loaded_races(spark: SparkSession, data_dir: str) -> DataFrame:
     return never_loaded(_begin_load(spark, data_dir, ["states", "races"]).log)
 
 
+def _run_main_job(spark: SparkSession, data_dir: str) -> CrawlRun:
+    tables = open_tables(spark, data_dir)
+    store = working_copy(tables, LOADED_TABLES)
+    return ingest_crawls(store, tables["listing_pages"], Walk.bounded(), state_names=tables["state_names"])
+
+
+def _commit_without_log(load: RaceLoad) -> Snapshot:
+    """Publish dimensions alone. The log would claim races that were never written."""
+    load.change.forget(DELIVERED_RECORDS.log_table)
+    return load.change.commit()
+
+
 def _begin_load(
     spark: SparkSession, data_dir: str, names: Sequence[str] = LOADED_TABLES, unique_state_names: bool = True
 ) -> RaceLoad:

@@ -3,7 +3,7 @@
 They take it that no stored state bears the fallback name yet.
 """
 
-from largada.plans.common_sql import CHECKED_RECORDS
+from largada.plans.common_sql import CHECKED_RECORDS, name_key, stripped
 
 # "decided" has every checked record with its outcome, and "inserted" those that became races.
 DECIDED_RECORDS = f"""{CHECKED_RECORDS},
@@ -128,3 +128,41 @@ SELECT hash_slug, arg_max(slug, seq) AS slug, count(*) AS attempts, min(seq) AS
 FROM decided ANTI JOIN races USING (hash_slug) ANTI JOIN inserted USING (hash_slug)
 WHERE outcome <> 'missing_slug' GROUP BY hash_slug
 """
+
+TRACE_FALLBACKS = f"""
+WITH {DECIDED_RECORDS},
+placed AS (
+    SELECT r.*, hash_slug, outcome FROM race_records r JOIN decided USING (seq)
+    WHERE outcome NOT IN ('missing_slug', 'duplicate')
+)
+SELECT seq, 'state_code' AS field, state_code AS raw_value, 'NI' AS used_value, hash_slug, outcome
+FROM placed WHERE state_code IS NULL OR length(replace({stripped("state_code")}, 'ß', 'SS')) <> 2
+UNION ALL
+SELECT seq, 'city_name', city_name, 'Não informado', hash_slug, outcome
+FROM placed WHERE coalesce({stripped("city_name")}, '') = '' AND outcome <> 'state_name_conflict'
+"""
+
+MERGE_CITY_VARIANTS = f"""
+WITH {DECIDED_RECORDS},
+counted AS (
+    SELECT *, strip_accents({name_key("city_name")}) AS folded,
+        (SELECT count(*) FROM races r WHERE r.city_id = c.city_id) AS race_count
+    FROM cities c LEFT JOIN states USING (state_id)
+),
+city AS (
+    SELECT *, first(city_id) OVER busiest AS main_id, first(city_name) OVER busiest AS main_name FROM counted
+    WINDOW busiest AS (PARTITION BY state_id, folded ORDER BY race_count DESC, city_id)
+),
+added AS (
+    SELECT *, first(city_name) OVER (PARTITION BY state_code, folded ORDER BY seq) AS first_name
+    FROM (SELECT *, strip_accents({name_key("city_name")}) AS folded FROM inserted)
+        LEFT JOIN (SELECT DISTINCT state_code, folded, main_name FROM city) USING (state_code, folded)
+)
+SELECT hash_slug, main_name AS city_name, state_code, city.city_name AS listed_city_name,
+    CASE WHEN main_id <> city_id THEN 'moved' ELSE 'kept' END AS change
+FROM races LEFT JOIN city USING (city_id)
+UNION ALL
+SELECT hash_slug, coalesce(main_name, first_name), state_code, city_name,
+    CASE WHEN coalesce(main_name, first_name) = city_name THEN 'loaded' ELSE 'redirected' END
+FROM added
+"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from largada.jobs.corrections import apply_corrections
 from largada.jobs.load_races import load_races
-from largada.jobs.load_results import TABLES_NEEDED, ResultLoad, load_feed, retry_waiting
+from largada.jobs.load_results import LINE_LOG, TABLES_NEEDED, ResultLoad, load_feed, retry_waiting
 from largada.operators.result_lines import check_lines
 from largada.plans.copies import working_copy
 from largada.schema import STORE_TABLES
@@ -42,6 +43,7 @@ def upsert_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category table as a load leaves it, with the results that each category gains."""
     load = _begin_load(spark, data_dir)
     categories = load.write_categories()
+    load.change.forget(LINE_LOG)
     load.change.commit()
     return categories.select("category_name", "is_new", "new_results", "category_id")
 
@@ -55,6 +57,12 @@ def retry_waiting_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return retry_waiting(store).log.select("line_id", "distance", "bib_number", "outcome")
 
 
+def apply_result_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the latest finisher lines into the stored results, and list every value that this replaces."""
+    tables = open_tables(spark, data_dir)
+    return apply_corrections(working_copy(tables, TABLES_NEEDED), tables["result_feed"])
+
+
 def _begin_load(spark: SparkSession, data_dir: str) -> ResultLoad:
     tables = open_tables(spark, data_dir)
     return ResultLoad.decide(working_copy(tables, TABLES_NEEDED).begin(), tables["result_feed"])

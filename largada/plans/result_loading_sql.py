@@ -69,3 +69,17 @@ SELECT line_id, distance, bib_number, outcome
 FROM (WITH races AS (FROM all_races), modalities AS (FROM all_modalities), {DECIDED_LINES} FROM decided_line)
     SEMI JOIN waiting USING (line_id)
 """
+
+APPLY_RESULT_CORRECTIONS = f"""
+WITH {DECIDED_LINES},
+counting AS (
+    FROM checked_line JOIN categories USING (category_name) WHERE fault IS NULL
+    QUALIFY row_number() OVER (PARTITION BY modality_id, category_id, bib_number ORDER BY scraped_at DESC, line_id DESC) = 1
+)
+""" + " UNION ALL ".join(
+    f"""
+    SELECT result_id, '{field}' AS field, r.{field}::VARCHAR AS old_value, l.{field}::VARCHAR AS new_value, line_id
+    FROM race_results r JOIN counting l USING (modality_id, category_id, bib_number)
+    WHERE l.{field} IS NOT NULL AND l.{field} IS DISTINCT FROM r.{field}"""
+    for field in ("overall_pos", "athlete_name", "team", "pace_s", "finish_s", "gap_s")
+)

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from largada.analytics import listings, times
 from largada.jobs import maintenance
+from largada.jobs.merges import merge_races
+from largada.jobs.quarantine import quarantine_rows
 from largada.operators import audits
 from largada.plans.copies import working_copy
+from largada.schema import STORE_TABLES
 from largada.sources.store import open_tables
 
 
@@ -79,3 +82,13 @@ def remove_double_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take results that were stored twice out of the table, and list them with the row that stays."""
     store = working_copy(open_tables(spark, data_dir), ["race_results"])
     return maintenance.repair_results(store).select("result_id", "kept_id", "identical")
+
+
+def merge_duplicate_races(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold races that were stored twice under similar names, and list every row that this removes or moves."""
+    return merge_races(working_copy(open_tables(spark, data_dir), ["races", "modalities", "race_results"]))
+
+
+def quarantine_broken_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set apart every row that breaks a constraint or depends on one that does, and list them with the reason."""
+    return quarantine_rows(working_copy(open_tables(spark, data_dir), STORE_TABLES))

@@ -40,6 +40,10 @@ def test_a_store_from_set_up_to_export(spark, run, tmp_path):
     assert "inserted: 0, skipped: 0" in run(f"retry-results {store}")
     run(f"stream results {feed} {store}")
     assert "removed: 0" in run(f"repair-results {store}")
+    assert "values replaced: 0" in run(f"correct-results {feed} {store}")
+    assert "merged: 0" in run(f"merge-cities {store}")
+    assert "removed" not in run(f"merge-races {store}")
+    assert "reason" in run(f"quarantine {store}")
     assert "newly flagged: 1" in run(f"enrich-holidays --source {tmp_path}/holidays.parquet {store}")
     assert "races" in run(f"compact {store}")
     assert "[{5, 9}, {10, 1}]" in run(f"query race_catalog --data {tmp_path}/store")
@@ -60,3 +64,16 @@ def test_extracting_from_html_files(spark, run, tmp_path):
 
     run(f"setup --store {tmp_path}/store")
     assert "inserted: 1" in run(f"load-records --extracted --source {tmp_path}/out/records --store {tmp_path}/store")
+
+
+def test_every_run_gets_its_own_preview_and_page_progress(spark, run, tmp_path):
+    cards = ["".join(card(f"race-{page_no}-{n}") for n in range(10)) for page_no in (1, 2)]
+    pages = [page(10 * crawl_id + n, html, crawl_id, n) for crawl_id in (1, 2) for n, html in enumerate(cards, 1)]
+    write_tables(tmp_path, listing_pages=pages)
+    run(f"setup --store {tmp_path}/store")
+    run(f"crawl --source {tmp_path}/listing_pages.parquet --store {tmp_path}/store --report {tmp_path}/report")
+    runs, progress, previews = (spark.read.parquet(f"{tmp_path}/report/{n}") for n in ("runs", "pages", "previews"))
+    assert sorted(runs.collect()) == [(1, 2, 20, 20, 0), (2, 2, 20, 0, 20)]
+    assert sorted(progress.where("crawl_id = 2").collect()) == [(2, n, "read", 10, 10 * n, 0, 10, 0) for n in (1, 2)]
+    last = previews.where("ordinal >= 15").collect()
+    assert [(row.slug, row.url.endswith("/evento/race-2-4/")) for row in last] == [("race-2-4", True)] * 2

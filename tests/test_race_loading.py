@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from largada.analytics.load_reports import fallbacks_used
 from largada.analytics.races import catalog
 from largada.jobs.crawl import CRAWL_LOG, ingest_crawls
 from largada.jobs.load_races import LOADED_TABLES, RaceLoad, load_races
@@ -215,3 +216,33 @@ def test_backfill_reports_aborted_crawls_and_is_repeatable(store):
     assert store.snapshot()[CRAWL_LOG].where("aborted").select("crawl_id", "stop_page").collect() == [(1, 1)]
     assert ingest_crawls(store, pages, Walk.full()).load.inserted == 0
     assert store.snapshot()["races"].select("slug").collect() == [("b",)]
+
+
+@for_queries("crawl_run_log")
+def test_the_page_log_follows_each_run(answer, data_dir):
+    fetches = sorted(read_rows(data_dir, "listing_pages"), key=lambda fetch: fetch["fetch_id"])
+    captured = {(fetch["crawl_id"], fetch["page_no"]): fetch for fetch in fetches}
+    log, expected = slow_load(data_dir, records_of(pages_walked(fetches, 2)))[0], []
+    for crawl_id in {fetch["crawl_id"] for fetch in fetches}:
+        total = 0
+        for page_no in (1, 2):
+            own = [row["outcome"] for row in log if (row["crawl_id"], row["page_no"]) == (crawl_id, page_no)]
+            fault, total = fault_of(captured.get((crawl_id, page_no))), total + len(own)
+            loaded = own.count("inserted"), own.count("duplicate")
+            expected.append((crawl_id, page_no, fault or "read", len(own), total, *loaded, len(own) - sum(loaded)))
+            if fault:
+                break
+    assert sorted(answer.collect()) == sorted(expected)
+
+
+def test_the_log_keeps_what_a_fallback_replaced(store):
+    places = [(" Sul", " "), (None, "Campinas"), ("ni", None), ("XX", "")]
+    done = load(store, [record(seq, f"race-{seq}", code, city_name=city) for seq, (code, city) in enumerate(places)])
+    assert outcomes(done) == ["inserted"] * 3 + ["state_name_conflict"]
+    assert done.log.orderBy("seq").select("raw_state_code", "raw_city_name").collect() == places
+    assert sorted(row[:4] for row in fallbacks_used(done.log).collect()) == [
+        (0, "city_name", " ", FALLBACK),
+        (0, "state_code", " Sul", "NI"),
+        (1, "state_code", None, "NI"),
+        (2, "city_name", None, FALLBACK),
+    ]
