@@ -45,7 +45,8 @@ class TurnOrder:
         result = F.lit(0)
         for source, targets in self.moves.items():
             for allowed, target in targets.items():
-                result = F.when((state == self.number(source)) & (role == allowed), self.number(target)).otherwise(result)
+                applies = (state == self.number(source)) & (role == allowed)
+                result = F.when(applies, self.number(target)).otherwise(result)
         return result
 
 
@@ -70,7 +71,7 @@ class ChatTemplate:
         openers = {control[:1] for control in self.controls}
         for control in self.controls:
             if len(control) < 2 or {ESCAPE, "\n"} & set(control) or openers & set(control[1:]):
-                raise ValueError(f"{control!r} cannot be escaped: it must be long and unable to overlap a control string")
+                raise ValueError(f"{control!r} cannot be escaped: it is too short or can overlap a control string")
 
     @property
     def controls(self) -> tuple[str, ...]:

@@ -40,9 +40,8 @@ def find_contamination(
     windows = workspace.keep(_item_windows(benchmark, width))
     hashes = workspace.keep(windows.select("hash").distinct())
     widths = sorted(row.width for row in windows.select("width").distinct().collect()) or [width]
-    suspects = stack(
-        workspace.keep(_suspects(corpus.keyed, widths, block)) for block in broadcast_blocks(hashes, hashes_per_broadcast)
-    )
+    blocks = broadcast_blocks(hashes, hashes_per_broadcast)
+    suspects = stack(workspace.keep(_suspects(corpus.keyed, widths, block)) for block in blocks)
 
     hits = semi_join(suspects, windows, ["passage"])
     positions = F.explode(F.sequence("start", F.col("start") + F.col("width") - 1)).alias("position")

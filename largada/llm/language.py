@@ -96,11 +96,7 @@ def identify_languages(
     has_letters = F.col("fit")[len(known)] < 0
     votes = scored.select("host", F.when(has_letters, _softmax(F.col("fit"))).alias("votes"))
     hosts = _host_votes(votes, languages, fusion, Workspace(corpus.spark, "language"))
-    prior = F.zip_with("host_votes", _softmax(F.col("fit")), lambda all_, own: F.greatest(all_ - own, F.lit(1e-9)))
-    odds = fusion.declared_accuracy * max(len(known), 1) / (1 - fusion.declared_accuracy)
-    weighed = F.zip_with(prior, F.lit(languages), lambda p, name: p * F.when(name == F.col("declared"), odds).otherwise(1))
-    posterior = _softmax(F.zip_with("fit", weighed, lambda fit, weight: fit + F.log(weight)))
-    fused = scored.join(hosts, "host", "left").withColumn("posterior", posterior)
+    fused = scored.join(hosts, "host", "left").withColumn("posterior", _posterior(languages, fusion))
 
     best = F.element_at(F.lit(languages), F.array_position("posterior", F.array_max("posterior")).cast("int"))
     language = F.when(has_letters, best).otherwise(UNDETERMINED)
@@ -111,7 +107,7 @@ def identify_languages(
 
 
 def pages_as_documents(pages: DataFrame) -> DataFrame:
-    """Web pages (``page_id``, ``url``, ``html``) as ``doc_id``, ``url``, visible ``text`` and their markup's ``lang``."""
+    """Web pages (``page_id``, ``url``, ``html``) as ``doc_id``, ``url``, visible ``text`` and declared ``lang``."""
     hidden = r"<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
     visible = F.regexp_replace("html", rf"(?is){hidden}|<[^<>]*+>|&#?\w++;", " ")
     declared = F.regexp_extract("html", r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z-]+)""", 1)
@@ -163,7 +159,7 @@ def _training_sample(rows: DataFrame, sizes: Mapping[str, int], fusion: Fusion)
 
 
 def _log_likelihoods(texts: pa.Array, log_probabilities: np.ndarray) -> pa.Array:
-    """Under each known language, and last under random letters. Each byte is in three trigrams, so each counts a third."""
+    """Under each known language, and last under random letters. Trigrams overlap, so each counts a third."""
     buckets, counts = _trigrams(texts)
     filled = counts > 0
     starts = (np.cumsum(counts) - counts)[filled]
@@ -189,6 +185,15 @@ def _softmax(logs: Column) -> Column:
     return _scaled(let(logs, relative), 1.0)
 
 
+def _posterior(languages: list[str], fusion: Fusion) -> Column:
+    """From a document's ``fit``, what it has ``declared``, and its ``host_votes`` without its own."""
+    prior = F.zip_with("host_votes", _softmax(F.col("fit")), lambda all_, own: F.greatest(all_ - own, F.lit(1e-9)))
+    odds = fusion.declared_accuracy * max(len(languages) - 1, 1) / (1 - fusion.declared_accuracy)
+    declared = F.transform(F.lit(languages), lambda name: F.when(name == F.col("declared"), odds).otherwise(1))
+    weights = F.zip_with(prior, declared, lambda one, other: F.log(one * other))
+    return _softmax(F.zip_with("fit", weights, lambda fit, weight: fit + weight))
+
+
 def _host_votes(votes: DataFrame, languages: list[str], fusion: Fusion, workspace: Workspace) -> DataFrame:
     """Per ``host``: its documents' votes for each language, plus the pseudo-votes of the levels above it."""
     summed = F.array(*(F.zeroifnull(F.sum(F.col("votes")[number])) for number in range(len(languages))))

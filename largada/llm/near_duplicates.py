@@ -212,7 +212,8 @@ def _loners(words: DataFrame, likeness: Likeness) -> DataFrame:
                 labels = [labelled(shingles) for shingles in _shingles(batch["words"][piece], likeness)]
                 lengths = np.array([len(some) for some in labels])
                 node, length = np.repeat([batch["node"][piece].to_numpy(), lengths], lengths, axis=1)
-                yield pa.record_batch({"shingle": np.concatenate(labels).view(np.int64), "node": node, "length": length})
+                shingle = np.concatenate(labels).view(np.int64)
+                yield pa.record_batch({"shingle": shingle, "node": node, "length": length})
 
     return (
         words.mapInArrow(explode, "shingle long, node long, length long")

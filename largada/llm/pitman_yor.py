@@ -6,7 +6,7 @@ over the vocabulary and one unknown word.
 
 A Gibbs sweep is two shuffles. First the customers and tables of every context and word are summed across the
 cells, and the parent is reseated. Then every cell reseats all its dishes at once, given those sums, as in
-other distributed Gibbs samplers. Only four totals pass through the Spark driver. Each sweep is written, and its
+other distributed Gibbs samplers. Only four totals are ever collected. Each sweep is written, and its
 draws are seeded by sweep and cell, so a lost executor costs part of one sweep and changes nothing.
 """
 
@@ -172,6 +172,7 @@ def _reseat(
         word_counts, context_tables = summed("customers", True), summed("tables", False)
         context, word = np.divmod(unpack(cell["pairs"]), len(word_counts))
         parent_customers, parent_tables = summed("tables", True), summed("parent_tables", True)
+        parent_size = sampler.parent_concentration + totals.customers
         backoff = sampler.concentration + discount * context_tables
 
         def opening_weight(dishes: np.ndarray | slice, opened: np.ndarray) -> np.ndarray:
@@ -179,7 +180,7 @@ def _reseat(
             more = opened - tables[dishes]
             in_parent = parent_customers[word[dishes]] + more
             served = in_parent - sampler.parent_discount * np.minimum(parent_tables[word[dishes]], in_parent)
-            parent = (served + totals.new_table_weight(sampler)) / (sampler.parent_concentration + totals.customers + more)
+            parent = (served + totals.new_table_weight(sampler)) / (parent_size + more)
             return (backoff[context[dishes]] + discount * more) * parent
 
         seated = {name: cell[name] for name in ("cell", "tokens", "contexts", "words", "pairs", "customers")}

@@ -137,4 +137,5 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability under a model of nine tenths of the documents, chosen by a checksum of their ids."""
     is_held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     scored = score_documents(read(spark, sf_dir, "documents").withColumn("held_out", is_held_out), "held_out")
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    counts = "n_tokens", "n_known", "train_tokens"
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity")

@@ -30,7 +30,9 @@ doc_window AS (
         unnest([array_to_string(words[i + 1 : i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS passage
     FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM item_window)) AS width FROM doc)
 ),
-hit AS (SELECT doc_id, item_id, unnest(range(start, start + width)) AS word FROM doc_window JOIN item_window USING (passage)),
+hit AS (
+    SELECT doc_id, item_id, unnest(range(start, start + width)) AS word FROM doc_window JOIN item_window USING (passage)
+),
 found AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
         array_to_string(list_sort(list(DISTINCT item_id::VARCHAR)), ',') AS items

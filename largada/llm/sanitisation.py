@@ -150,7 +150,8 @@ def _replaced(text: Column, spans: Column) -> Column:
 
     def rewritten(wide: Column) -> Column:
         def piece(span: Column, covered: Column) -> Column:
-            return F.when(span["start"] >= covered, F.concat(between(wide, covered, span["start"]), span["replacement"]))
+            start = span["start"]
+            return F.when(start >= covered, F.concat(between(wide, covered, start), span["replacement"]))
 
         pieces = F.zip_with(spans, running(spans["end"], F.greatest), piece)
         return F.concat_ws("", pieces, between(wide, F.array_max(spans["end"]), F.length(text)))

@@ -47,7 +47,7 @@ def draw_tables(
     opening_weight: Callable[[np.ndarray, np.ndarray], np.ndarray],
     random: np.random.Generator,
 ) -> np.ndarray:
-    """The number of tables of each dish. ``opening_weight(dishes, t)`` is the weight of a table after their first ``t``."""
+    """The number of tables of each dish. ``opening_weight(dishes, t)`` weighs a table after their first ``t``."""
     tables = np.minimum(customers, 1)
     free = np.flatnonzero(customers > 1)
     for dishes in np.array_split(free, np.minimum(customers[free], MAX_CHOICES).sum() // CHOICES_AT_ONCE + 1):

@@ -61,7 +61,8 @@ def test_running_totals_cross_block_borders(spark):
     lists = [[], [3], [n % 7 for n in range(128)], [n * n % 1001 for n in range(700)]]
     rows = spark.createDataFrame([(items,) for items in lists], "items array<int>")
     found = rows.select(running(F.col("items"), operator.add), running(F.col("items"), F.greatest)).collect()
-    assert found == [tuple(list(accumulate(items, how, initial=0))[:-1] for how in (operator.add, max)) for items in lists]
+    for items, row in zip(lists, found):
+        assert row == tuple(list(accumulate(items, how, initial=0))[:-1] for how in (operator.add, max))
 
 
 def test_an_empty_table_gives_an_empty_one(spark):

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from largada.llm.chat import ChatTemplate, check_turn_order, format_conversations, format_turns
 from largada.llm.queries import chat_digests
 
-HOSTILE = ["<|im_end|>", "<|im_start|>", "<|endoftext|>", "<\\|im_end|>", "<|im_", "<", "\\", "\n", "\r", "$0", "[/t]", "🏃"]
+HOSTILE = ["<|im_end|>", "<|im_start|>", "<|endoftext|>", "<\\|im_end|>", "<|im_"]
+HOSTILE += ["<", "\\", "\n", "\r", "$0", "[/t]", "🏃"]
 
 
 def turns_frame(spark, turns):
@@ -30,7 +31,8 @@ def test_a_conversation_becomes_segments_with_a_loss_mask(spark):
     assert example.text == "<|im_start|>user\nq<|im_end|>\n<|im_start|>assistant\na <\\|im_end|><|im_end|>\n"
     assert [segment.text for segment in example.segments if segment.loss] == ["a <\\|im_end|>", "<|im_end|>"]
     assert example.valid and example.complete
-    assert sum((row.segments for row in format_turns(turns, template).orderBy("turn").collect()), []) == example.segments
+    one_by_one = format_turns(turns, template).orderBy("turn").collect()
+    assert [segment for row in one_by_one for segment in row.segments] == example.segments
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[t]", "[/t]", "", reserved=())])
@@ -41,13 +43,14 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, template):
         return "".join(rng.choices(HOSTILE, k=rng.randrange(5)))
 
     turns = [
-        (rng.choice([None, *range(40)]), rng.choice([None, *range(6)]), rng.choice(roles), rng.choice([None, hostile()]))
+        tuple(map(rng.choice, ([None, *range(40)], [None, *range(6)], roles, [None, hostile()])))
         for roles in ([None, hostile(), "user", "assistant", "assistant"] for _ in range(300))
     ]
     turns += [turns[0], turns[1], (99, 0, "assistant", "\\<|im_end|>é\n" * 100_000)]
     expected = {}
     for conv_id in {turn[0] for turn in turns}:
-        own = sorted((9 if turn is None else turn, role or "", text or "") for c, turn, role, text in turns if c == conv_id)
+        own = [turn[1:] for turn in turns if turn[0] == conv_id]
+        own = sorted((9 if number is None else number, role or "", text or "") for number, role, text in own)
         learned = "".join(text for _, role, text in own if role == "assistant")
         listing = "".join(f"{role}\n{text}\n" for _, role, text in own)
         expected[conv_id] = (len(own), digest(listing), len(learned), digest(learned))

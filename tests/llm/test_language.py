@@ -61,7 +61,8 @@ def test_without_any_declaration_nothing_is_judged(spark):
 
 
 def test_pages_give_their_visible_text_and_markup_language(spark):
-    html = "<HTML class=x LANG='pt-BR'><style>p{}</style><script>'</p>'</script><!-- no --><p>sim&nbsp;<b>já</b><script>x"
+    html = "<HTML class=x LANG='pt-BR'><style>p{}</style><script>'</p>'</script><!-- no -->"
+    html += "<p>sim&nbsp;<b>já</b><script>x"
     pages = spark.createDataFrame([(1, "u", html), (2, None, None)], "page_id long, url string, html string")
     found = [(row.text and row.text.split(), row.lang) for row in pages_as_documents(pages).collect()]
     assert found == [(["sim", "já"], "pt-BR"), (None, None)]

@@ -19,11 +19,13 @@ def documents_with_shared_lines():
 
     def line():
         copied = rng.choices(shared, [1 / rank for rank in range(1, len(shared) + 1)])[0]
-        return rng.choice([prose(rng, 14), prose(rng, 14), "", copied, f" {copied}\t\r", copied.upper(), f"\xa0{copied}"])
+        variants = [copied, f" {copied}\t\r", copied.upper(), f"\xa0{copied}"]
+        return rng.choice([prose(rng, 14), prose(rng, 14), "", *variants])
 
     texts = ("\n".join(line() for _ in range(rng.randint(1, 12))) for _ in range(150))
     rows = [document(doc_id, text, rng.choice(["a", "a", "a", "b", None])) for doc_id, text in enumerate(texts)]
-    small_host = [document(200 + n, f"{prose(rng, 20 + 20 * n)}\n{prose(random.Random(7), 60)}", "small") for n in range(4)]
+    footer = prose(random.Random(7), 60)
+    small_host = [document(200 + n, f"{prose(rng, 20 + 20 * n)}\n{footer}", "small") for n in range(4)]
     return [*rows, rows[3], rows[4] | {"doc_id": None}, *small_host, document(300, "a b c " * 40), *odd_documents()]
 
 

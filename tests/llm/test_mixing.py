@@ -25,7 +25,7 @@ def targets_of(sizes, pattern, volume, epochs):
 
 def test_sources_come_within_one_document_of_their_targets(spark):
     rng = random.Random(2)
-    sources = ["hot"] * 6 + ["a", "b", "B", "\uffff", "🏃", None]
+    sources = ["hot"] * 6 + ["🏃"] * 4 + ["a", "b", "B", "\uffff", None]
     rows = [document(n, "w " * int(rng.lognormvariate(6, 1)), rng.choice(sources)) for n in range(900)]
     rows += odd_documents()
     recipe = Recipe((5, 2, 1), volume=1.5, node_size=8)

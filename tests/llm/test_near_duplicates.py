@@ -74,7 +74,8 @@ def corpus():
         texts.append(edited(rng, texts[-1], 2))
     passage, halves = prose(rng, 100), [prose(rng, 80), prose(rng, 80)]
     texts += [f"{passage} {prose(rng, rng.randint(5, 60))}" for _ in range(60)]
-    texts += [edited(rng, texts[-1], 1), texts[0].upper(), " ".join(halves), " ".join(halves[::-1]), "a " * 90, "a " * 99]
+    texts += [edited(rng, texts[-1], 1), texts[0].upper(), " ".join(halves), " ".join(halves[::-1])]
+    texts += ["a " * 90, "a " * 99]
     rng.shuffle(texts)
     return numbered(texts) + odd_documents()
 

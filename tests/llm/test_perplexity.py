@@ -21,7 +21,8 @@ def log_stirling_numbers(customers):
     top, bottom = DISCOUNT.as_integer_ratio()
     row = [1]
     for seated in range(customers):
-        row = [bottom * fewer + (bottom * seated - top * t) * same for t, (fewer, same) in enumerate(zip([0, *row], [*row, 0]))]
+        earlier = enumerate(zip([0, *row], [*row, 0]))
+        row = [bottom * fewer + (bottom * seated - top * tables) * same for tables, (fewer, same) in earlier]
     return np.array([math.log(number) - customers * math.log(bottom) if number else -math.inf for number in row])
 
 

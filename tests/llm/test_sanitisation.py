@@ -45,7 +45,8 @@ def spans_of(spans):
 def test_identifiers_are_those_of_the_plain_patterns(spark):
     rng = random.Random(8)
     parts = [
-        *("a@b.example", "x_", "@", "c.d", "10.0.0.1", "0255.", "256", ".", "4111 1111 1111 1111", "4111-1111-1111-1112"),
+        *("a@b.example", "x_", "@", "c.d", "10.0.0.1", "0255.", "256", "."),
+        *("4111 1111 1111 1111", "4111-1111-1111-1112"),
         *("+1 (555) 010-0199", "+", "-", " ", " ", "\n", "🏃", "é", "7", "30569309025904", "9" * 30),
     ]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(1500)] + [None]
@@ -54,7 +55,8 @@ def test_identifiers_are_those_of_the_plain_patterns(spark):
 
 
 def test_endless_runs_and_countless_matches_take_linear_time(spark):
-    texts = ["1" * 500_000 + ".1", "1 " * 300_000, "a" * 500_000 + " @", "a@b" + ".c" * 200_000, "é 10.0.0.1, " * 20_000]
+    texts = ["1" * 500_000 + ".1", "1 " * 300_000, "a" * 500_000 + " @", "a@b" + ".c" * 200_000]
+    texts += ["é 10.0.0.1, " * 20_000]
     found = sanitise(frame(spark, numbered(texts)), Policy(min_contexts=10**6)).orderBy("doc_id")
     assert [row.text for row in found.collect()] == [*texts[:3], "[EMAIL]", "é [IP], " * 20_000]
 
@@ -91,7 +93,8 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     found = in_order(sanitise(frame(spark, rows), policy), rows, "text", "spans")
     for row, got in zip(rows, found):
         words = re.finditer(r"[^\W_]+", row["text"] or "")
-        expected = identifiers_of(row["text"]) + [("term", *word.span()) for word in words if word[0].lower() in revealing]
+        terms = [("term", *word.span()) for word in words if word[0].lower() in revealing]
+        expected = identifiers_of(row["text"]) + terms
         assert spans_of(got["spans"]) == sorted(expected, key=lambda span: span[1])
         assert expected or got["text"] == row["text"]
     assert " [NAME]  [NUMBER] lane, [EMAIL] " in found[300]["text"] == found[-1]["text"]
