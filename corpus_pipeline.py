@@ -7,6 +7,8 @@ table gives an empty one.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from largada.llm.decontamination import drop_contaminated, find_contamination
@@ -14,7 +16,8 @@ from largada.llm.language import identify_languages
 from largada.llm.mixing import mix_sources
 from largada.llm.near_duplicates import drop_near_duplicates
 from largada.llm.queries import RECIPE, SHARD_DIMENSIONS, SHARDS, read
-from largada.llm.sharding import shard_documents
+from largada.llm.sharding import shard_documents, write_shards
+from largada.session import build_session
 from largada.sources.workspace import Workspace
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = workspace.keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into sharded training data.")
+    parser.add_argument("--data", required=True, help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
+    options = parser.parse_args()
+    write_shards(run(build_session(options.master), options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()
