@@ -95,7 +95,7 @@ def fallbacks_used(log: DataFrame) -> DataFrame:
 
 
 def city_moves(before: Tables, after: Tables, log: DataFrame) -> DataFrame:
-    """Each race's city beside the one it was listed under: moved or kept if it was stored, else redirected or loaded."""
+    """Each race's city beside its listed one: moved or kept if it was stored before, else redirected or loaded."""
     stored = before["races"].join(before["cities"], "city_id", "left")
     inserted = log.where(F.col("outcome") == INSERTED).select("hash_slug", "city_name")
     loaded = after["races"].join(inserted, "hash_slug").selectExpr("race_id", "city_name", "NULL")

@@ -73,8 +73,9 @@ def merge_races(store: Store) -> DataFrame:
         return rows.join(kept, "kept_id").select(F.lit(name).alias("table_name"), *rows.columns, *kept.columns[1:])
 
     moved_modalities = left_modalities.join(gone_races, "race_id", "left_semi")
-    touched = [results.join(gone_races, "race_id", "left_semi"), results.join(gone_modalities, "modality_id", "left_semi")]
-    moved_results = stack(touched).select("result_id").distinct().join(gone_results, "result_id", "left_anti")
+    references = {"race_id": gone_races, "modality_id": gone_modalities}
+    touched = stack(results.join(gone, reference, "left_semi") for reference, gone in references.items())
+    moved_results = touched.select("result_id").distinct().join(gone_results, "result_id", "left_anti")
     return stack(
         [
             account("races", "race_id", gone_races, races.limit(0), F.lit(None).cast("bigint")),

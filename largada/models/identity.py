@@ -179,7 +179,8 @@ def _without_clashes(drafts: DataFrame, workspace: Workspace) -> DataFrame:
         .join(lanes, ["draft", "modality_id", "bib"], "left")
         .join(days, ["draft", "race_date", "state_id"], "left")
         .join(travellers, "draft", "left")
-        .withColumns({"is_founder": is_clashing, "side": F.when(is_clashing, side).otherwise(F.expr("string(result_id)"))})
+        .withColumn("is_founder", is_clashing)
+        .withColumn("side", F.when(is_clashing, side).otherwise(F.col("result_id").cast("string")))
     )
     part = ["draft", "is_founder", "side"]
     parts = with_closest_founder(workspace.keep(parted.groupBy(*part).agg(summary().alias("own"))), ["draft"])

@@ -52,8 +52,8 @@ def with_closest_founder(groups: DataFrame, key: Sequence[str]) -> DataFrame:
     one of the *circles* that share some of the three, and windows over the distinct forms find those.
     """
     own = F.col("own")
-    founders = lookup_table(groups.where("is_founder"), key, F.count("*").alias("founders"), F.max(own).alias("largest"))
-    groups = groups.join(founders, list(key))
+    census = F.count("*").alias("founders"), F.max(own).alias("largest")
+    groups = groups.join(lookup_table(groups.where("is_founder"), key, *census), list(key))
 
     def with_or_without(values: Column) -> Column:
         return F.explode(F.array_append(F.transform(F.coalesce(values, F.array()), lambda v: F.xxhash64(v)), 0))

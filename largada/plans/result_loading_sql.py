@@ -74,7 +74,8 @@ APPLY_RESULT_CORRECTIONS = f"""
 WITH {DECIDED_LINES},
 counting AS (
     FROM checked_line JOIN categories USING (category_name) WHERE fault IS NULL
-    QUALIFY row_number() OVER (PARTITION BY modality_id, category_id, bib_number ORDER BY scraped_at DESC, line_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY modality_id, category_id, bib_number ORDER BY scraped_at DESC, line_id DESC) = 1
 )
 """ + " UNION ALL ".join(
     f"""

@@ -133,7 +133,8 @@ class Change:
 
     def replace_part(self, name: str, is_replaced: Callable[[str], bool], rows: DataFrame, folder_by: str) -> None:
         """Put rows in the place of some of a table's folders, as one folder per value of a column that is not kept."""
-        kept = [old for old in self._draft.entry(name)["folders"] if not is_replaced(old)] if name in self._draft else []
+        earlier = self._draft.entry(name)["folders"] if name in self._draft else []
+        kept = [folder for folder in earlier if not is_replaced(folder)]
         folder, path = self._new_folder(name)
         rows.write.parquet(path, partitionBy=folder_by)
         written = [f"{folder}/{part}" for part in self._store.files.subfolders(path)]

@@ -128,7 +128,7 @@ def test_namesakes_who_cannot_be_one_person_are_told_apart(spark):
         *(("twin a", "Ivo Reis", "Sol", day, 1, "3", 50) for day in range(3)),
         *(("twin b", "Ivo Reis", "Sol", day, 1, "4", 53) for day in range(2, 4)),
         *((f"in {state}", "Davi Luz", None, day, state, "5", 50) for day in range(5) for state in (1, 2)),
-        *((f"club in {state}", "Caio Paz", "Sol", day, state, None, 50) for state in (1, 2) for day in range(2 * state)),
+        *((f"club in {n}", "Caio Paz", "Sol", day, n, None, 50) for n in (1, 2) for day in range(2 * n)),
         *((f"at {minutes}", "Nuno Vaz", "Sol", day, 1, "6", minutes) for day, minutes in enumerate([38, 75] * 3)),
         *(("loaded twice", "Otto Braga", None, day // 2, 1, "7", 50) for day in range(4)),
         *(("one wrong listing", "Tito Sales", None, day, state, "8", 50) for day, state in [(0, 1), (0, 2), (1, 1)]),

@@ -9,12 +9,12 @@ from largada.jobs import maintenance
 from largada.jobs.export import publish_export, read_export
 from largada.jobs.load_races import load_races
 from largada.jobs.load_results import LINE_LOG, load_feed, retry_waiting
-from largada.jobs.setup import clone_tables, set_up
+from largada.jobs.setup import set_up
 from largada.operators import audits
 from largada.plans.result_loading_sql import DECIDED_LINES, MERGED_CATEGORIES_WITHOUT_IDS
 from largada.schema import STORE_TABLES
 from largada.sources import workspace as workspaces
-from largada.sources.store import ConcurrentChange, Store, open_tables
+from largada.sources.store import ConcurrentChange, Store
 from largada.sources.workspace import Workspace
 from tests.comparing import assert_has_rows, assert_matches_sql, for_queries, read_rows, rows_of, run_sql
 from tests.made_up import frame, line, record
@@ -167,7 +167,8 @@ def test_a_local_session_without_a_shared_folder_keeps_its_settings(spark, tmp_p
 def test_only_lines_that_came_before_their_race_are_retried(spark, store):
     set_up(store)
     assert retry_waiting(store).log.isEmpty()
-    load_feed(store, frame(spark, "result_feed", [line(1, "7"), line(2, "7"), line(3, "8", "DNF"), line(4, "9", slug="x")]))
+    lines = [line(1, "7"), line(2, "7"), line(3, "8", "DNF"), line(4, "9", slug="x")]
+    load_feed(store, frame(spark, "result_feed", lines))
     load_races(store, frame(spark, "race_records", [record(1, "volta-2024")]))
     retried = dict(retry_waiting(store).log.select("line_id", "outcome").collect())
     assert retried == {1: "inserted", 2: "duplicate", 3: "bad_time", 4: "unknown_race"}

@@ -70,7 +70,8 @@ def test_duplicate_races_are_folded_with_all_that_depends_on_them(store, given,
     for name, survivors in kept.items():
         assert_has_rows(merged[name], [repointed(rows[name][survivor]) for survivor in set(survivors.values())])
     for name, apart in (("races", MERGED_RACES), ("modalities", MERGED_MODALITIES)):
-        assert_has_rows(merged[apart], [rows[name][own] | {"kept_id": to} for own, to in kept[name].items() if own != to])
+        removed = [rows[name][own] | {"kept_id": survivor} for own, survivor in kept[name].items() if own != survivor]
+        assert_has_rows(merged[apart], removed)
     assert merge_races(store).isEmpty() and store.snapshot().version == merged.version
 
 
@@ -78,7 +79,7 @@ def test_a_bib_in_two_merged_modalities_is_kept_once(spark, store):
     tables = {
         "races": [(n, f"s{n}", f"h{n}", name, 1, 1) for n, name in enumerate(["Volta do Lago", "Volta do Lagoa", "x"])],
         "modalities": [(10, 0, 5), (11, 1, 5), (12, 1, 9), (13, 2, 5)],
-        "race_results": [(20, 1, 11, 1, 1, "7"), (21, 0, 10, 1, 1, "7"), (22, 2, 13, 1, 1, "7"), (23, 2, 13, 1, 1, "7")],
+        "race_results": [(*ids, 1, 1, "7") for ids in [(20, 1, 11), (21, 0, 10), (22, 2, 13), (23, 2, 13)]],
     }
     change = store.begin()
     for name, content in tables.items():
@@ -132,12 +133,13 @@ def test_the_quarantine_leaves_a_sound_store(store, given, rows, awkward_dir):
                     reasons[name][row_id] = "duplicate"
                 taken |= keys
 
-    expected = [{"table_name": name, "row_id": n, "reason": why} for name in reasons for n, why in reasons[name].items()]
+    expected = [{"table_name": name, "row_id": n, "reason": why} for name in rows for n, why in reasons[name].items()]
     assert len({row["reason"] for row in expected}) == 4
     assert_has_rows(quarantine_rows(store), expected)
     sound = store.snapshot()
     for name in STORE_TABLES:
         assert_has_rows(sound[name], [row for row_id, row in rows[name].items() if row_id not in reasons[name]])
-        assert_has_rows(sound[quarantine_of(name)], [rows[name][n] | {"reason": why} for n, why in reasons[name].items()])
+        apart = [rows[name][row_id] | {"reason": reason} for row_id, reason in reasons[name].items()]
+        assert_has_rows(sound[quarantine_of(name)], apart)
     assert audits.orphans(sound).isEmpty() and audits.limit_violations(sound).isEmpty()
     assert quarantine_rows(store).isEmpty()
