@@ -22,6 +22,7 @@ from largada.llm.arrays import pack, unpack
 # The token that ends a text, and the context in which one starts.
 BOUNDARY = 0
 BLOCK_BYTES = 10 * 2**20
+FOLD_BYTES = 8 * 2**20
 COUNTS = "cell long, tokens long, contexts binary, words binary, pairs binary, customers binary"
 
 
@@ -94,15 +95,26 @@ def _union(packed: Iterable[bytes]) -> np.ndarray:
     return np.sort(pd.unique(np.concatenate([unpack(some) for some in packed])))
 
 
-def _merge(counted: pa.Table) -> pa.Table:
-    parts = counted.to_pylist()
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts are folded as they arrive, so the cell of a very frequent word needs room only for its distinct pairs."""
+    parts, waiting_bytes = [], 0
+    for batch in batches:
+        for part in batch.to_pylist():
+            if waiting_bytes > FOLD_BYTES:
+                parts, waiting_bytes = [_merged(parts)], 0
+            parts.append(part)
+            waiting_bytes += len(part["pairs"])
+    yield pa.RecordBatch.from_pylist([_merged(parts)])
+
+
+def _merged(parts: list[dict]) -> dict:
     contexts, words = _union(part["contexts"] for part in parts), _union(part["words"] for part in parts)
     pairs = np.concatenate([pairs_within(part, contexts, words) for part in parts])
     order = np.argsort(pairs, kind="stable")
     pairs = pairs[order]
     firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
     customers = np.add.reduceat(np.concatenate([unpack(part["customers"]) for part in parts])[order], firsts)
-    cell = {
+    return {
         "cell": parts[0]["cell"],
         "tokens": sum(part["tokens"] for part in parts),
         "contexts": pack(contexts, ascending=True),
@@ -112,4 +124,3 @@ def _merge(counted: pa.Table) -> pa.Table:
         "once": int((customers == 1).sum()),
         "twice": int((customers == 2).sum()),
     }
-    return pa.Table.from_pylist([cell])
