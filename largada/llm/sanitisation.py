@@ -10,8 +10,8 @@ Everything here is built-in Spark SQL.
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,8 @@ class Policy:
 
     A term occurs with an entity if it is within ``reach`` code points of a mention. That counts as evidence
     from ``min_contexts`` different surroundings on, so that copies of one sentence prove nothing. A term is
-    generalised from a disclosure of ``generalise_from``, and removed from ``remove_from``.
+    generalised from a disclosure of ``generalise_from``, and removed from ``remove_from``. ``broader`` maps
+    lower-case terms to what they are generalised to; any other becomes ``[NAME]``, ``[NUMBER]`` or ``[WORD]``.
     """
 
     detectors: Sequence[Detector] = IDENTIFIERS
@@ -42,6 +43,7 @@ class Policy:
     min_contexts: int = 3
     generalise_from: float = 0.9
     remove_from: float = 0.99
+    broader: Mapping[str, str] = field(default_factory=dict)
     hashes_per_broadcast: int = HASHES_PER_BROADCAST
 
 
@@ -50,8 +52,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A span has ``kind``, ``start``, ``end`` (code points from 0, end exclusive) and ``replacement``; they come by
     start, then in the order of the detectors. An identifier is replaced by its kind, as in ``[EMAIL]``. A
-    revealing term, of kind "term", is replaced in every document: by ``[NAME]``, ``[NUMBER]`` or ``[WORD]`` if it
-    is generalised, by nothing if removed. Overlapping spans are all listed, and replaced as one.
+    revealing term, of kind "term", is generalised or removed in every document, whether or not that names
+    the entity. Overlapping spans are all listed, and replaced as one.
 
     A null or empty text has no spans and stays as it is; texts of any length are read whole. Repeated rows all
     count and are sanitised alike, and ids may be null or shared. Other columns pass through, and an empty
@@ -70,7 +72,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         {
             "rank": F.lit(len(policy.detectors)),
             "kind": F.lit("term"),
-            "replacement": F.when(is_removed, "").otherwise(_generalised(F.col("word"))),
+            "replacement": F.when(is_removed, "").otherwise(_generalised(F.col("word"), policy.broader)),
         }
     )
     entity_spans = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
@@ -136,8 +138,10 @@ def _occurrences(rows: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def _generalised(word: Column) -> Column:
-    return F.when(word.rlike(r"\p{N}"), "[NUMBER]").when(word.rlike(r"\A\p{Lu}"), "[NAME]").otherwise("[WORD]")
+def _generalised(word: Column, broader: Mapping[str, str]) -> Column:
+    taxonomy = F.map_from_arrays(*(F.lit(list(side)).cast("array<string>") for side in (broader, broader.values())))
+    shape = F.when(word.rlike(r"\p{N}"), "[NUMBER]").when(word.rlike(r"\A\p{Lu}"), "[NAME]").otherwise("[WORD]")
+    return F.coalesce(F.try_element_at(taxonomy, F.lower(word)), shape)
 
 
 def _replaced(text: Column, spans: Column) -> Column:

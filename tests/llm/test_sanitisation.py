@@ -62,7 +62,7 @@ def test_endless_runs_and_countless_matches_take_linear_time(spark):
 
 
 def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
-    rng, policy = random.Random(9), Policy(reach=500, hashes_per_broadcast=8)
+    rng, policy = random.Random(9), Policy(reach=500, broader={"quixley": "someone"}, hashes_per_broadcast=8)
     texts = [prose(rng, 20) for _ in range(300)]
     texts += [f"{prose(rng, 6)} Quixley of 77b lane, q@mail.example {prose(rng, 6)}" for _ in range(5)]
     texts += ["copied sentence with c@mail.example"] * 5
@@ -97,7 +97,7 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
         expected = identifiers_of(row["text"]) + terms
         assert spans_of(got["spans"]) == sorted(expected, key=lambda span: span[1])
         assert expected or got["text"] == row["text"]
-    assert " [NAME]  [NUMBER] lane, [EMAIL] " in found[300]["text"] == found[-1]["text"]
+    assert " someone  [NUMBER] lane, [EMAIL] " in found[300]["text"] == found[-1]["text"]
     assert found[305]["text"] == "copied sentence with [EMAIL]"
-    assert found[350]["text"] == texts[350].replace("QUIXLEY", "[NAME]")
+    assert found[350]["text"] == texts[350].replace("QUIXLEY", "someone")
     assert found[351]["text"] == "\ufeffcall [PHONE]\ufeff or [NUMBER]"
