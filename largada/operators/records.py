@@ -13,6 +13,7 @@ from largada.functions.dates import calendar_date, has_all_parts
 from largada.functions.numbers import is_integer
 from largada.functions.places import UNKNOWN_NAME, stored_city_name, stored_state_code
 from largada.functions.text import slug_hash, strip, strip_or_empty
+from largada.operators.groups import computed_once
 from largada.schema import CITIES, MODALITIES, RACES
 from largada.sources.tables import spread
 
@@ -49,15 +50,6 @@ def faultless(records: DataFrame) -> DataFrame:
     return computed_once(check(spread(records, "seq")), "fault").where(F.col("fault").isNull())
 
 
-def computed_once(rows: DataFrame, name: str) -> DataFrame:
-    """Keep filters on a costly column from being pushed below it.
-
-    Spark would paste the column's whole expression into each filter and evaluate it again there. It does
-    not do that to the output of a generator, and this one yields exactly one row.
-    """
-    return rows.withColumn(name, F.explode(F.array(name)))
-
-
 def usable_items() -> Column:
     """``array<struct<distance, finishers>>`` of the items whose km is an integer, repeats included.
 
