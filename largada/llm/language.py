@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from largada.llm import arrays
 from largada.llm.corpus import Corpus
 from largada.llm.expressions import let, or_empty
-from largada.operators.groups import lookup_table
+from largada.operators.groups import computed_once, lookup_table
 from largada.sources.workspace import Workspace
 
 UNDETERMINED = "und"
@@ -96,7 +96,8 @@ def identify_languages(
     has_letters = F.col("fit")[len(known)] < 0
     votes = scored.select("host", F.when(has_letters, _softmax(F.col("fit"))).alias("votes"))
     hosts = _host_votes(votes, languages, fusion, Workspace(corpus.spark, "language"))
-    fused = scored.join(hosts, "host", "left").withColumn("posterior", _posterior(languages, fusion))
+    hosted = computed_once(scored, "fit").join(hosts, "host", "left")
+    fused = computed_once(hosted.withColumn("posterior", _posterior(languages, fusion)), "posterior")
 
     best = F.element_at(F.lit(languages), F.array_position("posterior", F.array_max("posterior")).cast("int"))
     language = F.when(has_letters, best).otherwise(UNDETERMINED)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from largada.llm import arrays
 from largada.llm.corpus import KEY, Corpus, with_findings
 from largada.llm.expressions import or_no_items, without_lines
-from largada.operators.groups import lookup_table
+from largada.operators.groups import computed_once, lookup_table
 from largada.sources.workspace import Workspace
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -69,7 +69,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
     corpus = Corpus(docs)
     rows = corpus.keyed.withColumn("host", F.xxhash64(corpus.column(host).cast("string")))
     measure = arrays.text_function(_signals, ", ".join(f"{name} long" for name in SIGNALS))
-    measured = rows.withColumn("signals", measure("text")).select("*", "signals.*")
+    measured = computed_once(rows.withColumn("signals", measure("text")), "signals").select("*", "signals.*")
 
     words, removed = F.col("n_words"), F.zeroifnull("removed_words")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
