@@ -1,20 +1,20 @@
 """Scoring documents with a language model that is learned from the corpus itself.
 
 The model grows with the corpus, so it is never broadcast: tokens travel to the cells that hold their pairs,
-and only sums per document come back.
+and packed sums per document come back.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from largada.llm.arrays import pack, unpack
 from largada.llm.bigram_grid import BOUNDARY, blocks, count_pairs, pairs_within, shares
@@ -27,7 +27,10 @@ TOKENS_PER_CELL = 4_000_000
 BYTES_PER_TOKEN = 6
 # What the unigram baseline adds to every count.
 PSEUDO_COUNT = 0.1
-SUMS = ("n_tokens", "n_known", "base_score", "score")
+# Costs are negative log10 probabilities in whole multiples of this unit, which pack well and add up exactly.
+COST_UNIT = 2.0**-32
+SUMS = ("tokens", "unknown", "ends", "base_cost", "cost")
+REPLY = "block long, keys binary, " + ", ".join(f"{name} binary" for name in SUMS)
 
 
 def score_documents(
@@ -50,72 +53,80 @@ def score_documents(
     side = max(4, math.ceil(math.sqrt(tokens / tokens_per_cell)))
     with prompt_shuffle_cleanup(corpus.spark):
         cells, totals = fit(count_pairs(rows, side), side, sampler)
-        parts = _score_in_cells(_requests(rows, side), cells, totals, tokens_per_cell)
-        sums = parts.groupBy(*KEY).agg(*(_per_copy(name) for name in SUMS))
-        scores = Workspace(corpus.spark, "scores").keep(sums)
+        replies = _score_in_cells(_requests(rows, side), cells, totals, tokens_per_cell)
+        sums = Workspace(corpus.spark, "scores").keep(_sum_replies(replies))
     return corpus.result(
-        with_findings(rows, scores),
-        n_tokens=F.col("n_tokens").cast("long"),
-        n_known=F.col("n_known").cast("long"),
+        with_findings(rows, sums),
+        n_tokens=F.col("tokens").cast("long"),
+        n_known=(F.col("tokens") - F.col("unknown")).cast("long"),
         train_tokens=F.lit(totals.tokens).cast("long"),
-        base_score=F.col("base_score"),
-        score=F.col("score"),
-        perplexity=F.pow(10.0, -F.col("score") / F.col("n_tokens")),
+        base_score=0 - COST_UNIT * F.col("base_cost"),
+        score=0 - COST_UNIT * F.col("cost"),
+        perplexity=F.pow(10.0, COST_UNIT * F.col("cost") / F.col("tokens")),
     )
 
 
-def _per_copy(name: str) -> Column:
-    """Repeated rows add up under one key, and each brings exactly one end."""
-    return (F.sum(name) / F.sum("ends")).alias(name)
-
-
 def _requests(rows: DataFrame, side: int) -> DataFrame:
     """Each block's tokens for each cell, with the keys of their documents and how many tokens each has there."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            keys, dealt = np.column_stack([block[name] for name in KEY]), []
+            keys, dealt = np.stack([block[name] for name in KEY]), []
             for share in shares(block["text"], side):
-                lengths = np.bincount(share.documents)
-                present = np.flatnonzero(lengths)
-                dealt.append(
-                    share.row(pairs=pack(share.pairs), keys=keys[present].tobytes(), lengths=pack(lengths[present]))
-                )
-            yield pa.RecordBatch.from_pylist(dealt)
-
-    layout = "cell long, tokens long, contexts binary, words binary, pairs binary, keys binary, lengths binary"
+                present, lengths = np.unique(share.documents, return_counts=True)
+                packed = {"pairs": pack(share.pairs), "keys": _pack_keys(keys[:, present]), "lengths": pack(lengths)}
+                dealt.append(share.row(**packed))
+            yield pa.RecordBatch.from_pylist(dealt).append_column("block", pa.repeat(zlib.crc32(keys), len(dealt)))
+
+    layout = "cell long, tokens long, contexts binary, words binary, pairs binary, keys binary, lengths binary, block long"
     return rows.select(*KEY, "text").mapInArrow(deal, layout)
 
 
 def _score_in_cells(requests: DataFrame, cells: DataFrame, totals: Totals, tokens_per_cell: int) -> DataFrame:
-    """Sums per cell and document. A cell with a very frequent pair serves its requests in several lanes."""
+    """The reply to each request. A cell with a very frequent pair serves its requests in several lanes."""
 
     def score(own: pa.Table, asked: pa.Table) -> pa.Table:
         (cell,) = own.to_pylist()
         contexts, words, counts = (unpack(cell[name]) for name in ("contexts", "words", "word_counts"))
-        known_pairs, log_probabilities = pd.Index(unpack(cell["pairs"])), np.log10(probabilities_of(cell), dtype=float)
-        baseline = np.log10((counts + PSEUDO_COUNT) / (totals.tokens + PSEUDO_COUNT * (totals.vocabulary + 1)))
-        answers = []
+        baseline = (counts + PSEUDO_COUNT) / (totals.tokens + PSEUDO_COUNT * (totals.vocabulary + 1))
+        base_costs, costs = (-np.log10(p, dtype=float).clip(max=0) / COST_UNIT for p in (baseline, probabilities_of(cell)))
+        known_pairs, replies = pd.Index(unpack(cell["pairs"])), []
         for request in asked.to_pylist():
             pairs, lengths = pairs_within(request, contexts, words), unpack(request["lengths"])
             word, firsts = pairs % len(words), np.cumsum(lengths) - lengths
-            per_token = (
-                np.minimum(counts[word], 1),
-                (words[word] == BOUNDARY).astype(np.int64),
-                baseline[word],
-                log_probabilities[known_pairs.get_indexer(pairs)],
-            )
-            keys = np.frombuffer(request["keys"], np.int64).reshape(-1, len(KEY)).T
-            sums = [np.add.reduceat(values, firsts) for values in per_token]
-            answers.append(pa.record_batch([*keys, lengths, *sums], schema=layout))
-        return pa.Table.from_batches(answers, layout)
-
-    layout = pa.schema(
-        dict.fromkeys([*KEY, "n_tokens", "n_known", "ends"], pa.int64()) | dict.fromkeys(SUMS[2:], pa.float64())
-    )
+            per_token = counts[word] == 0, words[word] == BOUNDARY, base_costs[word], costs[known_pairs.get_indexer(pairs)]
+            sums = lengths, *(np.rint(np.add.reduceat(values, firsts, dtype=float)) for values in per_token)
+            replies.append({"block": request["block"], "keys": request["keys"]} | dict(zip(SUMS, map(pack, sums))))
+        return pa.Table.from_pylist(replies)
+
     laned = cells.withColumn("lanes", F.ceil(F.col("tokens") / (2 * tokens_per_cell)))
     crowded = Workspace(cells.sparkSession, "lanes").keep(laned.where("lanes > 1").select("cell", "lanes").repartition(1))
     asking = requests.join(crowded, "cell", "left").withColumn("lane", F.zeroifnull(F.pmod(F.xxhash64("keys"), "lanes")))
     serving = laned.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))).drop("customers", "tables")
     grouped = serving.groupBy("cell", "lane").cogroup(asking.groupBy("cell", "lane"))
-    return grouped.applyInArrow(score, from_arrow_schema(layout))
+    return grouped.applyInArrow(score, REPLY)
+
+
+def _sum_replies(replies: DataFrame) -> DataFrame:
+    """The ``SUMS`` of each document. Repeated rows add up under one key, and each brings exactly one end.
+
+    Replies name their documents, so the result does not depend on how a retried task cuts its blocks.
+    """
+
+    def add_up(block: pa.Table) -> pa.Table:
+        keys = np.hstack([_unpack_keys(packed) for packed in block["keys"].to_pylist()])
+        parts = {name: np.concatenate([unpack(packed) for packed in block[name].to_pylist()]) for name in SUMS}
+        summed = pa.table(dict(zip(KEY, keys)) | parts).group_by(KEY, use_threads=False)
+        return summed.aggregate([(name, "sum") for name in SUMS])
+
+    layout = ", ".join(f"{name} long" for name in [*KEY, *(f"{name}_sum" for name in SUMS)])
+    per_copy = ((F.sum(F.col(f"{name}_sum").cast("double")) / F.sum("ends_sum")).alias(name) for name in SUMS)
+    return replies.groupBy("block").applyInArrow(add_up, layout).groupBy(*KEY).agg(*per_copy)
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    return pack(np.diff(keys, prepend=0).ravel().view(np.uint64))
+
+
+def _unpack_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed).reshape(len(KEY), -1), axis=1)
