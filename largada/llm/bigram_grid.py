@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from largada.llm import arrays
 from largada.llm.arrays import pack, unpack
@@ -40,8 +41,8 @@ class Share:
     pairs: np.ndarray
     documents: np.ndarray
 
-    def row(self, **more: bytes | int) -> dict:
-        contexts, words = pack(self.contexts, ascending=True), pack(self.words, ascending=True)
+    def row(self, spare_bits: int = 0, **more: bytes) -> dict:
+        contexts, words = (pack(hashes >> spare_bits, ascending=True) for hashes in (self.contexts, self.words))
         return {"cell": self.cell, "tokens": len(self.pairs), "contexts": contexts, "words": words, **more}
 
 
@@ -91,6 +92,17 @@ def count_pairs(rows: DataFrame, side: int) -> DataFrame:
     return partial.groupBy("cell").applyInArrow(_merge, f"{COUNTS}, once long, twice long")
 
 
+def spare_hash_bits(cells: DataFrame) -> int:
+    """How many low bits of a hash can be left off without any cell confusing two of its contexts or words."""
+
+    @F.arrow_udf("long")
+    def least_gap(packed: pa.Array) -> pa.Array:
+        return pa.array([np.diff(unpack(hashes)).min(initial=2**62) for hashes in packed.to_pylist()], pa.int64())
+
+    gap = cells.agg(F.min(F.least(least_gap("contexts"), least_gap("words")))).first()[0]
+    return (gap or 1).bit_length() - 1
+
+
 def _union(packed: Iterable[bytes]) -> np.ndarray:
     return np.sort(pd.unique(np.concatenate([unpack(some) for some in packed])))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from largada.llm.arrays import pack, unpack
-from largada.llm.bigram_grid import BOUNDARY, blocks, count_pairs, pairs_within, shares
+from largada.llm.bigram_grid import BOUNDARY, blocks, count_pairs, pairs_within, shares, spare_hash_bits
 from largada.llm.corpus import KEY, Corpus, with_findings
 from largada.llm.pitman_yor import Sampler, Totals, fit, probabilities_of
 from largada.session import prompt_shuffle_cleanup
@@ -30,6 +30,7 @@ PSEUDO_COUNT = 0.1
 # Costs are negative log10 probabilities in whole multiples of this unit, which pack well and add up exactly.
 COST_UNIT = 2.0**-32
 SUMS = ("tokens", "unknown", "ends", "base_cost", "cost")
+REQUEST = "cell long, tokens long, contexts binary, words binary, pairs binary, keys binary, lengths binary, block long"
 REPLY = "block long, keys binary, " + ", ".join(f"{name} binary" for name in SUMS)
 
 
@@ -53,7 +54,8 @@ def score_documents(
     side = max(4, math.ceil(math.sqrt(tokens / tokens_per_cell)))
     with prompt_shuffle_cleanup(corpus.spark):
         cells, totals = fit(count_pairs(rows, side), side, sampler)
-        replies = _score_in_cells(_requests(rows, side), cells, totals, tokens_per_cell)
+        spare_bits = spare_hash_bits(cells)
+        replies = _score_in_cells(_requests(rows, side, spare_bits), cells, totals, spare_bits, tokens_per_cell)
         sums = Workspace(corpus.spark, "scores").keep(_sum_replies(replies))
     return corpus.result(
         with_findings(rows, sums),
@@ -66,7 +68,7 @@ def score_documents(
     )
 
 
-def _requests(rows: DataFrame, side: int) -> DataFrame:
+def _requests(rows: DataFrame, side: int, spare_bits: int) -> DataFrame:
     """Each block's tokens for each cell, with the keys of their documents and how many tokens each has there."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,33 +77,37 @@ def _requests(rows: DataFrame, side: int) -> DataFrame:
             for share in shares(block["text"], side):
                 present, lengths = np.unique(share.documents, return_counts=True)
                 packed = {"pairs": pack(share.pairs), "keys": _pack_keys(keys[:, present]), "lengths": pack(lengths)}
-                dealt.append(share.row(**packed))
+                dealt.append(share.row(spare_bits, **packed))
             yield pa.RecordBatch.from_pylist(dealt).append_column("block", pa.repeat(zlib.crc32(keys), len(dealt)))
 
-    layout = "cell long, tokens long, contexts binary, words binary, pairs binary, keys binary, lengths binary, block long"
-    return rows.select(*KEY, "text").mapInArrow(deal, layout)
+    return rows.select(*KEY, "text").mapInArrow(deal, REQUEST)
 
 
-def _score_in_cells(requests: DataFrame, cells: DataFrame, totals: Totals, tokens_per_cell: int) -> DataFrame:
+def _score_in_cells(
+    requests: DataFrame, cells: DataFrame, totals: Totals, spare_bits: int, tokens_per_cell: int
+) -> DataFrame:
     """The reply to each request. A cell with a very frequent pair serves its requests in several lanes."""
 
     def score(own: pa.Table, asked: pa.Table) -> pa.Table:
         (cell,) = own.to_pylist()
-        contexts, words, counts = (unpack(cell[name]) for name in ("contexts", "words", "word_counts"))
+        contexts, words = unpack(cell["contexts"]) >> spare_bits, unpack(cell["words"]) >> spare_bits
+        counts, is_end = unpack(cell["word_counts"]), unpack(cell["words"]) == BOUNDARY
         baseline = (counts + PSEUDO_COUNT) / (totals.tokens + PSEUDO_COUNT * (totals.vocabulary + 1))
-        base_costs, costs = (-np.log10(p, dtype=float).clip(max=0) / COST_UNIT for p in (baseline, probabilities_of(cell)))
+        base_costs, costs = _costs(baseline), _costs(probabilities_of(cell))
         known_pairs, replies = pd.Index(unpack(cell["pairs"])), []
         for request in asked.to_pylist():
             pairs, lengths = pairs_within(request, contexts, words), unpack(request["lengths"])
             word, firsts = pairs % len(words), np.cumsum(lengths) - lengths
-            per_token = counts[word] == 0, words[word] == BOUNDARY, base_costs[word], costs[known_pairs.get_indexer(pairs)]
+            per_token = counts[word] == 0, is_end[word], base_costs[word], costs[known_pairs.get_indexer(pairs)]
             sums = lengths, *(np.rint(np.add.reduceat(values, firsts, dtype=float)) for values in per_token)
             replies.append({"block": request["block"], "keys": request["keys"]} | dict(zip(SUMS, map(pack, sums))))
         return pa.Table.from_pylist(replies)
 
     laned = cells.withColumn("lanes", F.ceil(F.col("tokens") / (2 * tokens_per_cell)))
-    crowded = Workspace(cells.sparkSession, "lanes").keep(laned.where("lanes > 1").select("cell", "lanes").repartition(1))
-    asking = requests.join(crowded, "cell", "left").withColumn("lane", F.zeroifnull(F.pmod(F.xxhash64("keys"), "lanes")))
+    # As a written table the few crowded cells have a known size, so that Spark can broadcast them.
+    crowded = laned.where("lanes > 1").select("cell", "lanes").hint("rebalance")
+    crowded = Workspace(cells.sparkSession, "lanes").keep(crowded)
+    asking = requests.join(crowded, "cell", "left").withColumn("lane", F.zeroifnull(F.col("block") % F.col("lanes")))
     serving = laned.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))).drop("customers", "tables")
     grouped = serving.groupBy("cell", "lane").cogroup(asking.groupBy("cell", "lane"))
     return grouped.applyInArrow(score, REPLY)
@@ -124,6 +130,10 @@ def _sum_replies(replies: DataFrame) -> DataFrame:
     return replies.groupBy("block").applyInArrow(add_up, layout).groupBy(*KEY).agg(*per_copy)
 
 
+def _costs(probabilities: np.ndarray) -> np.ndarray:
+    return -np.log10(probabilities, dtype=float).clip(max=0) / COST_UNIT
+
+
 def _pack_keys(keys: np.ndarray) -> bytes:
     return pack(np.diff(keys, prepend=0).ravel().view(np.uint64))
 

@@ -8,6 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from largada.llm import bigram_grid
 from largada.llm.perplexity import score_documents
 from largada.llm.pitman_yor import Sampler
 from largada.llm.seating import draw_tables, log_stirling_ratio
@@ -78,7 +79,8 @@ def test_counts_are_exact_and_context_helps_on_held_out_texts(spark):
     assert [got["score"] for got in again] == pytest.approx([got["score"] for got in found], rel=1e-12)
 
 
-def test_the_probabilities_of_all_texts_sum_to_one(spark):
+def test_the_probabilities_of_all_texts_sum_to_one(spark, monkeypatch):
+    monkeypatch.setattr(bigram_grid, "FOLD_BYTES", 0)
     rng = random.Random(12)
     training = numbered(" ".join(rng.choices("ab", [3, 1], k=rng.choice([0, 0, 1, 1, 1, 2]))) for _ in range(300))
     texts = layer = [""]
@@ -87,4 +89,5 @@ def test_the_probabilities_of_all_texts_sum_to_one(spark):
         texts = texts + layer
     rows = training + [document(1000 + n, text, "held out") for n, text in enumerate(texts)]
     found = scored(spark, rows, sampler=Sampler(discount=0.6, burn_in=1, samples=2))
+    assert found[0]["train_tokens"] == sum(len(words_of(row["text"])) + 1 for row in training)
     assert sum(10 ** got["score"] for got in found[len(training) :]) == pytest.approx(1, abs=2e-4)
