@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from largada.llm.corpus import Corpus, with_positions
+from largada.operators.groups import computed_once
 from largada.sources.workspace import Workspace
 
 ROW_OVERHEAD_BYTES = 8
@@ -48,6 +49,27 @@ class _Search:
             self.cut = self.low if 2 * self.wanted >= found.bytes else self.low - 1
 
 
+class _Tree:
+    """The cuts so far. The root is node 1, and the children of node ``n`` are ``2n`` and ``2n + 1``."""
+
+    def __init__(self, shards: int):
+        self.shards = {1: range(shards)}
+        self.cuts: dict[int, _Search] = {}
+
+    def split(self, node: int, search: _Search) -> None:
+        self.cuts[node], own = search, self.shards[node]
+        self.shards |= {2 * node: own[: len(own) // 2], 2 * node + 1: own[len(own) // 2 :]}
+
+    def leaf(self) -> Column:
+        """The node at which a row's ``point`` ends up. As a loop, the expression does not grow with the depth."""
+
+        def descend(node: Column, _: Column) -> Column:
+            cut = _entry(node, {n: search.cut for n, search in self.cuts.items()})
+            return F.coalesce(2 * node + (_coordinate_at(node, self.cuts) > cut).cast("int"), node)
+
+        return F.aggregate(F.array_repeat(F.lit(0), max(self.cuts, default=0).bit_length()), F.lit(1), descend)
+
+
 def shard_documents(
     docs: DataFrame, dimensions: Sequence[str], shards: int | None = None, target_bytes: int = 2**30
 ) -> DataFrame:
@@ -74,20 +96,13 @@ def shard_documents(
     total, *ranges = points.agg(F.zeroifnull(F.sum("size")), *(F.array(F.min(v), F.max(v)) for v in values)).first()
     shards = shards or max(1, math.ceil(total / target_bytes))
     blocks = max(MIN_BLOCKS, total // BLOCK_BYTES) // shards + 1
-    start = {
+    placement = {
         "point": F.array(*(_coordinate(F.col(name), *span) for name, span in zip(values, ranges))),
         "block": F.pmod("tie", F.lit(blocks)),
-        "shard": F.lit(0),
     }
-    rows, points = rows.withColumns(start), points.withColumns(start)
-
-    # A node goes by the number of its first shard, and maps to how many shards it has.
-    nodes = {0: shards}
-    while len(nodes) < shards:
-        child = _cut_nodes(points, nodes, total / shards)
-        rows, points = rows.withColumn("shard", child), points.withColumn("shard", child)
-        halves = [((first, count // 2), (first + count // 2, count - count // 2)) for first, count in nodes.items()]
-        nodes = dict(itertools.chain.from_iterable(halves))
+    tree = _grow_tree(points.withColumns(placement), shards, total / shards)
+    shard = _entry(tree.leaf(), {node: own.start for node, own in tree.shards.items()}).cast("int")
+    rows, points = (computed_once(t.withColumns(placement).withColumn("shard", shard), "shard") for t in (rows, points))
 
     slotted = with_positions(rows, points, ["shard"], "block", ["tie", "doc_id"])
     return corpus.result(slotted, "size", "shard", slot=F.col("position"))
@@ -113,39 +128,42 @@ def _coordinate(value: Column, low: float | None, high: float | None) -> Column:
     return F.shiftleft(place, TIE_BITS) + F.shiftrightunsigned("tie", 64 - TIE_BITS)
 
 
-def _of_node(numbers: Mapping[int, int]) -> Column:
-    """Each row's entry, or null. The list is parsed from one literal, which stays cheap for many nodes."""
-    entries = ",".join(str(numbers.get(node, "")) for node in range(max(numbers, default=0) + 1))
-    return F.get(F.split(F.lit(entries), ",").try_cast("array<long>"), "shard")
+def _entry(node: Column, numbers: Mapping[int, int]) -> Column:
+    """A node's number, or null. The list is parsed from one literal, which stays cheap for many nodes."""
+    entries = ",".join(str(numbers.get(place, "")) for place in range(max(numbers, default=0) + 1))
+    return F.get(F.split(F.lit(entries), ",").try_cast("array<long>"), node)
 
 
-def _coordinate_of_node(searches: Mapping[int, _Search]) -> Column:
-    return F.get("point", _of_node({node: search.dimension for node, search in searches.items()}).cast("int"))
+def _coordinate_at(node: Column, searches: Mapping[int, _Search]) -> Column:
+    return F.get("point", _entry(node, {n: search.dimension for n, search in searches.items()}).cast("int"))
 
 
-def _cut_nodes(points: DataFrame, nodes: Mapping[int, int], shard_bytes: float) -> Column:
-    """Find the cuts of one level, and return the expression that sends a row to its node on the next."""
-    searches = _start_searches(points, nodes, shard_bytes)
-    while unfinished := {node: search for node, search in searches.items() if search.cut is None}:
-        for node, bins in itertools.groupby(sorted(_histograms(points, unfinished)), lambda bin_: bin_.shard):
-            unfinished[node].narrow(list(bins))
-    is_above = _coordinate_of_node(searches) > _of_node({node: search.cut for node, search in searches.items()})
-    upper_child = _of_node({node: node + nodes[node] // 2 for node in searches}).cast("int")
-    return F.when(is_above, upper_child).otherwise(F.col("shard"))
+def _grow_tree(points: DataFrame, shards: int, shard_bytes: float) -> _Tree:
+    tree = _Tree(shards)
+    for _ in range((shards - 1).bit_length()):
+        located = computed_once(points.withColumn("node", tree.leaf()), "node")
+        searches = _start_searches(located, tree, shard_bytes)
+        while unfinished := {node: search for node, search in searches.items() if search.cut is None}:
+            for node, bins in itertools.groupby(sorted(_histograms(located, unfinished)), lambda bin_: bin_.node):
+                unfinished[node].narrow(list(bins))
+        for node, search in searches.items():
+            tree.split(node, search)
+    return tree
 
 
-def _start_searches(points: DataFrame, nodes: Mapping[int, int], shard_bytes: float) -> dict[int, _Search]:
+def _start_searches(points: DataFrame, tree: _Tree, shard_bytes: float) -> dict[int, _Search]:
     """Each cut aims at its ideal place among all bytes, so that errors do not add up down the tree."""
     extents = (
-        points.select("shard", "size", F.posexplode("point").alias("dimension", "coordinate"))
-        .groupBy("shard", "dimension")
+        points.select("node", "size", F.posexplode("point").alias("dimension", "coordinate"))
+        .groupBy("node", "dimension")
         .agg(F.min("coordinate").alias("low"), F.max("coordinate").alias("high"), F.sum("size").alias("bytes"))
     )
+    in_shard_order = sorted(extents.collect(), key=lambda side: (tree.shards[side.node].start, side.dimension))
     searches, bytes_before = {}, 0
-    for node, sides in itertools.groupby(sorted(extents.collect()), lambda side: side.shard):
-        widest = max(sides, key=lambda side: (side.high >> TIE_BITS) - (side.low >> TIE_BITS))
-        if nodes[node] > 1:
-            wanted = (node + nodes[node] // 2) * shard_bytes - bytes_before
+    for node, sides in itertools.groupby(in_shard_order, lambda side: side.node):
+        widest, own = max(sides, key=lambda side: (side.high >> TIE_BITS) - (side.low >> TIE_BITS)), tree.shards[node]
+        if len(own) > 1:
+            wanted = own[len(own) // 2] * shard_bytes - bytes_before
             searches[node] = _Search(widest.dimension, widest.low, widest.high, wanted)
         bytes_before += widest.bytes
     return searches
@@ -153,13 +171,13 @@ def _start_searches(points: DataFrame, nodes: Mapping[int, int], shard_bytes: fl
 
 def _histograms(points: DataFrame, searches: Mapping[int, _Search]) -> list[Row]:
     """The filled bins of each search's range. Their number depends on the shards, not on the documents."""
-    bins = max(MIN_BINS_PER_NODE, HISTOGRAM_BINS // len(searches))
-    low = _of_node({node: search.low for node, search in searches.items()})
-    high = _of_node({node: search.high for node, search in searches.items()})
+    node, bins = F.col("node"), max(MIN_BINS_PER_NODE, HISTOGRAM_BINS // len(searches))
+    low = _entry(node, {n: search.low for n, search in searches.items()})
+    high = _entry(node, {n: search.high for n, search in searches.items()})
     return (
-        points.withColumns({"coordinate": _coordinate_of_node(searches), "first": low, "last": high})
+        points.withColumns({"coordinate": _coordinate_at(node, searches), "first": low, "last": high})
         .where("coordinate BETWEEN first AND last")
-        .groupBy("shard", F.expr(f"(coordinate - first) div ((last - first) div {bins} + 1) AS bin"))
+        .groupBy("node", F.expr(f"(coordinate - first) div ((last - first) div {bins} + 1) AS bin"))
         .agg(F.min("coordinate").alias("low"), F.max("coordinate").alias("high"), F.sum("size").alias("bytes"))
         .collect()
     )

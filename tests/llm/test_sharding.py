@@ -51,3 +51,9 @@ def test_odd_rows_all_get_a_slot(spark):
     assert set(by_shard(found)) <= set(range(4))
     assert found[0]["size"] == 8
     assert found[4]["shard"] == found[5]["shard"] and abs(found[4]["slot"] - found[5]["slot"]) == 1
+
+
+def test_a_deep_tree_is_as_even_as_a_shallow_one(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'' AS text", "id % 7 AS kind")
+    sizes = shard_documents(docs, ["kind", "doc_id"], 1000).groupBy("shard").count()
+    assert dict(sizes.collect()) == dict.fromkeys(range(1000), 3)
