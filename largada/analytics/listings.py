@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from largada.analytics.views import described
 from largada.operators.admission import DUPLICATE, INSERTED
-from largada.operators.groups import top_k
-from largada.operators.records import computed_once, faultless, last_per_distance
+from largada.operators.groups import computed_once, top_k
+from largada.operators.records import faultless, last_per_distance
 from largada.operators.sequences import versions
 from largada.sources.tables import Tables
 

@@ -64,7 +64,7 @@ def decide_outcomes(
         checked.sparkSession, partial(workspace.keep, checked), partial(_stored_holders, tables["states"], state_names)
     )
     # Only stored races that the load mentions go on, so a small load never shuffles a large store.
-    stored = workspace.keep(semi_join(tables["races"].select("hash_slug"), checked, ["hash_slug"]))
+    stored = semi_join(tables["races"].select("hash_slug"), checked, ["hash_slug"])
     conflicts = _fallback_name_conflicts(checked, arrival, stored, holders) if unique_state_names else F.lit(False)
 
     acceptable = checked.where(F.col("fault").isNull() & ~conflicts)
