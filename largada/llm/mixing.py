@@ -41,6 +41,11 @@ class Recipe:
     seed: int = 0
     node_size: int = 4096
 
+    def __post_init__(self):
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if min(weights, default=-1) < 0 or self.node_size < 2:
+            raise ValueError("a recipe needs weights of 0 or more, and nodes of at least two documents")
+
 
 def plan_mix(docs: DataFrame, recipe: Recipe, source: str = "source") -> DataFrame:
     """All documents, with their ``size`` in words, their source's ``source_size`` and ``target``, and ``copies``.

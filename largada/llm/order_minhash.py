@@ -21,7 +21,8 @@ class Likeness:
 
     A text is the sequence of its shingles of ``width`` words, without case; a shorter text is one shingle. The
     similarity of two is the share of matches among the columns of their best alignment, in which shingles are
-    matched or skipped. That is their Jaccard similarity if edits keep the order, and less if they do not.
+    matched or skipped. That is their Jaccard similarity with repeats counted if edits keep the order, and less
+    if they do not.
 
     A signature is the ``picks`` lowest shingles under one hash, in text order. Texts share it with probability
     about ``similarity ** picks``, so a pair just at 0.8 shares none of 16 ``signatures`` once in 5,000 times.

@@ -59,3 +59,9 @@ def test_long_and_short_documents_have_the_same_chance(spark):
         ("kept", 1, 1): pytest.approx(1200, abs=250),
         ("kept", 30, 1): pytest.approx(1200, abs=10),
     }
+
+
+@pytest.mark.parametrize("options", [{"weights": ()}, {"weights": {"a": -1}}, {"weights": (1,), "node_size": 1}])
+def test_an_impossible_recipe_is_refused(options):
+    with pytest.raises(ValueError, match="a recipe needs"):
+        Recipe(**options)
