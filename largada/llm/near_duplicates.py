@@ -55,8 +55,10 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """Exactly one row of each class of ``find_near_duplicates``, with the given columns only."""
     corpus = Corpus(docs)
     representatives = _classify(corpus, likeness, SHINGLES_PER_BLOCK).where("is_representative")
-    # Only a class of several rows can hold its representative twice, so only those are shuffled again.
-    once_each = representatives.where("class_size > 1").dropDuplicates([*DIGEST, "rank"])
+    # Only a class of several rows can hold its representative twice. Their key is packed into one column, or
+    # Spark would reuse the join's partitioning for it and could not split a text that has countless copies.
+    repeatable = representatives.where("class_size > 1").withColumn("row", F.struct(*DIGEST, "rank"))
+    once_each = repeatable.dropDuplicates(["row"]).drop("row")
     return corpus.result(representatives.where("class_size = 1").unionByName(once_each))
 
 
