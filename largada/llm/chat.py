@@ -143,9 +143,11 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     """
     in_order = F.sort_array(F.collect_list(F.struct("place", "role", "text")))
     segments = F.flatten(F.transform(in_order, lambda turn: template.segments(turn["role"], turn["text"])))
-    examples = _plain(turns).groupBy("conv_id").agg(segments.alias("segments"))
-    verdicts = check_turn_order(turns, template.order).withColumnRenamed("conv_id", "checked_id")
-    return examples.join(verdicts.hint("shuffle_hash"), F.col("conv_id").eqNullSafe(F.col("checked_id"))).select(
+    # A struct matches null ids too, and unlike a null-safe comparison lets the join reuse the texts' shuffle.
+    key = F.struct("conv_id").alias("key")
+    examples = _plain(turns).groupBy(key).agg(segments.alias("segments"))
+    verdicts = check_turn_order(turns, template.order).select(key, "*")
+    return examples.join(verdicts.hint("shuffle_hash"), "key").select(
         "conv_id", "segments", F.concat_ws("", "segments.text").alias("text"), "valid", "complete"
     )
 
