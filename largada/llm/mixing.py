@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from largada.llm.corpus import KEY, Corpus, with_findings, with_positions
 from largada.llm.expressions import count_words
+from largada.llm.salting import HotGroups
 from largada.operators.groups import stack
 from largada.sources.workspace import Workspace
 
@@ -65,8 +66,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe, source: str = "source") -> DataFra
     sources = _with_targets(workspace.keep(_weighted_sources(units, recipe, workspace)), recipe)
 
     rate = F.zeroifnull(F.try_divide("target", "source_size"))
-    leaf = F.pmod(F.xxhash64(*KEY), F.col("leaves"))
-    entrants = units.join(sources, "source").select(
+    scatter, leaves = F.xxhash64(*KEY), F.ceil(F.col("units") / recipe.node_size)
+    entrants = HotGroups(sources, ["source"], "units").join(units, sources, scatter).select(
         *UNIT,
         "size",
         "source_size",
@@ -74,9 +75,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe, source: str = "source") -> DataFra
         "words",
         F.floor(rate).alias("sure"),
         ((rate - F.floor(rate)) * F.col("words")).alias("stake"),
-        leaf.alias("node"),
+        F.pmod(scatter, leaves).alias("node"),
     )
-    most_leaves = sources.agg(F.zeroifnull(F.max("leaves"))).first()[0]
+    most_leaves = sources.agg(F.zeroifnull(F.max(leaves))).first()[0]
     rounded = _reduce_tree(entrants, most_leaves, recipe, workspace)
 
     # This coin matters only for the one document per source that leaves the root undecided.
@@ -98,9 +99,7 @@ def _source_key(name: Column) -> Column:
 
 
 def _weighted_sources(units: DataFrame, recipe: Recipe, workspace: Workspace) -> DataFrame:
-    sources = units.groupBy("source").agg(
-        F.sum("words").alias("source_size"), F.ceil(F.count("*") / recipe.node_size).alias("leaves")
-    )
+    sources = units.groupBy("source").agg(F.sum("words").alias("source_size"), F.count("*").alias("units"))
     if isinstance(recipe.weights, Mapping):
         pairs = ((_source_key(F.lit(name)), F.lit(float(weight))) for name, weight in recipe.weights.items())
         by_name = F.create_map(*itertools.chain.from_iterable(pairs))
@@ -121,7 +120,7 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
         given, open_weight = sources.agg(F.sum(F.when(exhausted, limit)), F.sum(F.when(~exhausted, weight))).first()
         next_level = (volume - (given or 0)) / open_weight if open_weight else level
         if next_level <= level:
-            return sources.select("source", "source_size", "leaves", F.least(limit, level * weight).alias("target"))
+            return sources.select("source", "source_size", "units", F.least(limit, level * weight).alias("target"))
         level = next_level
 
 
