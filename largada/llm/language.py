@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from largada.llm import arrays
 from largada.llm.corpus import Corpus
 from largada.llm.expressions import let, or_empty
+from largada.llm.salting import HotGroups
 from largada.operators.groups import computed_once, lookup_table
 from largada.sources.workspace import Workspace
 
@@ -96,7 +97,8 @@ def identify_languages(
     has_letters = F.col("fit")[len(known)] < 0
     votes = scored.select("host", F.when(has_letters, _softmax(F.col("fit"))).alias("votes"))
     hosts = _host_votes(votes, languages, fusion, Workspace(corpus.spark, "language"))
-    hosted = computed_once(scored, "fit").join(hosts, "host", "left")
+    busiest = HotGroups(hosts, ["host"], "host_rows")
+    hosted = busiest.join(computed_once(scored, "fit"), hosts, F.xxhash64("doc_id", "fit"), "left")
     fused = computed_once(hosted.withColumn("posterior", _posterior(languages, fusion)), "posterior")
 
     best = F.element_at(F.lit(languages), F.array_position("posterior", F.array_max("posterior")).cast("int"))
@@ -196,14 +198,15 @@ def _posterior(languages: list[str], fusion: Fusion) -> Column:
 
 
 def _host_votes(votes: DataFrame, languages: list[str], fusion: Fusion, workspace: Workspace) -> DataFrame:
-    """Per ``host``: its documents' votes for each language, plus the pseudo-votes of the levels above it."""
+    """Per ``host``: its rows, and their votes for each language plus the pseudo-votes of the levels above it."""
     summed = F.array(*(F.zeroifnull(F.sum(F.col("votes")[number])) for number in range(len(languages))))
     domain = F.regexp_extract("host", r"(?:\A|\.)([^.]*\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]*))\z", 1)
     levels = {
         "domain": F.coalesce(F.nullif(domain, F.lit("")), "host"),
         "suffix": F.regexp_extract("host", r"\.([a-z]+)\z", 1),
     }
-    hosts = workspace.keep(votes.groupBy("host").agg(summed.alias("votes")).withColumns(levels))
+    counted = votes.groupBy("host").agg(summed.alias("votes"), F.count("*").alias("host_rows"))
+    hosts = workspace.keep(counted.withColumns(levels))
     overall = [
         (count + 1) * F.when(F.col("suffix").isin(*SUFFIXES.get(language, ())), fusion.suffix_odds).otherwise(1.0)
         for language, count in zip(languages, hosts.agg(summed).first()[0])
@@ -218,5 +221,5 @@ def _host_votes(votes: DataFrame, languages: list[str], fusion: Fusion, workspac
     return workspace.keep(
         hosts.join(lookup_table(hosts, ["domain"], summed.alias("domain_votes")), "domain")
         .join(lookup_table(hosts, ["suffix"], summed.alias("suffix_votes")), "suffix")
-        .select("host", smoothed(F.col("votes"), prior).alias("host_votes"))
+        .select("host", "host_rows", smoothed(F.col("votes"), prior).alias("host_votes"))
     )
