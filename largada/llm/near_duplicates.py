@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from largada.llm import arrays
 from largada.llm.bloom import bloom_filter, might_contain
-from largada.llm.corpus import Corpus, with_findings
+from largada.llm.corpus import Corpus
 from largada.llm.expressions import or_empty
 from largada.llm.order_minhash import Likeness, labelled, word_codes
+from largada.llm.salting import HotGroups
 from largada.operators.graphs import connected_components
-from largada.operators.groups import lookup_table
 from largada.session import prompt_shuffle_cleanup
 from largada.sources.workspace import Workspace
 
@@ -69,16 +69,17 @@ def _classify(corpus: Corpus, likeness: Likeness, shingles_per_block: int) -> Da
     )
     with prompt_shuffle_cleanup(corpus.spark), Workspace(corpus.spark, "near-duplicates") as scratch:
         nodes = scratch.keep(_nodes(rows, likeness))
-        members = scratch.keep(_bucket_members(nodes))
+        members = scratch.keep(_bucket_members(nodes, scratch))
         words = scratch.keep(_words_of(rows, scratch.keep(_candidates(nodes, members))))
         roots = _roots(_links_to_leaders(members, words, likeness), scratch)
         unsettled = _unsettled(members, roots, words, likeness, shingles_per_block, scratch)
         further = _links_in_tiles(unsettled, words, likeness, shingles_per_block)
         roots = _roots(further.unionByName(roots.withColumnRenamed("root", "other")), scratch)
-        classes = Workspace(corpus.spark, "classes").keep(_classes(nodes, roots))
+        classes = Workspace(corpus.spark, "classes").keep(_classes(nodes, roots, scratch))
 
     class_rank = F.coalesce("class_rank", "rank")
-    return with_findings(rows, classes, DIGEST).withColumns(
+    most_copied = HotGroups(classes, DIGEST, "copies")
+    return most_copied.join(rows, classes, F.xxhash64("rank"), "left", "shuffle_hash").withColumns(
         {
             "class_id": F.nullif(class_rank, F.lit(NO_ID)),
             "class_size": F.coalesce("class_rows", F.lit(1)),
@@ -106,11 +107,12 @@ def _nodes(rows: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
+def _bucket_members(nodes: DataFrame, workspace: Workspace) -> DataFrame:
     """The nodes of each ``bucket`` that has several, with its ``size`` and its ``leader``."""
     entries = nodes.select("node", "rank", "length", F.explode("signatures").alias("bucket"))
-    buckets = lookup_table(entries, ["bucket"], F.count("*").alias("size"), F.min_by("node", "rank").alias("leader"))
-    return entries.drop("rank").join(buckets.where("size > 1").hint("shuffle_hash"), "bucket")
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min_by("node", "rank").alias("leader"))
+    shared = workspace.keep(buckets.where("size > 1"))
+    return HotGroups(shared, ["bucket"], "size").join(entries.drop("rank"), shared, F.xxhash64("node"))
 
 
 def _candidates(nodes: DataFrame, members: DataFrame) -> DataFrame:
@@ -144,7 +146,9 @@ def _links_to_leaders(members: DataFrame, words: DataFrame, likeness: Likeness)
             yield batch.select(["node", "other"]).filter(pa.array(are_near, pa.bool_()))
 
     pairs = members.where("node != leader").select("node", F.col("leader").alias("other")).distinct()
-    worded = pairs.join(words, "node").join(words.toDF("other", "others"), "other")
+    followed = members.where("node = leader").groupBy(F.col("leader").alias("other")).agg(F.max("size").alias("size"))
+    leaders = HotGroups(followed, ["other"], "size")
+    worded = leaders.join(pairs.join(words, "node"), words.toDF("other", "others"), F.xxhash64("node"))
     return worded.mapInArrow(verify, "node long, other long")
 
 
@@ -274,11 +278,14 @@ def _class_links(texts: list[np.ndarray], roots: np.ndarray, likeness: Likeness)
                 roots[roots == roots[one]] = roots[other]
 
 
-def _classes(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """For each text that is not alone: its class's lowest id and rows, and whether it is the text that ``leads``."""
+def _classes(nodes: DataFrame, roots: DataFrame, workspace: Workspace) -> DataFrame:
+    """For each text that is not alone: its ``copies``, its class's lowest id and rows, and whether it ``leads``."""
     rooted = _with_roots(nodes.select("node", *DIGEST, "rank", "copies"), roots)
     own = F.struct("rank", *DIGEST)
-    classes = lookup_table(rooted, ["root"], F.min(own).alias("first"), F.sum("copies").alias("class_rows"))
-    return rooted.join(classes.where("class_rows > 1"), "root").select(
-        *DIGEST, F.col("first.rank").alias("class_rank"), "class_rows", (F.col("first") == own).alias("leads")
+    classes = rooted.groupBy("root").agg(
+        F.min(own).alias("first"), F.sum("copies").alias("class_rows"), F.count("*").alias("texts")
     )
+    shared = workspace.keep(classes.where("class_rows > 1"))
+    joined = HotGroups(shared, ["root"], "texts").join(rooted, shared, F.xxhash64("node"))
+    leads = F.col("first") == own
+    return joined.select(*DIGEST, "copies", F.col("first.rank").alias("class_rank"), "class_rows", leads.alias("leads"))
