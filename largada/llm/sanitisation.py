@@ -109,9 +109,10 @@ def _revealing_terms(rows: DataFrame, mentions: DataFrame, policy: Policy, works
     )
     information = F.log(rows.count() / F.col("with_entity"))
     revealed = information + F.log(F.col("with_both") / F.col("with_term"))
+    # A common word stands beside nearly every entity. Entities with equal counts say the same of it, so one will do.
+    evidence = pairs.join(entities, "entity").select("term", "with_both", "with_entity").distinct()
     return (
-        pairs.join(entities, "entity")
-        .join(terms, "term")
+        evidence.join(terms, "term")
         .groupBy("term")
         .agg(F.max(F.try_divide(revealed, information)).alias("disclosure"))
         .where(F.col("disclosure") >= policy.generalise_from)
