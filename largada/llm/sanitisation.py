@@ -32,15 +32,14 @@ SPAN_FIELDS = ("start", "rank", "end", "kind", "replacement")
 class Policy:
     """What to protect, and how strictly.
 
-    A term occurs with an entity if it is within ``reach`` code points of a mention. That counts as evidence
-    from ``min_contexts`` different surroundings on, so that copies of one sentence prove nothing. A term is
-    generalised from a disclosure of ``generalise_from``, and removed from ``remove_from``. ``broader`` maps
-    lower-case terms to what they are generalised to; any other becomes ``[NAME]``, ``[NUMBER]`` or ``[WORD]``.
+    A term occurs with an entity if it is within ``reach`` code points of a mention. Every such pair is
+    scored, however few documents hold it and however alike they are. A term is generalised from a disclosure
+    of ``generalise_from``, and removed from ``remove_from``. ``broader`` maps lower-case terms to what they
+    are generalised to; any other becomes ``[NAME]``, ``[NUMBER]`` or ``[WORD]``.
     """
 
     detectors: Sequence[Detector] = IDENTIFIERS
     reach: int = 80
-    min_contexts: int = 3
     generalise_from: float = 0.9
     remove_from: float = 0.99
     broader: Mapping[str, str] = field(default_factory=dict)
@@ -93,11 +92,10 @@ def _revealing_terms(rows: DataFrame, mentions: DataFrame, policy: Policy, works
     """The hash of each ``term`` that reveals too much of some entity, with its highest ``disclosure``."""
     beside = mentions.withColumn("word", F.explode(_distinct_terms("context"))).withColumn("term", F.xxhash64("word"))
     pairs = workspace.keep(
-        beside.groupBy(*KEY, "copies", "entity", "term")
-        .agg(F.min(F.xxhash64("context")).alias("context"))
+        beside.select(*KEY, "copies", "entity", "term")
+        .distinct()
         .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= policy.min_contexts)
+        .agg(F.sum("copies").alias("with_both"))
     )
     holders = mentions.select(*KEY, "copies", "entity").distinct()
     entities = lookup_table(holders, ["entity"], F.sum("copies").alias("with_entity"))

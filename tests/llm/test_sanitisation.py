@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from largada.llm.identifiers import find_mentions
@@ -57,8 +58,8 @@ def test_identifiers_are_those_of_the_plain_patterns(spark):
 def test_endless_runs_and_countless_matches_take_linear_time(spark):
     texts = ["1" * 500_000 + ".1", "1 " * 300_000, "a" * 500_000 + " @", "a@b" + ".c" * 200_000]
     texts += ["é 10.0.0.1, " * 20_000]
-    found = sanitise(frame(spark, numbered(texts)), Policy(min_contexts=10**6)).orderBy("doc_id")
-    assert [row.text for row in found.collect()] == [*texts[:3], "[EMAIL]", "é [IP], " * 20_000]
+    found = sanitise(frame(spark, numbered(texts))).orderBy("doc_id")
+    assert [row.text for row in found.collect()] == [*texts[:3], "[EMAIL]", " [IP], " * 20_000]
 
 
 def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
@@ -84,11 +85,11 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
                 beside[text[start:end], term].append(text)
     disclosure = defaultdict(float)
     for (entity, term), contexts in beside.items():
-        if len(set(contexts)) >= policy.min_contexts:
-            shared = math.log(len(rows) * len(contexts) / (with_entity[entity] * with_term[term]))
-            disclosure[term] = max(disclosure[term], shared / math.log(len(rows) / with_entity[entity]))
+        shared = math.log(len(rows) * len(contexts) / (with_entity[entity] * with_term[term]))
+        disclosure[term] = max(disclosure[term], shared / math.log(len(rows) / with_entity[entity]))
     revealing = {term for term, value in disclosure.items() if value >= policy.generalise_from}
-    assert revealing == {"quixley", "of", "77b"}
+    rare_neighbours = set("edouthan eredoust ingstonst ingéingan lyéwhing onthinger steraner stererst thanerwh thwhéé whouedou whééou".split())
+    assert revealing == rare_neighbours | set("quixley of 77b copied sentence with call 1 555 010 or".split())
 
     found = in_order(sanitise(frame(spark, rows), policy), rows, "text", "spans")
     for row, got in zip(rows, found):
@@ -98,6 +99,16 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
         assert spans_of(got["spans"]) == sorted(expected, key=lambda span: span[1])
         assert expected or got["text"] == row["text"]
     assert " someone  [NUMBER] lane, [EMAIL] " in found[300]["text"] == found[-1]["text"]
-    assert found[305]["text"] == "copied sentence with [EMAIL]"
+    assert found[305]["text"] == "   [EMAIL]"
     assert found[350]["text"] == texts[350].replace("QUIXLEY", "someone")
-    assert found[351]["text"] == "\ufeffcall [PHONE]\ufeff or [NUMBER]"
+    assert found[351]["text"] == "\ufeff [PHONE]\ufeff  [NUMBER]"
+
+
+@pytest.mark.parametrize(
+    "openings", [["ask"], ["ask", "write to"], ["ask"] * 2000], ids=["one-document", "two-documents", "signature"]
+)
+def test_a_name_found_only_beside_one_address_is_removed(spark, openings):
+    texts = [f"{opening} Quixley at q@mail.example" for opening in openings] + ["ask or write to us at home"] * 3000
+    found = sanitise(frame(spark, numbered(texts))).orderBy("doc_id").select("text")
+    expected = [f"{opening}  at [EMAIL]" for opening in openings] + texts[len(openings) :]
+    assert [row.text for row in found.collect()] == expected
