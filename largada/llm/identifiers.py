@@ -61,17 +61,17 @@ IDENTIFIERS = (
 )
 
 
-def find_mentions(text: Column, detectors: Sequence[Detector] = IDENTIFIERS, reach: int = 80) -> Column:
+def find_mentions(text: Column, detectors: Sequence[Detector] = IDENTIFIERS) -> Column:
     """The mentions in a text, by start and then in the order of the detectors. Kinds may overlap; null has none.
 
     Each has ``start`` and ``end`` in code points from 0, end exclusive; its detector's ``rank`` and ``kind``;
-    its ``entity``; and as ``context`` the whole words within ``reach`` code points, up to the next match of its kind.
+    and its ``entity``.
     """
-    by_kind = (or_no_items(_mentions_of(text, detector, rank, reach)) for rank, detector in enumerate(detectors))
+    by_kind = (or_no_items(_mentions_of(text, detector, rank)) for rank, detector in enumerate(detectors))
     return F.sort_array(F.concat(*by_kind))
 
 
-def _mentions_of(text: Column, detector: Detector, rank: int, reach: int) -> Column:
+def _mentions_of(text: Column, detector: Detector, rank: int) -> Column:
     """Offsets come from the lengths of the matches and of the gaps between them."""
 
     def described(matches: Column, gaps: Column) -> Column:
@@ -83,7 +83,6 @@ def _mentions_of(text: Column, detector: Detector, rank: int, reach: int) -> Col
                 (start + F.length(matches[number])).alias("end"),
                 F.lit(detector.kind).alias("kind"),
                 F.concat(F.lit(f"{detector.kind}:"), detector.identity(matches[number])).alias("entity"),
-                _context(gaps[number], gaps[number + 1], reach).alias("context"),
             )
             return F.when(detector.is_valid(matches[number]), fields)
 
@@ -95,10 +94,3 @@ def _mentions_of(text: Column, detector: Detector, rank: int, reach: int) -> Col
 
     found = let(F.regexp_extract_all(text, F.lit(detector.pattern), 0), located)
     return F.when(text.rlike(detector.clue), found) if detector.clue else found
-
-
-def _context(before: Column, after: Column, reach: int) -> Column:
-    """One more code point than wanted is taken on each side, and whatever word touches it is dropped."""
-    left = F.right(F.concat(F.lit(" "), before), F.lit(reach + 1))
-    right = F.left(F.concat(after, F.lit(" ")), F.lit(reach + 1))
-    return F.regexp_replace(F.concat_ws(" ", left, right), rf"\A[{TERM_CHARACTERS}]++|[{TERM_CHARACTERS}]++\z", "")

@@ -32,14 +32,13 @@ SPAN_FIELDS = ("start", "rank", "end", "kind", "replacement")
 class Policy:
     """What to protect, and how strictly.
 
-    A term occurs with an entity if it is within ``reach`` code points of a mention. Every such pair is
+    A term occurs with an entity if one document holds both, however far apart. Every such pair is
     scored, however few documents hold it and however alike they are. A term is generalised from a disclosure
     of ``generalise_from``, and removed from ``remove_from``. ``broader`` maps lower-case terms to what they
     are generalised to; any other becomes ``[NAME]``, ``[NUMBER]`` or ``[WORD]``.
     """
 
     detectors: Sequence[Detector] = IDENTIFIERS
-    reach: int = 80
     generalise_from: float = 0.9
     remove_from: float = 0.99
     broader: Mapping[str, str] = field(default_factory=dict)
@@ -60,9 +59,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     corpus = Corpus(docs)
     workspace = Workspace(corpus.spark, "sanitisation")
-    found = corpus.keyed.select(*KEY, F.inline(find_mentions(F.col("text"), policy.detectors, policy.reach)))
-    mentions = workspace.keep(found.groupBy(*found.columns).agg(F.count("*").alias("copies")))
-    revealing = workspace.keep(_revealing_terms(corpus.rows, mentions, policy, workspace))
+    found = workspace.keep(_documents_with_mentions(corpus.keyed, policy.detectors))
+    mentions = found.select(*KEY, F.inline("mentions"))
+    revealing = workspace.keep(_revealing_terms(corpus.rows, found, policy))
 
     blocks = broadcast_blocks(revealing.select("term"), policy.hashes_per_broadcast)
     occurrences = stack(workspace.keep(_occurrences(corpus.keyed, block)) for block in blocks)
@@ -84,31 +83,47 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return corpus.result(with_findings(corpus.keyed, spans), spans=or_no_items("spans"), text=text)
 
 
-def _distinct_terms(text: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"[{TERM_CHARACTERS}]+"), 0))
+def _ordinary_terms(text: Column, mentions: Column) -> Column:
+    """The hashes of the distinct lower-case words that a text has outside its identifiers."""
+    blanks = F.transform(mentions, lambda mention: mention.withField("replacement", F.lit(" ")))
+    rest = F.when(F.size(mentions) > 0, _replaced(text, blanks)).otherwise(text)
+    words = F.array_distinct(F.regexp_extract_all(F.lower(rest), F.lit(f"[{TERM_CHARACTERS}]+"), 0))
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _revealing_terms(rows: DataFrame, mentions: DataFrame, policy: Policy, workspace: Workspace) -> DataFrame:
+def _documents_with_mentions(rows: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
+    """Each document that names an entity, with its ``mentions``, its ``terms`` and the number of its ``copies``."""
+
+    def described(mentions: Column) -> Column:
+        fields = F.struct(mentions.alias("mentions"), _ordinary_terms(F.col("text"), mentions).alias("terms"))
+        return F.when(F.size(mentions) > 0, F.array(fields))
+
+    found = rows.select(*KEY, F.inline(let(find_mentions(F.col("text"), detectors), described)))
+    return found.groupBy(*found.columns).agg(F.count("*").alias("copies"))
+
+
+def _revealing_terms(rows: DataFrame, found: DataFrame, policy: Policy) -> DataFrame:
     """The hash of each ``term`` that reveals too much of some entity, with its highest ``disclosure``."""
-    beside = mentions.withColumn("word", F.explode(_distinct_terms("context"))).withColumn("term", F.xxhash64("word"))
-    pairs = workspace.keep(
-        beside.select(*KEY, "copies", "entity", "term")
-        .distinct()
-        .groupBy("entity", "term")
+    holders = found.select(*KEY, "copies", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+    # Entities named in the very same documents have the same counts with every term. They are paired as one
+    # cohort, or a directory would cost its addresses times its words.
+    cohort = F.bit_xor(F.xxhash64(*KEY)).alias("cohort")
+    entities = lookup_table(holders, ["entity"], F.sum("copies").alias("with_entity"), cohort)
+    cohorts = holders.join(entities, "entity").select(*KEY, "cohort", "with_entity").distinct()
+    pairs = (
+        with_findings(found.select(*KEY, "copies", "terms"), cohorts)
+        .select("cohort", "with_entity", "copies", F.explode("terms").alias("term"))
+        .groupBy("cohort", "with_entity", "term")
         .agg(F.sum("copies").alias("with_both"))
     )
-    holders = mentions.select(*KEY, "copies", "entity").distinct()
-    entities = lookup_table(holders, ["entity"], F.sum("copies").alias("with_entity"))
 
-    words = rows.select(F.explode(_distinct_terms("text")).alias("word")).select(F.xxhash64("word").alias("term"))
-    terms = stack(
-        workspace.keep(words.join(block, "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term")))
-        for block in broadcast_blocks(workspace.keep(pairs.select("term").distinct()), policy.hashes_per_broadcast)
-    )
+    text = F.col("text")
+    own_terms = let(find_mentions(text, policy.detectors), lambda mentions: _ordinary_terms(text, mentions))
+    terms = rows.select(F.explode(own_terms).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     information = F.log(rows.count() / F.col("with_entity"))
     revealed = information + F.log(F.col("with_both") / F.col("with_term"))
     # A common word stands beside nearly every entity. Entities with equal counts say the same of it, so one will do.
-    evidence = pairs.join(entities, "entity").select("term", "with_both", "with_entity").distinct()
+    evidence = pairs.select("term", "with_both", "with_entity").distinct()
     return (
         evidence.join(terms, "term")
         .groupBy("term")

@@ -63,7 +63,7 @@ def test_endless_runs_and_countless_matches_take_linear_time(spark):
 
 
 def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
-    rng, policy = random.Random(9), Policy(reach=500, broader={"quixley": "someone"}, hashes_per_broadcast=8)
+    rng, policy = random.Random(9), Policy(broader={"quixley": "someone"}, hashes_per_broadcast=8)
     texts = [prose(rng, 20) for _ in range(300)]
     texts += [f"{prose(rng, 6)} Quixley of 77b lane, q@mail.example {prose(rng, 6)}" for _ in range(5)]
     texts += ["copied sentence with c@mail.example"] * 5
@@ -77,19 +77,23 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
 
     with_term, with_entity, beside = defaultdict(int), defaultdict(int), defaultdict(list)
     for text in (row["text"] for row in rows):
-        for term in terms_of(text):
+        rest = text
+        for _, start, end in identifiers_of(text):
+            rest = rest[:start] + " " * (end - start) + rest[end:]
+        for term in terms_of(rest):
             with_term[term] += 1
         for _, start, end in identifiers_of(text):
             with_entity[text[start:end]] += 1
-            for term in terms_of(f"{text[:start]} {text[end:]}"):
+            for term in terms_of(rest):
                 beside[text[start:end], term].append(text)
     disclosure = defaultdict(float)
     for (entity, term), contexts in beside.items():
         shared = math.log(len(rows) * len(contexts) / (with_entity[entity] * with_term[term]))
         disclosure[term] = max(disclosure[term], shared / math.log(len(rows) / with_entity[entity]))
     revealing = {term for term, value in disclosure.items() if value >= policy.generalise_from}
-    rare_neighbours = set("edouthan eredoust ingstonst ingéingan lyéwhing onthinger steraner stererst thanerwh thwhéé whouedou whééou".split())
-    assert revealing == rare_neighbours | set("quixley of 77b copied sentence with call 1 555 010 or".split())
+    rare_neighbours = set("edouthan eredoust ingstonst ingéingan lyéwhing onthinger".split())
+    rare_neighbours |= set("steraner stererst thanerwh thwhéé whouedou whééou".split())
+    assert revealing == rare_neighbours | set("quixley of 77b copied sentence with call or".split())
 
     found = in_order(sanitise(frame(spark, rows), policy), rows, "text", "spans")
     for row, got in zip(rows, found):
@@ -112,3 +116,22 @@ def test_a_name_found_only_beside_one_address_is_removed(spark, openings):
     found = sanitise(frame(spark, numbered(texts))).orderBy("doc_id").select("text")
     expected = [f"{opening}  at [EMAIL]" for opening in openings] + texts[len(openings) :]
     assert [row.text for row in found.collect()] == expected
+
+
+def test_a_name_counts_anywhere_in_a_document_of_its_entity(spark):
+    filler = "and so on " * 500
+    cases = {
+        "4111 1111 1111 1111 exp 12/27 holder Quixley": "[CARD] exp 12/27 holder ",
+        f"Zorbin {filler}z@mail.example {filler}Vantrel": f" {filler}[EMAIL] {filler}",
+        "Plimmet plimmet@mail.example": " [EMAIL]",
+        **{f"{word} plimmet@mail.example": f"{word} [EMAIL]" for word in ("and", "so", "on")},
+    }
+    others = ["exp 12/27 holder and so on"] * 50
+    found = sanitise(frame(spark, numbered([*cases, *others]))).orderBy("doc_id").select("text")
+    assert [row.text for row in found.collect()] == [*cases.values(), *others]
+
+
+def test_a_directory_does_not_pair_each_address_with_each_name(spark):
+    directory = "".join(f"name{number}x: u{number}@mail.example\n" for number in range(20_000))
+    found = sanitise(frame(spark, numbered([directory, directory, "hello"]))).orderBy("doc_id").select("text")
+    assert [row.text for row in found.collect()] == [": [EMAIL]\n" * 20_000] * 2 + ["hello"]
