@@ -14,8 +14,7 @@ import numpy as np
 from largada.llm.arrays import owners, places
 
 EXACT_CUSTOMERS = 128
-# A dish with more customers draws from so many evenly spaced numbers of tables, which bounds its cost.
-MAX_CHOICES = 512
+# Bounds the working memory, not the draw: a dish's choices may run on through any number of blocks.
 CHOICES_AT_ONCE = 2**18
 
 
@@ -47,19 +46,30 @@ def draw_tables(
     opening_weight: Callable[[np.ndarray, np.ndarray], np.ndarray],
     random: np.random.Generator,
 ) -> np.ndarray:
-    """The number of tables of each dish. ``opening_weight(dishes, t)`` weighs a table after their first ``t``."""
+    """The number of tables of each dish, drawn from all between one and its customers.
+
+    ``opening_weight(dishes, t)`` weighs a table after their first ``t``.
+    """
     tables = np.minimum(customers, 1)
     free = np.flatnonzero(customers > 1)
-    for dishes in np.array_split(free, np.minimum(customers[free], MAX_CHOICES).sum() // CHOICES_AT_ONCE + 1):
-        choices = np.minimum(customers[dishes], MAX_CHOICES)
+    ends = np.cumsum(customers[free])
+    starts = ends - customers[free]
+    largest, carried = np.full(len(customers), -np.inf), 0.0
+    for first in range(0, customers[free].sum(), CHOICES_AT_ONCE):
+        last = first + CHOICES_AT_ONCE
+        block = slice(np.searchsorted(ends, first, "right"), np.searchsorted(starts, last))
+        dishes, weighed = free[block], np.maximum(first - starts[block], 0)
+        choices = np.minimum(ends[block], last) - starts[block] - weighed
         owner, firsts = owners(choices), np.cumsum(choices) - choices
-        dish = dishes[owner]
-        options = 1 + places(choices) * (customers[dish] - 1) // (choices[owner] - 1)
-        added = np.maximum(np.diff(options, prepend=1), 0)
-        midway = np.maximum(options - 1 - added // 2, 1)
-        log_odds = log_stirling_ratio(customers[dish], midway, discount) + np.log(opening_weight(dish, midway))
+        dish, options = dishes[owner], 1 + weighed[owner] + places(choices)
+        opened = np.maximum(options - 1, 1)
+        log_odds = log_stirling_ratio(customers[dish], opened, discount) + np.log(opening_weight(dish, opened))
+        # What the sum holds at a dish's first choice is common to all its choices, and so does not sway the draw.
+        log_weights = carried + np.cumsum(log_odds)
+        carried = log_weights[-1]
         # The largest of the log weights plus Gumbel noise is a draw in proportion to the weights.
-        noisy = np.cumsum(added * log_odds) + random.gumbel(size=len(options))
-        is_drawn = noisy == np.maximum.reduceat(noisy, firsts)[owner]
+        noisy = log_weights + random.gumbel(size=len(options))
+        largest[dishes] = np.maximum(largest[dishes], np.maximum.reduceat(noisy, firsts))
+        is_drawn = noisy == largest[dish]
         tables[dish[is_drawn]] = options[is_drawn]
     return tables

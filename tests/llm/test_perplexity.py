@@ -8,7 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from largada.llm import bigram_grid
+from largada.llm import bigram_grid, seating
 from largada.llm.perplexity import score_documents
 from largada.llm.pitman_yor import Sampler
 from largada.llm.seating import draw_tables, log_stirling_ratio
@@ -46,6 +46,32 @@ def test_tables_are_drawn_from_their_posterior(customers, weight):
     assert drawn.std() == pytest.approx(deviation, rel=0.1)
 
 
+def test_a_million_customers_can_take_any_number_of_tables():
+    customers, concentration, discount = 10**6, 10**6, float(DISCOUNT)
+    # The exact moments for a restaurant with one dish, as its customers come in one by one.
+    mean, variance = 1, 0
+    for seated in range(1, customers):
+        opens = (concentration + discount * mean) / (concentration + seated)
+        variance += 2 * discount * variance / (concentration + seated) + opens * (1 - opens)
+        mean += opens
+    rng = np.random.default_rng(2)
+    drawn = draw_tables(np.full(60, customers), discount, lambda _, tables: concentration + discount * tables, rng)
+    assert len(set(drawn)) > 50
+    assert drawn.mean() == pytest.approx(mean, abs=0.4 * math.sqrt(variance))
+    assert drawn.std() == pytest.approx(math.sqrt(variance), rel=0.3)
+
+
+@pytest.mark.parametrize("at_once", [2, 11, 600])
+def test_draws_do_not_depend_on_how_many_choices_are_weighed_at_once(monkeypatch, at_once):
+    def draw():
+        customers = np.array([2, 0, 9, 1, 700, 3, 40, 1])
+        return list(draw_tables(customers, 0.75, lambda dishes, _: customers[dishes] / 2, np.random.default_rng(3)))
+
+    in_one_block = draw()
+    monkeypatch.setattr(seating, "CHOICES_AT_ONCE", at_once)
+    assert draw() == in_one_block
+
+
 def scored(spark, rows, **options):
     docs = frame(spark, rows, options.pop("partitions", 3)).selectExpr("*", "source = 'held out' AS held_out")
     return in_order(score_documents(docs, "held_out", **options), rows, "score")
