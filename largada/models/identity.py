@@ -11,20 +11,29 @@ Misspelled names are joined first. Every name is then split in three steps.
 3. Nobody wears two bibs in one modality, or keeps racing in two states on one day. Results that clash like
    this found separate people, and the rest of theirs again join the closest.
 
-Results are compared with a few summaries, never with each other, so a very common name costs no more per
-result than a rare one.
+Results are compared with a few summaries, never with each other. They are shuffled by name once, and all
+three steps run in place as windows. Only a name too common for one task takes the same steps as aggregations
+and joins, which Spark can split but which shuffle its results again each time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from largada.analytics.views import category_sex, with_date
 from largada.functions.text import NO_TEAM, name_key, null_if_empty, strip
 from largada.models.matching import spelling_clusters
-from largada.models.namesakes import FORM_NOISE, UNKNOWN_FORM, one_if, resemblance, summary, with_closest_founder
-from largada.operators.groups import lookup_table, semi_join
+from largada.models.namesakes import (
+    FORM_NOISE,
+    UNKNOWN_FORM,
+    one_if,
+    resemblance,
+    summary,
+    with_closest_founder,
+    with_founder_in_place,
+)
+from largada.operators.groups import lookup_table, semi_join, tasks_for
 from largada.sources.tables import Tables
 from largada.sources.workspace import Workspace
 
@@ -42,9 +51,12 @@ PACE_GAP = 4 * FORM_NOISE
 RESULTS_FOR_A_HOME = 3
 # A state with a smaller share of a person's results is only travelled to.
 SHARE_FOR_A_HOME = 0.25
+# A name with more results than this is never gathered in one task.
+COMMON_NAME_RESULTS = 2000
 
 COHORT = ["person_name", "sex", "born"]
 STINT = [*COHORT, "stint", "pace_group"]
+PART = ["draft", "is_founder", "side"]
 EVIDENCE = ["team", "state_id", "race_date", "form", "modality_id", "bib"]
 
 
@@ -56,41 +68,87 @@ def identify_people(tables: Tables, placeholders: str = PLACEHOLDER_NAMES) -> Da
     """
     results = tables["race_results"]
     workspace = Workspace(results.sparkSession, "identity")
-    spellings = spelling_clusters(results).selectExpr("athlete", "cluster_name AS person_name")
-    spellings = workspace.keep(spellings.where(~F.col("person_name").rlike(placeholders)))
-    sightings = workspace.keep(_sightings(tables, spellings))
+    spellings = spelling_clusters(results).where(~F.col("cluster_name").rlike(placeholders))
+    spellings = workspace.keep(spellings.selectExpr("athlete", "nullif(cluster_name, athlete) AS respelled"))
+    sightings = workspace.keep(_sightings(tables, spellings, workspace))
     named = sightings.where(F.col("person_name").isNotNull())
+    nameless = sightings.where(F.col("person_name").isNull()).select("result_id", "result_id", "person_name")
+
+    counts = named.groupBy("person_name").count()
+    common = workspace.keep(counts.where(F.col("count") > COMMON_NAME_RESULTS).select("person_name"))
+    people = _people_in_place(named.join(common, "person_name", "left_anti"), tasks_for(sightings))
+    if not common.isEmpty():
+        crowd = workspace.keep(named.join(common, "person_name", "left_semi"))
+        people = people.union(_people_by_joins(crowd, workspace))
+    return people.union(nameless)
+
+
+def _people_in_place(named: DataFrame, tasks: int) -> DataFrame:
+    """Split names into people with one shuffle: every window starts with the name, so its rows are at hand."""
+    options = _cohort_options(named.repartition(tasks, "person_name").transform(_with_cohorts))
+    usual = summary(Window.partitionBy(*COHORT), only=F.col("is_certain"))
+    fitted = options.withColumn("usual", usual).select("result_id", *COHORT, *EVIDENCE, _fit().alias("fit"))
+    ranked = fitted.withColumn("rank", F.row_number().over(_within_name("result_id").orderBy(F.desc("fit"))))
+    placed = _with_pace_groups_in_place(ranked.where("rank = 1").drop("fit", "rank").withColumn("stint", _stint()))
+
+    stints = (
+        placed.withColumn("own", summary(Window.partitionBy(*STINT)))
+        .withColumn("main", F.max("own").over(Window.partitionBy(*COHORT)))
+        .withColumn("is_founder", _founds_a_person())
+    )
+    drafts = with_founder_in_place(stints, COHORT).selectExpr("result_id", "person_name", "founder AS draft", *EVIDENCE)
+    person_id = F.min("result_id").over(_within_name("founder"))
+    return _without_clashes_in_place(drafts).select("result_id", person_id.alias("person_id"), "person_name")
+
 
-    stint = F.coalesce(F.concat(F.lit("team "), "team"), F.concat_ws(" ", F.lit("state"), "state_id"))
-    placed = _in_best_cohort(named.join(workspace.keep(_cohorts(named)), "person_name")).withColumn("stint", stint)
+def _people_by_joins(named: DataFrame, workspace: Workspace) -> DataFrame:
+    """Split names into people without ever bringing all results of a name together."""
+    cohorts = workspace.keep(named.groupBy("person_name").agg(_cohorts(F.collect_set("band")).alias("cohorts")))
+    placed = _in_best_cohort(named.join(cohorts, "person_name")).withColumn("stint", _stint())
     placed = workspace.keep(_with_pace_groups(workspace.keep(placed)))
     stints = workspace.keep(_with_founding(placed.groupBy(*STINT).agg(summary().alias("own"))))
     founded = with_closest_founder(stints, COHORT).selectExpr(*STINT, "founder AS draft")
     people = workspace.keep(_without_clashes(workspace.keep(placed.join(founded, STINT)), workspace))
 
     ids = lookup_table(people, ["founder"], F.min("result_id").alias("person_id"))
-    nameless = sightings.where(F.col("person_name").isNull()).select("result_id", "result_id", "person_name")
-    return people.join(ids, "founder").select("result_id", "person_id", "person_name").union(nameless)
+    return people.join(ids, "founder").select("result_id", "person_id", "person_name")
+
+
+def _within_name(*key: str) -> WindowSpec:
+    return Window.partitionBy("person_name", *key)
+
+
+def _starts(tables: Tables) -> DataFrame:
+    """The distance, state and date of each race and modality that results name, so that they need only one join."""
+    return (
+        tables["race_results"]
+        .select("race_id", "modality_id")
+        .distinct()
+        .join(tables["modalities"].select("modality_id", "distance"), "modality_id", "left")
+        .join(tables["races"], "race_id", "left")
+        .join(tables["cities"], "city_id", "left")
+        .transform(with_date, tables, "left")
+        .selectExpr("race_id AS start_race", "modality_id AS start_modality", "distance", "state_id", "race_date")
+    )
 
 
-def _sightings(tables: Tables, spellings: DataFrame) -> DataFrame:
+def _sightings(tables: Tables, spellings: DataFrame, workspace: Workspace) -> DataFrame:
     """What each result says about its runner; null where an id leads nowhere."""
     youngest, oldest = (F.substring("category_name", at, 2).try_cast("int") for at in (2, 4))
     ages = tables["categories"].where(category_sex().isNotNull() & (youngest <= oldest))
     ages = ages.withColumns({"sex": category_sex(), "youngest": youngest, "oldest": oldest})
+    starts = workspace.keep(_starts(tables))
     return (
         tables["race_results"]
         .withColumns({"athlete": name_key("athlete_name"), "team": name_key("team")})
         .withColumn("bib", null_if_empty(strip("bib_number")))
-        .join(spellings, "athlete", "left")
-        .join(tables["modalities"].select("modality_id", "distance"), "modality_id", "left")
-        .join(tables["races"], "race_id", "left")
-        .join(tables["cities"], "city_id", "left")
-        .transform(with_date, tables, "left")
+        .join(starts, F.expr("race_id <=> start_race AND modality_id <=> start_modality"), "left")
+        .join(spellings.withColumnRenamed("athlete", "spelling"), F.expr("athlete = spelling"), "left")
         .join(ages, "category_id", "left")
+        .withColumn("race_year", F.year("race_date"))
         .selectExpr(
             "result_id",
-            "person_name",
+            "coalesce(respelled, spelling) AS person_name",
             # Organizers count age on race day or at the year's end, so a birth may lie one year earlier.
             """if(race_year + youngest IS NULL, NULL,
                 struct(sex, race_year - youngest AS born, race_year - oldest - 1 AS earliest)) AS band""",
@@ -104,8 +162,8 @@ def _sightings(tables: Tables, spellings: DataFrame) -> DataFrame:
     )
 
 
-def _cohorts(sightings: DataFrame) -> DataFrame:
-    """The ``cohorts`` of each name.
+def _cohorts(bands: Column) -> Column:
+    """The cohorts of a name with these age bands.
 
     Going through the distinct age bands by their latest birth year, each one that excludes the cohort
     found last opens another. No smaller set of birth years meets every band.
@@ -116,43 +174,73 @@ def _cohorts(sightings: DataFrame) -> DataFrame:
         return F.when(is_covered, cohorts).otherwise(F.array_append(cohorts, band.dropFields("earliest")))
 
     none_yet = F.array().cast("array<struct<sex: string, born: int>>")
-    cohorts = F.aggregate(F.sort_array(F.collect_set("band")), none_yet, cover)
-    return sightings.groupBy("person_name").agg(cohorts.alias("cohorts"))
+    return F.aggregate(F.sort_array(bands), none_yet, cover)
+
+
+def _with_cohorts(sightings: DataFrame) -> DataFrame:
+    """Add the ``cohorts`` of each name. They are worked out at its first result and handed to the others."""
+    name = _within_name()
+    gathered = {"bands": F.collect_set("band").over(name), "first_id": F.min("result_id").over(name)}
+    at_first = F.when(F.col("result_id") == F.col("first_id"), _cohorts(F.col("bands")))
+    cohorts = F.first(at_first, ignorenulls=True).over(name)
+    return sightings.withColumns(gathered).withColumn("cohorts", cohorts).drop(*gathered)
 
 
 def _allows(band: Column, cohort: Column) -> Column:
     return (band["sex"] == cohort["sex"]) & cohort["born"].between(band["earliest"], band["born"])
 
 
-def _in_best_cohort(sightings: DataFrame) -> DataFrame:
-    """Add the ``sex`` and ``born`` of one cohort. Cohorts are described by the results that fit only them."""
+def _cohort_options(sightings: DataFrame) -> DataFrame:
+    """Each result with the ``sex`` and ``born`` of all ``cohorts`` that it fits. A single one ``is_certain``."""
     band = F.col("band")
     ageless = F.array(F.struct(F.lit("").alias("sex"), F.lit(0).alias("born")))
     fitting = F.filter("cohorts", lambda cohort: band.isNull() | _allows(band, cohort))
     fitted = sightings.withColumn("cohorts", F.when(F.size("cohorts") > 0, fitting).otherwise(ageless))
-    options = fitted.select("*", F.inline("cohorts"))
-    cohorts = lookup_table(options.where("size(cohorts) = 1"), COHORT, summary().alias("usual"))
+    return fitted.select("*", (F.size("cohorts") == 1).alias("is_certain"), F.inline("cohorts"))
+
 
+def _fit() -> Column:
+    """How well a result matches what is ``usual`` in a cohort. The greatest wins."""
     own = F.expr("struct(team, state_id, form, race_date AS first_day, race_date AS last_day)")
-    fit = F.struct(resemblance(own, F.col("usual")), "usual.results", "sex", "born")
-    best = F.max_by(F.struct(*COHORT, *EVIDENCE), fit).alias("best")
+    return F.struct(resemblance(own, F.col("usual")), "usual.results", "sex", "born")
+
+
+def _in_best_cohort(sightings: DataFrame) -> DataFrame:
+    """Add the ``sex`` and ``born`` of one cohort. Cohorts are described by the results that fit only them."""
+    options = _cohort_options(sightings)
+    cohorts = lookup_table(options.where("is_certain"), COHORT, summary().alias("usual"))
+    best = F.max_by(F.struct(*COHORT, *EVIDENCE), _fit()).alias("best")
     return options.join(cohorts, COHORT, "left").groupBy("result_id").agg(best).select("result_id", "best.*")
 
 
-def _with_pace_groups(placed: DataFrame) -> DataFrame:
-    """Add ``pace_group``, which counts the clear gaps below a result's form among those of its stint."""
-    stint = STINT[:-1]
-    by_form = Window.partitionBy(*stint).orderBy("form")
-    faster = F.sum("count").over(by_form) - F.col("count")
-    smaller_side = F.least(faster, F.sum("count").over(Window.partitionBy(*stint)) - faster)
+def _stint() -> Column:
+    return F.coalesce(F.concat(F.lit("team "), "team"), F.concat_ws(" ", F.lit("state"), "state_id"))
+
+
+def _with_gaps_counted(forms: DataFrame, results: Column) -> DataFrame:
+    """Add ``pace_group``, which counts the clear gaps below a form in its stint. A row stands for ``results``."""
+    stint = Window.partitionBy(*STINT[:-1])
+    by_form = stint.orderBy("form")
+    faster = F.sum(results).over(by_form.rowsBetween(Window.unboundedPreceding, 0)) - results
+    smaller_side = F.least(faster, F.sum(results).over(stint) - faster)
     follows_gap = (F.col("form") - F.lag("form").over(by_form) > PACE_GAP) & (smaller_side >= RESULTS_FOR_A_PACE)
-    forms = placed.dropna(subset="form").groupBy(*stint, "form").count().withColumn("gap", one_if(follows_gap))
-    groups = forms.select(*stint, "form", F.sum("gap").over(by_form).alias("pace_group")).where("pace_group > 0")
-    return placed.join(groups, [*stint, "form"], "left").fillna({"pace_group": 0})
+    return forms.withColumn("gap", one_if(follows_gap)).withColumn("pace_group", F.sum("gap").over(by_form)).drop("gap")
 
 
-def _with_founding(stints: DataFrame) -> DataFrame:
-    """Add ``is_founder``."""
+def _with_pace_groups_in_place(placed: DataFrame) -> DataFrame:
+    return _with_gaps_counted(placed, one_if(F.col("form").isNotNull()))
+
+
+def _with_pace_groups(placed: DataFrame) -> DataFrame:
+    """Add ``pace_group``, putting only the distinct forms of a stint in sequence."""
+    key = [*STINT[:-1], "form"]
+    forms = _with_gaps_counted(placed.dropna(subset="form").groupBy(*key).count(), F.col("count"))
+    groups = forms.select(*key, "pace_group").where("pace_group > 0")
+    return placed.join(groups, key, "left").fillna({"pace_group": 0})
+
+
+def _founds_a_person() -> Column:
+    """Whether the stint ``own`` is its cohort's ``main`` one, or too unlike it to be the same person's."""
     own, main = F.col("own"), F.col("main")
     form_gap = F.abs(own["form"] - main["form"])
     form_error = F.sqrt(FORM_NOISE**2 * (1 / own["results"] + 1 / main["results"]) + FORM_DRIFT**2)
@@ -163,31 +251,77 @@ def _with_founding(stints: DataFrame) -> DataFrame:
         form_gap > 3 * form_error,
         (form_gap > PACE_GAP) & (own["results"] >= RESULTS_FOR_A_PACE),
     ]
-    is_founder = (own["first_id"] == main["first_id"]) | (sum(map(one_if, differences)) >= 2)
-    judged = stints.join(lookup_table(stints, COHORT, F.max(own).alias("main")), COHORT)
-    return judged.select(*stints.columns, is_founder.alias("is_founder"))
+    return (own["first_id"] == main["first_id"]) | (sum(map(one_if, differences)) >= 2)
+
+
+def _with_founding(stints: DataFrame) -> DataFrame:
+    """Add ``is_founder``."""
+    judged = stints.join(lookup_table(stints, COHORT, F.max("own").alias("main")), COHORT)
+    return judged.select(*stints.columns, _founds_a_person().alias("is_founder"))
+
+
+def _with_sides(drafts: DataFrame) -> DataFrame:
+    """A result that clashes ``is_founder`` with the others of its ``side``. Any other is a side of its own."""
+    is_clashing = F.col("lane").isNotNull() | F.col("clashes").isNotNull()
+    side = F.concat_ws(" ", F.coalesce("lane", F.lit(1)), F.when(F.col("is_split_by_state"), F.col("state_id")))
+    side = F.when(is_clashing, side).otherwise(F.col("result_id").cast("string"))
+    return drafts.withColumns({"is_founder": is_clashing, "side": side})
 
 
 def _without_clashes(drafts: DataFrame, workspace: Workspace) -> DataFrame:
     """Each result's ``founder``: that of its ``draft`` person, unless that person's results clash."""
     lanes, days = workspace.keep(_bib_lanes(drafts)), workspace.keep(_days_in_two_states(drafts))
     travellers = days.select("draft", F.lit(True).alias("is_split_by_state")).distinct()
-    is_clashing = F.col("lane").isNotNull() | F.col("clashes").isNotNull()
-    side = F.concat_ws(" ", F.coalesce("lane", F.lit(1)), F.when(F.col("is_split_by_state"), F.col("state_id")))
     parted = workspace.keep(
         semi_join(drafts, lanes.select("draft").union(days.select("draft")), ["draft"])
         .join(lanes, ["draft", "modality_id", "bib"], "left")
         .join(days, ["draft", "race_date", "state_id"], "left")
         .join(travellers, "draft", "left")
-        .withColumn("is_founder", is_clashing)
-        .withColumn("side", F.when(is_clashing, side).otherwise(F.col("result_id").cast("string")))
+        .transform(_with_sides)
     )
-    part = ["draft", "is_founder", "side"]
-    parts = with_closest_founder(workspace.keep(parted.groupBy(*part).agg(summary().alias("own"))), ["draft"])
-    decided = drafts.join(parted.join(parts, part).select("result_id", "founder"), "result_id", "left")
+    parts = with_closest_founder(workspace.keep(parted.groupBy(*PART).agg(summary().alias("own"))), ["draft"])
+    decided = drafts.join(parted.join(parts, PART).select("result_id", "founder"), "result_id", "left")
     return decided.select("result_id", "person_name", F.coalesce("founder", "draft").alias("founder"))
 
 
+def _without_clashes_in_place(drafts: DataFrame) -> DataFrame:
+    """The ``founder`` of ``_without_clashes``. A person without a clash stays in one part."""
+    parted = _with_sides(_with_days_in_two_states(_with_bib_lanes(drafts)))
+    parted = parted.withColumn("side", F.when(F.max("is_founder").over(_within_name("draft")), F.col("side")))
+    decided = with_founder_in_place(parted.withColumn("own", summary(_within_name(*PART))), ["person_name", "draft"])
+    return decided.select("result_id", "person_name", F.coalesce("founder", "draft").alias("founder"))
+
+
+def _with_bib_lanes(drafts: DataFrame) -> DataFrame:
+    """Add the ``lane`` of ``_bib_lanes``, or null."""
+    start, bib = _within_name("draft", "modality_id"), F.col("bib")
+    form = F.coalesce(F.min("form").over(_within_name("draft", "modality_id", "bib")), F.lit(-UNKNOWN_FORM))
+    has_lane = (F.min(bib).over(start) < F.max(bib).over(start)) & bib.isNotNull() & F.col("modality_id").isNotNull()
+    timed = drafts.withColumn("bib_form", form).withColumn("bib_form", F.when(has_lane, F.col("bib_form")))
+    lane = F.dense_rank().over(start.orderBy(F.asc_nulls_last("bib_form"), bib))
+    return timed.withColumn("lane", F.when(F.col("bib_form").isNotNull(), lane)).drop("bib_form")
+
+
+def _with_days_in_two_states(drafts: DataFrame) -> DataFrame:
+    """Add ``clashes``, true on the ``_days_in_two_states`` and otherwise null, and ``is_split_by_state``."""
+    person, day = _within_name("draft"), _within_name("draft", "race_date")
+    located = F.when(F.col("race_date").isNotNull(), F.col("state_id"))
+    share = F.try_divide("in_state", F.count(located).over(person))
+    state, team, form = (F.when(F.col("is_home"), F.col(name)) for name in ("state_id", "team", "form"))
+    other_team = F.min(team).over(day) != F.max(team).over(day)
+    differs = other_team | (F.max(form).over(day) - F.min(form).over(day) > PACE_GAP)
+    weight = F.when(F.col("result_id") == F.min("result_id").over(day), 1 + one_if(differs))
+    days = {"clashes": F.min(state).over(day) < F.max(state).over(day), "weight": weight}
+    return (
+        drafts.withColumn("in_state", F.count(located).over(_within_name("draft", "state_id")))
+        .withColumn("is_home", located.isNotNull() & (share >= SHARE_FOR_A_HOME))
+        .withColumns(days)
+        .withColumn("is_split_by_state", F.sum(F.when(F.col("clashes"), F.col("weight"))).over(person) >= 2)
+        .withColumn("clashes", F.expr("if(clashes AND is_home AND is_split_by_state, true, NULL)"))
+        .drop("in_state", "is_home", "weight")
+    )
+
+
 def _bib_lanes(drafts: DataFrame) -> DataFrame:
     """Where a person has several bibs in a modality: each bib's ``lane``, from 1 for the fastest."""
     start = ["draft", "modality_id"]

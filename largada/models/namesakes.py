@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from largada.operators.groups import lookup_table
@@ -14,17 +14,22 @@ FORM_NOISE = 0.07
 UNKNOWN_FORM = -1000.0
 
 
-def summary() -> Column:
-    """What is usual for a group of results. Summaries compare by their number of results."""
-    return F.struct(
-        F.count("*").alias("results"),
-        F.min("result_id").alias("first_id"),
-        F.max_by("team", F.when(F.col("team").isNotNull(), F.col("result_id"))).alias("team"),
-        F.mode("state_id", deterministic=True).alias("state_id"),
-        F.percentile_approx("form", 0.5, 100).alias("form"),
-        F.min("race_date").alias("first_day"),
-        F.max("race_date").alias("last_day"),
-    )
+def summary(over: WindowSpec | None = None, only: Column | None = None) -> Column:
+    """What is usual for the results of a group or window, or ``only`` some. Summaries compare by their count."""
+
+    def value(name: str) -> Column:
+        return F.col(name) if only is None else F.when(only, F.col(name))
+
+    usual = {
+        "results": F.count("*") if only is None else F.count_if(only),
+        "first_id": F.min(value("result_id")),
+        "team": F.max_by("team", F.when(F.col("team").isNotNull(), value("result_id"))),
+        "state_id": F.mode(value("state_id"), deterministic=True),
+        "form": F.percentile_approx(value("form"), 0.5, 100),
+        "first_day": F.min(value("race_date")),
+        "last_day": F.max(value("race_date")),
+    }
+    return F.struct(*((part if over is None else part.over(over)).alias(name) for name, part in usual.items()))
 
 
 def resemblance(one: Column, other: Column) -> Column:
@@ -44,6 +49,22 @@ def one_if(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def with_founder_in_place(results: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``founder`` of ``with_closest_founder``, for results that carry ``own`` and ``is_founder`` of their group.
+
+    Each result is held against all founders of its key. That needs no join, and suits keys with few results.
+    """
+    own, founders = F.col("own"), F.col("founders")
+    once_each = F.when(F.col("is_founder") & (F.col("result_id") == own["first_id"]), own)
+    scored = F.transform(founders, lambda rival: F.struct(resemblance(own, rival), rival.alias("rival")))
+    closest = F.when(F.size(founders) == 1, founders[0]).otherwise(F.array_max(scored)["rival"])
+    return (
+        results.withColumn("founders", F.collect_list(once_each).over(Window.partitionBy(*key)))
+        .withColumn("founder", F.when(F.col("is_founder"), own).otherwise(closest)["first_id"])
+        .drop("founders")
+    )
+
+
 def with_closest_founder(groups: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``founder``: the first id of the group of the same key that ``is_founder`` and that ``own`` resembles most.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 ROWS_PER_BLOCK = 4096
 ROWS_PER_SALT = 256
+ROWS_PER_TASK = 250_000
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -17,6 +19,15 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Enough tasks to use every core and to give none much more than ``ROWS_PER_TASK`` rows of a written table.
+
+    Spark sizes tasks by compressed bytes, which for narrow rows says little about the memory that sorting takes.
+    """
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(count / ROWS_PER_TASK), min(cores, count // ROWS_PER_BLOCK + 1))
+
+
 def computed_once(rows: DataFrame, name: str) -> DataFrame:
     """Keep filters on a costly column from being pushed below it.
 

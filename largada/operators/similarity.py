@@ -19,6 +19,8 @@ BITMAP_WORDS = ("word_0", "word_1", "word_2", "word_3")
 # A pair just at the threshold shares a band with at least this chance, and so none of them once in 200 times.
 BANDS = 64
 BAND_CHANCE = 0.08
+# A text is cut into so many segments, of which a single edit changes only one.
+SEGMENTS = 3
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
@@ -33,8 +35,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     # Nearly all remainders are unique. Hashes weed those out, so that only the few others travel as text.
     same_hash = Window.partitionBy("hash")
     shared = (
-        spread(texts, "node")
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        _editable_positions(texts)
         .select("node", "position", F.xxhash64(remainder).alias("hash"))
         .withColumn("is_shared", F.min("node").over(same_hash) != F.max("node").over(same_hash))
         .where("is_shared")
@@ -46,6 +47,36 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     return shared.withColumn("whole", whole_text).select("node", F.coalesce("whole", same_position).alias("other"))
 
 
+def _editable_positions(texts: DataFrame) -> DataFrame:
+    """Each text with every ``position`` whose deletion may link it to another, and with 0 if the whole text may.
+
+    Segments are laid over what remains of a text after ``deleted`` (0 or 1) characters are gone. Texts one edit
+    apart agree before and after one segment, so no link lies in a segment whose surroundings occur only once.
+    """
+    size = "(length(text) - deleted)"
+    cut = {"deleted": F.expr("cut % 2"), "segment": F.expr("cut div 2")}
+    bounds = {
+        "before": F.expr(f"int({size} * segment div {SEGMENTS})"),
+        "after": F.expr(f"int({size} - {size} * (segment + 1) div {SEGMENTS})"),
+    }
+    surroundings = F.expr(f"xxhash64({size}, segment, left(text, before), right(text, after))")
+    return (
+        spread(texts, "node")
+        .withColumn("cut", F.explode(F.lit(list(range(2 * SEGMENTS)))))
+        .withColumns(cut)
+        .where(f"{size} >= 0")
+        .withColumns(bounds)
+        .select("node", "cut", surroundings.alias("hash"))
+        .withColumn("holders", F.count("*").over(Window.partitionBy("hash")))
+        .where("holders > 1")
+        .join(texts, "node")
+        .withColumns(cut)
+        .withColumns(bounds)
+        .withColumn("positions", F.expr("if(deleted = 0, array(0), sequence(before + 1, length(text) - after))"))
+        .select("node", "text", F.explode("positions").alias("position"))
+    )
+
+
 def probably_similar_texts(texts: DataFrame, threshold: Fraction, workspace: Workspace) -> DataFrame:
     """The pairs of ``similar_texts``, at a cost that follows the similar pairs however crowded a block is.
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from largada.analytics.views import with_athlete
+from largada.models import identity
 from largada.models.identity import PLACEHOLDER_NAMES, identify_people
 from largada.models.matching import similar_races, spelling_clusters
 from largada.models.namesakes import resemblance, summary, with_closest_founder
@@ -196,3 +197,46 @@ def test_athletes_who_are_given_the_same_name_are_told_apart_again(spark, sample
     assert pairs_sharing("cluster_name") / pairs_sharing("person_name") < 0.75
     assert rightly_joined / pairs_sharing("person_id") > 0.93
     assert rightly_joined / pairs_sharing("cluster_name") > 0.93
+
+
+def crowded_tables(spark):
+    """Few names, starts and bibs for many results, so that every rule applies. Some ids lead nowhere."""
+    rng = random.Random(6)
+    names = [letter * 4 for letter in "abcdefghijklmnopqrstuvwxyz"]
+    rows = {
+        "categories": list(enumerate(["M2029", "M2539", "M3539", "F2029", "GERAL"])),
+        "cities": [(state, "Cidade", state) for state in range(3)],
+        "calendar_dates": [(day, date(2018 + day, 5, 1)) for day in range(4)],
+        "races": [(n, "", "", "", n % 4, n % 5, START) for n in range(20)],
+        "modalities": [(n, n, 10, None) for n in range(19)],
+        "race_results": [
+            (n, race, modality, rng.randrange(6), 1, bib, name, team, None, 60 * minutes, None)
+            for n, name in enumerate(rng.choices(names, range(1, 27), k=1200))
+            for race in [rng.choice([*range(21), None])]
+            for modality in [rng.choice([race] * 9 + [None])]
+            for bib, team in [(rng.choice(["1", "2", "3", None]), rng.choice(["Sol", "Lua", None]))]
+            for minutes in [rng.choice([0, 38, 39, 40, 41, 70, 72, 75])]
+        ],
+    }
+    return {name: frame(spark, name, table) for name, table in rows.items()}
+
+
+def test_common_names_are_split_like_the_others(spark, monkeypatch):
+    tables = crowded_tables(spark)
+    in_place = sorted(identify_people(tables).collect())
+    monkeypatch.setattr(identity, "COMMON_NAME_RESULTS", 10)
+    assert sorted(identify_people(tables).collect()) == in_place
+    assert len(in_place) == 1200 and len({row.person_id for row in in_place}) > 150
+
+
+def test_results_are_written_once_and_then_shuffled_once(spark, monkeypatch, capsys):
+    written, keep = [], Workspace.keep
+
+    def record(workspace, rows):
+        written.append(rows.columns)
+        return keep(workspace, rows)
+
+    monkeypatch.setattr(Workspace, "keep", record)
+    identify_people(crowded_tables(spark)).explain()
+    assert sum("result_id" in columns for columns in written) == 1
+    assert capsys.readouterr().out.count(" Exchange ") == 1
