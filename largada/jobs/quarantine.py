@@ -9,11 +9,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from largada.operators.groups import lookup_table, stack
-from largada.schema import STORE_TABLES, Table
+from largada.operators.groups import stack, tasks_for
+from largada.schema import CLUSTERED_BY, STORE_TABLES, Field, Table
 from largada.session import side_by_side
 from largada.sources.store import Store
 from largada.sources.tables import Tables
+from largada.sources.workspace import Workspace
 
 
 def quarantine_of(name: str) -> str:
@@ -30,13 +31,19 @@ def quarantine_rows(store: Store) -> DataFrame:
     change = store.begin()
     change.find_free_ids(STORE_TABLES)
     broken: dict[str, DataFrame] = {}
-    # The schema lists every table after those that it refers to.
-    for name, table in STORE_TABLES.items():
-        broken[name] = change.append(quarantine_of(name), _broken_rows(table, change.base, broken))
+    with Workspace(store.spark, "quarantine") as workspace:
+        # The schema lists every table after those that it refers to.
+        for name, table in STORE_TABLES.items():
+            broken[name] = change.append(quarantine_of(name), _broken_rows(table, change.base, broken, workspace))
 
     def rewrite(table: Table) -> bool:
         if is_affected := not broken[table.name].isEmpty():
-            change.replace(table.name, change.base[table.name].join(broken[table.name], table.id, "left_anti"))
+            rows = change.base[table.name]
+            sound = rows.join(broken[table.name], table.id, "left_anti")
+            if table.name in CLUSTERED_BY:
+                # Each task sorts what it writes, and one split of a file can hold millions of rows.
+                sound = sound.repartitionByRange(tasks_for(rows), CLUSTERED_BY[table.name], table.id)
+            change.replace(table.name, sound)
         return is_affected
 
     if any(side_by_side(store.spark, *(partial(rewrite, table) for table in STORE_TABLES.values()))):
@@ -47,26 +54,53 @@ def quarantine_rows(store: Store) -> DataFrame:
     )
 
 
-def _broken_rows(table: Table, tables: Tables, broken: Mapping[str, DataFrame]) -> DataFrame:
-    rows, parents_gone = tables[table.name], []
-    for key in (field for field in table.fields if field.parent):
-        parents = tables[key.parent].join(broken[key.parent], key.name, "left")
-        rows = rows.join(parents.selectExpr(key.name, f"reason IS NOT NULL AS {key.parent}_gone"), key.name, "left")
-        parents_gone.append(F.col(f"{key.parent}_gone"))
+def _broken_rows(table: Table, tables: Tables, broken: Mapping[str, DataFrame], workspace: Workspace) -> DataFrame:
+    """Rows are joined only to written lists of faulty keys. While those are short, no whole row is shuffled."""
+    rows, references = tables[table.name], [field for field in table.fields if field.parent]
+    lookups = (partial(workspace.keep, _dead_references(rows, key, tables, broken)) for key in references)
+    tasks, *dead = side_by_side(rows.sparkSession, partial(tasks_for, rows), *lookups)
+    for key, ids in zip(references, dead):
+        rows = rows.join(ids, key.name, "left")
     judged = rows.withColumn(
         "reason",
         F.when(_any(field.exceeds_limit(F.col(field.name)) for field in table.fields), "limit")
-        .when(_any(gone.isNull() for gone in parents_gone), "orphan")
-        .when(_any(parents_gone), "parent_removed"),
+        .when(_any(F.isnull(key.name) | ~F.col(f"{key.parent}_removed") for key in references), "orphan")
+        .when(_any(F.col(f"{key.parent}_removed") for key in references), "parent_removed"),
     )
     sound = judged.where(F.col("reason").isNull())
     for key in map(list, table.unique):
-        holders = F.min(table.id).alias("first_id"), F.count("*").alias("holders")
-        repeated = lookup_table(sound.dropna(subset=key), key, *holders).where("holders > 1")
+        repeated = workspace.keep(_repeated_keys(sound, key, table.id, tasks))
         reason = F.coalesce("reason", F.when(F.col("first_id") < F.col(table.id), "duplicate"))
         judged = judged.join(repeated, key, "left").select(*table.columns, reason.alias("reason"))
     return judged.where(F.col("reason").isNotNull())
 
 
+def _dead_references(rows: DataFrame, key: Field, tables: Tables, broken: Mapping[str, DataFrame]) -> DataFrame:
+    """The values of a foreign key that lead to no sound row. ``<parent>_removed`` is false if they lead nowhere."""
+    removed = f"{key.parent}_removed"
+    parents = tables[key.parent].join(broken[key.parent], key.name, "left")
+    parents = parents.selectExpr(key.name, f"reason IS NOT NULL AS {removed}")
+    dead = rows.select(key.name).distinct().join(parents, key.name, "left").where(f"{removed} IS NOT FALSE")
+    return dead.fillna({removed: False})
+
+
+def _repeated_keys(rows: DataFrame, key: list[str], row_id: str, tasks: int) -> DataFrame:
+    """The values of a key that several rows hold, each with the lowest id among them as ``first_id``.
+
+    Nearly every row has a key of its own, so rows are dealt out before they are counted: a task's hash table
+    then holds its share of the keys and no more. The salt keeps countless copies of one key apart until summed.
+    """
+    salted = rows.dropna(subset=key).select(*key, row_id, F.pmod(F.xxhash64(row_id), F.lit(tasks)).alias("salt"))
+    return (
+        salted.repartition(tasks, *key, "salt")
+        .groupBy(*key, "salt")
+        .agg(F.min(row_id).alias("first_id"), F.count("*").alias("holders"))
+        .repartition(tasks, *key)
+        .groupBy(*key)
+        .agg(F.min("first_id").alias("first_id"), F.sum("holders").alias("holders"))
+        .where("holders > 1")
+    )
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))

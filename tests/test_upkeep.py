@@ -4,16 +4,17 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from largada.jobs.corrections import RESULT_HISTORY, apply_corrections
 from largada.jobs.load_races import MERGED_CITIES, load_races
 from largada.jobs.merges import MERGED_MODALITIES, MERGED_RACES, merge_city_spellings, merge_races
 from largada.jobs.quarantine import quarantine_of, quarantine_rows
-from largada.operators import audits
+from largada.operators import audits, groups
 from largada.plans import upkeep_sql
 from largada.schema import STORE_TABLES
 from tests.comparing import assert_has_rows, read_rows, rows_of, run_sql
-from tests.made_up import frame, record
+from tests.made_up import START, frame, record
 
 
 @pytest.fixture
@@ -143,3 +144,24 @@ def test_the_quarantine_leaves_a_sound_store(store, given, rows, awkward_dir):
         assert_has_rows(sound[quarantine_of(name)], apart)
     assert audits.orphans(sound).isEmpty() and audits.limit_violations(sound).isEmpty()
     assert quarantine_rows(store).isEmpty()
+
+
+def test_the_quarantine_gives_no_task_more_than_its_share_of_results(spark, store, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 500, raising=False)
+    tables = {
+        "states": [(1, "Bahia", "BA")],
+        "cities": [(1, "Cidade", 1)],
+        "calendar_dates": [(1, START.date(), 1, 1, 2024, 1, False)],
+        "races": [(1, "a", "a", "A", 1, 1, START)],
+        "modalities": [(1, 1, 10, None)],
+        "categories": [(1, "GERAL")],
+        "race_results": [(n, 1, 1, 1, 1, str(n if n % 4 else 0), "Ana", None, None, 3000, None) for n in range(4000)],
+    }
+    change = store.begin()
+    for name, table in tables.items():
+        change.replace(name, frame(spark, name, table).coalesce(1))
+    change.commit()
+    assert sorted(quarantine_rows(store).collect()) == [("race_results", n, "duplicate") for n in range(4, 4000, 4)]
+    files = store.snapshot()["race_results"].select(F.input_file_name().alias("file"))
+    sizes = files.groupBy("file").count().toArrow()["count"].to_pylist()
+    assert sum(sizes) == 3001 and max(sizes) < 750
