@@ -11,6 +11,7 @@ from largada.jobs.extract import extract_crawls
 from largada.operators.cards import crawl_records, page_records, read_cards
 from largada.operators.markup import Selector, TextField, find_links, resolve_url
 from largada.operators.walk import Walk, crawl_holes, crawl_stops
+from largada.plans.catalog import named_queries
 from largada.site import Site
 from largada.sources.page_files import read_page_files, write_page_files
 from tests.comparing import assert_has_rows, for_queries, read_rows, rows_of
@@ -256,3 +257,16 @@ def test_parsing_takes_no_more_memory_for_a_larger_batch(spark, scans):
     (few, _), (many, counts) = (parsing_peak(scans[0], htmls[:size]) for size in (150, 1500))
     assert counts == [(html or "").count("/evento/") for html in htmls]
     assert many < 1.5 * few
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "card_links",
+    ],
+)
+def test_a_query_never_holds_a_whole_batch_of_pages_as_python_objects(spark, awkward_dir, scans, query):
+    named_queries()[query](spark, awkward_dir)
+    htmls = [card("a") + "x" * 20_000] * 1000
+    peaks = [parsing_peak(scan, htmls) for scan in scans]
+    assert peaks and all(peak < 5_000_000 and counts == [1] * 1000 for peak, counts in peaks)
