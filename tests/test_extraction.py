@@ -265,6 +265,7 @@ def test_parsing_takes_no_more_memory_for_a_larger_batch(spark, scans):
         "card_links",
         "stream_page_ingest",
         "page_progress",
+        "listing_changes",
     ],
 )
 def test_a_query_never_holds_a_whole_batch_of_pages_as_python_objects(spark, awkward_dir, scans, query):
