@@ -269,6 +269,7 @@ def test_parsing_takes_no_more_memory_for_a_larger_batch(spark, scans):
         "backfill_full_crawl",
         "crawl_and_load",
         "crawl_run_log",
+        "card_texts",
     ],
 )
 def test_a_query_never_holds_a_whole_batch_of_pages_as_python_objects(spark, awkward_dir, scans, query):
