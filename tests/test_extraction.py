@@ -270,6 +270,7 @@ def test_parsing_takes_no_more_memory_for_a_larger_batch(spark, scans):
         "crawl_and_load",
         "crawl_run_log",
         "card_texts",
+        "page_parse_health",
     ],
 )
 def test_a_query_never_holds_a_whole_batch_of_pages_as_python_objects(spark, awkward_dir, scans, query):
