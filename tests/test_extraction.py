@@ -335,6 +335,7 @@ def small_batches_only(spark, monkeypatch):
         ("card_links", "slug", ["a", "a", "b", "b", "c"]),
         ("stream_page_ingest", "slug", ["a", "b", "c"]),
         ("page_progress", "running_total", [1, 1, 2, 3]),
+        ("listing_changes", "slug", ["c"]),
     ],
 )
 def test_a_query_gets_long_pages_in_small_batches(spark, long_page_dir, small_batches_only, query, column, expected):
