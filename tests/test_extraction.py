@@ -337,6 +337,7 @@ def small_batches_only(spark, monkeypatch):
         ("page_progress", "running_total", [1, 1, 2, 3]),
         ("listing_changes", "slug", ["c"]),
         ("backfill_full_crawl", "slug", ["a", "b", "c"]),
+        ("crawl_and_load", "extracted", [1, 2]),
     ],
 )
 def test_a_query_gets_long_pages_in_small_batches(spark, long_page_dir, small_batches_only, query, column, expected):
