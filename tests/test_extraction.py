@@ -339,6 +339,7 @@ def small_batches_only(spark, monkeypatch):
         ("backfill_full_crawl", "slug", ["a", "b", "c"]),
         ("crawl_and_load", "extracted", [1, 2]),
         ("crawl_run_log", "records", [0, 0, 1, 2]),
+        ("card_texts", "name_text", ["a", "a", "b", "b", "c"]),
     ],
 )
 def test_a_query_gets_long_pages_in_small_batches(spark, long_page_dir, small_batches_only, query, column, expected):
