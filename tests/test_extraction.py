@@ -340,6 +340,7 @@ def small_batches_only(spark, monkeypatch):
         ("crawl_and_load", "extracted", [1, 2]),
         ("crawl_run_log", "records", [0, 0, 1, 2]),
         ("card_texts", "name_text", ["a", "a", "b", "b", "c"]),
+        ("page_parse_health", "kept", [0, 0, 1, 1, 1, 2]),
     ],
 )
 def test_a_query_gets_long_pages_in_small_batches(spark, long_page_dir, small_batches_only, query, column, expected):
